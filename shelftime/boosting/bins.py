@@ -5,11 +5,11 @@ from functools import cached_property
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelftime.operators.ordered import fit_chunks, running_sums
-from shelftime.storage import ScratchTable
+# Values that differ by less than one such step, about 0.02%, may not be told apart.
+STEPS_PER_DOUBLING = 4096
 
 
 class FeatureBins:
@@ -62,32 +62,35 @@ class FeatureBins:
         return FeatureBins(self.lower[kept], renumbered[self.common[list(features)]]), renumbered
 
 
-def fit_bins(
-    values: DataFrame, n_rows: int, n_features: int, max_bins: int, missing: float
-) -> FeatureBins:
-    """Bins for a frame whose column ``values`` is an array of features.
+def bin_spans(values: DataFrame, max_bins: int, missing: float) -> list[Row]:
+    """Each bin's feature, number, least and greatest value and size, for an array ``values``.
 
-    A feature with at most ``max_bins`` distinct values gets a bin for each. Others are cut at
-    exact quantiles: a sketch would be cheaper, but its result depends on the order in which tasks
-    finish. At most ``max_bins`` rows per feature are collected.
+    Values are counted on a fine logarithmic grid, which bounds the rows per feature whatever the
+    size of the table. Unlike a quantile sketch, the counts do not depend on the order in which
+    tasks finish. A feature with few distinct values gets a bin for each; others are cut at
+    quantiles. At most ``max_bins`` rows per feature are collected.
     """
-    counts = ScratchTable(
+    grid_step = f"rint(log2(abs(value)) * {STEPS_PER_DOUBLING})"
+    so_far, whole = "(PARTITION BY feature ORDER BY least)", "(PARTITION BY feature)"
+    bin_no = f"""IF(
+        count(*) OVER {whole} <= {max_bins},
+        count(*) OVER {so_far},
+        (sum(n) OVER {so_far} - 1) * {max_bins} DIV sum(n) OVER {whole}
+    )"""
+    return (
         values.selectExpr("posexplode(values) AS (feature, value)")
-        .where(~F.isnan("value") & (F.col("value") != missing))
-        .groupBy("feature", "value")
-        .agg(F.expr("count(*) AS n"), F.expr("1L AS kinds")),
-        "feature-values",
-    )
-    chunked = fit_chunks(counts.read(), "value").transform(counts.read())
-    bin_no = f"IF(kinds_total <= {max_bins}, kinds_upto, (n_upto - 1) * {max_bins} DIV n_total)"
-    spans = (
-        running_sums(chunked, ["feature"], "value", ["n", "kinds"])
-        .groupBy("feature", F.expr(f"{bin_no} AS bin_no"))
-        .agg(F.min("value"), F.max("value"), F.sum("n"))
+        .where(f"value != double('{missing}') AND NOT isnan(value)")
+        .groupBy("feature", F.expr("value > 0"), F.expr(grid_step))
+        .agg(*map(F.expr, ["min(value) AS least", "max(value) AS greatest", "count(*) AS n"]))
+        .withColumn("bin_no", F.expr(bin_no))
+        .groupBy("feature", "bin_no")
+        .agg(F.min("least"), F.max("greatest"), F.sum("n"))
         .collect()
     )
-    counts.discard()
 
+
+def bins_from_spans(spans: Sequence[Row], n_rows: int, n_features: int) -> FeatureBins:
+    """The bins that ``bin_spans`` found, with borders half way between neighbouring spans."""
     by_feature = {
         feature: np.array([span[2:] for span in group], float)
         for feature, group in groupby(sorted(spans), key=lambda span: span.feature)

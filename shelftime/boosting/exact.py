@@ -8,7 +8,6 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +17,11 @@ from shelftime.boosting.ensemble import Ensemble, WeightedTree
 from shelftime.boosting.params import BoostParams
 from shelftime.boosting.tree import LEAF, NODE, Tree
 from shelftime.functions.probability import TIE_TOLERANCE, probability_names
-from shelftime.operators.ordered import CHUNK, fit_chunks, running_sums
-from shelftime.storage import materialize
+from shelftime.operators.ordered import CHUNK, Chunks, running_sums
+from shelftime.session import session_for_iterations
+from shelftime.storage import ScratchTable
+
+_CELLS = "posexplode(values) AS (feature, value)"
 
 
 class ExactSearch:
@@ -30,12 +32,13 @@ class ExactSearch:
     """
 
     def __init__(self, examples: DataFrame, feature_names: Sequence[str], params: BoostParams):
-        self._examples = materialize(examples.select("label", "values"), "examples")
+        stored = ScratchTable(examples.select("label", "values"), "examples")
+        self._examples = stored.read(session_for_iterations(examples.sparkSession))
         self._names = tuple(feature_names)
         self._params = params
         self._classes = range(params.num_class)
         self._scale = objective.units_per_one(self._examples.count(), params.num_class, 62)
-        self._chunks = self._fit_chunks()
+        self._chunks = Chunks(self._examples.selectExpr(_CELLS).distinct(), "value")
 
     def first_splits(self) -> DataFrame:
         """The best split of each class and feature before any boosting, if it gains anything."""
@@ -71,10 +74,6 @@ class ExactSearch:
     def _ensemble(self, trees: Sequence[WeightedTree]) -> Ensemble:
         return Ensemble(tuple(trees), self._names, self._params.num_class)
 
-    def _fit_chunks(self) -> Bucketizer:
-        cells = self._examples.selectExpr("posexplode(values) AS (feature, value)")
-        return fit_chunks(cells.distinct(), "value")
-
     def _derivatives(self, scored: DataFrame) -> DataFrame:
         """``values`` with ``g<class>`` and ``h<class>``, in whole units so that sums are exact."""
         scale, classes = f"{self._scale!r}D", self._classes
@@ -86,7 +85,7 @@ class ExactSearch:
         """Per feature, value, class and side for missing values: the sums left and overall."""
         sums = ["n", *(f"{kind}{k}" for kind in "gh" for k in self._classes)]
         per_value = (
-            rows.selectExpr("posexplode(values) AS (feature, value)", "1L AS n", *sums[1:])
+            rows.selectExpr(_CELLS, "1L AS n", *sums[1:])
             .groupBy("feature", "value")
             .agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
             .selectExpr(
@@ -97,7 +96,7 @@ class ExactSearch:
             )
         )
         running = running_sums(
-            self._chunks.transform(per_value), ["feature"], "value", per_value.columns[2:]
+            self._chunks.assign(per_value), ["feature"], "value", per_value.columns[2:]
         )
 
         def candidate(k: int, missing_left: bool) -> str:

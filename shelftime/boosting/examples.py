@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from shelftime.boosting.bins import FeatureBins, fit_bins
+from shelftime.boosting.bins import FeatureBins, bin_spans, bins_from_spans
 from shelftime.boosting.histograms import BinnedRows
 from shelftime.boosting.tree import DenseRows
 from shelftime.operators.datasets import FOLD
 from shelftime.operators.labels import LABEL
 from shelftime.operators.matrices import FEATURES, dense_values, feature_names
-from shelftime.session import ship_package
+from shelftime.session import concurrently, session_for_iterations, ship_package
 from shelftime.storage import ScratchTable
 
 DEFAULT_MAX_BINS = 64
@@ -84,7 +84,7 @@ def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
 
 
 def _packed(
-    bins: FeatureBins, missing: float, batches: Iterable[pa.RecordBatch]
+    bins: FeatureBins, missing: float, block_rows: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def block_of(parts: list[list[bytes]]) -> pa.RecordBatch:
         return pa.record_batch([[b"".join(part)] for part in zip(*parts)], BLOCK_SCHEMA.names)
@@ -96,7 +96,7 @@ def _packed(
         details = [batch[name].to_numpy() for name in ("label", "fold", "draw")]
         pending.append([array.tobytes() for array in (data.lengths, *details, data.entries)])
         n_pending += batch.num_rows
-        if n_pending >= BLOCK_ROWS:
+        if n_pending >= block_rows:
             yield block_of(pending)
             pending, n_pending = [], 0
     if n_pending:
@@ -152,15 +152,18 @@ class TrainingTable:
             F.xxhash64(*keys).alias("draw"),
             dense_values(examples, features).alias("values"),
         )
-        n_rows, n_valid, highest_label, checksum = rows.selectExpr(
+        summary = rows.selectExpr(
             "count(*)", "count_if(label >= 0)", "max(label)", "sum(hash(draw, label) % 65521)"
-        ).first()
+        )
+        (n_rows, n_valid, highest_label, checksum), spans = concurrently(
+            spark, [summary.first, partial(bin_spans, rows, max_bins, missing)]
+        )
         if not n_rows or not names:
             raise ValueError("Training needs at least one example and one feature.")
         if n_valid < n_rows:
             raise ValueError(f"{n_rows - n_valid} examples have a null or negative label.")
 
-        bins = fit_bins(rows, n_rows, len(names), max_bins, missing)
+        bins = bins_from_spans(spans, n_rows, len(names))
         n_partitions = max(
             min(spark.sparkContext.defaultParallelism, n_rows // MIN_PARTITION_ROWS),
             math.ceil(n_rows / MAX_PARTITION_ROWS),
@@ -168,7 +171,7 @@ class TrainingTable:
         )
         ship_package(spark)
         packed = rows.repartition(n_partitions, "draw").mapInArrow(
-            partial(_packed, bins, missing), BLOCK_SCHEMA
+            partial(_packed, bins, missing, BLOCK_ROWS), BLOCK_SCHEMA
         )
         blocks = ScratchTable(packed, "examples").read(_training_session(spark, n_partitions))
         digest = hashlib.sha256(f"{n_rows} {checksum} {names}".encode() + bins.lower.tobytes())
@@ -178,14 +181,9 @@ class TrainingTable:
 
 
 def _training_session(spark: SparkSession, n_partitions: int) -> SparkSession:
-    """A sibling session for training's many short jobs; the caller's settings stay as they are.
-
-    The jobs' partitioning is known beforehand, so adaptive planning would only add latency. Each
-    file of blocks is read as the one partition that it was written from.
-    """
-    session = spark.newSession()
+    """A session that reads each file of blocks as the one partition that it was written from."""
+    session = session_for_iterations(spark)
     whole_file = str(1 << 40)
-    session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", str(n_partitions))
     session.conf.set("spark.sql.files.maxPartitionBytes", whole_file)
     session.conf.set("spark.sql.files.openCostInBytes", whole_file)

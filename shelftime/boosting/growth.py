@@ -10,7 +10,6 @@ All trees of a round, over all classes, folds and trials, share each pass over t
   so no such group exceeds ``MAX_BRANCH_ROWS``.
 """
 
-import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -32,9 +31,8 @@ from shelftime.boosting.params import BoostParams
 from shelftime.boosting.sampling import drawn_rows
 from shelftime.boosting.tree import LEAF, Tree
 
-# A node is small if it has at most this many rows, and at most this share of all rows.
-MAX_BRANCH_ROWS = 1 << 16
-MAX_BRANCH_SHARE = 0.25
+# A node below the root is small if it has at most this many rows, a few megabytes.
+MAX_BRANCH_ROWS = 25_000
 
 # The histograms of this many nodes are added up and searched together.
 NODES_PER_GROUP = 32
@@ -200,7 +198,7 @@ class _Growth:
 
     def __init__(self, table: TrainingTable, blocks: DataFrame, specs: Sequence[TreeSpec]):
         self._table, self._blocks, self._specs = table, blocks, specs
-        self._small = min(MAX_BRANCH_ROWS, math.floor(MAX_BRANCH_SHARE * table.n_rows))
+        self._small = min(MAX_BRANCH_ROWS, table.n_rows - 1)
         self.trees = [Tree.root_only() for _ in specs]
         self._open = [{0: table.n_rows} for _ in specs]
         n_bins = np.bincount(table.bins.feature_of)

@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 
 from shelftime.features.elementwise import AsText
 from shelftime.features.step import Block, Step, working_name
+from shelftime.functions.values import evaluate_once
 from shelftime.operators import lookup
 from shelftime.operators.columns import melt
 from shelftime.operators.ordered import number_rows
 
+# Spark fuses adjacent joins into one method, which the JVM only compiles up to 8 KB. A lambda in
+# a join's key keeps that join out of the fused method, and so starts a new one.
+_JOINS_PER_METHOD = 6
+
 
 @dataclass(frozen=True)
 class EncodeCategories(Step):
@@ -83,8 +88,10 @@ class CategoryCodes(Step):
         shared = dictionary.where(F.col("column_name").isin(small)).selectExpr(
             "concat(column_name, chr(0), category)", "code"
         )
-        for name in small:
+        for number, name in enumerate(small, start=1):
             key = F.concat(F.lit(f"{name}\0"), texts[name])
+            if number % _JOINS_PER_METHOD == 0:
+                key = evaluate_once(key, lambda same: same)
             frame = lookup.broadcast_lookup(frame, key, shared.toDF(working_name(), outputs[name]))
 
         hot_values = lookup.hot_key_hashes(block.frame, [texts[name] for name in large])

@@ -1,24 +1,32 @@
 """From text to sparse vectors over a learned vocabulary of n-grams."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelftime.features.step import Block, Step, working_name
 from shelftime.functions import text
+from shelftime.functions.values import evaluate_once, text_array
 
 NORMS = {"l1": 1.0, "l2": 2.0}
 
 # The vocabulary is held in the fitted step and sent to every task, so its size is bounded.
 MAX_VOCABULARY = 1 << 18
 
+# With other tokenisers one token can equal an n-gram, so word counts do not bound term counts.
+_SPACE_FREE_TOKENIZERS = (text.word_tokens, text.space_tokens, text.letter_tokens)
+
+# If more words than this tie for the last place, all n-grams are counted after all.
+_MAX_TIED_WORDS = 200
+
 
 @dataclass(frozen=True)
 class Stem(Step):
@@ -60,23 +68,45 @@ class VectorizeTerms(Step):
         if self.norm is not None and self.norm not in NORMS:
             raise ValueError(f"Unknown norm {self.norm!r}; use one of {[*NORMS]} or None.")
 
-    def terms(self, raw_text: Column) -> Column:
-        """The array of a text's terms, repeats included. It is empty for null."""
-        tokens = text.without_stop_words(self.tokenizer(text.fold_text(raw_text)), self.stop_words)
-        return F.coalesce(text.ngrams(tokens, *self.ngram_range), F.array())
+    def terms(self, raw_text: Column, made_of: Collection[str] | None = None) -> Column:
+        """The array of a text's terms, repeats included; empty for null. See ``text.ngrams``."""
+        return text.ngrams(self._tokens(raw_text), *self.ngram_range, made_of)
+
+    def _tokens(self, raw_text: Column) -> Column:
+        tokens = F.coalesce(self.tokenizer(text.fold_text(raw_text)), F.array())
+        return text.without_stop_words(tokens, self.stop_words)
 
     def fit(self, block: Block) -> "TermVectors":
         _, raw_text = block.only()
-        counts = count_terms(block.frame, self.terms(raw_text), repeats=not self.binary)
-        top = counts.orderBy(F.desc("n_occurrences"), "term").limit(self.max_terms)
-        chosen = sorted(top.select("term", "n_rows").collect())
+        chosen = sorted(self._most_frequent(block.frame, self._tokens(raw_text)))
         return TermVectors(
             self,
-            vocabulary=tuple(term for term, _ in chosen),
-            rows_with_term=tuple(n_rows for _, n_rows in chosen),
+            vocabulary=tuple(counts.term for counts in chosen),
+            rows_with_term=tuple(counts.n_rows for counts in chosen),
             n_rows=block.frame.count() if self.use_idf else None,
         )
 
+    def _most_frequent(self, frame: DataFrame, tokens: Column) -> list[Row]:
+        """The exact top terms, if possible without counting the endless tail of rare n-grams.
+
+        No n-gram is more frequent than any of its words. So words are counted first, and then
+        only the n-grams whose words are all as frequent as the last word in the vocabulary.
+        """
+
+        def leading(terms: Column, n_terms: int) -> list[Row]:
+            counts = count_terms(frame, terms, repeats=not self.binary)
+            return counts.orderBy(F.desc("n_occurrences"), "term").limit(n_terms).collect()
+
+        (shortest, longest), size = self.ngram_range, self.max_terms
+        if not (shortest == 1 < longest and self.tokenizer in _SPACE_FREE_TOKENIZERS):
+            return leading(text.ngrams(tokens, shortest, longest), size)
+        words = leading(tokens, size + _MAX_TIED_WORDS)
+        cutoff = words[size - 1].n_occurrences if len(words) >= size else 0
+        frequent = [word.term for word in words if word.n_occurrences >= cutoff]
+        all_known = len(frequent) < size + _MAX_TIED_WORDS
+        longer = leading(text.ngrams(tokens, 2, longest, frequent if all_known else None), size)
+        return sorted(words + longer, key=lambda row: (-row.n_occurrences, row.term))[:size]
+
 
 def count_terms(frame: DataFrame, terms: Column, repeats: bool = True) -> DataFrame:
     """Per distinct ``term``, its ``n_occurrences`` and the ``n_rows`` that have it.
@@ -87,7 +117,7 @@ def count_terms(frame: DataFrame, terms: Column, repeats: bool = True) -> DataFr
     if not repeats:
         counts = frame.select(F.explode(F.array_distinct(terms)).alias("term")).groupBy("term")
         return counts.count().selectExpr("term", "count AS n_occurrences", "count AS n_rows")
-    both = text.evaluate_once(terms, lambda found: F.array(found, F.array_distinct(found)))
+    both = evaluate_once(terms, lambda found: F.array(found, F.array_distinct(found)))
     return (
         frame.select(F.posexplode(both).alias("once", "terms"))
         .selectExpr("once", "explode(terms) AS term")
@@ -117,7 +147,7 @@ class TermVectors(Step):
 
     def term_at(self, index: Column | str) -> Column:
         """The term at a position of the vectors."""
-        return F.get(F.lit(list(self.vocabulary)).cast("array<string>"), index)
+        return F.get(text_array(self.vocabulary), index)
 
     def apply(self, block: Block) -> Block:
         name, raw_text = block.only()
@@ -126,12 +156,21 @@ class TermVectors(Step):
             empty = array_to_vector(F.array().cast("array<double>"))
             return block.derive({name: empty}, slots=slots)
         current = working_name()
-        frame = block.frame.withColumn(current, self.settings.terms(raw_text))
+        frame = block.frame.withColumn(current, self.settings.terms(raw_text, self._phrase_parts()))
         for stage in self._stages():
             source, current = current, working_name()
             frame = stage.setInputCol(source).setOutputCol(current).transform(frame)
         return block.derive({name: F.col(current)}, frame, slots)
 
+    def _phrase_parts(self) -> set[str]:
+        """Every token that can be one of several in a term of the vocabulary."""
+        return {
+            " ".join(words[start:end])
+            for words in (term.split(" ") for term in self.vocabulary)
+            for start, end in combinations(range(len(words) + 1), 2)
+            if end - start < len(words)
+        }
+
     def _stages(self) -> list[Transformer]:
         settings = self.settings
         stages = [

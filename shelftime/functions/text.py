@@ -4,10 +4,11 @@ Splitting and n-grams are JVM expressions. Spark has no Unicode normalisation an
 those are Arrow UDFs; applied directly to each other they share one trip to the Python worker.
 """
 
+import operator
 import string
 import unicodedata
 from collections.abc import Callable, Collection
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelftime.functions import french
+from shelftime.functions.values import evaluate_once
 from shelftime.session import ship_package
 
 STEM_CACHE_SIZE = 1 << 18
@@ -109,29 +111,35 @@ def without_stop_words(tokens: Column, stop_words: Collection[str]) -> Column:
     return F.filter(tokens, lambda token: ~is_one_of(token, stop_words)) if stop_words else tokens
 
 
-def ngrams(tokens: Column, shortest: int = 1, longest: int = 3) -> Column:
-    """All runs of ``shortest`` to ``longest`` consecutive tokens, each joined by one space."""
+def ngrams(
+    tokens: Column, shortest: int = 1, longest: int = 3, made_of: Collection[str] | None = None
+) -> Column:
+    """All runs of ``shortest`` to ``longest`` consecutive tokens, each joined by one space.
+
+    Given ``made_of``, runs of several tokens are only formed from those tokens. That saves most
+    of the work when the other runs are known not to matter.
+    """
     if not 1 <= shortest <= longest:
         raise ValueError(f"Not an n-gram range: ({shortest}, {longest}).")
+    lengths = range(max(shortest, 2), longest + 1)
+    if shortest == 1 and not (lengths and (made_of is None or made_of)):
+        return tokens
 
-    def extended(grams: Column, words: Column, length: int) -> Column:
-        last_words = F.slice(words, length, F.size(words))
-        return F.transform(last_words, lambda word, at: F.concat_ws(" ", F.get(grams, at), word))
-
-    def from_length(grams: Column, words: Column, length: int) -> Column:
-        if length == longest:
-            return grams
-        longer = evaluate_once(
-            extended(grams, words, length + 1), lambda named: from_length(named, words, length + 1)
-        )
-        return F.concat(grams, longer) if length >= shortest else longer
+    def run_at(usable: Column, first: Column, at: Column, length: int) -> Column:
+        run = [first, *(F.get(usable, at + step) for step in range(1, length))]
+        return F.when(reduce(operator.and_, map(F.isnotnull, run)), F.concat_ws(" ", *run))
 
-    return evaluate_once(tokens, lambda words: from_length(words, words, 1))
+    def runs(usable: Column, length: int) -> Column:
+        return F.transform(usable, lambda first, at: run_at(usable, first, at, length))
 
+    def all_lengths(words: Column) -> Column:
+        masked = words
+        if made_of is not None:
+            masked = F.transform(words, lambda word: F.when(is_one_of(word, made_of), word))
+        longer = evaluate_once(masked, lambda usable: F.concat(*(runs(usable, n) for n in lengths)))
+        return F.array_compact(F.concat(words, longer) if shortest == 1 else longer)
 
-def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once per row, even where a lambda refers to it."""
-    return F.get(F.transform(F.array(value), lambda named: use(named)), 0)
+    return evaluate_once(tokens, all_lengths)
 
 
 def _map_utf8(convert: Callable[[bytes], bytes], text: Column) -> Column:

@@ -1,7 +1,8 @@
 """Casts, masks and arithmetic on single values. All of them run inside the JVM."""
 
+import json
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -20,6 +21,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings. Unlike ``lit``, this takes one call to the JVM for all."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, even where a lambda refers to it."""
+    return F.get(F.transform(F.array(value), lambda named: use(named)), 0)
+
+
 def nan_to_null(value: Column) -> Column:
     """A number with NaN turned into null, so that aggregates and ``coalesce`` skip it."""
     return F.nanvl(value, F.lit(None))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftime.functions.values import seeded_hash
-from shelftime.operators.ordered import CHUNK, fit_chunks, number_chunked_rows
+from shelftime.operators.ordered import CHUNK, Chunks, number_chunked_rows
 
 SPLIT = "split"
 FOLD = "fold"
@@ -25,10 +25,10 @@ def stack(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def renumber(stacked: DataFrame, splits: Sequence[str], key: str = "id") -> DataFrame:
     """Add ``row_no``, from 0 without gaps: by the order of ``splits``, then by a numeric key."""
-    chunks = fit_chunks(stacked, key)
+    chunks = Chunks(stacked, key)
     split_no = F.array_position(F.lit(list(splits)), F.col(SPLIT))
-    overall_chunk = split_no * len(chunks.getSplits()) + F.col(CHUNK)
-    return number_chunked_rows(chunks.transform(stacked).withColumn(CHUNK, overall_chunk), key)
+    overall_chunk = split_no * len(chunks) + F.col(CHUNK)
+    return number_chunked_rows(chunks.assign(stacked).withColumn(CHUNK, overall_chunk), key)
 
 
 def rows_in(frame: DataFrame, members: DataFrame) -> DataFrame:

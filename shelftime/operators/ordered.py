@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftime.session import shuffle_partitions
@@ -23,25 +23,41 @@ CHUNKS_PER_PARTITION = 4
 _POSITION_BITS = 33
 
 
-def fit_chunks(frame: DataFrame, column: str) -> Bucketizer:
-    """A transformer that adds ``chunk``: ordered ranges of a number with similar row counts.
+class Chunks:
+    """Ordered ranges of a number column that hold similar shares of a frame's rows.
 
     The borders are estimates. They only balance the work and never change a result.
     """
-    n_chunks = CHUNKS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-    shares = [at / n_chunks for at in range(1, n_chunks)]
-    borders = frame.approxQuantile(column, shares, relativeError=0.25 / n_chunks)
-    inner = sorted({border for border in borders if math.isfinite(border)}) or [0.0]
-    return Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol=column, outputCol=CHUNK)
 
+    def __init__(self, frame: DataFrame, column: str):
+        n_chunks = CHUNKS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+        shares = [at / n_chunks for at in range(1, n_chunks)]
+        borders = frame.approxQuantile(column, shares, relativeError=0.25 / n_chunks)
+        inner = sorted({border for border in borders if math.isfinite(border)}) or [0.0]
+        self._count = len(inner) + 1
+        self._bucketizer = Bucketizer(
+            splits=[-math.inf, *inner, math.inf], inputCol=column, outputCol=CHUNK
+        )
+
+    def __len__(self) -> int:
+        return self._count
 
-def _earlier_chunks(groups: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*groups).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    def assign(self, frame: DataFrame) -> DataFrame:
+        """Add the ``chunk`` of each row, from 0."""
+        # Were it nullable, joins on it would add filters that keep branches from sharing a scan.
+        never_null = F.expr(f"coalesce(int({CHUNK}), 0)")
+        return self._bucketizer.transform(frame).withColumn(CHUNK, never_null)
 
 
-def _chunk_so_far(groups: Sequence[str], order: str) -> WindowSpec:
-    window = Window.partitionBy(*groups, CHUNK).orderBy(order)
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _windows(groups: Sequence[str], order: str) -> tuple[str, str, str]:
+    """The frames of a chunk's rows so far, of a group's earlier chunks, and of all its chunks."""
+    group = f"PARTITION BY {', '.join(groups)}"
+    start = "ROWS BETWEEN UNBOUNDED PRECEDING"
+    return (
+        f"({group}, {CHUNK} ORDER BY {order} {start} AND CURRENT ROW)",
+        f"({group} ORDER BY {CHUNK} {start} AND 1 PRECEDING)",
+        f"({group} ORDER BY {CHUNK} {start} AND UNBOUNDED FOLLOWING)",
+    )
 
 
 def running_sums(
@@ -51,39 +67,36 @@ def running_sums(
 
     ``chunked`` has a ``chunk`` column that rises with ``order``. No column involved is null.
     """
-    earlier, so_far = _earlier_chunks(groups), _chunk_so_far(groups, order)
-    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {name: F.sum(name) for name in columns}
-    zero = F.lit(0)
+    so_far, earlier, whole = _windows(groups, order)
     carried = (
         chunked.groupBy(*groups, CHUNK)
-        .agg(*(total.alias(name) for name, total in sums.items()))
-        .withColumns(
-            {f"{name}_carried": total.over(earlier) for name, total in sums.items()}
-            | {f"{name}_total": total.over(whole) for name, total in sums.items()}
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in columns))
+        .selectExpr(
+            *groups,
+            CHUNK,
+            *(f"coalesce(sum({name}) OVER {earlier}, 0) AS {name}_carried" for name in columns),
+            *(f"sum({name}) OVER {whole} AS {name}_total" for name in columns),
         )
-        .drop(*columns)
     )
-    running = {
-        f"{name}_upto": total.over(so_far) + F.coalesce(f"{name}_carried", zero)
-        for name, total in sums.items()
-    }
-    joined = chunked.join(carried, [*groups, CHUNK]).withColumns(running)
-    return joined.drop(*(f"{name}_carried" for name in columns))
+    return chunked.join(carried, [*groups, CHUNK]).selectExpr(
+        *chunked.columns,
+        *(f"{name}_carried + sum({name}) OVER {so_far} AS {name}_upto" for name in columns),
+        *(f"{name}_total" for name in columns),
+    )
 
 
 def running_minimum(
     chunked: DataFrame, groups: Sequence[str], order: str, column: str
 ) -> DataFrame:
     """Add ``<column>_lowest``, the minimum up to and including each row. See ``running_sums``."""
+    so_far, earlier, _ = _windows(groups, order)
     carried = (
         chunked.groupBy(*groups, CHUNK)
         .agg(F.min(column).alias(column))
-        .select(*groups, CHUNK, F.min(column).over(_earlier_chunks(groups)).alias("carried"))
+        .selectExpr(*groups, CHUNK, f"min({column}) OVER {earlier} AS carried")
     )
-    lowest = F.least(F.min(column).over(_chunk_so_far(groups, order)), "carried")
-    joined = chunked.join(carried, [*groups, CHUNK])
-    return joined.withColumn(f"{column}_lowest", lowest).drop("carried")
+    lowest = f"least(carried, min({column}) OVER {so_far}) AS {column}_lowest"
+    return chunked.join(carried, [*groups, CHUNK]).selectExpr(*chunked.columns, lowest)
 
 
 def _rows_before(frame: DataFrame, part: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from shelftime.functions.values import quoted
 from shelftime.operators.columns import melt
-from shelftime.operators.ordered import fit_chunks, running_sums
+from shelftime.operators.ordered import Chunks, running_sums
 from shelftime.storage import materialize
 
 # An approximate quantile is off by at most the row count divided by this, in rank.
@@ -63,7 +63,7 @@ def medians(frame: DataFrame) -> dict[str, float | None]:
     finds the middle ones by a distributed running count.
     """
     counts = materialize(_value_counts(frame), "value-counts")
-    chunked = fit_chunks(counts, "value").transform(counts)
+    chunked = Chunks(counts, "value").assign(counts)
     middle = (
         running_sums(chunked, ["column_name"], "value", ["n"])
         .where("2 * n_upto >= n_total AND 2 * (n_upto - n) <= n_total")

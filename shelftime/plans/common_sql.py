@@ -36,7 +36,8 @@ LABELLED = f"""labelled AS (
     SELECT * FROM listings_train JOIN {clear_labels("listing_labels")} USING (id)
 )"""
 
-PRESENT = "IF(isnan({0}), NULL, {0})"
+# DuckDB may answer isnan from Parquet statistics, which leave NaN out, so this looks at the text.
+PRESENT = "IF({0}::VARCHAR LIKE '%nan', NULL, {0})"
 FILLED = f"coalesce({PRESENT}, -999)"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from shelftime.features import Chain, Length
 from shelftime.functions import text
-from shelftime.functions.values import as_text
+from shelftime.functions.values import as_text, evaluate_once
 from shelftime.operators.columns import melt
 from shelftime.plans.common import map_after_training
 from shelftime.schema import DESCRIPTION, LISTING_KEYS, PHRASE, PRODUCT, TAGS
@@ -145,7 +145,7 @@ def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat(kept, F.filter(tokens, lambda token: token["is_stop"]))
 
     words = text.word_tokens(text.fold_text(as_text(F.col(PHRASE), StringType())))
-    kept_first = text.evaluate_once(F.transform(words, described), numbered)
+    kept_first = evaluate_once(F.transform(words, described), numbered)
     return (
         read_table(spark, data_dir, "listings_train")
         .select("id", F.posexplode(kept_first).alias("place", "word"))

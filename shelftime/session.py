@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,6 +19,9 @@ T = TypeVar("T")
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM does not compile larger methods, so fused code beyond this is slower than unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every expression slows the building of wide plans.
@@ -25,7 +29,7 @@ DEFAULT_SETTINGS = {
 }
 MAX_CONCURRENT_JOBS = 8
 
-_ARCHIVE = "shelftime.zip"
+_supplied_contexts = WeakSet()
 _ship_lock = threading.Lock()
 
 
@@ -44,19 +48,32 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def session_for_iterations(spark: SparkSession) -> SparkSession:
+    """A sibling session for loops of short jobs. The caller's own settings stay as they are.
+
+    Such jobs have the same known shape each time, so adaptive planning would only add latency.
+    """
+    sibling = spark.newSession()
+    sibling.conf.set("spark.sql.adaptive.enabled", "false")
+    sibling.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions(spark)))
+    return sibling
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, whether or not it is installed there."""
+    context = spark.sparkContext
     with _ship_lock:
-        if any(path.endswith(f"/{_ARCHIVE}") for path in spark.sparkContext.listFiles):
+        if context in _supplied_contexts:
             return
         package = Path(__file__).parent
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{scratch_path(spark, 'code')}/{_ARCHIVE}"
+        path = f"{scratch_path(spark, 'shelftime')}.zip"
         write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        context.addPyFile(path)
+        _supplied_contexts.add(context)
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

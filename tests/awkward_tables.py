@@ -1,4 +1,7 @@
-"""A small marketplace made of edge cases. All of it, broken text included, is made up for tests."""
+"""A small marketplace made of edge cases.
+
+All of it, broken text and bytes included, is made up for the tests.
+"""
 
 import csv
 import io
@@ -17,7 +20,7 @@ _NAMES = [None, "", " ", "nan", "xxx", "NA", "10", "9", "Z", "b", "été", "ét
 _NUMBERS = [None, NAN, 0.0, 0.0, -999.0, -2.0, -1.0, 0.5, 1.0, 2.0, 3.0, 38.0, 38.5, 250.25, 9999.0]
 _VALUES = {
     schema.TAGS: [None, "", ",", "a, b,,c", "Été,de,la", "a b", "x™,xtm", "v1.2,`x`", "l'art,"],
-    schema.PHRASE: [None, "", "Robe de l'été", "a - b/c & d", "-", "ROBE robe Robe", "de la", "a_b"],
+    schema.PHRASE: [None, "", "Robe de l'été", "a - b/c & d", "-", "ROBE robe", "de la", "a_b"],
     schema.DESCRIPTION: [
         None,
         "",
@@ -29,9 +32,9 @@ _VALUES = {
         "notre atelier soutient notre atelier\x1c!",
         "table basse " * 3000 + "finalement",
     ],
-    "url_image": [None, "", "a_b__.", "https://h/a/b/c/d_1.jpg?v=2", "https://h/a/b//", "h/a/b/c/d/nan"],
-    "taille": [None, "", " ", "S", "xl", "T2", "Petit", "038", "38.5", " 38\n", "1e2", "-1", "½", "４２"]
-    + ["38,5", "1d", ".5", "5.", "NaN", "6 ans"],
+    "url_image": [None, "", "a_b__.", "s://h/a/b/c/d_1.jpg?v=2", "s://h/a/b//", "h/a/b/c/d/nan"],
+    "taille": [None, "", " ", "S", "xl", "T2", "Petit", "038", "38.5", " 38\n", "1e2", "-1"]
+    + ["½", "４２", "38,5", "1d", ".5", "5.", "NaN", "6 ans"],
     "couleur": [None, "Bleu", "bleu", "Écru", "bleu/vert", " rouge  / noir", ""],
     "garantie": [None],
     "wifi": [None, True, False],
@@ -75,7 +78,8 @@ def _export_records(chance):
         return [_csv_line([listing_id, *_listing(chance).values()]) for listing_id in ids]
 
     header = _csv_line(["id", *schema.LISTING_COLUMNS])
-    odd_values = ["x"] * 9 + ["oui", '"NA"', "TRUE"] + ['""'] * 8 + [" 12 ", '"12,50"', "1e3", "+.5"]
+    odd_values = ["x"] * 9 + ["oui", '"NA"', "TRUE"] + ['""'] * 8
+    odd_values += [" 12 ", '"12,50"', "1e3", "+.5"]
     broken = ["", header, "7", '"8",court', "9" * 20 + ",a", "1.0,a", ",a", "3" + "," * 31]
     broken += ["4" + "," * 30, ",".join(["-5", *odd_values]), '6,"""a""","a,""",#N/A N/A']
     label_header = "id,delai_vente"
@@ -105,7 +109,8 @@ def _trials_and_rounds(chance):
         search_id = trial_id % 4
         stage_no = chance.randint(1, min(3, search_id + 1))
         point = {name: chance.choice(values) for name, values in points[stage_no].items()}
-        trials.append({"trial_id": trial_id, "search_id": search_id, "stage_no": stage_no} | blank | point)
+        keys = {"trial_id": trial_id, "search_id": search_id, "stage_no": stage_no}
+        trials.append(keys | blank | point)
         for round_no in chance.sample([0, 1, 2, 11, 12, 13, 250, 4095, 4096, 9000], trial_id % 9):
             losses = chance.choice([[0.9], [0.7, 0.8, 0.9], [0.9, 0.7, 0.8], [0.5] * 5, [1.1, 1.0]])
             rounds.append((trial_id + (trial_id == 44), round_no, losses[::-1], losses))
@@ -120,7 +125,8 @@ def _tree_nodes(chance):
         below = grow(2 * node_no + 1, depth - 1, size) + grow(2 * node_no + 2, depth - 1, size)
         return [(node_no, *split, chance.random() < 0.5, 5.0), *below]
 
-    shapes = {"shallow": (1, 0, 0.0), "deep": (2, 6, 0.3), "dart": (12, 2, 0.2), "unstable": (2, 2, 900)}
+    shapes = {"shallow": (1, 0, 0.0), "deep": (2, 6, 0.3)}
+    shapes |= {"dart": (12, 2, 0.2), "unstable": (2, 2, 900)}
     return [
         (name, round_no, class_no, *node, 1 - 0.01 * round_no * (name == "dart"))
         for name, (n_rounds, depth, size) in shapes.items()
@@ -130,10 +136,12 @@ def _tree_nodes(chance):
     ]
 
 
-def _table(rows, names, narrow=()):
-    table = pa.table(dict(zip(names.split(), zip(*rows))))
-    fields = [field.with_type(pa.int32()) if field.name in narrow else field for field in table.schema]
-    return table.cast(pa.schema(fields))
+def _table(rows, names):
+    def is_narrow(name):
+        return name.endswith(("_no", "delai_vente", "max_depth", "min_child_weight", "one_drop"))
+
+    columns = zip(names.split(), zip(*rows))
+    return pa.table({n: pa.array(v, pa.int32() if is_narrow(n) else None) for n, v in columns})
 
 
 def awkward_tables():
@@ -144,23 +152,23 @@ def awkward_tables():
     test[2][schema.SHOP] = "Boutique qui ferme"
     fields = [pa.field("id", pa.int64()), *to_arrow_schema(schema.LISTING_FIELDS)]
     trials, rounds = _trials_and_rounds(chance)
-    blobs = [None, b"", b"\xef\xbb\xbfa", b"\xe9t\xe9", b"a\xc3", b"\xe2\x82a", b"\xed\xa0\x80b\xc0\xaf"]
-    blobs += ["L'été ½\n😊".encode(), b"\xf0\x9f\xc3\xa9"]
+    blobs = [None, b"", b"\xef\xbb\xbfa", b"\xe9t\xe9", b"a\xc3", b"\xe2\x82a"]
+    blobs += [b"\xed\xa0\x80b\xc0\xaf", "L'été ½\n😊".encode(), b"\xf0\x9f\xc3\xa9"]
     stop_words = [("core", word) for word in ("de", "la", "avec", "été", "notre", "a")]
     stop_words += [("broad", word) for word in ("de", "de", "très", "l'art", "robes", "soutient")]
-    small = ["delai_vente", "stage_no", "max_depth", "min_child_weight", "one_drop"]
-    small += ["round_no", "class_no", "node_no", "record_no"]
+    train_schema = pa.schema([*fields, ("ref_stock", pa.string())])
+    feed_schema = to_arrow_schema(schema.FEED_SCHEMA)
     node_columns = "node_no feature threshold missing_left node_value tree_weight"
     return {
-        "listings_train": pa.Table.from_pylist(train, pa.schema([*fields, ("ref_stock", pa.string())])),
+        "listings_train": pa.Table.from_pylist(train, train_schema),
         "listings_test": pa.Table.from_pylist(test, pa.schema(sorted(fields, key=str))),
-        "listing_labels": _table(_labels(chance, train), "id delai_vente", small),
-        "listing_feed": pa.Table.from_pylist(_feed(chance, test), to_arrow_schema(schema.FEED_SCHEMA)),
-        "export_records": _table(_export_records(chance), " ".join(schema.RECORD_SCHEMA.names), small),
+        "listing_labels": _table(_labels(chance, train), "id delai_vente"),
+        "listing_feed": pa.Table.from_pylist(_feed(chance, test), feed_schema),
+        "export_records": _table(_export_records(chance), " ".join(schema.RECORD_SCHEMA.names)),
         "description_bytes": _table(enumerate(blobs), "blob_id raw_bytes"),
-        "cv_trials": _table([trial.values() for trial in trials], " ".join(trials[0]), small),
-        "cv_rounds": _table(rounds, "trial_id round_no train_loss valid_loss", small),
-        "tree_nodes": _table(_tree_nodes(chance), f"model_name round_no class_no {node_columns}", small),
+        "cv_trials": _table([trial.values() for trial in trials], " ".join(trials[0])),
+        "cv_rounds": _table(rounds, "trial_id round_no train_loss valid_loss"),
+        "tree_nodes": _table(_tree_nodes(chance), f"model_name round_no class_no {node_columns}"),
         "stop_words": _table(stop_words, "list_name word"),
         "size_map": _table([("S", "36"), ("Petit", "S"), ("T2", "TU")], "old_size new_size"),
     }
