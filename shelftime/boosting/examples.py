@@ -5,7 +5,6 @@ array. Passing a block to a Python worker is then a memory copy instead of a con
 """
 
 import hashlib
-import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -164,15 +163,9 @@ class TrainingTable:
             raise ValueError(f"{n_rows - n_valid} examples have a null or negative label.")
 
         bins = bins_from_spans(spans, n_rows, len(names))
-        n_partitions = max(
-            min(spark.sparkContext.defaultParallelism, n_rows // MIN_PARTITION_ROWS),
-            math.ceil(n_rows / MAX_PARTITION_ROWS),
-            2,
-        )
+        rows, n_partitions = _partitioned(rows, n_rows)
         ship_package(spark)
-        packed = rows.repartition(n_partitions, "draw").mapInArrow(
-            partial(_packed, bins, missing, BLOCK_ROWS), BLOCK_SCHEMA
-        )
+        packed = rows.mapInArrow(partial(_packed, bins, missing, BLOCK_ROWS), BLOCK_SCHEMA)
         blocks = ScratchTable(packed, "examples").read(_training_session(spark, n_partitions))
         digest = hashlib.sha256(f"{n_rows} {checksum} {names}".encode() + bins.lower.tobytes())
         return cls(
@@ -180,6 +173,14 @@ class TrainingTable:
         )
 
 
+def _partitioned(rows: DataFrame, n_rows: int) -> tuple[DataFrame, int]:
+    """The rows and their partition count. They are only shuffled if that is far from the best."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    best = max(min(n_cores, n_rows // MIN_PARTITION_ROWS), n_rows // MAX_PARTITION_ROWS, 2)
+    present = rows.rdd.getNumPartitions()
+    return (rows, present) if best / 2 < present < best * 4 else (rows.repartition(best), best)
+
+
 def _training_session(spark: SparkSession, n_partitions: int) -> SparkSession:
     """A session that reads each file of blocks as the one partition that it was written from."""
     session = session_for_iterations(spark)

@@ -4,28 +4,28 @@ All trees of a round, over all classes, folds and trials, share each pass over t
 
 * Large nodes are split level by level. Each partition sums histograms for them, a shuffle brings
   the partial histograms of a few nodes together, and only the chosen splits are collected. The
-  traffic depends on the number of nodes and bins, not of rows.
+  traffic depends on the number of nodes and bins, not of rows. Below the largest nodes, only the
+  smaller child is summed, and its sibling is the parent less that.
 * Small nodes have fewer rows than their remaining histograms would have cells. One last shuffle
   sends their rows to the tasks that finish those branches. Node sizes are known exactly by then,
   so no such group exceeds ``MAX_BRANCH_ROWS``.
 """
 
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import groupby
+from functools import partial, reduce
+from itertools import batched
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 from shelftime.boosting import objective
 from shelftime.boosting.bins import FeatureBins
 from shelftime.boosting.examples import ExampleBlock, TrainingTable, read_blocks
+from shelftime.boosting.exchange import Message, exchange
 from shelftime.boosting.histograms import BinnedRows, finish_branches, may_split, split_nodes
 from shelftime.boosting.params import BoostParams
 from shelftime.boosting.sampling import drawn_rows
@@ -43,8 +43,8 @@ MAX_HISTOGRAM_BYTES = 256 << 20
 # If the histograms of all partitions together are below this, they are collected, not shuffled.
 MAX_COLLECTED_BYTES = 8 << 20
 
-_MESSAGES = StructType([StructField("group", IntegerType()), StructField("body", BinaryType())])
-_Message = tuple[int, object]
+# Histograms are kept for a tree's largest nodes only, at most this many at a time.
+MAX_KEPT_HISTOGRAMS = 64
 
 
 @dataclass(frozen=True)
@@ -77,23 +77,48 @@ class TreeSpec:
         return objective.derivatives(probability, block.label[rows] == self.class_no, self.scale)
 
 
-class _NodeGroup(NamedTuple):
-    """Leaves of one tree that are split in the same task."""
-
-    tree_no: int
-    node_nos: np.ndarray
-
-
 @dataclass(frozen=True)
-class _Pass:
-    """What the tasks of one pass need to know, and the work that they do."""
+class _Senders:
+    """What each partition does with its examples in one pass.
+
+    Attributes:
+        groups: For each group of leaves, the number of its tree and the numbers of the leaves.
+    """
 
     bins: FeatureBins
     specs: Sequence[TreeSpec]
     trees: Sequence[Tree]
-    groups: Sequence[_NodeGroup]
+    groups: Sequence[tuple[int, Sequence[int]]]
+
+    def histograms(self, batches: Iterable[pa.RecordBatch]) -> Iterable[Message]:
+        """One sum per group for the whole partition."""
+        sums = {}
+        for number, data, node, derivatives in self._members(batches):
+            part = data.histograms(node, len(self.groups[number][1]), derivatives)
+            sums[number] = np.add(part, sums.get(number, 0), out=part)
+        return sums.items()
+
+    def rows(self, batches: Iterable[pa.RecordBatch]) -> Iterable[Message]:
+        """The examples of each group, with only the features that its tree may use."""
+        for number, data, node, derivatives in self._members(batches):
+            yield number, (data.lengths, data.entries, node.astype(np.uint8), derivatives)
+
+    def _members(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        """Per block and group: the group's number, and its rows' bins, nodes and derivatives."""
+        destinations = self._destinations()
+        for block in read_blocks(self.bins, batches):
+            for tree_no, table in destinations.items():
+                spec = self.specs[tree_no]
+                rows = spec.rows(block)
+                group, place = table.take(self.trees[tree_no].route(block.data, rows), axis=1)
+                order = np.flatnonzero(group >= 0)
+                order = order[np.argsort(group[order], kind="stable")]
+                starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+                for members in np.split(order, starts)[1:]:
+                    data = block.selected(spec.features).take(rows[members])
+                    derivatives = spec.derivatives(block, rows[members])
+                    yield int(group[members[0]]), data, place[members], derivatives
 
-    @cached_property
     def _destinations(self) -> dict[int, np.ndarray]:
         """Per tree and node position: the node's group or -1, and its place in that group."""
         destinations = {}
@@ -103,149 +128,144 @@ class _Pass:
             table[:, tree.positions(node_nos)] = [[number] * len(node_nos), range(len(node_nos))]
         return destinations
 
-    def _members(self, block: ExampleBlock) -> Iterator[tuple]:
-        """Per group with rows in the block: its number, their bins, nodes and derivatives."""
-        for tree_no, destinations in self._destinations.items():
-            spec = self.specs[tree_no]
-            rows = spec.rows(block)
-            group, place = destinations.take(self.trees[tree_no].route(block.data, rows), axis=1)
-            order = np.argsort(group, kind="stable")
-            for members in np.split(order, np.flatnonzero(np.diff(group[order], prepend=-1)))[1:]:
-                data = block.selected(spec.features).take(rows[members])
-                derivatives = spec.derivatives(block, rows[members])
-                yield int(group[members[0]]), data, place[members], derivatives
-
-    def send_histograms(self, blocks: Iterable[ExampleBlock]) -> Iterable[_Message]:
-        sums = {}
-        for block in blocks:
-            for number, data, node, derivatives in self._members(block):
-                part = data.histograms(node, len(self.groups[number].node_nos), derivatives)
-                sums[number] = np.add(part, sums.get(number, 0), out=part)
-        return sums.items()
-
-    def split_level(self, number: int, parts: Iterable[np.ndarray]) -> np.ndarray:
-        tree_no, node_nos = self.groups[number]
-        spec = self.specs[tree_no]
-        bins, _ = self.bins.select(spec.features)
-        found = split_nodes(node_nos, reduce(np.add, parts), bins, spec.params, spec.scale)
-        return _with_table_features(np.concatenate(found, axis=None), spec)
-
-    def send_rows(self, blocks: Iterable[ExampleBlock]) -> Iterable[_Message]:
-        for block in blocks:
-            for number, data, node, derivatives in self._members(block):
-                yield number, (data.lengths, data.entries, node.astype(np.uint8), derivatives)
-
-    def finish(self, number: int, parts: Iterable[tuple]) -> np.ndarray:
-        tree_no, node_nos = self.groups[number]
-        spec = self.specs[tree_no]
-        lengths, entries, node, derivatives = map(np.hstack, zip(*parts))
-        data = BinnedRows(self.bins.select(spec.features)[0], lengths, entries)
-        node = node.astype(np.intp)
-        grown = finish_branches(node_nos, data, node, derivatives, spec.params, spec.scale)
-        return _with_table_features(grown, spec)
 
+class _Grown(NamedTuple):
+    """New and changed nodes, and the histograms that are worth keeping for the next level."""
 
-def _with_table_features(nodes: np.ndarray, spec: TreeSpec) -> np.ndarray:
-    """Turn places among the tree's own features back into the table's feature numbers."""
-    splits = nodes["feature"] != LEAF
-    nodes["feature"][splits] = np.take(spec.features, nodes["feature"][splits])
-    return nodes
+    nodes: np.ndarray
+    histograms: dict[int, np.ndarray]
 
 
-def _encoded(messages: Iterable[_Message], batch_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    numbers, bodies, size = [], [], 0
-    for number, body in messages:
-        if size > batch_bytes:
-            yield pa.record_batch([pa.array(numbers, pa.int32()), bodies], _MESSAGES.names)
-            numbers, bodies, size = [], [], 0
-        numbers.append(number)
-        bodies.append(pickle.dumps(body, pickle.HIGHEST_PROTOCOL))
-        size += len(bodies[-1])
-    if numbers:
-        yield pa.record_batch([pa.array(numbers, pa.int32()), bodies], _MESSAGES.names)
+@dataclass(frozen=True)
+class _Group:
+    """Leaves of one tree whose partial results meet in one task, and what it does with them.
 
+    Attributes:
+        parents: For some of the leaves, their parent's histogram. Their siblings are split too.
+    """
 
-def _answers(answer: Callable, sorted_messages: Iterable[tuple[int, bytes]]) -> Iterator[_Message]:
-    for number, messages in groupby(sorted_messages, key=itemgetter(0)):
-        yield number, answer(number, (pickle.loads(body) for _, body in messages))
+    tree_no: int
+    spec: TreeSpec
+    bins: FeatureBins
+    node_nos: Sequence[int]
+    parents: Mapping[int, np.ndarray]
 
+    def siblings(self) -> list[int]:
+        return [_sibling(node_no) for node_no in self.parents]
 
-def _exchange(
-    blocks: DataFrame, bins: FeatureBins, send: Callable, answer: Callable, n_tasks: int
-) -> Iterable[_Message]:
-    """Let each partition ``send`` messages to groups, and collect each group's ``answer``.
+    def split_once(self, parts: Iterable[np.ndarray], keep_from_rows: int) -> _Grown:
+        summed = reduce(np.add, parts)
+        inferred = [
+            parent[:, None] - summed[:, [self.node_nos.index(node_no)]]
+            for node_no, parent in self.parents.items()
+        ]
+        histograms = np.concatenate([summed, *inferred], axis=1)
+        node_nos, spec = np.array([*self.node_nos, *self.siblings()]), self.spec
+        nodes, children = split_nodes(node_nos, histograms, self._bins(), spec.params, spec.scale)
+        kept = np.flatnonzero((nodes["feature"] != LEAF) & (nodes["n_rows"] >= keep_from_rows))
+        return _Grown(
+            self._with_table_features(np.concatenate([nodes, children], axis=None)),
+            {int(node_nos[at]): histograms[:, at] for at in kept},
+        )
+
+    def finish(self, parts: Iterable[tuple]) -> _Grown:
+        lengths, entries, node, derivatives = map(np.hstack, zip(*parts))
+        data, spec = BinnedRows(self._bins(), lengths, entries), self.spec
+        nodes = finish_branches(
+            np.array(self.node_nos), data, node.astype(int), derivatives, spec.params, spec.scale
+        )
+        return _Grown(self._with_table_features(nodes), {})
 
-    The groups are dealt out to ``n_tasks`` tasks in turn. With none, the messages are collected.
-    """
+    def _bins(self) -> FeatureBins:
+        return self.bins.select(self.spec.features)[0]
 
-    def sending(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encoded(send(read_blocks(bins, batches)))
+    def _with_table_features(self, nodes: np.ndarray) -> np.ndarray:
+        """Turn places among the tree's own features back into the table's feature numbers."""
+        splits = nodes["feature"] != LEAF
+        nodes["feature"][splits] = np.take(self.spec.features, nodes["feature"][splits])
+        return nodes
 
-    def answering(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        messages = (message for batch in batches for message in zip(*batch.to_pydict().values()))
-        return _encoded(_answers(answer, messages))
 
-    sent = blocks.mapInArrow(sending, _MESSAGES)
-    if not n_tasks:
-        return _answers(answer, sorted(sent.collect(), key=itemgetter(0)))
-    dealt = sent.repartitionById(n_tasks, "group").sortWithinPartitions("group")
-    answers = dealt.mapInArrow(answering, _MESSAGES).collect()
-    return [(number, pickle.loads(body)) for number, body in answers]
+def _sibling(node_no: int) -> int:
+    return node_no + 1 if node_no % 2 else node_no - 1
 
 
 class _Growth:
-    """The trees of one round while they grow, and their leaves that may still split."""
+    """The trees of one round while they grow, and the sizes of their leaves that may split."""
 
     def __init__(self, table: TrainingTable, blocks: DataFrame, specs: Sequence[TreeSpec]):
         self._table, self._blocks, self._specs = table, blocks, specs
         self._small = min(MAX_BRANCH_ROWS, table.n_rows - 1)
         self.trees = [Tree.root_only() for _ in specs]
         self._open = [{0: table.n_rows} for _ in specs]
+        self._histograms = [{} for _ in specs]
         n_bins = np.bincount(table.bins.feature_of)
         self._node_bytes = [3 * 8 * (1 + n_bins[list(spec.features)].sum()) for spec in specs]
 
     def split_large_nodes(self) -> bool:
         """Split as many large nodes as fit in one pass. False if there were none."""
         groups, n_bytes = [], 0
-        for tree_no, sizes in enumerate(self._open):
-            large = [node_no for node_no, n_rows in sizes.items() if n_rows > self._small]
-            for start in range(0, len(large), NODES_PER_GROUP):
+        for tree_no in range(len(self.trees)):
+            to_sum = self._nodes_to_sum(tree_no)
+            for node_nos in batched(to_sum, NODES_PER_GROUP):
                 if n_bytes < MAX_HISTOGRAM_BYTES:
-                    node_nos = np.array(large[start : start + NODES_PER_GROUP])
-                    groups.append(_NodeGroup(tree_no, node_nos))
+                    parents = {no: to_sum[no] for no in node_nos if to_sum[no] is not None}
+                    groups.append(self._group(tree_no, node_nos, parents))
                     n_bytes += len(node_nos) * self._node_bytes[tree_no]
         if groups:
-            work = _Pass(self._table.bins, self._specs, self.trees, groups)
+            keep_from_rows = max(self._small, self._table.n_rows // MAX_KEPT_HISTOGRAMS) + 1
             shuffled = n_bytes * self._table.n_partitions > MAX_COLLECTED_BYTES
-            self._run(work, work.send_histograms, work.split_level, shuffled)
+            split = partial(_Group.split_once, keep_from_rows=keep_from_rows)
+            self._run_pass(groups, _Senders.histograms, split, shuffled)
         return bool(groups)
 
+    def _nodes_to_sum(self, tree_no: int) -> dict[int, np.ndarray | None]:
+        """Each large node; or where its parent's histogram is at hand, the smaller child and it."""
+        tree, to_sum = self.trees[tree_no], {}
+        for node_no, n_rows in self._open[tree_no].items():
+            if n_rows > self._small:
+                parent = self._histograms[tree_no].get((node_no - 1) // 2)
+                choices = [node_no] if parent is None else sorted([node_no, _sibling(node_no)])
+                to_sum[choices[tree.nodes["n_rows"][tree.positions(choices)].argmin()]] = parent
+        return to_sum
+
     def finish_small_nodes(self) -> None:
         """Grow all remaining nodes to full depth, in groups of bounded row count."""
         n_open = sum(sum(sizes.values()) for sizes in self._open)
         room = min(self._small, n_open // (2 * self._table.n_partitions))
         sized_groups = [
-            (n_rows, _NodeGroup(tree_no, np.array(node_nos)))
+            (n_rows, self._group(tree_no, node_nos, {}))
             for tree_no, sizes in enumerate(self._open)
             for n_rows, node_nos in _bundled(sizes, room)
         ]
         if sized_groups:
             groups = [group for _, group in sorted(sized_groups, key=itemgetter(0), reverse=True)]
-            work = _Pass(self._table.bins, self._specs, self.trees, groups)
-            self._run(work, work.send_rows, work.finish, shuffled=True)
-
-    def _run(self, work: _Pass, send: Callable, answer: Callable, shuffled: bool) -> None:
-        n_tasks = min(len(work.groups), self._table.n_partitions) if shuffled else 0
-        answers = dict(_exchange(self._blocks, work.bins, send, answer, n_tasks))
-        nodes = [[tree.nodes] for tree in self.trees]
-        for number, (tree_no, node_nos) in enumerate(work.groups):
+            self._run_pass(groups, _Senders.rows, _Group.finish, shuffled=True)
+
+    def _group(self, tree_no: int, node_nos: Sequence[int], parents: Mapping) -> _Group:
+        return _Group(tree_no, self._specs[tree_no], self._table.bins, node_nos, parents)
+
+    def _run_pass(self, groups: list[_Group], send: Callable, grow: Callable, shuffled: bool):
+        leaves = [(group.tree_no, group.node_nos) for group in groups]
+        answers = exchange(
+            self._blocks,
+            partial(send, _Senders(self._table.bins, self._specs, self.trees, leaves)),
+            lambda number, parts: grow(groups[number], parts),
+            n_tasks=min(len(groups), self._table.n_partitions) if shuffled else 0,
+        )
+        grown = [[tree.nodes] for tree in self.trees]
+        for number, group in enumerate(groups):
+            sizes, histograms = self._open[group.tree_no], self._histograms[group.tree_no]
             if number in answers:
-                nodes[tree_no].append(answers[number])
-                growing = answers[number][may_split(answers[number], self._specs[tree_no].params)]
-                self._open[tree_no].update(growing[["node_no", "n_rows"]].tolist())
-            for node_no in node_nos:
-                del self._open[tree_no][node_no]
-        self.trees = [Tree(np.concatenate(parts)) for parts in nodes]
+                nodes, new_histograms = answers[number]
+                grown[group.tree_no].append(nodes)
+                histograms.update(new_histograms)
+                growing = nodes[may_split(nodes, group.spec.params)]
+                sizes.update(growing[["node_no", "n_rows"]].tolist())
+            for node_no in (*group.node_nos, *group.siblings()):
+                sizes.pop(node_no, None)
+                histograms.pop((node_no - 1) // 2, None)
+        self.trees = [Tree(np.concatenate(parts)) for parts in grown]
 
 
 def _bundled(sizes: dict[int, int], room: int) -> Iterator[tuple[int, list[int]]]:

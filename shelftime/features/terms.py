@@ -92,20 +92,24 @@ class VectorizeTerms(Step):
         No n-gram is more frequent than any of its words. So words are counted first, and then
         only the n-grams whose words are all as frequent as the last word in the vocabulary.
         """
-
-        def leading(terms: Column, n_terms: int) -> list[Row]:
-            counts = count_terms(frame, terms, repeats=not self.binary)
-            return counts.orderBy(F.desc("n_occurrences"), "term").limit(n_terms).collect()
-
         (shortest, longest), size = self.ngram_range, self.max_terms
         if not (shortest == 1 < longest and self.tokenizer in _SPACE_FREE_TOKENIZERS):
-            return leading(text.ngrams(tokens, shortest, longest), size)
-        words = leading(tokens, size + _MAX_TIED_WORDS)
-        cutoff = words[size - 1].n_occurrences if len(words) >= size else 0
-        frequent = [word.term for word in words if word.n_occurrences >= cutoff]
-        all_known = len(frequent) < size + _MAX_TIED_WORDS
-        longer = leading(text.ngrams(tokens, 2, longest, frequent if all_known else None), size)
-        return sorted(words + longer, key=lambda row: (-row.n_occurrences, row.term))[:size]
+            return self._leading(frame, text.ngrams(tokens, shortest, longest), size)
+        tokenized = frame.select(tokens.alias("tokens")).persist()
+        try:
+            words = self._leading(tokenized, F.col("tokens"), size + _MAX_TIED_WORDS)
+            cutoff = words[size - 1].n_occurrences if len(words) >= size else 0
+            frequent = [word.term for word in words if word.n_occurrences >= cutoff]
+            all_known = len(frequent) < size + _MAX_TIED_WORDS
+            phrases = text.ngrams(F.col("tokens"), 2, longest, frequent if all_known else None)
+            candidates = words + self._leading(tokenized, phrases, size)
+        finally:
+            tokenized.unpersist()
+        return sorted(candidates, key=lambda row: (-row.n_occurrences, row.term))[:size]
+
+    def _leading(self, frame: DataFrame, terms: Column, n_terms: int) -> list[Row]:
+        counts = count_terms(frame, terms, repeats=not self.binary)
+        return counts.orderBy(F.desc("n_occurrences"), "term").limit(n_terms).collect()
 
 
 def count_terms(frame: DataFrame, terms: Column, repeats: bool = True) -> DataFrame:

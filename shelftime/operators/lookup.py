@@ -19,7 +19,6 @@ MAX_SALTS = 1024
 IS_MEMBER = "is_member"
 
 _BYTES_PER_FIELD = 24
-_SALT = "_salt"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -62,14 +61,13 @@ def salted_lookup(
     and the table's entries for hot keys are repeated once per salt.
     """
     n_salts = min(MAX_SALTS, 4 * shuffle_partitions(frame.sparkSession))
-    table_key = F.col(table.columns[0])
-    row_salt = F.when(
-        F.xxhash64(key).isin(list(hot)), F.pmod(F.hash(*row_keys), F.lit(n_salts))
-    ).otherwise(0)
-    last_salt = F.when(F.xxhash64(table_key).isin(list(hot)), n_salts - 1).otherwise(0)
-    salted = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    matching = (key == table_key) & (row_salt == F.col(_SALT))
-    return frame.join(salted.hint("merge"), matching, "left").drop(table.columns[0], _SALT)
+    hashes = ", ".join(f"{value}L" for value in hot) or "NULL"
+    salts = f"IF(xxhash64(_key) IN ({hashes}), {n_salts}, 1)"
+    row_salt = F.pmod(F.hash(*row_keys), F.expr(salts))
+    rows = frame.withColumn("_key", key).withColumn("_salt", row_salt)
+    entries = table.withColumnRenamed(table.columns[0], "_key")
+    entries = entries.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return rows.join(entries.hint("merge"), ["_key", "_salt"], "left").drop("_key", "_salt")
 
 
 def look_up(

@@ -49,13 +49,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def session_for_iterations(spark: SparkSession) -> SparkSession:
-    """A sibling session for loops of short jobs. The caller's own settings stay as they are.
+    """A copy of a session for loops of short jobs. The original's settings stay as they are.
 
     Such jobs have the same known shape each time, so adaptive planning would only add latency.
     """
     sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
     sibling.conf.set("spark.sql.adaptive.enabled", "false")
-    sibling.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions(spark)))
     return sibling
 
 

@@ -8,6 +8,7 @@ from shelftime.features import FeatureMapperModel
 from shelftime.operators.columns import melt
 from shelftime.schema import PRODUCT, SHOP
 from shelftime.sources.upserts import KeyedTable
+from shelftime.streaming.repeats import first_sightings
 from shelftime.streaming.runner import StreamingJob
 
 
@@ -28,7 +29,7 @@ class ShopCounts(StreamingJob):
             SHOP, f"stack(2, id, NULL, NULL, {PRODUCT}) AS (listing, product)"
         )
         totals = (
-            pairs.dropDuplicates()
+            first_sightings(pairs, pairs.columns)
             .groupBy(SHOP)
             .agg(
                 F.expr("count(listing) AS n_listings"),
@@ -61,7 +62,7 @@ class UnseenValues(StreamingJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         events = stream.withColumn("event_day", F.col("changed_at").cast("date"))
-        events = events.select(*self._encoder.input_columns()).dropDuplicates(["event_id"])
+        events = first_sightings(events.select(*self._encoder.input_columns()), ["event_id"])
         return events.writeStream.foreachBatch(self._add)
 
     def _add(self, events: DataFrame, batch_no: int) -> None:

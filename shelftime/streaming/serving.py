@@ -11,6 +11,7 @@ from shelftime.functions.probability import probability_names
 from shelftime.operators.groups import latest_per_key
 from shelftime.schema import EVENT_VERSION
 from shelftime.sources.upserts import KeyedTable
+from shelftime.streaming.repeats import first_sightings
 from shelftime.streaming.runner import StreamingJob
 
 
@@ -23,7 +24,7 @@ class EventScoring(StreamingJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         inputs = stream.select("event_id", "id", number_features().alias("inputs"))
-        scored = self._model.score(inputs.dropDuplicates(["event_id"]), F.col("inputs"))
+        scored = self._model.score(first_sightings(inputs, ["event_id"]), F.col("inputs"))
         return scored.drop("inputs").writeStream.format("parquet").option("path", self._output)
 
     def read(self) -> DataFrame:

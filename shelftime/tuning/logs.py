@@ -49,7 +49,8 @@ def learning_curves(rounds: DataFrame) -> DataFrame:
 
 def early_stops(rounds: DataFrame, patiences: Sequence[int]) -> DataFrame:
     """Per trial and patience, the round at which early stopping ends it and its best one then."""
-    chunked = _results(rounds).withColumn(CHUNK, F.expr(f"round_no DIV {ROUNDS_PER_CHUNK}"))
+    chunk = F.expr(f"coalesce(round_no DIV {ROUNDS_PER_CHUNK}, 0)")
+    chunked = _results(rounds).distinct().withColumn(CHUNK, chunk)
     waited = "round_no - result_lowest.best_round >= greatest(patience, 1)"
     return (
         running_minimum(chunked, ["trial_id"], "round_no", "result")

@@ -146,8 +146,8 @@ def test_the_model_does_not_depend_on_how_the_work_is_spread(
         monkeypatch.setattr(growth, name, value)
     monkeypatch.setattr("shelftime.boosting.examples.MAX_PARTITION_ROWS", 100)
     monkeypatch.setattr("shelftime.boosting.examples.BLOCK_ROWS", 40)
-    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
-    scattered = TrainingTable.build(examples_frame(spark).orderBy(F.desc("id")))
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "15")
+    scattered = TrainingTable.build(examples_frame(spark).orderBy(F.desc("id")).coalesce(1))
     assert scattered.blocks.count() > 2 * scattered.blocks.rdd.getNumPartitions() > 8
     assert_same_model(train(scattered, DART, 2), expected)
 
