@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from shelftime.boosting import objective
 from shelftime.boosting.bins import threshold_between
 from shelftime.boosting.ensemble import Ensemble, WeightedTree
+from shelftime.boosting.examples import MIN_PARTITION_ROWS
 from shelftime.boosting.params import BoostParams
 from shelftime.boosting.tree import LEAF, NODE, Tree
 from shelftime.functions.probability import TIE_TOLERANCE, probability_names
 from shelftime.operators.ordered import CHUNK, Chunks, running_sums
-from shelftime.session import session_for_iterations
+from shelftime.session import session_for_iterations, shuffle_partitions
 from shelftime.storage import ScratchTable
 
 _CELLS = "posexplode(values) AS (feature, value)"
@@ -33,11 +34,13 @@ class ExactSearch:
 
     def __init__(self, examples: DataFrame, feature_names: Sequence[str], params: BoostParams):
         stored = ScratchTable(examples.select("label", "values"), "examples")
-        self._examples = stored.read(session_for_iterations(examples.sparkSession))
+        spark, n_rows = examples.sparkSession, stored.read().count()
+        n_partitions = min(shuffle_partitions(spark), 2 + n_rows // MIN_PARTITION_ROWS)
+        self._examples = stored.read(session_for_iterations(spark, n_partitions))
         self._names = tuple(feature_names)
         self._params = params
         self._classes = range(params.num_class)
-        self._scale = objective.units_per_one(self._examples.count(), params.num_class, 62)
+        self._scale = objective.units_per_one(n_rows, params.num_class, exact_bits=62)
         self._chunks = Chunks(self._examples.selectExpr(_CELLS).distinct(), "value")
 
     def first_splits(self) -> DataFrame:
@@ -156,11 +159,11 @@ class ExactSearch:
         return Tree(nodes)
 
     def _centre_thresholds(self, stumps: Sequence[Tree]) -> None:
-        """Move thresholds half way to the next training value, which one pass finds for all."""
+        """Move thresholds half way to the next value that is not missing, found in one pass."""
         roots = [stump.nodes[0] for stump in stumps]
         if not roots:
             return
-        values = (f"values[{root['feature']}]" for root in roots)
+        values = (f"nullif(values[{root['feature']}], 0)" for root in roots)
         above = (
             f"min({value}) FILTER (WHERE {value} >= double('{root['threshold']}'))"
             for value, root in zip(values, roots)

@@ -29,7 +29,7 @@ DEFAULT_MAX_BINS = 64
 BLOCK_ROWS = 30_000
 
 # Each partition sends its own histograms, so partitions are kept few and large.
-MIN_PARTITION_ROWS = 1_000
+MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 2_000_000
 
 _ARRAY_TYPES = {"lengths": np.int32, "label": np.int16, "fold": np.int16, "draw": np.int64}
@@ -174,18 +174,19 @@ class TrainingTable:
 
 
 def _partitioned(rows: DataFrame, n_rows: int) -> tuple[DataFrame, int]:
-    """The rows and their partition count. They are only shuffled if that is far from the best."""
+    """The rows and their partition count. They are only shuffled if they have far too few."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     best = max(min(n_cores, n_rows // MIN_PARTITION_ROWS), n_rows // MAX_PARTITION_ROWS, 2)
     present = rows.rdd.getNumPartitions()
-    return (rows, present) if best / 2 < present < best * 4 else (rows.repartition(best), best)
+    if present <= best / 2:
+        return rows.repartition(best), best
+    return rows.coalesce(best), min(present, best)
 
 
 def _training_session(spark: SparkSession, n_partitions: int) -> SparkSession:
     """A session that reads each file of blocks as the one partition that it was written from."""
-    session = session_for_iterations(spark)
+    session = session_for_iterations(spark, n_partitions)
     whole_file = str(1 << 40)
-    session.conf.set("spark.sql.shuffle.partitions", str(n_partitions))
     session.conf.set("spark.sql.files.maxPartitionBytes", whole_file)
     session.conf.set("spark.sql.files.openCostInBytes", whole_file)
     session.conf.set("spark.sql.parquet.columnarReaderBatchSize", "1")

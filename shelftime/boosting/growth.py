@@ -32,7 +32,7 @@ from shelftime.boosting.sampling import drawn_rows
 from shelftime.boosting.tree import LEAF, Tree
 
 # A node below the root is small if it has at most this many rows, a few megabytes.
-MAX_BRANCH_ROWS = 25_000
+MAX_BRANCH_ROWS = 32_768
 
 # The histograms of this many nodes are added up and searched together.
 NODES_PER_GROUP = 32
@@ -196,6 +196,7 @@ class _Growth:
     def __init__(self, table: TrainingTable, blocks: DataFrame, specs: Sequence[TreeSpec]):
         self._table, self._blocks, self._specs = table, blocks, specs
         self._small = min(MAX_BRANCH_ROWS, table.n_rows - 1)
+        self._n_tasks = max(table.n_partitions, blocks.sparkSession.sparkContext.defaultParallelism)
         self.trees = [Tree.root_only() for _ in specs]
         self._open = [{0: table.n_rows} for _ in specs]
         self._histograms = [{} for _ in specs]
@@ -232,7 +233,7 @@ class _Growth:
     def finish_small_nodes(self) -> None:
         """Grow all remaining nodes to full depth, in groups of bounded row count."""
         n_open = sum(sum(sizes.values()) for sizes in self._open)
-        room = min(self._small, n_open // (2 * self._table.n_partitions))
+        room = min(self._small, n_open // (2 * self._n_tasks))
         sized_groups = [
             (n_rows, self._group(tree_no, node_nos, {}))
             for tree_no, sizes in enumerate(self._open)
@@ -251,7 +252,7 @@ class _Growth:
             self._blocks,
             partial(send, _Senders(self._table.bins, self._specs, self.trees, leaves)),
             lambda number, parts: grow(groups[number], parts),
-            n_tasks=min(len(groups), self._table.n_partitions) if shuffled else 0,
+            n_tasks=min(len(groups), self._n_tasks) if shuffled else 0,
         )
         grown = [[tree.nodes] for tree in self.trees]
         for number, group in enumerate(groups):

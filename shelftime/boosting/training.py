@@ -8,6 +8,7 @@ shared storage, which bounds both its lineage and the work that a lost executor
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -156,7 +157,7 @@ class Training:
         self._applied_weights: dict[Run, list[float]] = {}
 
     def __enter__(self) -> "Training":
-        self._update_margins()
+        self._advance_state()
         return self
 
     def __exit__(self, *failure) -> None:
@@ -171,9 +172,13 @@ class Training:
         trees = iter(grow_trees(self._table, blocks, specs))
         for run in self.runs:
             run.add_round([next(trees) for _ in range(run.params.num_class)])
-        for run, (train_loss, valid_loss) in zip(self.runs, self._update_margins()):
-            run.train_loss[run.n_rounds - 1] = train_loss
-            run.valid_loss[run.n_rounds - 1] = valid_loss
+
+        old_state, old_checkpoint = self._state, self._checkpoint
+        self._advance_state()
+        self._record_losses()
+        old_state.unpersist()
+        if old_checkpoint and old_checkpoint is not self._checkpoint:
+            old_checkpoint.discard()
 
     def _scale(self, run: Run) -> float:
         return objective.units_per_one(self._table.n_rows, run.params.num_class)
@@ -203,11 +208,10 @@ class Training:
         first_output = self._first_outputs.get(run)
         return _Update(first_output, n_classes, run.held_out, self._scale(run), reweightings)
 
-    def _update_margins(self) -> list[list[float]]:
-        """Apply all new trees and weights in one pass. Returns each run's two mean losses."""
+    def _advance_state(self) -> None:
+        """Apply all new trees and weights. The next job that reads the state computes it."""
         updates = [self._pending_update(run) for run in self.runs]
-        old_state, old_checkpoint = self._state, self._checkpoint
-        state = old_state.drop("probabilities", "losses").mapInArrow(
+        state = self._state.drop("probabilities", "losses").mapInArrow(
             partial(_updated, self._table.bins, updates), _STATE_SCHEMA
         )
         self._n_updates += 1
@@ -215,17 +219,16 @@ class Training:
             self._checkpoint = ScratchTable(state, "margins")
             state = self._checkpoint.read()
         self._state = state.persist()
-        totals = state.selectExpr("posexplode(losses)").groupBy("pos").sum("col").collect()
-        old_state.unpersist()
-        if old_checkpoint and old_checkpoint is not self._checkpoint:
-            old_checkpoint.discard()
-
-        first_outputs = np.cumsum([0, *(update.n_classes for update in updates)]).tolist()
+        first_outputs = accumulate((update.n_classes for update in updates), initial=0)
         self._first_outputs = dict(zip(self.runs, first_outputs))
         self._applied_weights = {run: list(run.weights) for run in self.runs}
-        sums, counts = np.reshape([total for _, total in sorted(totals)], (-1, 2, 2)).swapaxes(0, 1)
-        scales = np.array([[update.scale] for update in updates])
-        return (sums / scales / np.where(counts > 0, counts, np.nan)).tolist()
+
+    def _record_losses(self) -> None:
+        totals = self._state.selectExpr("posexplode(losses)").groupBy("pos").sum("col").collect()
+        by_run = np.reshape([total for _, total in sorted(totals)], (-1, 2, 2))
+        for run, (sums, counts) in zip(self.runs, by_run):
+            means = sums / self._scale(run) / np.where(counts > 0, counts, np.nan)
+            run.train_loss[run.n_rounds - 1], run.valid_loss[run.n_rounds - 1] = means.tolist()
 
 
 def train_runs(table: TrainingTable, runs: Sequence[Run], n_rounds: int) -> Sequence[Run]:

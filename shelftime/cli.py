@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -20,11 +21,20 @@ from shelftime.workflow import Workflow, labelled_rows
 
 _NAMED_STAGES = {"known": KNOWN_STAGES, "full": FULL_STAGES}
 
+_log = logging.getLogger("shelftime")
+
 
 def _stages(name_or_file: str) -> Sequence[Grid]:
     return _NAMED_STAGES.get(name_or_file) or json.loads(Path(name_or_file).read_text())
 
 
+def _warn_of_losses(spark: SparkSession, workflow: Workflow, *reports: str) -> None:
+    for report in reports:
+        path = workflow.current(report)
+        if count := spark.read.parquet(path).count():
+            _log.warning("%d %s, listed in %s", count, report.replace("_", " "), path)
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> str:
     workflow = Workflow(spark, options.output)
     files = {"train": options.train, "test": options.test, "target": options.labels}
@@ -34,6 +44,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> str:
         stop_words = StopWords.french()
     exports = Exports.from_files(spark, files)
     matrix = workflow.build_matrices(exports, stop_words, options.strict_labels)
+    _warn_of_losses(spark, workflow, "skipped_records", "refused_label_files")
 
     examples = labelled_rows(matrix)
     if options.sample:
@@ -47,6 +58,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> str:
 def _score(spark: SparkSession, options: argparse.Namespace) -> str:
     workflow = Workflow(spark, options.output)
     listings = workflow.load_listings(Exports.from_files(spark, {"test": options.test}))
+    _warn_of_losses(spark, workflow, "skipped_records")
     predictions = Workflow(spark, options.trained).score_again(listings)
     folder = workflow.folder("submission")
     return write_submission(predictions, folder, options.separator, options.single_file)
@@ -87,4 +99,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the path of the submission that it wrote."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    _log.setLevel(logging.INFO)
     print(options.run(start_session(options.master), options))

@@ -48,7 +48,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def session_for_iterations(spark: SparkSession) -> SparkSession:
+def session_for_iterations(spark: SparkSession, n_partitions: int) -> SparkSession:
     """A copy of a session for loops of short jobs. The original's settings stay as they are.
 
     Such jobs have the same known shape each time, so adaptive planning would only add latency.
@@ -57,6 +57,7 @@ def session_for_iterations(spark: SparkSession) -> SparkSession:
     for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
         sibling.conf.set(name, value)
     sibling.conf.set("spark.sql.adaptive.enabled", "false")
+    sibling.conf.set("spark.sql.shuffle.partitions", str(n_partitions))
     return sibling
 
 

@@ -1,5 +1,6 @@
 """Cross-validation with early stopping, for several parameter sets at once."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,6 +19,11 @@ from shelftime.operators.matrices import dense_values
 # Each model keeps margins beside every example, so only this many share the passes.
 MAX_MODELS_AT_ONCE = 20
 
+# Losses are logged once in this many rounds.
+PROGRESS_INTERVAL = 100
+
+_log = logging.getLogger(__name__)
+
 
 class CurvePoint(NamedTuple):
     """The mean and population deviation, over the folds, of both losses after one round."""
@@ -91,6 +97,8 @@ class CrossValidation:
                     trial.record(round_no)
                 going = [trial for trial in going if round_no - trial.best_round < self.patience]
                 training.runs = [run for trial in going for run in trial.runs]
+                if round_no % PROGRESS_INTERVAL == 0:
+                    _log.info("Cross-validating: %s", [trial.curve[-1] for trial in going])
                 if not going:
                     break
         return [trial.curve[: trial.best_round + 1] for trial in trials]

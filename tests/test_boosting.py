@@ -202,6 +202,13 @@ def test_without_a_useful_split_a_tree_is_one_leaf(spark):
         assert leaves == [[pytest.approx(0.04)], [0], [pytest.approx(-0.04)]]
 
 
+def test_a_stump_cuts_half_way_between_present_values_whatever_the_zeros(spark):
+    rows = [(label, [value]) for label, value in [(0, -999.0), (1, 0.0), (1, 5.0)] * 10]
+    examples = spark.createDataFrame(rows, "label int, values array<double>")
+    root = ExactSearch(examples, ["x"], PLAIN).boost_stumps(1).trees[0].tree.nodes[0]
+    assert (root["threshold"], root["missing_left"]) == (-497, False)
+
+
 def test_mapper_and_classifier_work_in_a_saved_pipeline(spark, tmp_path):
     frame = spark.range(400).selectExpr("id", "nullif(id % 8, 3) AS x", "id % 8 DIV 2 AS kind")
     classifier = BoostedTreesClassifier(n_rounds=2, labelCol="kind", predictionCol="guess")
