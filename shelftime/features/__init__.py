@@ -5,7 +5,7 @@ from shelftime.features.elementwise import AsText, Combine, Length
 from shelftime.features.fill import FillMissing, FillWith
 from shelftime.features.lookups import CountByGroup, MapValues
 from shelftime.features.mapper import Chain, FeatureMapper, FeatureMapperModel
-from shelftime.features.step import Block, Step
+from shelftime.features.step import Block, Phase, Step
 from shelftime.features.terms import Stem, VectorizeTerms
 from shelftime.features.urls import SplitUrl
 from shelftime.features.vectors import Densify, MLStage, ToVector
@@ -25,6 +25,7 @@ __all__ = [
     "Length",
     "MLStage",
     "MapValues",
+    "Phase",
     "SplitUrl",
     "Stem",
     "Step",

@@ -13,16 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftime.features.elementwise import AsText
-from shelftime.features.step import Block, Step, working_name
-from shelftime.functions.values import evaluate_once
+from shelftime.features.step import Block, Phase, Step, working_name
 from shelftime.operators import lookup
 from shelftime.operators.columns import melt
 from shelftime.operators.ordered import number_rows
 
-# Spark fuses adjacent joins into one method, which the JVM only compiles up to 8 KB. A lambda in
-# a join's key keeps that join out of the fused method, and so starts a new one.
-_JOINS_PER_METHOD = 6
-
 
 @dataclass(frozen=True)
 class EncodeCategories(Step):
@@ -56,8 +51,8 @@ class EncodeCategories(Step):
 class CategoryCodes(Step):
     """Fitted dictionaries.
 
-    The smallest dictionaries share one broadcast, as many as fit within the limit. Each of the
-    others is a shuffle join in which frequent values, such as 'nan', are salted.
+    The smallest dictionaries share one broadcast, as many as fit within the limit. The others
+    share one shuffle join, in which frequent values, such as 'nan', are salted.
 
     Attributes:
         entries: ``column_name``, ``category``, ``n_rows`` and ``entry_no``, which counts through
@@ -70,7 +65,7 @@ class CategoryCodes(Step):
     first_entries: Mapping[str, int]
     sizes: Mapping[str, int]
     strict: bool = False
-    joins: ClassVar[bool] = True
+    phase: ClassVar[Phase] = Phase.REREADS_ROWS
 
     def dictionary(self) -> DataFrame:
         """``column_name``, ``category``, its ``code`` and the ``n_rows`` that had it."""
@@ -81,25 +76,17 @@ class CategoryCodes(Step):
     def apply(self, block: Block) -> Block:
         texts = AsText().apply(block).columns
         outputs = {name: working_name() for name in texts}
-        small = self._small_columns(lookup.broadcast_limit(block.frame.sparkSession))
-        large = [name for name in texts if name not in small]
-        dictionary, frame = self.dictionary(), block.frame
+        dictionary = self.dictionary()
 
-        shared = dictionary.where(F.col("column_name").isin(small)).selectExpr(
-            "concat(column_name, chr(0), category)", "code"
-        )
-        for number, name in enumerate(small, start=1):
-            key = F.concat(F.lit(f"{name}\0"), texts[name])
-            if number % _JOINS_PER_METHOD == 0:
-                key = evaluate_once(key, lambda same: same)
-            frame = lookup.broadcast_lookup(frame, key, shared.toDF(working_name(), outputs[name]))
-
-        hot_values = lookup.hot_key_hashes(block.frame, [texts[name] for name in large])
-        for name, hot in zip(large, hot_values):
-            table = dictionary.where(F.col("column_name") == name).select("category", "code")
-            table = table.toDF(working_name(), outputs[name])
-            frame = lookup.salted_lookup(frame, texts[name], table, block.keys, hot)
+        def keys_and_table(names: list[str]) -> tuple[dict[str, Column], DataFrame]:
+            keys = {outputs[name]: F.concat(F.lit(f"{name}\0"), texts[name]) for name in names}
+            entries = dictionary.where(F.col("column_name").isin(names))
+            return keys, entries.selectExpr("concat(column_name, chr(0), category)", "code")
 
+        small = self._small_columns(lookup.broadcast_limit(block.frame.sparkSession))
+        large = [name for name in texts if name not in small]
+        frame = lookup.look_up_each_in_small(block.frame, *keys_and_table(small))
+        frame = lookup.look_up_each_in_large(frame, *keys_and_table(large), block.keys, block.frame)
         codes = {name: self._checked(name, texts[name], F.expr(outputs[name])) for name in texts}
         return block.derive(codes, frame)
 

@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftime.features.step import Block, Step, working_name
+from shelftime.features.step import Block, Phase, Step, working_name
 from shelftime.operators.groups import group_counts
 from shelftime.operators.lookup import look_up, table_bytes
 from shelftime.storage import materialize
@@ -26,7 +26,7 @@ class Lookup(Step):
     table: DataFrame
     names: Sequence[str]
     n_bytes: int
-    joins: ClassVar[bool] = True
+    phase: ClassVar[Phase] = Phase.JOINS
 
     @classmethod
     def of(cls, table: DataFrame, names: Sequence[str]) -> "Lookup":
@@ -84,7 +84,7 @@ class MappedValues(Step):
     """A fitted ``MapValues``."""
 
     lookup: Lookup
-    joins: ClassVar[bool] = True
+    phase: ClassVar[Phase] = Phase.JOINS
 
     def apply(self, block: Block) -> Block:
         name, value = block.only()

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from shelftime.features.elementwise import EachColumn
 from shelftime.features.manifest import load_manifest, save_manifest
-from shelftime.features.step import Block, Step, working_name
+from shelftime.features.step import Block, Phase, Step, working_name
 from shelftime.features.vectors import Densify, MLStage
 from shelftime.functions.values import quoted
 from shelftime.operators.columns import require_columns
@@ -78,9 +78,9 @@ class Chain:
             slots={names[name]: slots for name, slots in block.slots.items()},
         )
 
-    def joins(self) -> bool:
-        """Whether applying the chain may shuffle the rows."""
-        return any(step.joins for step in self.steps)
+    def phase(self) -> Phase:
+        """The latest phase among the steps."""
+        return max((step.phase for step in self.steps), default=Phase.ROW_BY_ROW)
 
     def _selection(self, frame: DataFrame, keys: Sequence[str]) -> Block:
         return Block(frame, keys, {name: F.expr(quoted(name)) for name in self.columns})
@@ -182,7 +182,7 @@ class FeatureMapperModel(Model, MLWritable, MLReadable):
     def _applied(self, dataset: DataFrame) -> Block:
         require_columns(dataset.columns, self.input_columns())
         frame, outputs = dataset, {}
-        for chain in sorted(self.chains, key=Chain.joins):
+        for chain in sorted(self.chains, key=Chain.phase):
             outputs[chain] = chain.apply(frame, self.keys)
             frame = outputs[chain].frame
         blocks = [outputs[chain] for chain in self.chains]

@@ -3,6 +3,7 @@
 import itertools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from enum import IntEnum
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -64,6 +65,18 @@ class Block:
         return self.derive({name: function(column) for name, column in self.columns.items()})
 
 
+class Phase(IntEnum):
+    """When a mapper applies a step's chain. This affects the cost only, never the result.
+
+    Chains without joins come first, so that long texts are reduced before any shuffle. Those that
+    read the rows a second time come next, so that they repeat no other chain's join.
+    """
+
+    ROW_BY_ROW = 0
+    REREADS_ROWS = 1
+    JOINS = 2
+
+
 class Step:
     """One link of a chain.
 
@@ -72,8 +85,7 @@ class Step:
     whose fields are plain values, DataFrames, module-level functions or other such dataclasses.
     """
 
-    # Chains that join are applied last, so that long texts are reduced before any shuffle.
-    joins: ClassVar[bool] = False
+    phase: ClassVar[Phase] = Phase.ROW_BY_ROW
 
     def fit(self, block: Block) -> "Step":
         """The step to apply, having learned from the block."""

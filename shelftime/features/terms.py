@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelftime.features.step import Block, Step, working_name
 from shelftime.functions import text
-from shelftime.functions.values import evaluate_once, text_array
+from shelftime.functions.values import text_array
 
 NORMS = {"l1": 1.0, "l2": 2.0}
 
@@ -121,12 +121,18 @@ def count_terms(frame: DataFrame, terms: Column, repeats: bool = True) -> DataFr
     if not repeats:
         counts = frame.select(F.explode(F.array_distinct(terms)).alias("term")).groupBy("term")
         return counts.count().selectExpr("term", "count AS n_occurrences", "count AS n_rows")
-    both = evaluate_once(terms, lambda found: F.array(found, F.array_distinct(found)))
+    # A row without repeats needs only one list for both counts.
+    tallies = """stack(2,
+        int(size(found) = size(kinds)), 1, kinds,
+        1, 0, IF(size(found) > size(kinds), found, NULL)
+    ) AS (occurrence, row, terms)"""
     return (
-        frame.select(F.posexplode(both).alias("once", "terms"))
-        .selectExpr("once", "explode(terms) AS term")
+        frame.select(terms.alias("found"))
+        .selectExpr("found", "array_distinct(found) AS kinds")
+        .selectExpr(tallies)
+        .selectExpr("occurrence", "row", "explode(terms) AS term")
         .groupBy("term")
-        .agg(F.expr("sum(1 - once) AS n_occurrences"), F.expr("sum(once) AS n_rows"))
+        .agg(F.expr("sum(occurrence) AS n_occurrences"), F.expr("sum(row) AS n_rows"))
     )
 
 

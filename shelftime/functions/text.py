@@ -4,11 +4,10 @@ Splitting and n-grams are JVM expressions. Spark has no Unicode normalisation an
 those are Arrow UDFs; applied directly to each other they share one trip to the Python worker.
 """
 
-import operator
 import string
 import unicodedata
 from collections.abc import Callable, Collection
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -28,11 +27,10 @@ _LINE_FEED_TO_SPACE = bytes.maketrans(b"\n", b" ")
 _ABBREVIATION = r"(?iu:mm|mme|mlle|dr|st|ste|env|réf|ref|cf|ex|éd|vol|tél|dim|diam)|\p{Lu}"
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}_]"
 _ABBREVIATED = rf"(?<!{_WORD_CHARACTER})(?:{_ABBREVIATION})\."
-_SENTENCE_BORDER = (
-    rf"(?<=[.!?…][\"»)]?)(?<!{_ABBREVIATED})[\s\p{{Z}}]++(?=[\p{{Lu}}\p{{N}}«\"(-])|\R"
-)
+_SENTENCE_END = rf"""([.!?…](?<!{_ABBREVIATED})["»)]?)[\s\p{{Z}}]++(?=[\p{{Lu}}\p{{N}}«"(-])"""
 _PROSE_TOKEN = "|".join(
     [
+        r"\p{L}++(?=[ ,])",
         _ABBREVIATED,
         r"[0-9]++(?:[.,][0-9]++)++",
         r"(?i:[cdjlmnst]|(?:jus|lors|puis|quoi)?qu)['’](?=\p{L})",
@@ -93,7 +91,7 @@ def letter_tokens(text: Column) -> Column:
 
 def sentences(text: Column) -> Column:
     """The sentences of French prose. A line break also ends one."""
-    return F.filter(F.split(text, _SENTENCE_BORDER), lambda piece: piece.rlike(r"[^\s\p{Z}]"))
+    return _matches(F.regexp_replace(text, _SENTENCE_END, "$1\n"), r"[^\s\p{Z}].*")
 
 
 def prose_tokens(text: Column) -> Column:
@@ -127,7 +125,9 @@ def ngrams(
 
     def run_at(usable: Column, first: Column, at: Column, length: int) -> Column:
         run = [first, *(F.get(usable, at + step) for step in range(1, length))]
-        return F.when(reduce(operator.and_, map(F.isnotnull, run)), F.concat_ws(" ", *run))
+        joined = F.concat(first, *(part for word in run[1:] for part in (F.lit(" "), word)))
+        # A null makes the run null anyway, but where most are, testing first is much cheaper.
+        return F.when(F.isnotnull(first) & F.isnotnull(run[1]), joined) if made_of else joined
 
     def runs(usable: Column, length: int) -> Column:
         return F.transform(usable, lambda first, at: run_at(usable, first, at, length))

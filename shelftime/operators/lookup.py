@@ -1,25 +1,34 @@
-"""Attaching a per-key table to rows, whatever the table's size and the skew of the rows."""
+"""Attaching a per-key table to rows, whatever the table's size and the skew of the rows.
 
-from collections.abc import Sequence
+Throughout, a *table* has its key first, one row per key, and no column name in common with the
+frame. ``row_keys`` are columns of the frame that tell its rows apart. Every lookup keeps each row
+of the frame exactly once, with nulls where its key is not in the table.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from shelftime.functions.values import quoted
+from shelftime.functions.values import evaluate_once, quoted
 from shelftime.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.shelftime.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# A key is hot if it holds this share of the rows, so there are at most a thousand hot keys.
-HOT_SHARE = 0.001
+# This many of the most frequent keys are salted, so no other has a thousandth of the rows.
+N_HOT_KEYS = 1000
 MAX_SALTS = 1024
 
 IS_MEMBER = "is_member"
 
 _BYTES_PER_FIELD = 24
 
+# Spark fuses adjacent joins into one method, which the JVM only compiles up to 8 KB. A lambda in
+# a join's key keeps that join out of the fused method, and so starts a new one.
+_JOINS_PER_METHOD = 6
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that one lookup table may have and still be broadcast."""
@@ -37,61 +46,96 @@ def table_bytes(table: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({row}), 0L)")
 
 
-def hot_key_hashes(frame: DataFrame, keys: Sequence[Column]) -> list[list[int]]:
-    """For each key expression, hashes that include those of all its hot values, in one pass."""
-    if not keys or frame.isStreaming:
-        return [[] for _ in keys]
-    names = [f"key_{at}" for at in range(len(keys))]
-    hashes = frame.select(*(F.xxhash64(key) for key in keys)).toDF(*names)
-    return [sorted(found) for found in hashes.freqItems(names, HOT_SHARE).first()]
-
-
-def broadcast_lookup(frame: DataFrame, key: Column, table: DataFrame) -> DataFrame:
-    """``look_up`` for a table that has been measured to be within the broadcast limit."""
-    table_key = table.columns[0]
-    return frame.join(F.broadcast(table), key == F.col(table_key), "left").drop(table_key)
-
-
-def salted_lookup(
-    frame: DataFrame, key: Column, table: DataFrame, row_keys: Sequence[str], hot: Sequence[int]
-) -> DataFrame:
-    """``look_up`` by a shuffle join in which the rows of hot keys go to many tasks.
-
-    Each such row takes a salt from its ``row_keys``, so a retried task routes it the same way,
-    and the table's entries for hot keys are repeated once per salt.
-    """
-    n_salts = min(MAX_SALTS, 4 * shuffle_partitions(frame.sparkSession))
-    hashes = ", ".join(f"{value}L" for value in hot) or "NULL"
-    salts = f"IF(xxhash64(_key) IN ({hashes}), {n_salts}, 1)"
-    row_salt = F.pmod(F.hash(*row_keys), F.expr(salts))
-    rows = frame.withColumn("_key", key).withColumn("_salt", row_salt)
-    entries = table.withColumnRenamed(table.columns[0], "_key")
-    entries = entries.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return rows.join(entries.hint("merge"), ["_key", "_salt"], "left").drop("_key", "_salt")
-
-
 def look_up(
     frame: DataFrame, key: Column, table: DataFrame, n_bytes: int, row_keys: Sequence[str]
 ) -> DataFrame:
-    """Add the table's other columns where ``key`` equals its first one, and nulls elsewhere.
-
-    The table has one row per key, and shares no column name with the frame. ``n_bytes`` is its
-    size by ``table_bytes``. ``row_keys`` are columns of the frame that tell its rows apart.
-    """
+    """Add the table's other columns, by a join that suits its ``table_bytes``."""
     if n_bytes <= broadcast_limit(frame.sparkSession):
-        return broadcast_lookup(frame, key, table)
-    key = key.cast(table.schema[0].dataType)
-    (hot,) = hot_key_hashes(frame, [key])
-    return salted_lookup(frame, key, table, row_keys, hot)
+        return _broadcast_join(frame, key, table)
+    return _salted_join(frame, key, table, row_keys)
 
 
 def mark_members(
     frame: DataFrame, column: str, members: DataFrame, row_keys: Sequence[str]
 ) -> DataFrame:
-    """Add ``is_member``: whether the column's value is in a one-column table of distinct values.
+    """Add ``is_member``: whether the column's value is in a one-column table.
 
     This stands in for a semi or anti join on a key that may be hot.
     """
     table = members.toDF("_member").withColumn(IS_MEMBER, F.lit(True))
     n_bytes = table.agg(table_bytes(table)).first()[0]
     return look_up(frame, F.col(column), table, n_bytes, row_keys).fillna(False, [IS_MEMBER])
+
+
+def look_up_each_in_small(
+    frame: DataFrame, keys: Mapping[str, Column], table: DataFrame
+) -> DataFrame:
+    """Add each key's value under that key's name, from a table within the broadcast limit.
+
+    The table has one value column. All the joins share one broadcast of it.
+    """
+    for number, (name, key) in enumerate(keys.items(), start=1):
+        if number % _JOINS_PER_METHOD == 0:
+            key = evaluate_once(key, lambda same: same)
+        frame = _broadcast_join(frame, key, table.toDF("_key", name))
+    return frame
+
+
+def look_up_each_in_large(
+    frame: DataFrame,
+    keys: Mapping[str, Column],
+    table: DataFrame,
+    row_keys: Sequence[str],
+    source: DataFrame,
+) -> DataFrame:
+    """``look_up_each_in_small`` for a table of any size, shuffling the whole rows only once.
+
+    Several keys go to the table by themselves, and their values come back under a 128-bit
+    fingerprint of the row. They are read from ``source``, the frame as it was before any joins
+    that the keys do not need.
+    """
+    if len(keys) < 2:
+        for name, key in keys.items():
+            frame = _salted_join(frame, key, table.toDF("_key", name), row_keys)
+        return frame
+    fingerprint = {
+        f"_print_{half}": F.xxhash64(F.lit(half), *row_keys, *keys.values()) for half in range(2)
+    }
+    cells = source.withColumns(fingerprint).select(
+        *fingerprint, F.posexplode(F.array(*keys.values())).alias("place", "cell")
+    )
+    found = _salted_join(cells, F.col("cell"), table.toDF("_key", "value"), list(fingerprint))
+    values = (f"max(value) FILTER (WHERE place = {at}) AS {name}" for at, name in enumerate(keys))
+    by_row = found.groupBy(*fingerprint).agg(*map(F.expr, values))
+    return frame.withColumns(fingerprint).join(by_row, list(fingerprint), "left").drop(*fingerprint)
+
+
+def _broadcast_join(frame: DataFrame, key: Column, table: DataFrame) -> DataFrame:
+    table_key = table.columns[0]
+    return frame.join(F.broadcast(table), key == F.expr(table_key), "left").drop(table_key)
+
+
+def _salted_join(
+    frame: DataFrame, key: Column, table: DataFrame, row_keys: Sequence[str]
+) -> DataFrame:
+    """A shuffle join in which the rows of frequent keys, null included, go to many tasks.
+
+    Each such row takes a salt from its ``row_keys``, so a retried task routes it the same way,
+    and the table's entries for those keys are repeated once per salt.
+    """
+    rows = frame.withColumn("_key", key.cast(table.schema[0].dataType))
+    n_salts = min(MAX_SALTS, 4 * shuffle_partitions(frame.sparkSession))
+    hot = ", ".join(f"{value}L" for value in _frequent_key_hashes(rows)) or "NULL"
+    salts = f"IF(xxhash64(_key) IN ({hot}), {n_salts}, 1)"
+    rows = rows.withColumn("_salt", F.pmod(F.hash(*row_keys), F.expr(salts)))
+    entries = table.withColumnRenamed(table.columns[0], "_key")
+    entries = entries.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return rows.join(entries.hint("merge"), ["_key", "_salt"], "left").drop("_key", "_salt")
+
+
+def _frequent_key_hashes(rows: DataFrame) -> list[int]:
+    """Found in the rows at hand, since a key that a fit never saw may be the most frequent."""
+    if rows.isStreaming:
+        return []
+    counts = rows.groupBy(F.xxhash64("_key")).count().where("count > 1")
+    return [value for value, _ in counts.orderBy(F.desc("count")).limit(N_HOT_KEYS).collect()]

@@ -18,6 +18,7 @@ from shelftime.storage import materialize
 
 CHUNK = "chunk"
 CHUNKS_PER_PARTITION = 4
+PROBES_PER_CHUNK = 20
 
 # monotonically_increasing_id holds the partition above this many bits of position.
 _POSITION_BITS = 33
@@ -26,13 +27,15 @@ _POSITION_BITS = 33
 class Chunks:
     """Ordered ranges of a number column that hold similar shares of a frame's rows.
 
-    The borders are estimates. They only balance the work and never change a result.
+    As in Spark's own range partitioning, the borders come from a few probes per range. They only
+    balance the work and never change a result.
     """
 
     def __init__(self, frame: DataFrame, column: str):
         n_chunks = CHUNKS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-        shares = [at / n_chunks for at in range(1, n_chunks)]
-        borders = frame.approxQuantile(column, shares, relativeError=0.25 / n_chunks)
+        share = min(1.0, PROBES_PER_CHUNK * n_chunks / max(frame.count(), 1))
+        probes = sorted(value for (value,) in frame.select(column).sample(share, seed=0).collect())
+        borders = map(float, probes[PROBES_PER_CHUNK::PROBES_PER_CHUNK])
         inner = sorted({border for border in borders if math.isfinite(border)}) or [0.0]
         self._count = len(inner) + 1
         self._bucketizer = Bucketizer(

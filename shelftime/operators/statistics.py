@@ -17,7 +17,7 @@ from shelftime.operators.ordered import Chunks, running_sums
 from shelftime.storage import materialize
 
 # An approximate quantile is off by at most the row count divided by this, in rank.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_500
 
 
 def _without_nan(frame: DataFrame) -> DataFrame:

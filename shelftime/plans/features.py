@@ -3,12 +3,11 @@
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftime import features, schema
-from shelftime.features import Block, Chain, FeatureMapperModel, Step
+from shelftime.features import Block, Chain, FeatureMapperModel, Phase, Step
 from shelftime.features.lookups import Lookup
 from shelftime.features.recipe import listing_mapper
 from shelftime.functions import text, values
@@ -33,10 +32,16 @@ def labelled_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(label_training_rows(mapper.assemble(listings), labels), "matrix")
 
 
+def _flag_string(sparse_vector: Column) -> Column:
+    parts = F.unwrap_udt(sparse_vector)
+    zeros, one = F.repeat(F.lit("0"), parts["size"]), F.lit("1")
+    flags = F.aggregate(parts["indices"], zeros, lambda so_far, at: F.overlay(so_far, one, at + 1))
+    return F.coalesce(flags, F.lit(""))
+
+
 def with_flag_strings(blocks: DataFrame) -> DataFrame:
     """Show each text column's vector as ``<column>_flags``, with one '0' or '1' per term."""
-    flags = {name: vector_to_array(F.col(name)).cast("array<int>") for name in schema.TEXT_COLUMNS}
-    digits = {name: F.array_join(flags[name].cast("array<string>"), "") for name in flags}
+    digits = {name: _flag_string(F.col(name)) for name in schema.TEXT_COLUMNS}
     return blocks.withColumns(digits).withColumnsRenamed({name: f"{name}_flags" for name in digits})
 
 
@@ -115,7 +120,7 @@ class RatioToGroupMean(Step):
     """An example of a user's fitted step: on a group and a number, the number over its mean."""
 
     means: Lookup | None = None
-    joins: ClassVar[bool] = True
+    phase: ClassVar[Phase] = Phase.JOINS
 
     def fit(self, block: Block) -> "RatioToGroupMean":
         groups = block.values().toDF("key", "number").dropna().groupBy("key")

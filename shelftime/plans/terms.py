@@ -77,7 +77,7 @@ def densify_block(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrays.selectExpr(
         *LISTING_KEYS,
         "size(flags) AS block_width",
-        "array_join(CAST(CAST(flags AS array<int>) AS array<string>), ',') AS dense_values",
+        "array_join(transform(flags, flag -> IF(flag = 0, '0', '1')), ',') AS dense_values",
         "size(array_remove(flags, 0D)) AS n_nonzero",
     )
 

@@ -22,10 +22,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType, bytes_per_batch: int = 64 << 30
+    spark: SparkSession, data_dir: str, name: str, schema: StructType, batch_bytes: int = 64 << 30
 ) -> DataFrame:
     """One table as a stream of its files, present and future."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # As a glob, the path may be a single file; a plain path would have to be a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -75,6 +75,18 @@ def test_a_large_lookup_spreads_hot_and_null_keys_and_loses_no_row(spark, skewed
     assert max(Counter(row.task for row in rows).values()) < 0.22 * len(rows)
 
 
+@pytest.mark.usefixtures("nothing_broadcast")
+@pytest.mark.parametrize("n_keys", [1, 3])
+def test_several_large_lookups_keep_rows_whose_keys_repeat(spark, n_keys):
+    rows = [(None, "a", "b", "a"), (None, "b", "a", "?"), (1, "a", "a", "a"), (1, "a", "a", "a")]
+    frame = spark.createDataFrame(rows, "id long, x string, y string, z string")
+    codes = {"a": 1, "b": 2}
+    table = spark.createDataFrame(list(codes.items()), "name string, code long")
+    keys = {f"{name}_code": F.col(name) for name in "xyz"[:n_keys]}
+    joined = lookup.look_up_each_in_large(frame, keys, table, ["id"], source=frame)
+    assert_same_rows(joined.collect(), [(*r, *map(codes.get, r[1 : n_keys + 1])) for r in rows])
+
+
 def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, setting):
     table = spark.createDataFrame([("hot", "x" * 1000)], "name string, note string")
     n_bytes = table.agg(lookup.table_bytes(table)).first()[0]
