@@ -1,6 +1,6 @@
 """The training table: labelled rows, binned once and packed into blocks for many passes.
 
-A row of this table is a block of up to some ten thousand examples, with one binary column per
+A row of this table is a block of tens of thousands of examples, with one binary column per
 array. Passing a block to a Python worker is then a memory copy instead of a conversion per value.
 """
 
@@ -26,11 +26,11 @@ from shelftime.session import concurrently, session_for_iterations, ship_package
 from shelftime.storage import ScratchTable
 
 DEFAULT_MAX_BINS = 64
-BLOCK_ROWS = 30_000
+BLOCK_ROWS = 60_000
 
 # Each partition sends its own histograms, so partitions are kept few and large.
 MIN_PARTITION_ROWS = 10_000
-MAX_PARTITION_ROWS = 2_000_000
+MAX_PARTITION_ROWS = 8_000_000
 
 _ARRAY_TYPES = {"lengths": np.int32, "label": np.int16, "fold": np.int16, "draw": np.int64}
 BLOCK_SCHEMA = StructType([StructField(name, BinaryType()) for name in (*_ARRAY_TYPES, "entries")])
@@ -189,6 +189,8 @@ def _training_session(spark: SparkSession, n_partitions: int) -> SparkSession:
     whole_file = str(1 << 40)
     session.conf.set("spark.sql.files.maxPartitionBytes", whole_file)
     session.conf.set("spark.sql.files.openCostInBytes", whole_file)
+    # A single row is megabytes, so nothing may wait for thousands of them.
+    session.conf.set("parquet.page.size.row.check.min", "1")
     session.conf.set("spark.sql.parquet.columnarReaderBatchSize", "1")
     session.conf.set("spark.sql.inMemoryColumnarStorage.batchSize", "1")
     return session

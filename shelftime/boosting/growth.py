@@ -11,10 +11,11 @@ All trees of a round, over all classes, folds and trials, share each pass over t
   so no such group exceeds ``MAX_BRANCH_ROWS``.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import batched
+from functools import cached_property, partial, reduce
+from itertools import batched, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -26,7 +27,13 @@ from shelftime.boosting import objective
 from shelftime.boosting.bins import FeatureBins
 from shelftime.boosting.examples import ExampleBlock, TrainingTable, read_blocks
 from shelftime.boosting.exchange import Message, exchange
-from shelftime.boosting.histograms import BinnedRows, finish_branches, may_split, split_nodes
+from shelftime.boosting.histograms import (
+    BinnedRows,
+    finish_branches,
+    may_split,
+    rows_of_nodes,
+    split_nodes,
+)
 from shelftime.boosting.params import BoostParams
 from shelftime.boosting.sampling import drawn_rows
 from shelftime.boosting.tree import LEAF, Tree
@@ -34,8 +41,9 @@ from shelftime.boosting.tree import LEAF, Tree
 # A node below the root is small if it has at most this many rows, a few megabytes.
 MAX_BRANCH_ROWS = 32_768
 
-# The histograms of this many nodes are added up and searched together.
+# Up to this many nodes meet in one task; fewer if their partial histograms exceed these bytes.
 NODES_PER_GROUP = 32
+GROUP_BYTES = 32 << 20
 
 # The most histogram bytes that a task holds. A wider level takes several passes.
 MAX_HISTOGRAM_BYTES = 256 << 20
@@ -90,43 +98,48 @@ class _Senders:
     trees: Sequence[Tree]
     groups: Sequence[tuple[int, Sequence[int]]]
 
-    def histograms(self, batches: Iterable[pa.RecordBatch]) -> Iterable[Message]:
+    def histograms(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Message]:
         """One sum per group for the whole partition."""
         sums = {}
-        for number, data, node, derivatives in self._members(batches):
-            part = data.histograms(node, len(self.groups[number][1]), derivatives)
-            sums[number] = np.add(part, sums.get(number, 0), out=part)
-        return sums.items()
-
-    def rows(self, batches: Iterable[pa.RecordBatch]) -> Iterable[Message]:
+        for block, tree_no, rows, leaf in self._routed(batches):
+            spec, n_leaves = self.specs[tree_no], len(self._leaves[tree_no])
+            data = block.selected(spec.features).take(rows)
+            part = data.histograms(leaf, n_leaves, spec.derivatives(block, rows))
+            sums[tree_no] = np.add(part, sums.get(tree_no, 0), out=part)
+        for tree_no, histograms in sums.items():
+            group = self._leaves[tree_no]["group"]
+            for number in np.unique(group).tolist():
+                yield number, histograms[:, group == number]
+
+    def rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Message]:
         """The examples of each group, with only the features that its tree may use."""
-        for number, data, node, derivatives in self._members(batches):
-            yield number, (data.lengths, data.entries, node.astype(np.uint8), derivatives)
+        for block, tree_no, rows, leaf in self._routed(batches):
+            spec, leaves = self.specs[tree_no], self._leaves[tree_no]
+            order = np.argsort(leaf, kind="stable")
+            rows, leaf = rows[order], leaf[order]
+            group, place = leaves["group"][leaf], leaves["place"][leaf]
+            borders = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+            for start, end in pairwise(borders):
+                data = block.selected(spec.features).take(rows[start:end])
+                derivatives = spec.derivatives(block, rows[start:end])
+                yield int(group[start]), (data.lengths, data.entries, place[start:end], derivatives)
+
+    @cached_property
+    def _leaves(self) -> dict[int, np.ndarray]:
+        """Per tree, the leaves of this pass, each with its group and its place in that group."""
+        leaves = defaultdict(list)
+        for number, (tree_no, node_nos) in enumerate(self.groups):
+            leaves[tree_no] += [(node_no, number, place) for place, node_no in enumerate(node_nos)]
+        fields = [("node_no", np.int64), ("group", np.int32), ("place", np.uint8)]
+        return {tree_no: np.array(found, fields) for tree_no, found in leaves.items()}
 
-    def _members(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        """Per block and group: the group's number, and its rows' bins, nodes and derivatives."""
-        destinations = self._destinations()
+    def _routed(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        """Per block and tree, the rows that reach one of those leaves, and which one."""
         for block in read_blocks(self.bins, batches):
-            for tree_no, table in destinations.items():
-                spec = self.specs[tree_no]
-                rows = spec.rows(block)
-                group, place = table.take(self.trees[tree_no].route(block.data, rows), axis=1)
-                order = np.flatnonzero(group >= 0)
-                order = order[np.argsort(group[order], kind="stable")]
-                starts = np.flatnonzero(np.diff(group[order], prepend=-1))
-                for members in np.split(order, starts)[1:]:
-                    data = block.selected(spec.features).take(rows[members])
-                    derivatives = spec.derivatives(block, rows[members])
-                    yield int(group[members[0]]), data, place[members], derivatives
-
-    def _destinations(self) -> dict[int, np.ndarray]:
-        """Per tree and node position: the node's group or -1, and its place in that group."""
-        destinations = {}
-        for number, (tree_no, node_nos) in enumerate(self.groups):
-            tree = self.trees[tree_no]
-            table = destinations.setdefault(tree_no, np.full((2, len(tree.nodes)), -1))
-            table[:, tree.positions(node_nos)] = [[number] * len(node_nos), range(len(node_nos))]
-        return destinations
+            for tree_no, leaves in self._leaves.items():
+                tree, rows = self.trees[tree_no], self.specs[tree_no].rows(block)
+                wanted, reached = tree.positions(leaves["node_no"]), tree.route(block.data, rows)
+                yield block, tree_no, *rows_of_nodes(rows, reached, wanted, len(tree.nodes))
 
 
 class _Grown(NamedTuple):
@@ -208,7 +221,8 @@ class _Growth:
         groups, n_bytes = [], 0
         for tree_no in range(len(self.trees)):
             to_sum = self._nodes_to_sum(tree_no)
-            for node_nos in batched(to_sum, NODES_PER_GROUP):
+            fitting = GROUP_BYTES // (self._node_bytes[tree_no] * self._table.n_partitions)
+            for node_nos in batched(to_sum, min(max(fitting, 1), NODES_PER_GROUP)):
                 if n_bytes < MAX_HISTOGRAM_BYTES:
                     parents = {no: to_sum[no] for no in node_nos if to_sum[no] is not None}
                     groups.append(self._group(tree_no, node_nos, parents))
@@ -257,12 +271,10 @@ class _Growth:
         grown = [[tree.nodes] for tree in self.trees]
         for number, group in enumerate(groups):
             sizes, histograms = self._open[group.tree_no], self._histograms[group.tree_no]
-            if number in answers:
-                nodes, new_histograms = answers[number]
-                grown[group.tree_no].append(nodes)
-                histograms.update(new_histograms)
-                growing = nodes[may_split(nodes, group.spec.params)]
-                sizes.update(growing[["node_no", "n_rows"]].tolist())
+            nodes, new_histograms = answers[number]
+            grown[group.tree_no].append(nodes)
+            histograms.update(new_histograms)
+            sizes.update(nodes[may_split(nodes, group.spec.params)][["node_no", "n_rows"]].tolist())
             for node_no in (*group.node_nos, *group.siblings()):
                 sizes.pop(node_no, None)
                 histograms.pop((node_no - 1) // 2, None)

@@ -192,7 +192,7 @@ def finish_branches(
         continued = growing.any(axis=1)
         origins = np.flatnonzero(parents["feature"] != LEAF)[continued]
         parents, children, growing = parents[origins], children[continued], growing[continued]
-        rows, pair = _renumbered(rows, node, origins, len(node_nos))
+        rows, pair = rows_of_nodes(rows, node, origins, len(node_nos))
         value = data.values(rows, parents["feature"][pair])
         goes_right = np.where(
             np.isnan(value), ~parents["missing_left"][pair], value >= parents["threshold"][pair]
@@ -210,10 +210,12 @@ def finish_branches(
         histograms[:, larger] = of_parents - histograms[:, larger]
 
         node_nos = children["node_no"][growing]
-        rows, node = _renumbered(rows, 2 * pair + goes_right, 2 * pairs + sides, growing.size)
+        rows, node = rows_of_nodes(rows, 2 * pair + goes_right, 2 * pairs + sides, growing.size)
 
 
-def _renumbered(rows: np.ndarray, node: np.ndarray, kept: np.ndarray, n_nodes: int):
+def rows_of_nodes(
+    rows: np.ndarray, node: np.ndarray, kept: np.ndarray, n_nodes: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the kept nodes, and for each its node's place among those."""
     places = np.full(n_nodes, -1)
     places[kept] = np.arange(len(kept))

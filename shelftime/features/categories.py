@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelftime.features.elementwise import AsText
 from shelftime.features.step import Block, Phase, Step, working_name
+from shelftime.functions.sql_text import literal
 from shelftime.operators import lookup
 from shelftime.operators.columns import melt
 from shelftime.operators.ordered import number_rows
@@ -69,9 +70,9 @@ class CategoryCodes(Step):
 
     def dictionary(self) -> DataFrame:
         """``column_name``, ``category``, its ``code`` and the ``n_rows`` that had it."""
-        firsts = (F.lit(item) for pair in self.first_entries.items() for item in pair)
-        code = F.col("entry_no") - F.element_at(F.create_map(*firsts), F.col("column_name"))
-        return self.entries.select("column_name", "category", code.alias("code"), "n_rows")
+        firsts = ", ".join(f"{literal(name)}, {no}L" for name, no in self.first_entries.items())
+        code = f"entry_no - map({firsts})[column_name] AS code"
+        return self.entries.selectExpr("column_name", "category", code, "n_rows")
 
     def apply(self, block: Block) -> Block:
         texts = AsText().apply(block).columns

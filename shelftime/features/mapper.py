@@ -18,7 +18,7 @@ from shelftime.features.elementwise import EachColumn
 from shelftime.features.manifest import load_manifest, save_manifest
 from shelftime.features.step import Block, Phase, Step, working_name
 from shelftime.features.vectors import Densify, MLStage
-from shelftime.functions.values import quoted
+from shelftime.functions.sql_text import quoted
 from shelftime.operators.columns import require_columns
 from shelftime.operators.matrices import FEATURES, with_feature_names
 from shelftime.session import concurrently

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelftime.features.step import Block, Step, working_name
 from shelftime.functions import text
-from shelftime.functions.values import text_array
+from shelftime.functions.sql_text import text_array
 
 NORMS = {"l1": 1.0, "l2": 2.0}
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelftime.functions import french
-from shelftime.functions.values import evaluate_once
+from shelftime.functions.sql_text import is_one_of, let, with_lambda
 from shelftime.session import ship_package
 
 STEM_CACHE_SIZE = 1 << 18
@@ -99,14 +99,9 @@ def prose_tokens(text: Column) -> Column:
     return _matches(text, _PROSE_TOKEN)
 
 
-def is_one_of(token: Column, words: Collection[str]) -> Column:
-    """Whether the token is exactly one of the words."""
-    return token.isin(sorted(set(words)))
-
-
 def without_stop_words(tokens: Column, stop_words: Collection[str]) -> Column:
     """The tokens that are not exactly a stop word, in order."""
-    return F.filter(tokens, lambda token: ~is_one_of(token, stop_words)) if stop_words else tokens
+    return with_lambda("filter", tokens, f"token -> NOT {is_one_of('token', stop_words)}")
 
 
 def ngrams(
@@ -119,27 +114,21 @@ def ngrams(
     """
     if not 1 <= shortest <= longest:
         raise ValueError(f"Not an n-gram range: ({shortest}, {longest}).")
-    lengths = range(max(shortest, 2), longest + 1)
-    if shortest == 1 and not (lengths and (made_of is None or made_of)):
+    if longest == 1 or (shortest == 1 and made_of is not None and not made_of):
         return tokens
 
-    def run_at(usable: Column, first: Column, at: Column, length: int) -> Column:
-        run = [first, *(F.get(usable, at + step) for step in range(1, length))]
-        joined = F.concat(first, *(part for word in run[1:] for part in (F.lit(" "), word)))
-        # A null makes the run null anyway, but where most are, testing first is much cheaper.
-        return F.when(F.isnotnull(first) & F.isnotnull(run[1]), joined) if made_of else joined
-
-    def runs(usable: Column, length: int) -> Column:
-        return F.transform(usable, lambda first, at: run_at(usable, first, at, length))
-
-    def all_lengths(words: Column) -> Column:
-        masked = words
-        if made_of is not None:
-            masked = F.transform(words, lambda word: F.when(is_one_of(word, made_of), word))
-        longer = evaluate_once(masked, lambda usable: F.concat(*(runs(usable, n) for n in lengths)))
-        return F.array_compact(F.concat(words, longer) if shortest == 1 else longer)
-
-    return evaluate_once(tokens, all_lengths)
+    def runs(length: int) -> str:
+        words = ", ' ', ".join(["word", *(f"get(usable, i + {step})" for step in range(1, length))])
+        # A null makes the whole run null anyway, but testing first is much cheaper.
+        broken = f"word IS NULL OR get(usable, i + {length - 1}) IS NULL"
+        return f"transform(usable, (word, i) -> IF({broken}, NULL, concat({words})))"
+
+    masked = "tokens"
+    if made_of is not None:
+        masked = f"transform(tokens, token -> IF({is_one_of('token', made_of)}, token, NULL))"
+    all_runs = ", ".join(map(runs, range(max(shortest, 2), longest + 1)))
+    longer = f"array_compact(transform(array({masked}), usable -> concat({all_runs}))[0])"
+    return let("tokens", tokens, f"concat(tokens, {longer})" if shortest == 1 else longer)
 
 
 def _map_utf8(convert: Callable[[bytes], bytes], text: Column) -> Column:

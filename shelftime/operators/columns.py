@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from shelftime.functions.values import quoted
+from shelftime.functions.sql_text import quoted
 
 
 def require_columns(present: Iterable[str], needed: Iterable[str]) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftime.functions.values import quoted
+from shelftime.functions.sql_text import quoted
 
 
 def pair_counts(frame: DataFrame, by: str, field: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from shelftime.functions.values import evaluate_once, quoted
+from shelftime.functions.sql_text import quoted
 from shelftime.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.shelftime.maxBroadcastBytes"
@@ -50,9 +50,10 @@ def look_up(
     frame: DataFrame, key: Column, table: DataFrame, n_bytes: int, row_keys: Sequence[str]
 ) -> DataFrame:
     """Add the table's other columns, by a join that suits its ``table_bytes``."""
-    if n_bytes <= broadcast_limit(frame.sparkSession):
-        return _broadcast_join(frame, key, table)
-    return _salted_join(frame, key, table, row_keys)
+    if n_bytes > broadcast_limit(frame.sparkSession):
+        return _salted_join(frame, key, table, row_keys)
+    table_key = table.columns[0]
+    return frame.join(F.broadcast(table), key == F.col(table_key), "left").drop(table_key)
 
 
 def mark_members(
@@ -74,11 +75,15 @@ def look_up_each_in_small(
 
     The table has one value column. All the joins share one broadcast of it.
     """
-    for number, (name, key) in enumerate(keys.items(), start=1):
+    frame = frame.withColumns({f"{name}_wanted": key for name, key in keys.items()})
+    shared = F.broadcast(table)
+    for number, name in enumerate(keys, start=1):
+        wanted = f"{name}_wanted"
         if number % _JOINS_PER_METHOD == 0:
-            key = evaluate_once(key, lambda same: same)
-        frame = _broadcast_join(frame, key, table.toDF("_key", name))
-    return frame
+            wanted = f"transform(array({wanted}), same -> same)[0]"
+        matching = F.expr(f"{wanted} = {name}_found")
+        frame = frame.join(shared.toDF(f"{name}_found", name), matching, "left")
+    return frame.drop(*(f"{name}_{side}" for name in keys for side in ("wanted", "found")))
 
 
 def look_up_each_in_large(
@@ -110,11 +115,6 @@ def look_up_each_in_large(
     return frame.withColumns(fingerprint).join(by_row, list(fingerprint), "left").drop(*fingerprint)
 
 
-def _broadcast_join(frame: DataFrame, key: Column, table: DataFrame) -> DataFrame:
-    table_key = table.columns[0]
-    return frame.join(F.broadcast(table), key == F.expr(table_key), "left").drop(table_key)
-
-
 def _salted_join(
     frame: DataFrame, key: Column, table: DataFrame, row_keys: Sequence[str]
 ) -> DataFrame:

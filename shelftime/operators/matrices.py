@@ -7,7 +7,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftime.functions.values import quoted
+from shelftime.functions.sql_text import quoted
 
 FEATURES = "features"
 

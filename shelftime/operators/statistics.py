@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from shelftime.functions.values import quoted
+from shelftime.functions.sql_text import quoted
 from shelftime.operators.columns import melt
 from shelftime.operators.ordered import Chunks, running_sums
 from shelftime.storage import materialize

@@ -8,7 +8,8 @@ from pyspark.sql.types import StringType
 
 from shelftime.features import Chain, Length
 from shelftime.functions import text
-from shelftime.functions.values import as_text, evaluate_once
+from shelftime.functions.sql_text import is_one_of, let, with_lambda
+from shelftime.functions.values import as_text
 from shelftime.operators.columns import melt
 from shelftime.plans.common import map_after_training
 from shelftime.schema import DESCRIPTION, LISTING_KEYS, PHRASE, PRODUCT, TAGS
@@ -134,20 +135,14 @@ def stem_raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folded words of category phrases, with stop words marked and the others numbered."""
-    stop_words = read_stop_words(spark, data_dir).removed
-
-    def described(token: Column, at: Column) -> Column:
-        is_stop = text.is_one_of(token, stop_words)
-        return F.struct(at.alias("token_no"), token.alias("token"), is_stop.alias("is_stop"))
-
-    def numbered(tokens: Column) -> Column:
-        kept = F.filter(tokens, lambda token: ~token["is_stop"])
-        return F.concat(kept, F.filter(tokens, lambda token: token["is_stop"]))
-
+    is_stop = is_one_of("token", read_stop_words(spark, data_dir).removed)
     words = text.word_tokens(text.fold_text(as_text(F.col(PHRASE), StringType())))
-    kept_first = evaluate_once(F.transform(words, described), numbered)
+    fields = f"i AS token_no, token AS token, {is_stop} AS is_stop"
+    described = with_lambda("transform", words, f"(token, i) -> struct({fields})")
+    # With the kept words first, their places are their numbers, and no window is needed.
+    kept_first = "concat(filter(words, w -> NOT w.is_stop), filter(words, w -> w.is_stop))"
     return (
         read_table(spark, data_dir, "listings_train")
-        .select("id", F.posexplode(kept_first).alias("place", "word"))
+        .select("id", F.posexplode(let("words", described, kept_first)).alias("place", "word"))
         .selectExpr("id", "word.*", "IF(word.is_stop, NULL, place) AS kept_no")
     )

@@ -1,6 +1,8 @@
 """Starting streaming queries with the settings that they all share."""
 
+import threading
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +14,7 @@ _ON_DISK_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_start_lock = threading.Lock()
 
 
 class StreamingJob(ABC):
@@ -39,14 +42,12 @@ class StreamingJob(ABC):
         writer = self._writer(stream).option("checkpointLocation", self._checkpoint)
         conf = self._spark.conf
         # A query copies the settings when it starts. Those that the caller has made are kept.
-        unset = [name for name in _ON_DISK_STATE if conf.get(name, None) is None]
-        try:
-            for name in unset:
-                conf.set(name, _ON_DISK_STATE[name])
+        with _start_lock, ExitStack() as restore:
+            for name, value in _ON_DISK_STATE.items():
+                if conf.get(name, None) is None:
+                    conf.set(name, value)
+                    restore.callback(conf.unset, name)
             return writer.trigger(**trigger).start()
-        finally:
-            for name in unset:
-                conf.unset(name)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all input that has arrived so far, and wait for that to end."""

@@ -1,6 +1,7 @@
 """The Spark session and the table folders that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,8 +16,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The tests are thousands of tiny jobs, too short to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("local[*]", settings)
@@ -40,6 +39,14 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def pool():
+    """Threads to run jobs side by side. On small tables one job leaves most cores idle."""
+    threads = ThreadPoolExecutor(4)
+    yield threads
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def setting(spark):
     """Sets a Spark option for the length of one test."""

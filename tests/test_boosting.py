@@ -118,6 +118,7 @@ def test_every_node_weight_loss_and_prediction_matches_brute_force(spark, table)
     variants = [
         PLAIN,
         PLAIN.updated({"alpha": 0, "lambda": 0, "min_child_weight": 0, "max_depth": 3}),
+        PLAIN.updated({"subsample": 1e-9}),
         DART,
         DART.updated({"sample_type": "weighted", "normalize_type": "forest", "seed": 4}),
     ]

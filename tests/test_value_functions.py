@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType
 
-from shelftime.functions import probability, values
+from shelftime.functions import probability, sql_text, values
 from tests.helpers import evaluate
 
 NAN = float("nan")
@@ -64,8 +64,8 @@ def test_log_plus_one_never_gives_nan(spark):
 
 
 def test_text_array_holds_any_strings(spark):
-    texts = ["", "l'été", '"a" \\ `b`', "\n\0", "😊"]
-    assert spark.range(1).select(values.text_array(texts)).first()[0] == texts
+    texts = ["", "l'été", '"a" \\ `b`', "\n\0", "😊", "${spark.app.name}", "été"]
+    assert spark.range(1).select(sql_text.text_array(texts)).first()[0] == texts
 
 
 def test_softmax_survives_huge_margins_and_ties_go_to_the_lowest_class(spark):
