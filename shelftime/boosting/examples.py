@@ -110,6 +110,7 @@ class TrainingTable:
         blocks: The packed examples, written to shared storage.
         missing: The feature value that counts as missing, besides null and NaN.
         highest_label: The greatest class among the examples.
+        highest_fold: The greatest fold among them, or None if they have no folds.
         fingerprint: Changes when the examples do, so that a stopped run is not resumed on others.
     """
 
@@ -120,6 +121,7 @@ class TrainingTable:
     n_rows: int
     n_partitions: int
     highest_label: int
+    highest_fold: int | None
     fingerprint: str
 
     @classmethod
@@ -151,25 +153,37 @@ class TrainingTable:
             F.xxhash64(*keys).alias("draw"),
             dense_values(examples, features).alias("values"),
         )
-        summary = rows.selectExpr(
-            "count(*)", "count_if(label >= 0)", "max(label)", "sum(hash(draw, label) % 65521)"
+        totals = rows.selectExpr(
+            "count(*) AS n_rows",
+            "count_if(label IS NULL OR label < 0) AS n_unusable",
+            "max(label) AS highest_label",
+            "max(fold) AS highest_fold",
+            "sum(hash(draw, label) % 65521) AS checksum",
         )
-        (n_rows, n_valid, highest_label, checksum), spans = concurrently(
-            spark, [summary.first, partial(bin_spans, rows, max_bins, missing)]
+        summary, spans = concurrently(
+            spark, [totals.first, partial(bin_spans, rows, max_bins, missing)]
         )
+        n_rows = summary.n_rows
         if not n_rows or not names:
             raise ValueError("Training needs at least one example and one feature.")
-        if n_valid < n_rows:
-            raise ValueError(f"{n_rows - n_valid} examples have a null or negative label.")
+        if summary.n_unusable:
+            raise ValueError(f"{summary.n_unusable} examples have a null or negative label.")
 
         bins = bins_from_spans(spans, n_rows, len(names))
         rows, n_partitions = _partitioned(rows, n_rows)
         ship_package(spark)
         packed = rows.mapInArrow(partial(_packed, bins, missing, BLOCK_ROWS), BLOCK_SCHEMA)
-        blocks = ScratchTable(packed, "examples").read(_training_session(spark, n_partitions))
-        digest = hashlib.sha256(f"{n_rows} {checksum} {names}".encode() + bins.lower.tobytes())
+        identity = f"{n_rows} {summary.checksum} {names}".encode() + bins.lower.tobytes()
         return cls(
-            blocks, bins, names, missing, n_rows, n_partitions, highest_label, digest.hexdigest()
+            blocks=ScratchTable(packed, "examples").read(_training_session(spark, n_partitions)),
+            bins=bins,
+            feature_names=names,
+            missing=missing,
+            n_rows=n_rows,
+            n_partitions=n_partitions,
+            highest_label=summary.highest_label,
+            highest_fold=summary.highest_fold if FOLD in examples.columns else None,
+            fingerprint=hashlib.sha256(identity).hexdigest(),
         )
 
 

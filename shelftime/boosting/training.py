@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
 
 from shelftime.boosting import objective, sampling
@@ -128,10 +129,10 @@ class _Update(NamedTuple):
 
 
 def _updated(
-    bins: FeatureBins, updates: Sequence[_Update], batches: Iterable[pa.RecordBatch]
+    bins: FeatureBins, updates: Broadcast[Sequence[_Update]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in read_blocks(bins, batches):
-        results = zip(*(update.apply(block) for update in updates))
+        results = zip(*(update.apply(block) for update in updates.value))
         margins, probabilities, losses = map(np.concatenate, results)
         cells = [block.buffers[name].to_pybytes() for name in BLOCK_SCHEMA.names]
         cells += [margins.tobytes(), probabilities.tobytes(), losses]
@@ -211,8 +212,10 @@ class Training:
     def _advance_state(self) -> None:
         """Apply all new trees and weights. The next job that reads the state computes it."""
         updates = [self._pending_update(run) for run in self.runs]
+        # As a broadcast, these few trees are not sent again with the lineage of each later task.
+        shared = self._state.sparkSession.sparkContext.broadcast(updates)
         state = self._state.drop("probabilities", "losses").mapInArrow(
-            partial(_updated, self._table.bins, updates), _STATE_SCHEMA
+            partial(_updated, self._table.bins, shared), _STATE_SCHEMA
         )
         self._n_updates += 1
         if self._n_updates % CHECKPOINT_INTERVAL == 0:

@@ -82,6 +82,8 @@ class CrossValidation:
 
     def curves(self, table: TrainingTable, points: Sequence[BoostParams]) -> list[list[CurvePoint]]:
         """Each parameter set's learning curve, cut after its first best round."""
+        if table.highest_fold is None or table.highest_fold >= self.n_folds:
+            raise ValueError("The table lacks this validation's folds; build it with prepare.")
         at_once = max(1, MAX_MODELS_AT_ONCE // self.n_folds)
         batches = (points[start : start + at_once] for start in range(0, len(points), at_once))
         return [curve for batch in batches for curve in self._side_by_side(table, batch)]

@@ -8,6 +8,8 @@ import pyarrow as pa
 import pytest
 
 from shelftime.functions import french, french_sql, text
+from shelftime.plans.text import stem_raw_text
+from shelftime.sources.tables import read_all_listings
 from tests.helpers import evaluate
 
 # Words and their stems, as given in the published description of the algorithm.
@@ -107,3 +109,13 @@ def test_stemmer_agrees_with_its_sql_restatement_on_invented_words():
         sql = f"WITH RECURSIVE {french_sql.stems('words')} SELECT word, stem FROM stems"
         expected = dict(connection.sql(sql).fetchall())
     assert [word for word in words if french.stem(word) != expected[word]] == []
+
+
+def test_raw_prose_is_stemmed_with_its_accents_and_punctuation(spark, awkward_dir):
+    rows = stem_raw_text(spark, awkward_dir).collect()
+    results = {row.stemmed: (row.n_sentences, row.n_tokens) for row in rows}
+    assert len(rows) == read_all_listings(spark, awkward_dir).count()
+    assert results['dit " neuf " , vrai \\ décor'] == (2, 8)
+    assert results["l' été , cœur ½ ﬁn € ™"] == (1, 8)
+    assert results["tabl bass " * 3000 + "final"] == (1, 6001)
+    assert (results[""], results[None]) == ((0, 0), (None, None))

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shelftime.boosting.examples import TrainingTable
 from shelftime.boosting.params import BoostParams
 from shelftime.tuning import grids
 from shelftime.tuning.search import staged_search
@@ -46,6 +47,11 @@ def test_a_trial_that_stops_early_does_not_disturb_the_others(spark):
     assert CrossValidation(n_folds=3, patience=2).curves(table, [RECKLESS]) == [reckless]
 
 
+def test_a_table_without_folds_cannot_be_cross_validated(spark):
+    with pytest.raises(ValueError, match="lacks this validation's folds"):
+        CrossValidation().curves(TrainingTable.build(examples_frame(spark)), [CAUTIOUS])
+
+
 class ScriptedValidation:
     """Stands in for cross-validation, with a loss that is a known function of the parameters."""
 
