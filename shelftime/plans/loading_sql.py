@@ -50,7 +50,7 @@ LOAD_LISTING_CSV = f"WITH {EXPORTS} SELECT * FROM loaded_listings"
 LOAD_LABEL_CSV = f"WITH {EXPORTS} SELECT * FROM loaded_labels"
 
 CSV_LOAD_AUDIT = f"""
-WITH {EXPORTS}, judged AS (
+WITH {EXPORTS}, classified AS (
     SELECT *, IF(dataset = 'target', 2, 31) AS expected, CASE
         WHEN record_no = 0 THEN NULL
         WHEN raw_text = '' THEN 'empty'
@@ -67,7 +67,7 @@ SELECT dataset, file_name, count(kind) AS n_records,
     count(*) FILTER (kind = 'short') AS n_short,
     count(*) FILTER (kind = 'complete') AS n_complete,
     min(record_no) FILTER (kind = 'too_long') AS first_too_long
-FROM judged GROUP BY dataset, file_name
+FROM classified GROUP BY dataset, file_name
 """
 
 INFER_CSV_TYPES = f"""
