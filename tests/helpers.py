@@ -57,7 +57,8 @@ def assert_matches_sql(frame, folder, sql):
     """A DataFrame has the columns and rows of a DuckDB query."""
     names, rows = query_tables(folder, sql)
     assert frame.columns == names
-    assert_same_rows(frame.collect(), rows)
+    # Unlike collect, the Arrow transfer has an end marker, so it cannot come back short unnoticed.
+    assert_same_rows(zip(*frame.toArrow().to_pydict().values()), rows)
 
 
 def plan_of(frame):
