@@ -80,6 +80,11 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self), dtype=np.int32), self.lengths)
 
+    def ending_in(self, value: int) -> "Ragged":
+        """Each row with one more value at its end."""
+        values = np.insert(self.values, self.offsets[1:], self.values.dtype.type(value))
+        return Ragged(values, self.offsets + np.arange(len(self.offsets)))
+
     def sums(self, values: np.ndarray, dtype=np.int64) -> np.ndarray:
         """The row sums of an array that is aligned with ``self.values``."""
         totals, filled = np.zeros(len(self), dtype), self.lengths > 0

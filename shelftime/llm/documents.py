@@ -1,8 +1,10 @@
 """Reading document tables, running batch functions over them, and keeping some of their rows."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,6 +42,16 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), whole_text().alias("text"))
 
 
+def in_fixed_order(docs: DataFrame) -> DataFrame:
+    """Ids and texts, sorted within each partition so that a retried task groups them alike."""
+    return ids_and_texts(docs).sortWithinPartitions("doc_id", "text")
+
+
+def task_numbers() -> Iterator[int]:
+    """Within a task: rising numbers that no other task of its stage uses."""
+    return count(TaskContext.get().partitionId() << 32)
+
+
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, unchanged, for each ``doc_id`` and ``text_hash`` in ``chosen``."""
     key = ["id", "text_hash"]

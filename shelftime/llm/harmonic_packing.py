@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shelftime.llm.batches import Ragged
-from shelftime.llm.documents import map_batches
-from shelftime.llm.pieces import Piece, in_fixed_order, sequence_ids, tokenized
+from shelftime.llm.documents import in_fixed_order, map_batches, task_numbers
+from shelftime.llm.pieces import Piece, tokenized
 from shelftime.llm.vocabularies import Vocabulary
 
 SCHEMA = (
@@ -99,7 +99,7 @@ def pack_documents(
     """
 
     def pack(batches):
-        sequences = zip(sequence_ids(), packer.pack(tokenized(batches, vocabulary, end_id)))
+        sequences = zip(task_numbers(), packer.pack(tokenized(batches, vocabulary, end_id)))
         for some in batched(sequences, _TOKENS_PER_BATCH // packer.capacity + 1):
             rows, ids = [], []
             for sequence_id, pieces in some:

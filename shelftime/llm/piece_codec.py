@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelftime.llm.batches import Ragged, offsets_of, small_batches
 from shelftime.llm.documents import doc_id, ids_and_texts, map_batches
-from shelftime.llm.vocabularies import PieceEncoder, Vocabulary, append_id
+from shelftime.llm.vocabularies import PieceEncoder, Vocabulary
 
 CHECK_EVERY = 64
 
@@ -140,7 +140,7 @@ def encode_documents(
         codec = model.encoder(AgendaCodec)
         for batch in small_batches(batches):
             ids = codec.encode_checked(batch["text"], check_every)
-            ids = append_id(ids, codec.library.eos_id()) if add_end else ids
+            ids = ids.ending_in(codec.library.eos_id()) if add_end else ids
             decoded = [codec.decode_checked(ids, check_every)] if with_decoded else []
             yield batch["doc_id"], ids.to_lists(), *decoded
 

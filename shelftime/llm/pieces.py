@@ -2,18 +2,12 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 
 from shelftime.llm.batches import small_batches
-from shelftime.llm.documents import ids_and_texts
-from shelftime.llm.vocabularies import Vocabulary, append_id
-
-_SEQUENCE_BITS = 32
+from shelftime.llm.vocabularies import Vocabulary
 
 
 @dataclass(frozen=True, slots=True, eq=False)
@@ -37,22 +31,12 @@ class Piece:
             at += length
 
 
-def in_fixed_order(docs: DataFrame) -> DataFrame:
-    """Ids and texts, sorted within each partition so that a retried task packs them alike."""
-    return ids_and_texts(docs).sortWithinPartitions("doc_id", "text")
-
-
 def tokenized(
     batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, end_id: int
 ) -> Iterator[Piece]:
     """Each document as one piece that ends in ``end_id``."""
     encoder = vocabulary.encoder()
     for batch in small_batches(batches):
-        rows = append_id(encoder.encode(batch["text"]), end_id)
+        rows = encoder.encode(batch["text"]).ending_in(end_id)
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), rows):
             yield Piece(doc_id, len(ids), 0, ids)
-
-
-def sequence_ids() -> Iterator[int]:
-    """Rising ids that no other task of this stage uses."""
-    return count(TaskContext.get().partitionId() << _SEQUENCE_BITS)

@@ -1,12 +1,18 @@
 """Ready-made jobs: each operator with its production settings, over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftime.llm.exact_dedup import find_copies
 from shelftime.llm.harmonic_packing import pack_documents
+from shelftime.llm.html_text import page_texts
+from shelftime.llm.jaccard_join import JaccardJoin
+from shelftime.llm.line_dedup import remove_boilerplate
 from shelftime.llm.piece_codec import encode_documents
+from shelftime.llm.quality_classifier import QualityClassifier, QualityModel
 from shelftime.llm.quality_rules import QualityRules, judge_documents
 from shelftime.llm.sharding import shard_documents
+from shelftime.llm.suffix_tree import SuffixTreeLearner
 from shelftime.llm.token_matrices import (
     MatrixLayout,
     pack_matrices,
@@ -16,7 +22,7 @@ from shelftime.llm.token_matrices import (
 )
 from shelftime.llm.vocabularies import Vocabulary
 from shelftime.sources.tables import read_table, spread
-from shelftime.storage import output_folder
+from shelftime.storage import materialize, output_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_MODEL = "word_bpe_49k.json"
@@ -24,6 +30,11 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 END_ID = 2
 N_SHARDS = 16
+MIN_QUALITY = 0.3
+
+N_FOLDS = 5
+CLASSIFIER_TEST_FOLD = 0
+LANGUAGE_MODEL_TEST_FOLD = 1
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +42,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+def in_fold(fold: int) -> Column:
+    """Whether the checksum of a document's id puts it in this fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(fold)
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of its decoded text."""
     docs, model = read_documents(spark, data_dir), Vocabulary.read(PIECE_MODEL)
@@ -42,6 +58,23 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fit_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """Learn ``labels.quality`` from the documents outside the classifier's test fold."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(CLASSIFIER_TEST_FOLD))
+    return QualityClassifier().fit(read_documents(spark, data_dir), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, and mark those whose labels the model never saw."""
+    scores = fit_quality_model(spark, data_dir).score(read_documents(spark, data_dir))
+    return scores.select(
+        "doc_id",
+        in_fold(CLASSIFIER_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
+    )
+
+
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """The pieces of sequences of 4,096 tokens, each with a checksum in place of its ids."""
     return pack_documents(docs, Vocabulary.read(WORD_MODEL), END_ID).select(
@@ -61,6 +94,11 @@ def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_for_training(read_table(spark, data_dir, "documents"))
 
 
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents whose five-word shingles are 80% alike; give each its class and its links."""
+    return JaccardJoin(read_documents(spark, data_dir)).classes()
+
+
 def vector_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document a slot in one of 16 shards of nearly equal bytes, tokens and rows."""
     docs, vocabulary = read_documents(spark, data_dir), Vocabulary.read(MULTILINGUAL_RANKS)
@@ -86,6 +124,12 @@ def fertility_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_documents(read_documents(spark, data_dir), standard_rules())
 
 
+def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every web page's visible text without the lines that recur all over its site."""
+    pages = spread(read_table(spark, data_dir, "pages"), "page_id")
+    return remove_boilerplate(materialize(page_texts(pages), "page-texts"))
+
+
 def token_matrices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as packed id matrices, and list the segments found in those files."""
     folder = f"{output_folder(spark, output_dir)}/token_matrices"
@@ -93,3 +137,24 @@ def token_matrices(spark: SparkSession, data_dir: str, output_dir: str | None =
     write_matrices(pack_matrices(docs, model, MatrixLayout(END_ID)), folder)
     segments = segments_of(read_matrices(spark, folder))
     return segments.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are equal but for white space, and say which of each group stays."""
+    copies = find_copies(read_table(spark, data_dir, "documents"))
+    return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a suffix tree from four fifths of the documents, and score all of them with it."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(LANGUAGE_MODEL_TEST_FOLD)
+    model = SuffixTreeLearner().fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from shelftime.llm.batches import Ragged
 from shelftime.llm.best_fit import best_fit_decreasing
-from shelftime.llm.documents import map_batches
-from shelftime.llm.pieces import Piece, in_fixed_order, sequence_ids, tokenized
+from shelftime.llm.documents import in_fixed_order, map_batches, task_numbers
+from shelftime.llm.pieces import Piece, tokenized
 from shelftime.llm.vocabularies import Vocabulary
 from shelftime.storage import Editions
 
@@ -98,7 +98,7 @@ def pack_matrices(docs: DataFrame, vocabulary: Vocabulary, layout: MatrixLayout)
     """
 
     def pack(batches):
-        sequences = zip(sequence_ids(), layout.pack(tokenized(batches, vocabulary, layout.end_id)))
+        sequences = zip(task_numbers(), layout.pack(tokenized(batches, vocabulary, layout.end_id)))
         for some in batched(sequences, _TOKENS_PER_BATCH // layout.capacity + 1):
             yield [*zip(*((number, *layout.row(segments)) for number, segments in some))]
 

@@ -251,10 +251,3 @@ class Vocabulary:
 @lru_cache(maxsize=2)
 def _encoder(kind: type[Encoder], content: bytes) -> Encoder:
     return kind(content)
-
-
-def append_id(ids: Ragged, end_id: int) -> Ragged:
-    """Each row with one more id at its end."""
-    end = ids.values.dtype.type(end_id)
-    offsets = ids.offsets + np.arange(len(ids.offsets))
-    return Ragged(np.insert(ids.values, ids.offsets[1:], end), offsets)
