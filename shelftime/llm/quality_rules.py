@@ -66,7 +66,7 @@ SCRIPT_BANDS = {
     "Hangul": Band(0.7, 5.0, 0.5, 0.6),
     "Han": Band(0.5, 4.0, 0.7, 0.6),
     OTHER_SCRIPT: Band(0.25, 5.0, 1.0, 0.3),
-    NO_SCRIPT: Band(1.3, 8.0, 0.2),
+    NO_SCRIPT: Band(3.0, 8.0, 0.05),
 }
 # By language and script, so that a wrong language tag does not condemn a text in another script.
 LANGUAGE_BANDS = {
