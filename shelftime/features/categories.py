@@ -77,17 +77,20 @@ class CategoryCodes(Step):
     def apply(self, block: Block) -> Block:
         texts = AsText().apply(block).columns
         outputs = {name: working_name() for name in texts}
-        dictionary = self.dictionary()
+        dictionary, entry_key = self.dictionary(), "concat(column_name, chr(0), category)"
 
         def keys_and_table(names: list[str]) -> tuple[dict[str, Column], DataFrame]:
             keys = {outputs[name]: F.concat(F.lit(f"{name}\0"), texts[name]) for name in names}
             entries = dictionary.where(F.col("column_name").isin(names))
-            return keys, entries.selectExpr("concat(column_name, chr(0), category)", "code")
+            return keys, entries.selectExpr(entry_key, "code")
 
         small = self._small_columns(lookup.broadcast_limit(block.frame.sparkSession))
         large = [name for name in texts if name not in small]
         frame = lookup.look_up_each_in_small(block.frame, *keys_and_table(small))
-        frame = lookup.look_up_each_in_large(frame, *keys_and_table(large), block.keys, block.frame)
+        counts = dictionary.where(F.col("column_name").isin(large)).selectExpr(entry_key, "n_rows")
+        frame = lookup.look_up_each_in_large(
+            frame, *keys_and_table(large), block.keys, block.frame, counts
+        )
         codes = {name: self._checked(name, texts[name], F.expr(outputs[name])) for name in texts}
         return block.derive(codes, frame)
 

@@ -4,16 +4,16 @@ An event has ``event_id``, ``id``, ``changed_at`` and the whole listing after th
 may come late, twice and in any batches: only those newer than what is stored have an effect.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftime.boosting.ensemble import Ensemble
 from shelftime.boosting.stored import number_features
 from shelftime.functions.probability import probability_names
-from shelftime.operators.datasets import rows_not_in
-from shelftime.operators.groups import group_counts
-from shelftime.operators.lookup import IS_MEMBER, mark_members
-from shelftime.schema import EVENT_VERSION, FEED_SCHEMA, LISTING_KEYS, PRODUCT, SHOP
+from shelftime.operators.groups import group_counts, pair_counts
+from shelftime.schema import EVENT_VERSION, FEED_SCHEMA, PRODUCT, SHOP
 from shelftime.session import concurrently
 from shelftime.sources.upserts import KeyedTable
 from shelftime.storage import materialize
@@ -45,68 +45,115 @@ class CurrentListings:
 
 
 class CurrentShopCounts:
-    """Each shop's ``n_rows`` listings and ``n_distinct`` products; 0 once all have left it."""
+    """Each shop's numbers of listings and of distinct products, at the start and now.
+
+    An event takes its listing out of one pair of a shop and a product and puts it in another. Only
+    those pairs and shops are updated, so the work does not grow with the size of the shops.
+    """
+
+    _PAIR = [SHOP, "product"]
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.table = KeyedTable(spark, f"{folder}/counts", [SHOP])
-        self._members = KeyedTable(spark, f"{folder}/members", LISTING_KEYS)
+        self._members = KeyedTable(spark, f"{folder}/members", ["id"])
+        self._pairs = KeyedTable(spark, f"{folder}/pairs", self._PAIR)
+        self._counts = KeyedTable(spark, f"{folder}/counts", [SHOP])
 
     def start(self, listings: DataFrame) -> None:
         """Count stacked train and test listings, unless that has been done before."""
-        if not (self.table.exists() and self._members.exists()):
-            members = _before_any_event(listings.select(*LISTING_KEYS, SHOP, PRODUCT))
-            writes = [
-                lambda: self.table.replace(group_counts(listings, SHOP, PRODUCT)),
-                lambda: self._members.replace(members),
-            ]
-            concurrently(self._spark, writes)
+        listings = self._with_product(_before_any_event(listings))
+        members = listings.where("split = 'test'").select("id", *EVENT_VERSION, *self._PAIR)
+        counts = group_counts(listings, *self._PAIR).toDF(SHOP, "old_listings", "old_products")
+        unchanged = ("old_listings AS new_listings", "old_products AS new_products")
+        first_rows = {
+            self._members: members.withColumn("was", F.struct(*self._PAIR)),
+            self._pairs: pair_counts(listings, *self._PAIR),
+            self._counts: counts.selectExpr("*", *unchanged),
+        }
+        absent = (table for table in first_rows if not table.exists())
+        concurrently(self._spark, [partial(table.replace, first_rows[table]) for table in absent])
 
     def apply(self, events: DataFrame) -> None:
-        """Recount the shops that events about test listings enter, leave or change.
+        """Apply events about test listings.
 
-        The counts are written before the listings, so after a crash in between the same events
-        are still new and give the same counts again.
+        The moved listings are written first, with where they were. If a run dies after that, the
+        next one finds the counts a step behind and brings them level.
         """
-        events = events.selectExpr("'test' AS split", "id", SHOP, PRODUCT, *EVENT_VERSION)
-        newer = materialize(self._members.newer(events, EVENT_VERSION), "events")
-        named = newer.selectExpr(f"explode(array({SHOP}, stored.{SHOP})) AS {SHOP}")
-        touched = named.dropna().distinct()
+        self._count_last_moves()
+        events = self._with_product(events).select("id", *EVENT_VERSION, *self._PAIR)
+        was = F.struct(*(F.col("stored")[name].alias(name) for name in self._PAIR))
+        moved = self._members.newer(events, EVENT_VERSION).withColumn("was", was)
+        self._members.upsert(moved.drop("stored"))
+        self._count_last_moves()
+
+    def read(self) -> DataFrame:
+        """The shops that had listings at the start or have some now."""
+        counts = self._counts.read().where("old_listings > 0 OR new_listings > 0")
+        return counts.select(SHOP, "old_listings", "new_listings", "old_products", "new_products")
 
-        changed = newer.drop("stored")
-        unchanged = rows_not_in(self._members.read(), changed.select(*LISTING_KEYS))
-        members = mark_members(unchanged.unionByName(changed), SHOP, touched, LISTING_KEYS)
-        counts = group_counts(members.where(IS_MEMBER), SHOP, PRODUCT)
-        self.table.upsert(touched.join(counts, SHOP, "left").fillna(0))
-        self._members.upsert(changed)
+    @staticmethod
+    def _with_product(listings: DataFrame) -> DataFrame:
+        """A key cannot be null, so names get a prefix and a missing name is the empty key."""
+        return listings.withColumn("product", F.expr(f"coalesce(concat('=', {PRODUCT}), '')"))
+
+    def _count_last_moves(self) -> None:
+        n_batches = self._members.n_upserts()
+        if self._pairs.n_upserts() == n_batches:
+            return
+        out_and_in = f"stack(2, was.{SHOP}, was.product, -1, {SHOP}, product, 1)"
+        moves = self._members.last_upsert().selectExpr(f"{out_and_in} AS ({SHOP}, product, step)")
+        changes = moves.dropna().groupBy(*self._PAIR).agg(F.sum("step").alias("change"))
+        changes = materialize(changes.where("change != 0"), "changes")
+        pairs = changes.join(self._pairs.rows_of(changes), self._PAIR, "left").fillna(0)
+        if self._counts.n_upserts() < n_batches:
+            by_shop = pairs.groupBy(SHOP).agg(
+                F.expr("sum(change) AS listings"),
+                F.expr("sum(int(n_rows + change > 0) - int(n_rows > 0)) AS products"),
+            )
+            shops = by_shop.join(self._counts.rows_of(changes), SHOP, "left").fillna(0)
+            added = by_shop.columns[1:]
+            sums = {f"new_{name}": F.col(f"new_{name}") + F.col(name) for name in added}
+            self._counts.upsert(shops.withColumns(sums).drop(*added))
+        self._pairs.upsert(pairs.selectExpr(*self._PAIR, "n_rows + change AS n_rows"))
 
 
 class CurrentPredictions:
     """Each listing's class probabilities under a model of its number columns.
 
-    ``rescored`` says whether an event has ever made the model score the listing.
+    A row keeps the inputs that its listing started with, and the fingerprint of its model.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: Ensemble):
-        self.table = KeyedTable(spark, folder, ["id"])
+        self._table = KeyedTable(spark, folder, ["id"])
         self._model = model
+        self._fingerprint = model.fingerprint()
+        self._results = [*probability_names(model.n_classes), "model"]
 
     def start(self, listings: DataFrame) -> None:
-        """Score all listings, unless the table has been started before."""
-        if not self.table.exists():
-            self.table.replace(self._scored(self._inputs(_before_any_event(listings)), False))
+        """Score all listings at first, and all stored ones again if the model has changed."""
+        if not self._table.exists():
+            inputs = self._inputs(_before_any_event(listings))
+            self._table.replace(self._scored(inputs.withColumn("first_inputs", F.col("inputs"))))
+        elif not (stored := self._table.read()).where(F.col("model") != self._fingerprint).isEmpty():
+            self._table.replace(self._scored(stored.drop(*self._results)))
 
     def apply(self, events: DataFrame) -> None:
         """Score the listings that are new or whose inputs changed; others only advance in time."""
-        newer = materialize(self.table.newer(self._inputs(events), EVENT_VERSION), "events")
-        same = F.expr("inputs <=> stored.inputs")
-        results = [*probability_names(self._model.n_classes), "rescored"]
-        kept = newer.where(same).select("*", *(f"stored.{name}" for name in results))
-        self.table.upsert(self._scored(newer.where(~same), True).unionByName(kept).drop("stored"))
+        newer = materialize(self._table.newer(self._inputs(events), EVENT_VERSION), "events")
+        newer, same = newer.select("*", "stored.first_inputs"), F.expr("inputs <=> stored.inputs")
+        kept = newer.where(same).select("*", *(f"stored.{name}" for name in self._results))
+        self._table.upsert(self._scored(newer.where(~same)).unionByName(kept).drop("stored"))
+
+    def read(self) -> DataFrame:
+        """The probabilities, and as ``rescored`` whether a listing is new or its inputs changed."""
+        probabilities = probability_names(self._model.n_classes)
+        rescored = "inputs IS DISTINCT FROM first_inputs AS rescored"
+        return self._table.read().selectExpr("id", *probabilities, rescored)
 
     @staticmethod
     def _inputs(listings: DataFrame) -> DataFrame:
         return listings.select("id", *EVENT_VERSION, number_features().alias("inputs"))
 
-    def _scored(self, inputs: DataFrame, rescored: bool) -> DataFrame:
-        return self._model.score(inputs, F.col("inputs")).withColumn("rescored", F.lit(rescored))
+    def _scored(self, inputs: DataFrame) -> DataFrame:
+        scored = self._model.score(inputs, F.col("inputs"))
+        return scored.withColumn("model", F.lit(self._fingerprint))

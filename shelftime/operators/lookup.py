@@ -92,16 +92,21 @@ def look_up_each_in_large(
     table: DataFrame,
     row_keys: Sequence[str],
     source: DataFrame,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """``look_up_each_in_small`` for a table of any size, shuffling the whole rows only once.
 
     Several keys go to the table by themselves, and their values come back under a 128-bit
     fingerprint of the row. They are read from ``source``, the frame as it was before any joins
     that the keys do not need.
+
+    A stream cannot be read twice, so it is joined once per key. Nor can it be counted: the keys
+    to salt are then the most frequent in ``key_counts``, a table of keys and their ``count``.
     """
-    if len(keys) < 2:
+    if len(keys) < 2 or frame.isStreaming:
+        hot = _most_frequent(key_counts) if keys and key_counts and frame.isStreaming else None
         for name, key in keys.items():
-            frame = _salted_join(frame, key, table.toDF("_key", name), row_keys)
+            frame = _salted_join(frame, key, table.toDF("_key", name), row_keys, hot)
         return frame
     fingerprint = {
         f"_print_{half}": F.xxhash64(F.lit(half), *row_keys, *keys.values()) for half in range(2)
@@ -116,7 +121,11 @@ def look_up_each_in_large(
 
 
 def _salted_join(
-    frame: DataFrame, key: Column, table: DataFrame, row_keys: Sequence[str]
+    frame: DataFrame,
+    key: Column,
+    table: DataFrame,
+    row_keys: Sequence[str],
+    hot_hashes: Sequence[int] | None = None,
 ) -> DataFrame:
     """A shuffle join in which the rows of frequent keys, null included, go to many tasks.
 
@@ -125,14 +134,19 @@ def _salted_join(
     """
     rows = frame.withColumn("_key", key.cast(table.schema[0].dataType))
     n_salts = min(MAX_SALTS, 4 * shuffle_partitions(frame.sparkSession))
-    hot = ", ".join(f"{value}L" for value in _frequent_key_hashes(rows)) or "NULL"
-    salts = f"IF(xxhash64(_key) IN ({hot}), {n_salts}, 1)"
+    hot = ", ".join(f"{value}L" for value in hot_hashes or _frequent_key_hashes(rows)) or "NULL"
+    salts = f"IF(_key IS NULL OR xxhash64(_key) IN ({hot}), {n_salts}, 1)"
     rows = rows.withColumn("_salt", F.pmod(F.hash(*row_keys), F.expr(salts)))
     entries = table.withColumnRenamed(table.columns[0], "_key")
     entries = entries.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return rows.join(entries.hint("merge"), ["_key", "_salt"], "left").drop("_key", "_salt")
 
 
+def _most_frequent(key_counts: DataFrame) -> list[int]:
+    leading = key_counts.toDF("key", "count").orderBy(F.desc("count")).limit(N_HOT_KEYS)
+    return [value for (value,) in leading.select(F.xxhash64("key")).collect()]
+
+
 def _frequent_key_hashes(rows: DataFrame) -> list[int]:
     """Found in the rows at hand, since a key that a fit never saw may be the most frequent."""
     if rows.isStreaming:

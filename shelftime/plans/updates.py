@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftime.functions.probability import probability_names
 from shelftime.incremental import CurrentListings, CurrentPredictions, CurrentShopCounts
 from shelftime.plans.scoring import production_model
-from shelftime.schema import LISTING_COLUMNS, N_CLASSES, SHOP
+from shelftime.schema import LISTING_COLUMNS
 from shelftime.sources.tables import read_all_listings, read_table
 from shelftime.storage import output_folder
 
@@ -23,14 +22,11 @@ def merge_listing_feed(
 def refresh_shop_counts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Recount the shops that the feed touches, and show all counts before and after this run."""
+    """Update the counts of the shops that the feed touches; show all before and after the feed."""
     counts = CurrentShopCounts(spark, f"{output_folder(spark, output_dir)}/shop_counts")
     counts.start(read_all_listings(spark, data_dir))
-    old = counts.table.read().toDF(SHOP, "old_listings", "old_products")
     counts.apply(read_table(spark, data_dir, "listing_feed"))
-    new = counts.table.read().toDF(SHOP, "new_listings", "new_products")
-    both = new.join(old, SHOP, "left").fillna(0)
-    return both.select(SHOP, "old_listings", "new_listings", "old_products", "new_products")
+    return counts.read()
 
 
 def rescore_changed_listings(
@@ -41,4 +37,4 @@ def rescore_changed_listings(
     predictions = CurrentPredictions(spark, folder, production_model(spark, data_dir))
     predictions.start(read_table(spark, data_dir, "listings_test"))
     predictions.apply(read_table(spark, data_dir, "listing_feed"))
-    return predictions.table.read().select("id", *probability_names(N_CLASSES), "rescored")
+    return predictions.read()

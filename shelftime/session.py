@@ -70,7 +70,7 @@ def ship_package(spark: SparkSession) -> None:
         package = Path(__file__).parent
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in sorted(package.rglob("*.py")):
+            for source in sorted({*package.rglob("*.py")} - {*package.rglob("*_sql.py")}):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
         path = f"{scratch_path(spark, 'shelftime')}.zip"
         write_bytes(spark, path, content.getvalue())

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftime.operators.groups import latest_per_key
+from shelftime.operators.lookup import broadcast_limit, table_bytes
 from shelftime.storage import Editions
 
 # After this many upserts they are folded into a new snapshot, which keeps reads cheap.
 MAX_PENDING_UPSERTS = 32
 
-_SNAPSHOT, _UPSERT = "-snapshot", "-upsert"
+_SNAPSHOT, _UPSERT = "snapshot", "upsert"
 
 
 class KeyedTable:
@@ -19,6 +20,7 @@ class KeyedTable:
 
     An upsert writes only its own rows and takes effect in one step, so a job that is retried or
     dies half way never leaves a partial table. The ``keys`` identify a row and are never null.
+    Files are sorted by key, so a reader of some keys can skip the rest.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
@@ -29,25 +31,42 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._editions.complete())
+        return any(self._editions.newest_first())
+
+    def n_upserts(self) -> int:
+        """How many upserts have followed the table's first rows."""
+        return int(self._editions.current().rsplit("-", 2)[1])
+
+    def last_upsert(self) -> DataFrame:
+        """The rows that the latest upsert wrote."""
+        paths = self._editions.newest_first()
+        return self._spark.read.parquet(next(path for path in paths if path.endswith(_UPSERT)))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later upserts do not change the returned DataFrame."""
-        snapshot_path, *upsert_paths = self._live_paths()
-        snapshot = self._spark.read.parquet(snapshot_path)
-        if not upsert_paths:
-            return snapshot
-        changed = self._spark.read.schema(snapshot.schema).parquet(*upsert_paths)
-        untouched = snapshot.join(changed.select(*self.keys), self.keys, "left_anti")
-        if len(upsert_paths) > 1:
-            ordered = changed.withColumn("_written_to", F.col("_metadata.file_path"))
-            changed = latest_per_key(ordered, self.keys, ["_written_to"]).drop("_written_to")
-        return changed.unionByName(untouched)
+        return self._merged(lambda rows: rows)
+
+    def rows_of(self, batch: DataFrame) -> DataFrame:
+        """The table's rows whose keys are in a batch.
+
+        Only the batch's range of keys is read. If those keys can be broadcast, no other row is
+        shuffled.
+        """
+        keys = batch.select(*self.keys)
+        ends = (end(name) for name in self.keys for end in (F.min, F.max))
+        n_bytes, *bounds = keys.agg(table_bytes(keys), *ends).first()
+        wanted = F.broadcast(keys) if n_bytes <= broadcast_limit(self._spark) else keys
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            for name, least, greatest in zip(self.keys, bounds[::2], bounds[1::2]):
+                rows = rows.where(F.col(name).between(least, greatest))
+            return rows.join(wanted, self.keys, "left_semi")
+
+        return self._merged(narrowed)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these rows, one per key, the whole table."""
-        with self._editions.new(_SNAPSHOT) as path:
-            rows.write.parquet(path)
+        """Make these rows, one per key, the first rows of the table."""
+        self._write(rows, 0, _SNAPSHOT)
 
     def newer(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Per key, the row that is greatest in ``version``, if it is greater than the table's.
@@ -55,7 +74,7 @@ class KeyedTable:
         Null is the lowest version. Upserting only such rows makes late and repeated ones
         harmless. The table's row, or null, is attached as the struct ``stored``.
         """
-        stored = self.read().select(*self.keys, F.struct("*").alias("stored"))
+        stored = self.rows_of(rows).select(*self.keys, F.struct("*").alias("stored"))
         joined = latest_per_key(rows, self.keys, version).join(stored, self.keys, "left")
         stored_version = (F.col("stored")[name].alias(name) for name in version)
         return joined.where(F.struct(*version) > F.struct(*stored_version))
@@ -65,14 +84,32 @@ class KeyedTable:
         if not self.exists():
             self.replace(rows)
             return
-        with self._editions.new(_UPSERT) as path:
-            rows.write.parquet(path)
+        number = self.n_upserts() + 1
+        self._write(rows, number, _UPSERT)
         if len(self._live_paths()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+            self._write(self.read().repartitionByRange(*self.keys), number, _SNAPSHOT)
+
+    def _write(self, rows: DataFrame, n_upserts: int, kind: str) -> None:
+        with self._editions.new(f"-{n_upserts}-{kind}") as path:
+            rows.sortWithinPartitions(*self.keys).write.parquet(path)
+
+    def _merged(self, narrowed) -> DataFrame:
+        *upsert_paths, snapshot_path = self._live_paths()
+        snapshot = self._spark.read.parquet(snapshot_path)
+        if not upsert_paths:
+            return narrowed(snapshot)
+        changed = self._spark.read.schema(snapshot.schema).parquet(*upsert_paths)
+        changed = narrowed(changed.withColumn("_written_to", F.col("_metadata.file_path")))
+        untouched = narrowed(snapshot).join(changed.select(*self.keys), self.keys, "left_anti")
+        if len(upsert_paths) > 1:
+            changed = latest_per_key(changed, self.keys, ["_written_to"])
+        return changed.drop("_written_to").unionByName(untouched)
 
     def _live_paths(self) -> list[str]:
-        paths = self._editions.complete()
-        snapshots = [at for at, path in enumerate(paths) if path.endswith(_SNAPSHOT)]
-        if not snapshots:
-            raise FileNotFoundError(f"There is no table in {self._folder}.")
-        return paths[snapshots[-1] :]
+        """The upserts since the last snapshot, newest first, and then that snapshot."""
+        paths = []
+        for path in self._editions.newest_first():
+            paths.append(path)
+            if path.endswith(_SNAPSHOT):
+                return paths
+        raise FileNotFoundError(f"There is no table in {self._folder}.")

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+POINTER_FILE = "_CURRENT"
 
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
@@ -28,10 +29,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. Fails if the file exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, rewrite: bool = False) -> None:
+    """Create a small file. Unless it is meant to be rewritten, fails if the file exists."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location, rewrite)
     try:
         stream.write(bytearray(content))
     finally:
@@ -100,6 +101,7 @@ class Editions:
 
     A write goes to the next numbered subfolder and is marked complete afterwards. Readers only
     see complete editions, so a job that dies half way leaves the previous result in force.
+    For other programs, the folder's ``_CURRENT`` file holds the name of the edition in force.
     Superseded editions are left to the folder's owner. There must be one writer at a time.
     """
 
@@ -114,23 +116,45 @@ class Editions:
     @contextmanager
     def new(self, suffix: str = "") -> Iterator[str]:
         """Yield the path of the next edition, and mark it complete if the block succeeds."""
+        path = self.next_path(suffix)
+        yield path
+        self.finish(path)
+
+    def next_path(self, suffix: str = "") -> str:
+        """The path of an edition after all that have been started."""
         started = matching_paths(self._spark, self._pattern)
         last = int(started[-1].rpartition("/")[2][: self._DIGITS]) if started else 0
-        path = f"{self._folder}/{last + 1:0{self._DIGITS}d}{suffix}"
-        yield path
+        return f"{self._folder}/{last + 1:0{self._DIGITS}d}{suffix}"
+
+    def finish(self, path: str) -> None:
+        """Mark an edition complete, which puts it in force."""
         write_bytes(self._spark, f"{path}/{self._MARKER}", b"")
+        name = path.rpartition("/")[2]
+        write_bytes(self._spark, f"{self._folder}/{POINTER_FILE}", name.encode(), rewrite=True)
+
+    def unfinished(self) -> str | None:
+        """The path of the newest edition, if it was started and never completed."""
+        newest = matching_paths(self._spark, self._pattern)[-1:]
+        return next((path for path in newest if not self._is_complete(path)), None)
 
     def complete(self) -> list[str]:
         """The paths of all complete editions, oldest first."""
         markers = matching_paths(self._spark, f"{self._pattern}/{self._MARKER}")
         return [marker.rpartition("/")[0] for marker in markers]
 
+    def newest_first(self) -> Iterator[str]:
+        """The complete editions, each looked into only when it is asked for."""
+        return filter(self._is_complete, reversed(matching_paths(self._spark, self._pattern)))
+
     def current(self) -> str:
         """The path of the edition in force."""
-        editions = self.complete()
-        if not editions:
-            raise FileNotFoundError(f"Nothing has been completely written to {self._folder}.")
-        return editions[-1]
+        if path := next(self.newest_first(), None):
+            return path
+        raise FileNotFoundError(f"Nothing has been completely written to {self._folder}.")
+
+    def _is_complete(self, path: str) -> bool:
+        file_system, marker = _locate(self._spark, f"{path}/{self._MARKER}")
+        return file_system.exists(marker)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -8,6 +8,7 @@ from shelftime.features import FeatureMapperModel
 from shelftime.operators.columns import melt
 from shelftime.schema import PRODUCT, SHOP
 from shelftime.sources.upserts import KeyedTable
+from shelftime.storage import ScratchTable
 from shelftime.streaming.repeats import first_sightings
 from shelftime.streaming.runner import StreamingJob
 
@@ -72,13 +73,15 @@ class UnseenValues(StreamingJob):
             .agg(F.expr("count(*) AS n_events"), F.expr("count_if(value IS NULL) AS n_unseen"))
             .withColumn("batch_no", F.lit(batch_no).cast("long"))
         )
-        if self._table.exists():
-            totals = {
-                name: F.expr(f"{name} + coalesce(stored.{name}, 0)")
-                for name in ("n_events", "n_unseen")
-            }
-            counts = self._table.newer(counts, ["batch_no"]).withColumns(totals).drop("stored")
-        self._table.upsert(counts)
+        if not self._table.exists():
+            self._table.upsert(counts)
+            return
+        added = ("n_events", "n_unseen")
+        totals = {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in added}
+        batch = ScratchTable(counts, "counts")
+        newer = self._table.newer(batch.read(), ["batch_no"])
+        self._table.upsert(newer.withColumns(totals).drop("stored"))
+        batch.discard()
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_no")

@@ -11,6 +11,7 @@ from shelftime.functions.probability import probability_names
 from shelftime.operators.groups import latest_per_key
 from shelftime.schema import EVENT_VERSION
 from shelftime.sources.upserts import KeyedTable
+from shelftime.storage import ScratchTable
 from shelftime.streaming.repeats import first_sightings
 from shelftime.streaming.runner import StreamingJob
 
@@ -53,7 +54,10 @@ class FeatureUpserts(StreamingJob):
             newest = self._table.newer(events, EVENT_VERSION)
         else:
             newest = latest_per_key(events, ["id"], EVENT_VERSION)
-        self._table.upsert(self._mapper.blocks(newest))
+        # Large dictionaries read their input more than once.
+        batch = ScratchTable(newest.select(*self._mapper.input_columns()), "events")
+        self._table.upsert(self._mapper.blocks(batch.read()))
+        batch.discard()
 
     def read(self) -> DataFrame:
         return self._table.read()

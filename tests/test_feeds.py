@@ -1,12 +1,19 @@
 """Updates and streams, fed in several batches with restarts, against a batch over all input."""
 
 import shutil
+from datetime import datetime
+from functools import partial
+from itertools import count
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shelftime.features import Chain, CountByGroup, EncodeCategories, FeatureMapper
 from shelftime.plans import streams, streams_sql, updates, updates_sql
+from shelftime.schema import FEED_SCHEMA
+from shelftime.sources.tables import read_table, stream_table
 from shelftime.sources.upserts import KeyedTable
 from shelftime.streaming.ingest import ListingIngest
 from tests.helpers import assert_matches_sql, assert_same_rows
@@ -31,14 +38,15 @@ def arrivals(awkward_dir, tmp_path):
 
 @pytest.fixture
 def crash_after_upsert(monkeypatch):
-    """Runs a job so that it dies right after its first write to a table."""
+    """Runs a job so that it dies right after its first upsert, or after a later one."""
 
-    def run(job, *arguments, **options):
-        upsert = KeyedTable.upsert
+    def run(job, *arguments, n_writes=1, **options):
+        upsert, writes = KeyedTable.upsert, count(1)
 
         def upsert_and_die(table, rows):
             upsert(table, rows)
-            raise RuntimeError("simulated crash")
+            if next(writes) >= n_writes:
+                raise RuntimeError("simulated crash")
 
         with monkeypatch.context() as patched, pytest.raises(Exception, match="simulated crash"):
             patched.setattr(KeyedTable, "upsert", upsert_and_die)
@@ -84,30 +92,60 @@ def test_a_batch_replayed_after_a_crash_counts_once(
     assert_matches_sql(job(spark, folder, output_dir=output_dir), folder, sql)
 
 
-def test_refreshed_counts_match_a_refit_after_a_crash_between_the_two_writes(
-    spark, arrivals, crash_after_upsert, tmp_path
+@pytest.mark.parametrize("n_writes", [1, 2])
+def test_refreshed_counts_match_a_refit_after_a_crash_between_their_writes(
+    spark, arrivals, crash_after_upsert, tmp_path, n_writes
 ):
-    output_dir, deliveries = str(tmp_path / "out"), arrivals("listing_feed", 2)
-    updates.refresh_shop_counts(spark, next(deliveries), output_dir=output_dir)
+    job = partial(updates.refresh_shop_counts, spark, output_dir=str(tmp_path / "out"))
+    deliveries = arrivals("listing_feed", 2)
+    crash_after_upsert(job, next(deliveries), n_writes=n_writes)
     folder = next(deliveries)
-    crash_after_upsert(updates.refresh_shop_counts, spark, folder, output_dir=output_dir)
-    updates.refresh_shop_counts(spark, folder, output_dir=output_dir)
-    again = updates.refresh_shop_counts(spark, folder, output_dir=output_dir)
-
-    assert again.where("old_listings != new_listings OR old_products != new_products").isEmpty()
-    columns, open_shops = ["nom_magasin", "new_listings", "new_products"], "new_listings > 0"
-    sql = f"SELECT {', '.join(columns)} FROM ({updates_sql.REFRESH_SHOP_COUNTS}) WHERE {open_shops}"
-    assert_matches_sql(again.where(open_shops).select(columns), folder, sql)
+    assert_matches_sql(job(folder), folder, updates_sql.REFRESH_SHOP_COUNTS)
 
 
-def test_rescoring_in_batches_equals_scoring_afresh(spark, arrivals, tmp_path):
-    output_dir = str(tmp_path / "out")
-    for folder in arrivals("listing_feed", 3):
-        current = updates.rescore_changed_listings(spark, folder, output_dir=output_dir)
-    sql = f"SELECT * EXCLUDE (rescored) FROM ({updates_sql.RESCORE_CHANGED_LISTINGS})"
-    assert_matches_sql(current.drop("rescored"), folder, sql)
-    again = updates.rescore_changed_listings(spark, folder, output_dir=output_dir)
-    assert_same_rows(again.collect(), current.collect())
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (updates.refresh_shop_counts, updates_sql.REFRESH_SHOP_COUNTS),
+        (updates.rescore_changed_listings, updates_sql.RESCORE_CHANGED_LISTINGS),
+    ],
+    ids=["counts", "predictions"],
+)
+def test_batches_an_undone_edit_and_a_rerun_give_the_whole_result(
+    spark, arrivals, awkward_dir, tmp_path, job, sql
+):
+    feed = pq.read_schema(f"{awkward_dir}/listing_feed.parquet")
+    listing = pq.read_table(f"{awkward_dir}/listings_test.parquet").to_pylist()[0]
+    edits = [{}, {"prix": 12345.0, "nom_magasin": "Boutique éphémère"}, {}]
+    for day, (folder, edit) in enumerate(zip(arrivals("listing_feed", 3), edits), start=1):
+        event = listing | edit | {"event_id": 1000 + day, "changed_at": datetime(2030, 1, day)}
+        path = f"{folder}/listing_feed.parquet/edit-{day}.parquet"
+        pq.write_table(pa.Table.from_pylist([event], feed), path)
+        assert_matches_sql(job(spark, folder, output_dir=str(tmp_path / "out")), folder, sql)
+    assert_matches_sql(job(spark, folder, output_dir=str(tmp_path / "out")), folder, sql)
+
+
+def test_a_replaced_model_rescores_every_listing(spark, arrivals, tmp_path):
+    (folder,), output_dir = arrivals("listing_feed", 1), str(tmp_path / "out")
+    updates.rescore_changed_listings(spark, folder, output_dir=output_dir)
+    nodes = pq.read_table(f"{folder}/tree_nodes.parquet", filters=[("round_no", "<", 4)])
+    pq.write_table(nodes, f"{folder}/tree_nodes.parquet")
+    rescored = updates.rescore_changed_listings(spark, folder, output_dir=output_dir)
+    assert_matches_sql(rescored, folder, updates_sql.RESCORE_CHANGED_LISTINGS)
+
+
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_a_stream_gets_the_features_of_a_batch_from_large_dictionaries(spark, awkward_dir, tmp_path):
+    chains = [
+        Chain(["marque", "url_image", "nom_produit"], [EncodeCategories()]),
+        Chain("nom_magasin", [CountByGroup()]),
+    ]
+    mapper = FeatureMapper(chains).fit(read_table(spark, awkward_dir, "listings_train"))
+    stream = mapper.transform(stream_table(spark, awkward_dir, "listing_feed", FEED_SCHEMA))
+    writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.trigger(availableNow=True).start(str(tmp_path / "codes")).awaitTermination()
+    batch = mapper.transform(read_table(spark, awkward_dir, "listing_feed"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "codes")).collect(), batch.collect())
 
 
 def test_ingest_keeps_loaded_and_rejected_records_apart(spark, awkward_dir, tmp_path):

@@ -10,6 +10,7 @@ from shelftime import storage
 from shelftime.sources import results, upserts
 from shelftime.sources.tables import collect_bounded
 from shelftime.tuning.grids import FINAL_PARAMS
+from tests.helpers import plan_of
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
@@ -34,6 +35,7 @@ def test_a_failed_write_leaves_the_previous_edition_in_force(spark, tmp_path):
         spark.range(5).write.parquet(path)
         raise KeyboardInterrupt
     assert spark.read.parquet(editions.current()).count() == 3
+    assert (tmp_path / storage.POINTER_FILE).read_text() == "00000001"
     storage.publish_table(spark.range(7), str(tmp_path))
     assert spark.read.parquet(editions.current()).count() == 7
 
@@ -46,6 +48,7 @@ def test_a_new_submission_replaces_the_last_and_spares_other_files(spark, tmp_pa
     path = results.write_submission(predictions, str(tmp_path), separator=";", single_file=True)
 
     assert results.read_submission(spark, str(tmp_path), ";").collect() == sorted(rows)
+    assert Path(path) == tmp_path / (tmp_path / storage.POINTER_FILE).read_text()
     (file,) = Path(path).glob("*.csv")
     assert file.read_text().splitlines()[:2] == ["id;0;1;2", "2;1.0;0.0;0.0"]
     assert (tmp_path / "notes.txt").exists()
@@ -65,7 +68,11 @@ def test_upserts_match_a_dictionary_through_compactions(spark, tmp_path, monkeyp
         table.upsert(spark.range(*ids, numPartitions=1).selectExpr("id", f"{batch_no} AS batch"))
         expected |= dict.fromkeys(range(*ids), batch_no)
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+    assert len(list(tmp_path.glob("*-snapshot"))) == 2 and table.n_upserts() == 5
+
+    some = table.rows_of(spark.range(0, 20, 4))
+    assert sorted(some.collect()) == [(0, 0), (4, 5), (8, 4)]
+    assert "GreaterThanOrEqual(id,0), LessThanOrEqual(id,16)" in plan_of(some)
 
 
 def test_a_table_that_should_be_small_is_refused_rather_than_cut(spark):
