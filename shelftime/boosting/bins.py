@@ -1,13 +1,17 @@
 """Cutting each feature into a few bins, whose borders are the thresholds that trees may use."""
 
+import heapq
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelftime.session import ship_package
+
 # Values that differ by less than one such step, about 0.02%, may not be told apart.
 STEPS_PER_DOUBLING = 4096
 
@@ -67,28 +71,54 @@ def bin_spans(values: DataFrame, max_bins: int, missing: float) -> list[Row]:
 
     Values are counted on a fine logarithmic grid, which bounds the rows per feature whatever the
     size of the table. Unlike a quantile sketch, the counts do not depend on the order in which
-    tasks finish. A feature with few distinct values gets a bin for each; others are cut at
-    quantiles. At most ``max_bins`` rows per feature are collected.
+    tasks finish. At most ``max_bins`` rows per feature are collected.
     """
+
+    def spans(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by("least")
+        counts = cells["n"].to_numpy()
+        starts = bin_starts(counts, max_bins)
+        columns = {
+            "feature": cells["feature"].take(starts),
+            "bin_no": np.arange(len(starts)),
+            "least": cells["least"].take(starts),
+            "greatest": np.maximum.reduceat(cells["greatest"].to_numpy(), starts),
+            "n": np.add.reduceat(counts, starts),
+        }
+        return pa.table(columns)
+
+    ship_package(values.sparkSession)
     grid_step = f"rint(log2(abs(value)) * {STEPS_PER_DOUBLING})"
-    so_far, whole = "(PARTITION BY feature ORDER BY least)", "(PARTITION BY feature)"
-    bin_no = f"""IF(
-        count(*) OVER {whole} <= {max_bins},
-        count(*) OVER {so_far},
-        (sum(n) OVER {so_far} - 1) * {max_bins} DIV sum(n) OVER {whole}
-    )"""
     return (
         values.selectExpr("posexplode(values) AS (feature, value)")
         .where(f"value != double('{missing}') AND NOT isnan(value)")
         .groupBy("feature", F.expr("value > 0"), F.expr(grid_step))
         .agg(*map(F.expr, ["min(value) AS least", "max(value) AS greatest", "count(*) AS n"]))
-        .withColumn("bin_no", F.expr(bin_no))
-        .groupBy("feature", "bin_no")
-        .agg(F.min("least"), F.max("greatest"), F.sum("n"))
+        .select("feature", "least", "greatest", "n")
+        .groupBy("feature")
+        .applyInArrow(spans, "feature int, bin_no long, least double, greatest double, n long")
         .collect()
     )
 
 
+def bin_starts(counts: np.ndarray, max_bins: int) -> list[int]:
+    """Where each bin begins among ordered values that occur ``counts`` times.
+
+    The fullest bin of several values is halved until there are enough. So a very frequent value
+    ends up alone in one bin, and all other bins are spread over the other values.
+    """
+    before = np.append(0, counts.cumsum())
+    starts, fullest = [0], [(-before[-1], 0, len(counts))]
+    while fullest and len(starts) < max_bins:
+        _, start, end = heapq.heappop(fullest)
+        if end - start > 1:
+            imbalance = np.abs(2 * before[start + 1 : end] - before[start] - before[end])
+            starts.append(cut := start + 1 + int(imbalance.argmin()))
+            for low, high in ((start, cut), (cut, end)):
+                heapq.heappush(fullest, (before[low] - before[high], low, high))
+    return sorted(starts)
+
+
 def bins_from_spans(spans: Sequence[Row], n_rows: int, n_features: int) -> FeatureBins:
     """The bins that ``bin_spans`` found, with borders half way between neighbouring spans."""
     by_feature = {
@@ -103,6 +133,13 @@ def bins_from_spans(spans: Sequence[Row], n_rows: int, n_features: int) -> Featu
     return FeatureBins(np.array(lower), np.array(common))
 
 
+def mean_entries(spans: Sequence[Row], n_rows: int) -> float:
+    """How many of an average row's values lie outside their feature's fullest bin."""
+    by_feature = groupby(sorted(spans), key=lambda span: span.feature)
+    sizes = ([span.n for span in group] for _, group in by_feature)
+    return sum(min(sum(bins), n_rows - max(bins)) for bins in sizes) / n_rows
+
+
 def threshold_between(below: float, above: float) -> float:
     """The midpoint, unless rounding or an infinity would put it on the lower value."""
     middle = float(below) / 2 + float(above) / 2

@@ -1,8 +1,10 @@
 """A finished set of trees: scoring with it, and turning it into a node table and back."""
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -13,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from shelftime.boosting.examples import as_matrix
-from shelftime.boosting.tree import LEAF, NODE, DenseRows, Tree
+from shelftime.boosting.tree import LEAF, NODE, DenseRows, Tree, within_nodes
 from shelftime.functions.probability import elements, probability_columns
 from shelftime.session import ship_package
+from shelftime.storage import materialize
 
-# An ensemble is sent to every task that scores with it, at about 60 bytes per node.
-MAX_NODES = 10_000_000
+# A model is broadcast, saved and loaded in parts of at most this many nodes, of 60 bytes each.
+MAX_NODES = 4_000_000
 
 _TREE_FIELDS = (("round_no", np.int32), ("class_no", np.int32), ("tree_weight", np.float64))
 
@@ -45,9 +48,17 @@ class Ensemble:
     n_classes: int
     missing: float = 0.0
 
-    def __post_init__(self):
-        if sum(len(member.tree.nodes) for member in self.trees) > MAX_NODES:
-            raise ValueError(f"A model can have at most {MAX_NODES:,} nodes.")
+    def parts(self) -> list["Ensemble"]:
+        """Ensembles of bounded size whose margins add up to this one's. Most models are one."""
+        runs = within_nodes(self.trees, lambda member: member.tree, MAX_NODES)
+        return [replace(self, trees=trees) for trees in runs]
+
+    def fingerprint(self) -> str:
+        """Changes when anything changes that scores depend on."""
+        digest = hashlib.sha256(f"{[*self.feature_names]} {self.n_classes} {self.missing}".encode())
+        for _, class_no, weight, tree in self.trees:
+            digest.update(f"{class_no} {weight} {len(tree.nodes)}".encode() + tree.nodes.tobytes())
+        return digest.hexdigest()
 
     def first_rounds(self, n_rounds: int) -> "Ensemble":
         """The ensemble without the trees of round ``n_rounds`` and later."""
@@ -71,6 +82,21 @@ class Ensemble:
 
     def margins(self, features: Column) -> Column:
         """The array of class margins for an array column of features."""
+        return reduce(_added, (part._margins_at_once(features) for part in self.parts()))
+
+    def with_margins(self, frame: DataFrame, features: Column, name: str) -> DataFrame:
+        """The frame with ``margins`` as a column.
+
+        A batch is written out between the parts of a long model, so a task holds only one part.
+        """
+        first, *others = self.parts()
+        frame = frame.withColumn(name, first.margins(features))
+        for part in others:
+            frame = frame if frame.isStreaming else materialize(frame, "margins")
+            frame = frame.withColumn(name, _added(F.col(name), part.margins(features)))
+        return frame
+
+    def _margins_at_once(self, features: Column) -> Column:
         spark = SparkSession.active()
         ship_package(spark)
         shared = spark.sparkContext.broadcast(self)
@@ -86,7 +112,7 @@ class Ensemble:
     def score(self, frame: DataFrame, features: Column) -> DataFrame:
         """The frame with the class probabilities ``p0``, ``p1`` and so on."""
         probabilities = probability_columns(elements(F.col("_margins"), self.n_classes))
-        scored = frame.withColumn("_margins", self.margins(features))
+        scored = self.with_margins(frame, features, "_margins")
         return scored.select("*", *probabilities).drop("_margins")
 
     def split_counts(self) -> list[tuple[int, int]]:
@@ -138,9 +164,15 @@ class Ensemble:
         return cls(trees, tuple(feature_names), n_classes, missing)
 
 
+def _added(margins: Column, more: Column) -> Column:
+    return F.zip_with(margins, more, lambda margin, part: margin + part)
+
+
 def collect_nodes(node_table: DataFrame) -> pa.Table:
-    """All rows of a node table. Fails, rather than cuts, if there are too many to broadcast."""
+    """All rows of a node table, fetched about ``MAX_NODES`` at a time."""
     rows = node_table.limit(MAX_NODES + 1).toArrow()
-    if rows.num_rows > MAX_NODES:
-        raise ValueError(f"At most {MAX_NODES:,} nodes can be loaded at once.")
-    return rows
+    if rows.num_rows <= MAX_NODES:
+        return rows
+    n_parts = node_table.count() // MAX_NODES + 1
+    parts = (node_table.where(f"pmod(round_no, {n_parts}) = {part}") for part in range(n_parts))
+    return pa.concat_tables([part.toArrow() for part in parts])

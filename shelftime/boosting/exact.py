@@ -40,7 +40,7 @@ class ExactSearch:
         self._names = tuple(feature_names)
         self._params = params
         self._classes = range(params.num_class)
-        self._scale = objective.units_per_one(n_rows, params.num_class, exact_bits=62)
+        self._scale = objective.units_per_one(n_rows, params.num_class, float_rows=0)
         self._chunks = Chunks(self._examples.selectExpr(_CELLS).distinct(), "value")
 
     def first_splits(self) -> DataFrame:

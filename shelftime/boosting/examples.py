@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from shelftime.boosting.bins import FeatureBins, bin_spans, bins_from_spans
+from shelftime.boosting.bins import FeatureBins, bin_spans, bins_from_spans, mean_entries
 from shelftime.boosting.histograms import BinnedRows
 from shelftime.boosting.tree import DenseRows
 from shelftime.operators.datasets import FOLD
@@ -25,12 +25,17 @@ from shelftime.operators.matrices import FEATURES, dense_values, feature_names
 from shelftime.session import concurrently, session_for_iterations, ship_package
 from shelftime.storage import ScratchTable
 
-DEFAULT_MAX_BINS = 64
+DEFAULT_MAX_BINS = 256
+
+# A block has fewer than twice this many rows.
 BLOCK_ROWS = 60_000
 
-# Each partition sends its own histograms, so partitions are kept few and large.
+# Each model keeps margins beside every example, so only this many share the passes.
+MAX_MODELS_AT_ONCE = 20
+
+# Each partition sends its own histograms, so partitions are as large as their state allows.
 MIN_PARTITION_ROWS = 10_000
-MAX_PARTITION_ROWS = 8_000_000
+MAX_PARTITION_BYTES = 512 << 20
 
 _ARRAY_TYPES = {"lengths": np.int32, "label": np.int16, "fold": np.int16, "draw": np.int64}
 BLOCK_SCHEMA = StructType([StructField(name, BinaryType()) for name in (*_ARRAY_TYPES, "entries")])
@@ -89,7 +94,7 @@ def _packed(
         return pa.record_batch([[b"".join(part)] for part in zip(*parts)], BLOCK_SCHEMA.names)
 
     pending, n_pending = [], 0
-    for batch in batches:
+    for batch in (b.slice(at, block_rows) for b in batches for at in range(0, len(b), block_rows)):
         matrix = DenseRows(as_matrix(batch["values"], bins.n_features), missing).matrix
         data = BinnedRows.from_matrix(bins, matrix)
         details = [batch[name].to_numpy() for name in ("label", "fold", "draw")]
@@ -109,6 +114,7 @@ class TrainingTable:
     Attributes:
         blocks: The packed examples, written to shared storage.
         missing: The feature value that counts as missing, besides null and NaN.
+        mean_entries: How many bins an average example lists.
         highest_label: The greatest class among the examples.
         highest_fold: The greatest fold among them, or None if they have no folds.
         fingerprint: Changes when the examples do, so that a stopped run is not resumed on others.
@@ -120,6 +126,7 @@ class TrainingTable:
     missing: float
     n_rows: int
     n_partitions: int
+    mean_entries: float
     highest_label: int
     highest_fold: int | None
     fingerprint: str
@@ -145,6 +152,8 @@ class TrainingTable:
             missing: The value that counts as missing, as a sparse vector's zeros do. With NaN,
                 zeros are ordinary values.
         """
+        if max_bins < 1:
+            raise ValueError("max_bins must be at least 1.")
         spark = examples.sparkSession
         names = feature_names(examples, features)
         rows = examples.select(
@@ -158,7 +167,7 @@ class TrainingTable:
             "count_if(label IS NULL OR label < 0) AS n_unusable",
             "max(label) AS highest_label",
             "max(fold) AS highest_fold",
-            "sum(hash(draw, label) % 65521) AS checksum",
+            "sum(xxhash64(draw, label, values) % 16777213) AS checksum",
         )
         summary, spans = concurrently(
             spark, [totals.first, partial(bin_spans, rows, max_bins, missing)]
@@ -170,7 +179,9 @@ class TrainingTable:
             raise ValueError(f"{summary.n_unusable} examples have a null or negative label.")
 
         bins = bins_from_spans(spans, n_rows, len(names))
-        rows, n_partitions = _partitioned(rows, n_rows)
+        # Beside its bins, a row has a margin and a probability for each class of each model.
+        row_bytes = 2 * len(names) + 16 * (summary.highest_label + 1) * MAX_MODELS_AT_ONCE
+        rows, n_partitions = _partitioned(rows, n_rows, row_bytes)
         ship_package(spark)
         packed = rows.mapInArrow(partial(_packed, bins, missing, BLOCK_ROWS), BLOCK_SCHEMA)
         identity = f"{n_rows} {summary.checksum} {names}".encode() + bins.lower.tobytes()
@@ -181,18 +192,20 @@ class TrainingTable:
             missing=missing,
             n_rows=n_rows,
             n_partitions=n_partitions,
+            mean_entries=mean_entries(spans, n_rows),
             highest_label=summary.highest_label,
             highest_fold=summary.highest_fold if FOLD in examples.columns else None,
             fingerprint=hashlib.sha256(identity).hexdigest(),
         )
 
 
-def _partitioned(rows: DataFrame, n_rows: int) -> tuple[DataFrame, int]:
-    """The rows and their partition count. They are only shuffled if they have far too few."""
+def _partitioned(rows: DataFrame, n_rows: int, row_bytes: int) -> tuple[DataFrame, int]:
+    """The rows and their partition count. They are only shuffled if they have too few."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    best = max(min(n_cores, n_rows // MIN_PARTITION_ROWS), n_rows // MAX_PARTITION_ROWS, 2)
+    fewest = n_rows * row_bytes // MAX_PARTITION_BYTES + 1
+    best = max(min(n_cores, n_rows // MIN_PARTITION_ROWS), fewest, 2)
     present = rows.rdd.getNumPartitions()
-    if present <= best / 2:
+    if present <= best / 2 or present < fewest:
         return rows.repartition(best), best
     return rows.coalesce(best), min(present, best)
 

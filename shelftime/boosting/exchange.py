@@ -41,7 +41,16 @@ def exchange(
         return dict(_answers(answer, sorted(sent.collect(), key=itemgetter(0))))
     dealt = sent.repartitionById(n_tasks, "group").sortWithinPartitions("group")
     answers = dealt.mapInArrow(answering, _SCHEMA).collect()
-    return {number: pickle.loads(body) for number, body in answers}
+    return {number: _unpacked(body) for number, body in answers}
+
+
+def _packed(content: Any) -> bytes:
+    raw = pickle.dumps(content, pickle.HIGHEST_PROTOCOL)
+    return len(raw).to_bytes(8) + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpacked(body: bytes) -> Any:
+    return pickle.loads(pa.decompress(memoryview(body)[8:], int.from_bytes(body[:8]), "zstd"))
 
 
 def _encoded(messages: Iterable[Message]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +60,7 @@ def _encoded(messages: Iterable[Message]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(numbers, pa.int32()), bodies], _SCHEMA.names)
             numbers, bodies, size = [], [], 0
         numbers.append(number)
-        bodies.append(pickle.dumps(content, pickle.HIGHEST_PROTOCOL))
+        bodies.append(_packed(content))
         size += len(bodies[-1])
     if numbers:
         yield pa.record_batch([pa.array(numbers, pa.int32()), bodies], _SCHEMA.names)
@@ -59,4 +68,4 @@ def _encoded(messages: Iterable[Message]) -> Iterator[pa.RecordBatch]:
 
 def _answers(answer: Callable, sorted_rows: Iterable[tuple[int, bytes]]) -> Iterator[Message]:
     for number, rows in groupby(sorted_rows, key=itemgetter(0)):
-        yield number, answer(number, (pickle.loads(body) for _, body in rows))
+        yield number, answer(number, (_unpacked(body) for _, body in rows))

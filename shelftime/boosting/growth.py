@@ -6,9 +6,9 @@ All trees of a round, over all classes, folds and trials, share each pass over t
   the partial histograms of a few nodes together, and only the chosen splits are collected. The
   traffic depends on the number of nodes and bins, not of rows. Below the largest nodes, only the
   smaller child is summed, and its sibling is the parent less that.
-* Small nodes have fewer rows than their remaining histograms would have cells. One last shuffle
-  sends their rows to the tasks that finish those branches. Node sizes are known exactly by then,
-  so no such group exceeds ``MAX_BRANCH_ROWS``.
+* A node is small if its rows take fewer bytes than its remaining histograms would. One last
+  shuffle sends those rows to the tasks that finish the branches. Node sizes are known exactly by
+  then, so no such group exceeds ``MAX_BRANCH_ROWS``.
 """
 
 from collections import defaultdict
@@ -38,7 +38,7 @@ from shelftime.boosting.params import BoostParams
 from shelftime.boosting.sampling import drawn_rows
 from shelftime.boosting.tree import LEAF, Tree
 
-# A node below the root is small if it has at most this many rows, a few megabytes.
+# A node below the root can only be small if it has at most this many rows, a few megabytes.
 MAX_BRANCH_ROWS = 32_768
 
 # Up to this many nodes meet in one task; fewer if their partial histograms exceed these bytes.
@@ -54,6 +54,9 @@ MAX_COLLECTED_BYTES = 8 << 20
 # Histograms are kept for a tree's largest nodes only, at most this many at a time.
 MAX_KEPT_HISTOGRAMS = 64
 
+# Beside its bins, a row is sent with their number, its node and two derivatives.
+_BYTES_PER_SENT_ROW = 21
+
 
 @dataclass(frozen=True)
 class TreeSpec:
@@ -99,13 +102,16 @@ class _Senders:
     groups: Sequence[tuple[int, Sequence[int]]]
 
     def histograms(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Message]:
-        """One sum per group for the whole partition."""
-        sums = {}
-        for block, tree_no, rows, leaf in self._routed(batches):
-            spec, n_leaves = self.specs[tree_no], len(self._leaves[tree_no])
-            data = block.selected(spec.features).take(rows)
-            part = data.histograms(leaf, n_leaves, spec.derivatives(block, rows))
-            sums[tree_no] = np.add(part, sums.get(tree_no, 0), out=part)
+        """One sum per group for the whole partition, and as a further group its losses."""
+        sums, losses = {}, 0
+        for block in read_blocks(self.bins, batches):
+            losses = losses + np.frombuffer(block.buffers["losses"], np.int64)
+            for _, tree_no, rows, leaf in self._routed([block]):
+                spec, n_leaves = self.specs[tree_no], len(self._leaves[tree_no])
+                data = block.selected(spec.features).take(rows)
+                part = data.histograms(leaf, n_leaves, spec.derivatives(block, rows))
+                sums[tree_no] = np.add(part, sums.get(tree_no, 0), out=part)
+        yield len(self.groups), losses
         for tree_no, histograms in sums.items():
             group = self._leaves[tree_no]["group"]
             for number in np.unique(group).tolist():
@@ -113,7 +119,7 @@ class _Senders:
 
     def rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Message]:
         """The examples of each group, with only the features that its tree may use."""
-        for block, tree_no, rows, leaf in self._routed(batches):
+        for block, tree_no, rows, leaf in self._routed(read_blocks(self.bins, batches)):
             spec, leaves = self.specs[tree_no], self._leaves[tree_no]
             order = np.argsort(leaf, kind="stable")
             rows, leaf = rows[order], leaf[order]
@@ -133,9 +139,9 @@ class _Senders:
         fields = [("node_no", np.int64), ("group", np.int32), ("place", np.uint8)]
         return {tree_no: np.array(found, fields) for tree_no, found in leaves.items()}
 
-    def _routed(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def _routed(self, blocks: Iterable[ExampleBlock]) -> Iterator[tuple]:
         """Per block and tree, the rows that reach one of those leaves, and which one."""
-        for block in read_blocks(self.bins, batches):
+        for block in blocks:
             for tree_no, leaves in self._leaves.items():
                 tree, rows = self.trees[tree_no], self.specs[tree_no].rows(block)
                 wanted, reached = tree.positions(leaves["node_no"]), tree.route(block.data, rows)
@@ -203,8 +209,14 @@ def _sibling(node_no: int) -> int:
     return node_no + 1 if node_no % 2 else node_no - 1
 
 
-class _Growth:
-    """The trees of one round while they grow, and the sizes of their leaves that may split."""
+class Growth:
+    """One tree per spec while it grows. Creating this makes the first pass, for the roots.
+
+    ``blocks`` are the table's, with their current ``probabilities`` and ``losses``.
+
+    Attributes:
+        losses: The sum of the blocks' losses, which that pass brings along.
+    """
 
     def __init__(self, table: TrainingTable, blocks: DataFrame, specs: Sequence[TreeSpec]):
         self._table, self._blocks, self._specs = table, blocks, specs
@@ -215,9 +227,25 @@ class _Growth:
         self._histograms = [{} for _ in specs]
         n_bins = np.bincount(table.bins.feature_of)
         self._node_bytes = [3 * 8 * (1 + n_bins[list(spec.features)].sum()) for spec in specs]
-
-    def split_large_nodes(self) -> bool:
-        """Split as many large nodes as fit in one pass. False if there were none."""
+        self.losses = self._split_large_nodes()
+
+    def finish(self) -> list[Tree]:
+        """Make the remaining passes."""
+        while any(map(self._nodes_to_sum, range(len(self.trees)))):
+            self._split_large_nodes()
+        self._finish_small_nodes()
+        return self.trees
+
+    def _is_small(self, tree_no: int, node_no: int, n_rows: int) -> bool:
+        table, spec = self._table, self._specs[tree_no]
+        n_entries = table.mean_entries * len(spec.features) / table.bins.n_features
+        row_bytes = _BYTES_PER_SENT_ROW + n_entries * table.bins.dtype.itemsize
+        n_levels = spec.params.max_depth + 1 - (node_no + 1).bit_length()
+        histogram_bytes = (2**n_levels - 1) * int(self._node_bytes[tree_no]) * table.n_partitions
+        return n_rows <= min(self._small, histogram_bytes / row_bytes)
+
+    def _split_large_nodes(self) -> np.ndarray:
+        """Split as many large nodes as fit in one pass, and return the summed losses."""
         groups, n_bytes = [], 0
         for tree_no in range(len(self.trees)):
             to_sum = self._nodes_to_sum(tree_no)
@@ -227,24 +255,22 @@ class _Growth:
                     parents = {no: to_sum[no] for no in node_nos if to_sum[no] is not None}
                     groups.append(self._group(tree_no, node_nos, parents))
                     n_bytes += len(node_nos) * self._node_bytes[tree_no]
-        if groups:
-            keep_from_rows = max(self._small, self._table.n_rows // MAX_KEPT_HISTOGRAMS) + 1
-            shuffled = n_bytes * self._table.n_partitions > MAX_COLLECTED_BYTES
-            split = partial(_Group.split_once, keep_from_rows=keep_from_rows)
-            self._run_pass(groups, _Senders.histograms, split, shuffled)
-        return bool(groups)
+        keep_from_rows = max(self._small, self._table.n_rows // MAX_KEPT_HISTOGRAMS) + 1
+        shuffled = n_bytes * self._table.n_partitions > MAX_COLLECTED_BYTES
+        split = partial(_Group.split_once, keep_from_rows=keep_from_rows)
+        return self._run_pass(groups, _Senders.histograms, split, shuffled)[len(groups)]
 
     def _nodes_to_sum(self, tree_no: int) -> dict[int, np.ndarray | None]:
         """Each large node; or where its parent's histogram is at hand, the smaller child and it."""
         tree, to_sum = self.trees[tree_no], {}
         for node_no, n_rows in self._open[tree_no].items():
-            if n_rows > self._small:
+            if not self._is_small(tree_no, node_no, n_rows):
                 parent = self._histograms[tree_no].get((node_no - 1) // 2)
                 choices = [node_no] if parent is None else sorted([node_no, _sibling(node_no)])
                 to_sum[choices[tree.nodes["n_rows"][tree.positions(choices)].argmin()]] = parent
         return to_sum
 
-    def finish_small_nodes(self) -> None:
+    def _finish_small_nodes(self) -> None:
         """Grow all remaining nodes to full depth, in groups of bounded row count."""
         n_open = sum(sum(sizes.values()) for sizes in self._open)
         room = min(self._small, n_open // (2 * self._n_tasks))
@@ -261,11 +287,14 @@ class _Growth:
         return _Group(tree_no, self._specs[tree_no], self._table.bins, node_nos, parents)
 
     def _run_pass(self, groups: list[_Group], send: Callable, grow: Callable, shuffled: bool):
+        def answer(number: int, parts: Iterable):
+            return grow(groups[number], parts) if number < len(groups) else sum(parts)
+
         leaves = [(group.tree_no, group.node_nos) for group in groups]
         answers = exchange(
             self._blocks,
             partial(send, _Senders(self._table.bins, self._specs, self.trees, leaves)),
-            lambda number, parts: grow(groups[number], parts),
+            answer,
             n_tasks=min(len(groups), self._n_tasks) if shuffled else 0,
         )
         grown = [[tree.nodes] for tree in self.trees]
@@ -279,6 +308,7 @@ class _Growth:
                 sizes.pop(node_no, None)
                 histograms.pop((node_no - 1) // 2, None)
         self.trees = [Tree(np.concatenate(parts)) for parts in grown]
+        return answers
 
 
 def _bundled(sizes: dict[int, int], room: int) -> Iterator[tuple[int, list[int]]]:
@@ -292,12 +322,3 @@ def _bundled(sizes: dict[int, int], room: int) -> Iterator[tuple[int, list[int]]
         n_rows += sizes[node_no]
     if bundle:
         yield n_rows, bundle
-
-
-def grow_trees(table: TrainingTable, blocks: DataFrame, specs: Sequence[TreeSpec]) -> list[Tree]:
-    """Grow one tree per spec. ``blocks`` are the table's, with their current ``probabilities``."""
-    growth = _Growth(table, blocks, specs)
-    while growth.split_large_nodes():
-        pass
-    growth.finish_small_nodes()
-    return growth.trees

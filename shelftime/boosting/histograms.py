@@ -1,6 +1,6 @@
 """The arithmetic that tasks do on their rows: summing histograms and reading splits off them.
 
-A histogram array is shaped (3, nodes, bins + 1). Its layers are the sums of the first and second
+A histogram array has (3, nodes, bins + 1) integers. Its layers are the sums of the first and second
 derivatives, in units, and the row count. The extra last column holds the node's totals, and each
 feature's common bin is left at zero.
 """
@@ -77,7 +77,7 @@ class BinnedRows:
         width = len(self.bins) + 1
         targets = np.repeat(node * width, self.lengths)
         targets += self.entries
-        result = np.empty((3, n_nodes, width))
+        result = np.empty((3, n_nodes, width), np.int64)
         for layer, weights in zip(result, (*derivatives, None)):
             repeated = None if weights is None else np.repeat(weights, self.lengths)
             layer[:] = np.bincount(targets, repeated, layer.size).reshape(layer.shape)

@@ -15,16 +15,19 @@ MIN_GAIN = 1e-6
 # Slack on min_child_weight, for sums that reach it exactly but for rounding.
 WEIGHT_TOLERANCE = 1e-9
 
+# NumPy adds at most this many rows at a time, as doubles. Such sums are merged as 64-bit integers.
+_ROWS_PER_FLOAT_SUM = (1 << 17) - 1
 
-def units_per_one(n_rows: int, n_classes: int, exact_bits: int = 52) -> float:
-    """The finest scale at which a sum over all rows fits ``exact_bits`` bits.
+
+def units_per_one(n_rows: int, n_classes: int, float_rows: int = _ROWS_PER_FLOAT_SUM) -> float:
+    """The finest scale at which every sum is exact, for any number of rows.
 
     It is a multiple of the squared class count, so the first round's derivatives are not rounded
-    at all. Past some billions of rows precision comes first, and sums round like any others.
+    at all.
     """
     fractions = n_classes**2
-    spare_bits = exact_bits - n_rows.bit_length() - fractions.bit_length()
-    return float(fractions << min(max(spare_bits, 16), 44))
+    spare_bits = min(52 - min(n_rows, float_rows).bit_length(), 62 - n_rows.bit_length())
+    return float(fractions << min(spare_bits - fractions.bit_length(), 44))
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:

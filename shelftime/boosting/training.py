@@ -6,6 +6,7 @@ shared storage, which bounds both its lineage and the work that a lost executor
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import accumulate
@@ -14,32 +15,32 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from shelftime.boosting import objective, sampling
 from shelftime.boosting.bins import FeatureBins
 from shelftime.boosting.ensemble import Ensemble, WeightedTree
 from shelftime.boosting.examples import BLOCK_SCHEMA, ExampleBlock, TrainingTable, read_blocks
-from shelftime.boosting.growth import TreeSpec, grow_trees
+from shelftime.boosting.growth import Growth, TreeSpec
 from shelftime.boosting.params import BoostParams
 from shelftime.boosting.snapshots import Snapshots
-from shelftime.boosting.tree import Tree
+from shelftime.boosting.tree import Tree, within_nodes
 from shelftime.storage import ScratchTable
 
 NO_FOLD = -1
 CHECKPOINT_INTERVAL = 12
 
+# Trees of about this many nodes, 60 MB, are broadcast at a time. More take several passes.
+MAX_UPDATE_NODES = 1_000_000
+
+# A row's loss is below this while its derivatives are below 1, so its units are this much coarser.
+_MAX_LOSS = 64
+
 # Margins are sums of multiples of this, so they do not depend on the order of their updates.
 _MARGIN_STEP = 2.0**-40
 
-_STATE_SCHEMA = StructType(
-    [
-        *BLOCK_SCHEMA,
-        StructField("margins", BinaryType()),
-        StructField("probabilities", BinaryType()),
-        StructField("losses", ArrayType(DoubleType())),
-    ]
-)
+_STATE_ARRAYS = ("margins", "probabilities", "losses")
+_STATE_SCHEMA = StructType([*BLOCK_SCHEMA, *(StructField(n, BinaryType()) for n in _STATE_ARRAYS)])
 
 
 @dataclass(eq=False)
@@ -48,6 +49,8 @@ class Run:
 
     Attributes:
         held_out: The fold that the model is validated on instead of trained on.
+        for_losses_only: If so, trees are let go once the margins have them, unless dropout may
+            need them again. Such a run takes no more memory as it goes on, and gives no model.
         trees: Its trees, by round and then class, and ``weights`` their current weights.
         dropped: Per round, the positions of the trees that it was fitted without.
         train_loss: The mean log loss after each round that was trained, by round number.
@@ -56,7 +59,8 @@ class Run:
 
     params: BoostParams
     held_out: int = NO_FOLD
-    trees: list[Tree] = field(default_factory=list)
+    for_losses_only: bool = False
+    trees: list[Tree | None] = field(default_factory=list)
     weights: list[float] = field(default_factory=list)
     dropped: list[list[int]] = field(default_factory=list)
     train_loss: dict[int, float] = field(default_factory=dict)
@@ -100,20 +104,27 @@ class _Reweighting(NamedTuple):
 
 
 class _Update(NamedTuple):
-    """How to bring one run's margins up to date. A new run has no ``first_output`` yet."""
+    """How to bring one run's margins up to date. A new run has no ``first_output`` yet.
+
+    If that takes several passes, all but the last leave the margins of the dropped trees in place
+    of the probabilities, for the next pass to add to.
+    """
 
     first_output: int | None
     n_classes: int
     held_out: int
     scale: float
     reweightings: Sequence[_Reweighting]
+    is_first: bool
+    is_last: bool
 
     def apply(self, block: ExampleBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The block's margins, the next round's probabilities, and its loss sums and counts."""
-        margins = np.zeros((self.n_classes, len(block)))
+        (margins, hidden), rows = np.zeros((2, self.n_classes, len(block))), np.arange(len(block))
         if self.first_output is not None:
             margins += block.per_output("margins")[self.first_output :][: self.n_classes]
-        hidden, rows = np.zeros_like(margins), np.arange(len(block))
+        if not self.is_first:
+            hidden += block.per_output("probabilities")[self.first_output :][: self.n_classes]
         for tree, class_no, old_weight, new_weight, dropped in self.reweightings:
             parts = np.outer([old_weight, new_weight], tree.nodes["value"])
             old, new = np.rint(parts / _MARGIN_STEP) * _MARGIN_STEP
@@ -122,10 +133,11 @@ class _Update(NamedTuple):
             if dropped:
                 hidden[class_no] += new.take(leaves)
 
-        losses = np.rint(objective.log_losses(margins, block.label) * self.scale)
+        losses = np.rint(objective.log_losses(margins, block.label) * self.scale / _MAX_LOSS)
         validating = block.fold == self.held_out
         totals = [np.bincount(validating, losses, 2), np.bincount(validating, minlength=2)]
-        return margins, objective.softmax(margins - hidden), np.ravel(totals)
+        carried = objective.softmax(margins - hidden) if self.is_last else hidden
+        return margins, carried, np.ravel(totals).astype(np.int64)
 
 
 def _updated(
@@ -133,9 +145,8 @@ def _updated(
 ) -> Iterator[pa.RecordBatch]:
     for block in read_blocks(bins, batches):
         results = zip(*(update.apply(block) for update in updates.value))
-        margins, probabilities, losses = map(np.concatenate, results)
         cells = [block.buffers[name].to_pybytes() for name in BLOCK_SCHEMA.names]
-        cells += [margins.tobytes(), probabilities.tobytes(), losses]
+        cells += [np.concatenate(arrays).tobytes() for arrays in results]
         yield pa.record_batch([[cell] for cell in cells], _STATE_SCHEMA.names)
 
 
@@ -154,6 +165,8 @@ class Training:
         self._state = table.blocks
         self._checkpoint = None
         self._n_updates = 0
+        self._superseded = ExitStack()
+        self._growing: tuple[list[Run], Growth | None] = [], None
         self._first_outputs: dict[Run, int] = {}
         self._applied_weights: dict[Run, list[float]] = {}
 
@@ -162,24 +175,27 @@ class Training:
         return self
 
     def __exit__(self, *failure) -> None:
+        self._superseded.close()
         self._state.unpersist()
         if self._checkpoint:
             self._checkpoint.discard()
 
     def boost(self) -> None:
         """Add a round to every run, and record its losses."""
-        specs = [spec for run in self.runs for spec in self._next_trees(run)]
-        blocks = self._state.drop("margins", "losses")
-        trees = iter(grow_trees(self._table, blocks, specs))
+        if self._growing[0] != self.runs:
+            self._start_round()
+        trees = iter(self._growing[1].finish())
         for run in self.runs:
             run.add_round([next(trees) for _ in range(run.params.num_class)])
-
-        old_state, old_checkpoint = self._state, self._checkpoint
         self._advance_state()
-        self._record_losses()
-        old_state.unpersist()
-        if old_checkpoint and old_checkpoint is not self._checkpoint:
-            old_checkpoint.discard()
+        # One pass updates the margins, sums this round's losses and splits the next round's roots.
+        self._record_losses(self._start_round().losses)
+        self._superseded.close()
+
+    def _start_round(self) -> Growth:
+        specs = [spec for run in self.runs for spec in self._next_trees(run)]
+        self._growing = [*self.runs], Growth(self._table, self._state.drop("margins"), specs)
+        return self._growing[1]
 
     def _scale(self, run: Run) -> float:
         return objective.units_per_one(self._table.n_rows, run.params.num_class)
@@ -197,7 +213,8 @@ class Training:
                 scale=self._scale(run),
             )
 
-    def _pending_update(self, run: Run) -> _Update:
+    def _take_reweightings(self, run: Run) -> list[_Reweighting]:
+        """What the margins still lack of a run. It counts as applied from now on."""
         applied = self._applied_weights.get(run, [])
         applied = applied + [0.0] * (len(run.weights) - len(applied))
         n_classes, dropped = run.params.num_class, set(run.next_dropped())
@@ -206,31 +223,51 @@ class Training:
             for at, (old, new) in enumerate(zip(applied, run.weights))
             if old != new or at in dropped
         ]
-        first_output = self._first_outputs.get(run)
-        return _Update(first_output, n_classes, run.held_out, self._scale(run), reweightings)
+        self._applied_weights[run] = list(run.weights)
+        if run.for_losses_only and run.params.booster != "dart":
+            run.trees = [None] * len(run.trees)
+        return reweightings
 
     def _advance_state(self) -> None:
         """Apply all new trees and weights. The next job that reads the state computes it."""
-        updates = [self._pending_update(run) for run in self.runs]
-        # As a broadcast, these few trees are not sent again with the lineage of each later task.
+        pending = [(run, change) for run in self.runs for change in self._take_reweightings(run)]
+        passes = [*within_nodes(pending, lambda pair: pair[1].tree, MAX_UPDATE_NODES)]
+        for number, changes in enumerate(passes):
+            is_last = number == len(passes) - 1
+            updates = [
+                _Update(
+                    self._first_outputs.get(run),
+                    run.params.num_class,
+                    run.held_out,
+                    self._scale(run),
+                    reweightings=[change for owner, change in changes if owner is run],
+                    is_first=number == 0,
+                    is_last=is_last,
+                )
+                for run in self.runs
+            ]
+            self._n_updates += 1
+            self._apply(updates, write=not is_last or self._n_updates % CHECKPOINT_INTERVAL == 0)
+
+    def _apply(self, updates: Sequence[_Update], write: bool) -> None:
+        # As a broadcast, these trees are not sent again with the lineage of each later task.
         shared = self._state.sparkSession.sparkContext.broadcast(updates)
-        state = self._state.drop("probabilities", "losses").mapInArrow(
-            partial(_updated, self._table.bins, shared), _STATE_SCHEMA
-        )
-        self._n_updates += 1
-        if self._n_updates % CHECKPOINT_INTERVAL == 0:
+        earlier = self._state.drop("probabilities") if updates[0].is_first else self._state
+        state = earlier.mapInArrow(partial(_updated, self._table.bins, shared), _STATE_SCHEMA)
+        self._superseded.callback(self._state.unpersist)
+        if write:
+            if self._checkpoint:
+                self._superseded.callback(self._checkpoint.discard)
             self._checkpoint = ScratchTable(state, "margins")
             state = self._checkpoint.read()
+            self._superseded.close()
         self._state = state.persist()
         first_outputs = accumulate((update.n_classes for update in updates), initial=0)
         self._first_outputs = dict(zip(self.runs, first_outputs))
-        self._applied_weights = {run: list(run.weights) for run in self.runs}
 
-    def _record_losses(self) -> None:
-        totals = self._state.selectExpr("posexplode(losses)").groupBy("pos").sum("col").collect()
-        by_run = np.reshape([total for _, total in sorted(totals)], (-1, 2, 2))
-        for run, (sums, counts) in zip(self.runs, by_run):
-            means = sums / self._scale(run) / np.where(counts > 0, counts, np.nan)
+    def _record_losses(self, totals: np.ndarray) -> None:
+        for run, (sums, counts) in zip(self.runs, totals.reshape(-1, 2, 2)):
+            means = sums / (self._scale(run) / _MAX_LOSS) / np.where(counts > 0, counts, np.nan)
             run.train_loss[run.n_rounds - 1], run.valid_loss[run.n_rounds - 1] = means.tolist()
 
 

@@ -1,6 +1,7 @@
 """A decision tree as an array of nodes, and the routing of rows through it."""
 
-from typing import Protocol
+from collections.abc import Callable, Iterable, Iterator
+from typing import Protocol, TypeVar
 
 import numpy as np
 
@@ -21,6 +22,8 @@ NODE = np.dtype(
 )
 LEAF = -1
 
+T = TypeVar("T")
+
 
 class FeatureRows(Protocol):
     """Rows that a tree can route."""
@@ -90,3 +93,16 @@ class Tree:
     def predict(self, data: FeatureRows, rows: np.ndarray) -> np.ndarray:
         """For each row, the value of the leaf that it reaches."""
         return self.nodes["value"].take(self.route(data, rows))
+
+
+def within_nodes(items: Iterable[T], tree_of: Callable[[T], Tree], limit: int) -> Iterator[list[T]]:
+    """One or more runs of the items, each a single tree or trees of at most ``limit`` nodes."""
+    run, n_nodes = [], 0
+    for item in items:
+        size = len(tree_of(item).nodes)
+        if run and n_nodes + size > limit:
+            yield run
+            run, n_nodes = [], 0
+        run.append(item)
+        n_nodes += size
+    yield run

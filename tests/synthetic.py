@@ -21,7 +21,7 @@ def _problem():
 VALUES, LABELS = _problem()
 
 
-def examples_frame(spark, labels=LABELS):
+def examples_frame(spark, labels=LABELS, values=VALUES):
     """The problem as ``id``, ``label`` and an array of ``features``."""
-    columns = {"id": range(N_EXAMPLES), "label": labels.tolist(), "features": VALUES.tolist()}
+    columns = {"id": range(N_EXAMPLES), "label": labels.tolist(), "features": values.tolist()}
     return spark.createDataFrame(pa.table(columns))

@@ -9,10 +9,10 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from shelftime.boosting import growth, sampling, training
+from shelftime.boosting import ensemble, growth, objective, sampling, training
 from shelftime.boosting.exact import ExactSearch
 from shelftime.boosting.examples import TrainingTable
-from shelftime.boosting.model import BoostedTreesClassifier
+from shelftime.boosting.model import BoostedTreesClassifier, BoostedTreesModel
 from shelftime.boosting.params import BoostParams
 from shelftime.boosting.snapshots import ROUND_FILE
 from shelftime.boosting.training import Run, Training, train, train_runs
@@ -145,7 +145,7 @@ def test_the_model_does_not_depend_on_how_the_work_is_spread(
     expected = train(table, DART, 2)
     for name, value in limits.items():
         monkeypatch.setattr(growth, name, value)
-    monkeypatch.setattr("shelftime.boosting.examples.MAX_PARTITION_ROWS", 100)
+    monkeypatch.setattr("shelftime.boosting.examples.MAX_PARTITION_BYTES", 100_000)
     monkeypatch.setattr("shelftime.boosting.examples.BLOCK_ROWS", 40)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "15")
     scattered = TrainingTable.build(examples_frame(spark).orderBy(F.desc("id")).coalesce(1))
@@ -177,6 +177,54 @@ def test_a_resumed_run_ends_with_the_same_model(spark, table, tmp_path):
         train(table, DART.updated({"eta": 0.2}), 5, str(tmp_path))
     with pytest.raises(ValueError, match="other examples"):
         train(TrainingTable.build(examples_frame(spark, LABELS[::-1])), DART, 5, str(tmp_path))
+    reversed_prices = np.column_stack([VALUES[::-1, 0], VALUES[:, 1:]])
+    changed = TrainingTable.build(examples_frame(spark, values=reversed_prices))
+    with pytest.raises(ValueError, match="other examples"):
+        train(changed, DART, 5, str(tmp_path))
+
+
+def test_tiny_node_limits_lose_no_round_in_training_saving_or_scoring(
+    spark, table, tmp_path, monkeypatch
+):
+    examples, expected = examples_frame(spark), train(table, DART, 3)
+    whole = BoostedTreesModel(expected.ensemble(table)).transform(examples)
+    n_nodes = sum(len(tree.nodes) for tree in expected.trees)
+    train(table, DART, 2, str(tmp_path / "rounds"))
+    monkeypatch.setattr(training, "MAX_UPDATE_NODES", n_nodes // 3)
+    monkeypatch.setattr(ensemble, "MAX_NODES", n_nodes // 3)
+
+    run = train(table, DART, 3, str(tmp_path / "rounds"))
+    assert_same_model(run, expected)
+    BoostedTreesModel(run.ensemble(table)).save(str(tmp_path / "model"))
+    loaded = BoostedTreesModel.load(str(tmp_path / "model"))
+    assert len(loaded.ensemble.trees) == 9 and len(loaded.ensemble.parts()) >= 3
+    in_parts = loaded.transform(examples)
+    np.testing.assert_allclose(column(in_parts, "probability"), column(whole, "probability"))
+
+
+def test_a_run_for_its_losses_keeps_trees_only_under_dropout(table):
+    runs = [Run(params, for_losses_only=only) for params in (PLAIN, DART) for only in (False, True)]
+    plain, plain_losses, dart, dart_losses = train_runs(table, runs, 3)
+    assert (plain_losses.train_loss, dart_losses.train_loss) == (plain.train_loss, dart.train_loss)
+    assert not any(plain_losses.trees) and all(dart_losses.trees)
+
+
+@pytest.mark.parametrize("n_rows", [1, 600, 10**6, 10**10, 10**12])
+def test_sums_of_derivatives_are_exact_at_any_size(n_rows):
+    scale = objective.units_per_one(n_rows, 3)
+    assert scale > 2**20 and n_rows * scale < 2**63 and min(n_rows, 120_000) * scale < 2**53
+
+
+def test_a_heavy_value_takes_one_bin_and_leaves_the_rest_to_find_a_threshold(spark):
+    numbers = [-999.0] * 5700 + [*map(float, range(1, 301))]
+    rows = [(at, int(number > 150), [number]) for at, number in enumerate(numbers)]
+    examples = spark.createDataFrame(rows, "id long, label int, features array<double>")
+    for options, n_bins in (({}, 256), ({"max_bins": 16}, 16)):
+        binned = TrainingTable.build(examples, **options)
+        _, heavy, *others = np.bincount(binned.bins.assign(np.c_[numbers]).ravel())
+        assert (heavy, len(others)) == (5700, n_bins - 1) and max(others) <= 600 / (n_bins - 1)
+        root = train(binned, BoostParams(num_class=2, max_depth=1), 1).trees[0].nodes[0]
+        assert root["threshold"] == 150.5
 
 
 def test_bins_follow_quantiles_and_extreme_values_are_routed_as_trained(spark):
