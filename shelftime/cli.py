@@ -8,13 +8,12 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from shelftime.features.recipe import StopWords
+from shelftime.features.recipe import Recipe, StopWords
 from shelftime.operators.datasets import sample_exactly
 from shelftime.session import start_session
 from shelftime.sources.exports import Exports
 from shelftime.sources.results import write_submission
 from shelftime.sources.tables import load_stop_words
-from shelftime.storage import materialize
 from shelftime.tuning.grids import FULL_STAGES, KNOWN_STAGES, Grid
 from shelftime.tuning.validation import CrossValidation
 from shelftime.workflow import Workflow, labelled_rows
@@ -28,6 +27,10 @@ def _stages(name_or_file: str) -> Sequence[Grid]:
     return _NAMED_STAGES.get(name_or_file) or json.loads(Path(name_or_file).read_text())
 
 
+def _recipe(file: str) -> Recipe:
+    return Recipe.from_dict(json.loads(Path(file).read_text()))
+
+
 def _warn_of_losses(spark: SparkSession, workflow: Workflow, *reports: str) -> None:
     for report in reports:
         path = workflow.current(report)
@@ -43,15 +46,17 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> str:
     else:
         stop_words = StopWords.french()
     exports = Exports.from_files(spark, files)
-    matrix = workflow.build_matrices(exports, stop_words, options.strict_labels)
+    matrix = workflow.build_matrices(exports, stop_words, options.strict_labels, options.recipe)
     _warn_of_losses(spark, workflow, "skipped_records", "refused_label_files")
 
     examples = labelled_rows(matrix)
     if options.sample:
-        sample = sample_exactly(examples, options.sample, exports.record_keys, options.seed)
-        examples = materialize(sample, "sample")
-    validation = CrossValidation(options.folds, options.seed, options.max_rounds, options.patience)
-    tuned = workflow.tune_and_fit(examples, validation, options.stages)
+        examples = sample_exactly(examples, options.sample, exports.record_keys, options.seed)
+    validation = CrossValidation(
+        options.folds, options.seed, options.max_rounds, options.patience, options.max_bins
+    )
+    table = validation.prepare(examples)
+    tuned = workflow.tune_and_fit(table, validation, options.stages, resume=not options.restart)
     return workflow.submit(tuned.ensemble, matrix, options.separator, options.single_file)
 
 
@@ -89,6 +94,11 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--seed", type=int, default=CrossValidation.seed)
     train.add_argument("--max-rounds", type=int, default=CrossValidation.max_rounds)
     train.add_argument("--patience", type=int, default=CrossValidation.patience)
+    train.add_argument("--max-bins", type=int, default=CrossValidation.max_bins)
+    train.add_argument(
+        "--recipe", type=_recipe, default=Recipe(), help="JSON of column lists and text settings"
+    )
+    train.add_argument("--restart", action="store_true", help="do not resume a stopped run")
 
     score = commands.add_parser("score", parents=[shared], help="score with an earlier fit")
     score.set_defaults(run=_score)

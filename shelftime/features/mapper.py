@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import takewhile
 from typing import TypeVar
 
 from pyspark.ml import Estimator, Model, Transformer
@@ -22,6 +23,7 @@ from shelftime.functions.sql_text import quoted
 from shelftime.operators.columns import require_columns
 from shelftime.operators.matrices import FEATURES, with_feature_names
 from shelftime.session import concurrently
+from shelftime.storage import materialize
 
 S = TypeVar("S", bound=Step)
 StepLike = Step | Estimator | Transformer | Callable[[Column], Column]
@@ -109,6 +111,64 @@ class FeatureMapper(Estimator):
         fits = [partial(chain.fit, dataset, self.keys) for chain in self.chains]
         return FeatureMapperModel(concurrently(dataset.sparkSession, fits), self.keys)
 
+    def fit_rows(self, dataset: DataFrame) -> "FittedRows":
+        """Fit on a table whose own features are wanted too.
+
+        Texts are then cleaned, stemmed and tokenised only once. The tokens are stored beside the
+        other input columns, and serve both the fit and the features.
+        """
+        require_columns(dataset.columns, _input_columns(self.chains, self.keys))
+        frame, skipped, shortcuts = dataset, {}, {}
+        for chain in self.chains:
+            unlearned = [*takewhile(lambda step: type(step).fit is Step.fit, chain.steps)]
+            rest = chain.steps[len(unlearned) :]
+            if rest and (preparation := rest[0].preparation()):
+                block = Chain(chain.columns, [*unlearned, preparation]).apply(frame, self.keys)
+                columns = {working_name(): column for column in block.columns.values()}
+                frame, skipped[chain] = block.frame.withColumns(columns), unlearned
+                shortcuts[chain] = Chain([*columns], [_Renamed([*block.columns]), *rest], chain.alias)
+        others = [chain for chain in self.chains if chain not in shortcuts]
+
+        def fit_shortcuts():
+            needed = map(quoted, _input_columns([*others, *shortcuts.values()], self.keys))
+            stored = materialize(frame.select(*needed), "tokens") if shortcuts else dataset
+            return stored, FeatureMapper(shortcuts.values(), self.keys).fit(stored)
+
+        fits = [fit_shortcuts, partial(FeatureMapper(others, self.keys).fit, dataset)]
+        (stored, on_tokens), on_rows = concurrently(dataset.sparkSession, fits)
+        short = dict(zip([*shortcuts, *others], on_tokens.chains + on_rows.chains))
+        whole = short | {c: replace(c, steps=[*skipped[c], *short[c].steps[1:]]) for c in shortcuts}
+        model, shortcut = (
+            FeatureMapperModel([fitted[chain] for chain in self.chains], self.keys)
+            for fitted in (whole, short)
+        )
+        return FittedRows(model, shortcut, stored)
+
+
+@dataclass(frozen=True)
+class _Renamed(Step):
+    names: Sequence[str]
+
+    def apply(self, block: Block) -> Block:
+        return block.derive(dict(zip(self.names, block.columns.values())))
+
+
+@dataclass(frozen=True, eq=False)
+class FittedRows:
+    """A fitted ``model`` for any table, and the features of the table that it was fitted on."""
+
+    model: "FeatureMapperModel"
+    _shortcut: "FeatureMapperModel"
+    _stored: DataFrame
+
+    def blocks(self) -> DataFrame:
+        """What ``model.blocks`` gives for that table."""
+        return self._shortcut.blocks(self._stored)
+
+    def assemble(self) -> DataFrame:
+        """What ``model.assemble`` gives for that table."""
+        return self._shortcut.assemble(self._stored)
+
 
 class FeatureMapperModel(Model, MLWritable, MLReadable):
     """Fitted chains. They give one output row per input row, in any of three shapes.
@@ -156,10 +216,11 @@ class FeatureMapperModel(Model, MLWritable, MLReadable):
         dense = self._selected(Densify().apply(block), list(working.values()))
         return dense.selectExpr(*self.keys, *cells).toDF(*self.keys, *_feature_names(block))
 
-    def assemble(self, dataset: DataFrame) -> DataFrame:
+    def assemble(self, dataset: DataFrame, beside: Sequence[str] = ()) -> DataFrame:
         """The keys and ``features``, a vector that stores neither zeros nor missing values.
 
-        The feature names are in the column's metadata; see ``operators.matrices``.
+        The feature names are in the column's metadata; see ``operators.matrices``. The outputs
+        named in ``beside`` are also kept as columns, in which missing values differ from zeros.
         """
         block = self._applied(dataset)
         working = {name: working_name() for name in block.columns}
@@ -174,9 +235,10 @@ class FeatureMapperModel(Model, MLWritable, MLReadable):
                     vector = array_to_vector(vector)
                 width = {"ml_attr": {"num_attrs": len(block.slots[name])}}
                 inputs.append(vector.alias(column, metadata=width))
-        frame = frame.select(*self.keys, *inputs)
-        assembler = VectorAssembler(inputCols=frame.columns[len(self.keys) :], outputCol=FEATURES)
-        packed = assembler.transform(frame).select(*self.keys, FEATURES)
+        kept = [*self.keys, *(F.col(working[name]).alias(name) for name in beside)]
+        frame = frame.select(*kept, *inputs)
+        assembler = VectorAssembler(inputCols=frame.columns[len(kept) :], outputCol=FEATURES)
+        packed = assembler.transform(frame).select(*self.keys, *map(quoted, beside), FEATURES)
         return with_feature_names(packed, _feature_names(block))
 
     def _applied(self, dataset: DataFrame) -> Block:

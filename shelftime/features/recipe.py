@@ -1,7 +1,8 @@
 """The marketplace's feature recipe: 30 listing columns in, at most 179 numbers out."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.ml.feature import StopWordsRemover
 
@@ -35,34 +36,51 @@ def text_chains(stop_words: StopWords, terms: VectorizeTerms | None = None) -> d
     Descriptions lose their accents before stemming and their stop words after it.
     """
     terms = replace(terms or VectorizeTerms(), stop_words=tuple(stop_words.removed))
+    stem = Stem(tuple(stop_words.unstemmed))
     steps = {
         schema.TAGS: [replace(terms, tokenizer=comma_tokens)],
         schema.PHRASE: [terms],
-        schema.DESCRIPTION: [clean_text, Stem(tuple(stop_words.unstemmed)), terms],
+        schema.DESCRIPTION: [clean_text, stem, replace(terms, fold=False)],
     }
     return {column: Chain(column, [AsText(), *steps[column]]) for column in steps}
 
 
-def listing_mapper(
-    stop_words: StopWords,
-    keys: Sequence[str] = schema.LISTING_KEYS,
-    terms: VectorizeTerms | None = None,
-    category_columns: Sequence[str] = schema.CATEGORY_COLUMNS,
-    number_columns: Sequence[str] = schema.NUMBER_COLUMNS,
-) -> FeatureMapper:
-    """Two shop counts, the terms of three text columns, category codes and filled numbers.
+@dataclass(frozen=True)
+class Recipe:
+    """What can be chosen about the features.
 
-    Args:
-        stop_words: The French stop words.
-        keys: The columns that identify a listing.
+    Attributes:
         terms: The text settings. By default, flags for the 50 most widespread 1- to 3-grams.
         category_columns: The columns to code by rank.
         number_columns: The columns to pass on, with -999 for missing values.
     """
+
+    terms: VectorizeTerms = VectorizeTerms()
+    category_columns: Sequence[str] = schema.CATEGORY_COLUMNS
+    number_columns: Sequence[str] = schema.NUMBER_COLUMNS
+
+    @classmethod
+    def from_dict(cls, choices: Mapping[str, Any]) -> "Recipe":
+        """A recipe from JSON, in which ``terms`` holds arguments of ``VectorizeTerms``."""
+        return cls(**{**choices, "terms": VectorizeTerms(**choices.get("terms", {}))})
+
+    def without(self, *columns: str) -> "Recipe":
+        """The recipe without the codes or numbers of some columns."""
+        return replace(
+            self,
+            category_columns=[name for name in self.category_columns if name not in columns],
+            number_columns=[name for name in self.number_columns if name not in columns],
+        )
+
+
+def listing_mapper(
+    stop_words: StopWords, keys: Sequence[str] = schema.LISTING_KEYS, recipe: Recipe = Recipe()
+) -> FeatureMapper:
+    """Two shop counts, the terms of three text columns, category codes and filled numbers."""
     chains = [
         Chain([schema.SHOP, schema.PRODUCT], [CountByGroup()]),
-        *text_chains(stop_words, terms).values(),
-        Chain(category_columns, [EncodeCategories()]),
-        Chain(number_columns, [FillWith(schema.MISSING_NUMBER)]),
+        *text_chains(stop_words, recipe.terms).values(),
+        Chain(recipe.category_columns, [EncodeCategories()]),
+        Chain(recipe.number_columns, [FillWith(schema.MISSING_NUMBER)]),
     ]
     return FeatureMapper(chains, keys)

@@ -91,6 +91,10 @@ class Step:
         """The step to apply, having learned from the block."""
         return self
 
+    def preparation(self) -> "Step | None":
+        """Costly work that both ``fit`` and ``apply`` begin with, and whose result both accept."""
+        return None
+
     def apply(self, block: Block) -> Block:
         """The step's output for a block."""
         raise TypeError(f"{type(self).__name__} must be fitted before it is applied.")

@@ -1,7 +1,7 @@
 """From text to sparse vectors over a learned vocabulary of n-grams."""
 
 import math
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -11,7 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from shelftime.features.elementwise import EachColumn
 from shelftime.features.step import Block, Step, working_name
 from shelftime.functions import text
 from shelftime.functions.sql_text import text_array
@@ -43,6 +45,7 @@ class VectorizeTerms(Step):
     """Learn a text column's most frequent terms and give each row a vector over them.
 
     Text is lowercased and folded to ASCII, tokenised, rid of stop words and expanded to n-grams.
+    An array column is taken to hold the tokens that are left by then.
 
     Attributes:
         tokenizer: Turns folded text into an array of tokens.
@@ -52,6 +55,7 @@ class VectorizeTerms(Step):
         binary: Whether a row counts a term once, both in the vectors and in choosing terms.
         use_idf: Whether to multiply by ln((1 + rows) / (1 + rows with the term)) + 1.
         norm: 'l1' or 'l2' to scale each vector to length 1, or None.
+        fold: False if the text is lowercase ASCII already.
     """
 
     tokenizer: Callable[[Column], Column] = text.word_tokens
@@ -61,6 +65,7 @@ class VectorizeTerms(Step):
     binary: bool = True
     use_idf: bool = False
     norm: str | None = None
+    fold: bool = True
 
     def __post_init__(self):
         if not 1 <= self.max_terms <= MAX_VOCABULARY:
@@ -68,17 +73,23 @@ class VectorizeTerms(Step):
         if self.norm is not None and self.norm not in NORMS:
             raise ValueError(f"Unknown norm {self.norm!r}; use one of {[*NORMS]} or None.")
 
-    def terms(self, raw_text: Column, made_of: Collection[str] | None = None) -> Column:
+    def terms(self, raw_text: Column) -> Column:
         """The array of a text's terms, repeats included; empty for null. See ``text.ngrams``."""
-        return text.ngrams(self._tokens(raw_text), *self.ngram_range, made_of)
+        return text.ngrams(self._tokens(raw_text), *self.ngram_range)
+
+    def tokens_of(self, block: Block) -> Column:
+        """The tokens of a block's one column."""
+        return block.only()[1] if _is_tokenized(block) else self._tokens(block.only()[1])
+
+    def preparation(self) -> Step:
+        return EachColumn(self._tokens)
 
     def _tokens(self, raw_text: Column) -> Column:
-        tokens = F.coalesce(self.tokenizer(text.fold_text(raw_text)), F.array())
-        return text.without_stop_words(tokens, self.stop_words)
+        tokens = self.tokenizer(text.fold_text(raw_text) if self.fold else raw_text)
+        return text.without_stop_words(F.coalesce(tokens, F.array()), self.stop_words)
 
     def fit(self, block: Block) -> "TermVectors":
-        _, raw_text = block.only()
-        chosen = sorted(self._most_frequent(block.frame, self._tokens(raw_text)))
+        chosen = sorted(self._most_frequent(block))
         return TermVectors(
             self,
             vocabulary=tuple(counts.term for counts in chosen),
@@ -86,16 +97,19 @@ class VectorizeTerms(Step):
             n_rows=block.frame.count() if self.use_idf else None,
         )
 
-    def _most_frequent(self, frame: DataFrame, tokens: Column) -> list[Row]:
+    def _most_frequent(self, block: Block) -> list[Row]:
         """The exact top terms, if possible without counting the endless tail of rare n-grams.
 
         No n-gram is more frequent than any of its words. So words are counted first, and then
         only the n-grams whose words are all as frequent as the last word in the vocabulary.
         """
         (shortest, longest), size = self.ngram_range, self.max_terms
+        frame, tokens = block.frame, self.tokens_of(block)
         if not (shortest == 1 < longest and self.tokenizer in _SPACE_FREE_TOKENIZERS):
             return self._leading(frame, text.ngrams(tokens, shortest, longest), size)
-        tokenized = frame.select(tokens.alias("tokens")).persist()
+        tokenized = frame.select(tokens.alias("tokens"))
+        if not _is_tokenized(block):
+            tokenized.persist()
         try:
             words = self._leading(tokenized, F.col("tokens"), size + _MAX_TIED_WORDS)
             cutoff = words[size - 1].n_occurrences if len(words) >= size else 0
@@ -112,6 +126,10 @@ class VectorizeTerms(Step):
         return counts.orderBy(F.desc("n_occurrences"), "term").limit(n_terms).collect()
 
 
+def _is_tokenized(block: Block) -> bool:
+    return all(isinstance(kind, ArrayType) for kind in block.types().values())
+
+
 def count_terms(frame: DataFrame, terms: Column, repeats: bool = True) -> DataFrame:
     """Per distinct ``term``, its ``n_occurrences`` and the ``n_rows`` that have it.
 
@@ -160,13 +178,13 @@ class TermVectors(Step):
         return F.get(text_array(self.vocabulary), index)
 
     def apply(self, block: Block) -> Block:
-        name, raw_text = block.only()
+        (name, _), settings = block.only(), self.settings
         slots = {name: self.vocabulary}
         if not self.vocabulary:
             empty = array_to_vector(F.array().cast("array<double>"))
             return block.derive({name: empty}, slots=slots)
-        current = working_name()
-        frame = block.frame.withColumn(current, self.settings.terms(raw_text, self._phrase_parts()))
+        terms = text.ngrams(settings.tokens_of(block), *settings.ngram_range, self._phrase_parts())
+        frame = block.frame.withColumn(current := working_name(), terms)
         for stage in self._stages():
             source, current = current, working_name()
             frame = stage.setInputCol(source).setOutputCol(current).transform(frame)

@@ -23,8 +23,10 @@ STEM_CACHE_SIZE = 1 << 18
 _PUNCTUATION = string.punctuation.encode()
 _LINE_FEED_TO_SPACE = bytes.maketrans(b"\n", b" ")
 
+# A lone capital is an initial, unless it follows a word that announces a size or a grade.
+_INITIAL = r"(?<!(?iu:taille|bonnet|format|classe|type|modèle|série|\sen)\s)\p{Lu}"
 # French abbreviations whose full stop does not end a sentence.
-_ABBREVIATION = r"(?iu:mm|mme|mlle|dr|st|ste|env|réf|ref|cf|ex|éd|vol|tél|dim|diam)|\p{Lu}"
+_ABBREVIATION = rf"(?iu:mm|mme|mlle|dr|st|ste|env|réf|ref|cf|ex|éd|vol|tél|dim|diam)|{_INITIAL}"
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}_]"
 _ABBREVIATED = rf"(?<!{_WORD_CHARACTER})(?:{_ABBREVIATION})\."
 _SENTENCE_END = rf"""([.!?…](?<!{_ABBREVIATED})["»)]?)[\s\p{{Z}}]++(?=[\p{{Lu}}\p{{N}}«"(-])"""
@@ -45,6 +47,11 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def lowercase(text: Column) -> Column:
+    """Lower case by Unicode's default rules. Plain ``lower`` follows the JVM's locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast(StringType())
+
+
 def split_text(text: Column, separator: str | None = None) -> Column:
     """Split into an array of tokens.
 

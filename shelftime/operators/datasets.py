@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftime.functions.values import seeded_hash
-from shelftime.operators.ordered import CHUNK, Chunks, number_chunked_rows
+from shelftime.operators.ordered import CHUNK, Chunks, number_chunked_rows, number_rows
 
 SPLIT = "split"
 FOLD = "fold"
@@ -48,7 +48,7 @@ def sample_exactly(
 
     The sample is the rows with the lowest seeded hashes of their keys. A first pass over the keys
     counts the hashes by bit length, which gives a cutoff that lets only about twice the sample
-    through to the final sort.
+    through. Those rows are numbered by a distributed sort, and the sample is read from its result.
     """
     if n_rows < 0:
         raise ValueError(f"A sample cannot have {n_rows} rows.")
@@ -56,7 +56,9 @@ def sample_exactly(
     counts = sorted(frame.groupBy(F.length(F.bin(draw))).count().collect())
     reached = zip(counts, accumulate(count for _, count in counts))
     bits = next((length for (length, _), total in reached if total >= n_rows), 63)
-    return frame.where(draw <= (1 << bits) - 1).orderBy(draw, *keys).limit(n_rows)
+    candidates = frame.where(draw <= (1 << bits) - 1).withColumn("_draw", draw)
+    numbered = number_rows(candidates, ["_draw", *keys], "_place")
+    return numbered.where(F.col("_place") < n_rows).drop("_draw", "_place")
 
 
 def assign_folds(

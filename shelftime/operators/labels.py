@@ -1,9 +1,13 @@
 """Pairing listings with their class by id, and finding labels that cannot be trusted."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftime.operators.lookup import look_up, table_bytes
 from shelftime.schema import N_CLASSES, TIME_TO_SALE
+from shelftime.storage import materialize
 
 LABEL = "label"
 
@@ -48,6 +52,18 @@ def label_training_rows(stacked: DataFrame, labels: DataFrame) -> DataFrame:
     return stacked.join(training, ["split", "id"], "left")
 
 
+def label_training_records(
+    stacked: DataFrame, labels: DataFrame, record_keys: Sequence[str]
+) -> DataFrame:
+    """``label_training_rows`` for records, any number of which may repeat an id.
+
+    The records of a frequent id are spread over the tasks by their ``record_keys``.
+    """
+    table = materialize(clear_labels(labels).toDF("_labelled_id", LABEL), "labels")
+    n_bytes = table.agg(table_bytes(table)).first()[0]
+    return look_up(stacked, F.expr("IF(split = 'train', id, NULL)"), table, n_bytes, record_keys)
+
+
 def audit_labels(
     listings: DataFrame, labels: DataFrame, column: str = TIME_TO_SALE, n_classes: int = N_CLASSES
 ) -> DataFrame:

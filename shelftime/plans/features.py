@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from shelftime import features, schema
 from shelftime.features import Block, Chain, FeatureMapperModel, Phase, Step
 from shelftime.features.lookups import Lookup
-from shelftime.features.recipe import listing_mapper
+from shelftime.features.mapper import FittedRows
+from shelftime.features.recipe import Recipe, listing_mapper
 from shelftime.functions import text, values
 from shelftime.operators.labels import label_training_rows
 from shelftime.operators.matrices import feature_names, stored_cells
@@ -19,17 +20,23 @@ from shelftime.storage import materialize, output_folder
 from shelftime.workflow import Workflow
 
 
-def fit_recipe(spark: SparkSession, data_dir: str) -> tuple[FeatureMapperModel, DataFrame]:
-    """The feature recipe fitted on train and test listings together, and those listings."""
+def fit_recipe(spark: SparkSession, data_dir: str) -> FeatureMapperModel:
+    """The feature recipe fitted on train and test listings together, to apply to other rows."""
     listings = tables.spread(tables.read_all_listings(spark, data_dir))
-    return listing_mapper(tables.read_stop_words(spark, data_dir)).fit(listings), listings
+    return listing_mapper(tables.read_stop_words(spark, data_dir)).fit(listings)
 
 
-def labelled_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def featurize_listings(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> FittedRows:
+    """A recipe fitted on train and test listings together, with the features of those."""
+    mapper = listing_mapper(tables.read_stop_words(spark, data_dir), recipe=recipe)
+    return mapper.fit_rows(tables.spread(tables.read_all_listings(spark, data_dir)))
+
+
+def labelled_matrix(spark: SparkSession, data_dir: str, fitted: FittedRows | None = None) -> DataFrame:
     """All listings' keys, ``features`` and ``label``, stored for the many passes of training."""
-    mapper, listings = fit_recipe(spark, data_dir)
+    matrix = (fitted or featurize_listings(spark, data_dir)).assemble()
     labels = tables.read_table(spark, data_dir, "listing_labels")
-    return materialize(label_training_rows(mapper.assemble(listings), labels), "matrix")
+    return materialize(label_training_rows(matrix, labels), "matrix")
 
 
 def _flag_string(sparse_vector: Column) -> Column:
@@ -47,20 +54,17 @@ def with_flag_strings(blocks: DataFrame) -> DataFrame:
 
 def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the 30 columns of every listing into shop counts, term flags, codes and numbers."""
-    mapper, listings = fit_recipe(spark, data_dir)
-    return with_flag_strings(mapper.blocks(listings))
+    return with_flag_strings(featurize_listings(spark, data_dir).blocks())
 
 
 def assemble_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cells of the sparse feature matrix that training sees; zeros have none."""
-    mapper, listings = fit_recipe(spark, data_dir)
-    return stored_cells(mapper.assemble(listings))
+    return stored_cells(featurize_listings(spark, data_dir).assemble())
 
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each column of the feature matrix: name, kind, stored cells and their range."""
-    mapper, listings = fit_recipe(spark, data_dir)
-    matrix = mapper.assemble(listings)
+    matrix = featurize_listings(spark, data_dir).assemble()
 
     def kind(name: str) -> str:
         if name.startswith(schema.TEXT_COLUMNS):
@@ -82,11 +86,11 @@ def apply_saved_mapper(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Save the fitted recipe, load it again, and featurise each event of the listing feed."""
-    mapper, _ = fit_recipe(spark, data_dir)
+    mapper = fit_recipe(spark, data_dir)
     path = Workflow(spark, output_folder(spark, output_dir)).save(mapper, "mapper")
-    events = tables.read_table(spark, data_dir, "listing_feed").distinct()
+    events = tables.read_table(spark, data_dir, "listing_feed")
     loaded = FeatureMapperModel.load(path).keyed_by("event_id", "id")
-    return with_flag_strings(loaded.blocks(events))
+    return with_flag_strings(loaded.blocks(events)).dropDuplicates(["event_id"])
 
 
 def feature_mapper(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +103,10 @@ def feature_mapper(spark: SparkSession, data_dir: str) -> DataFrame:
             [features.FillWith(), text.space_tokens, features.Length()],
             "name_words",
         ),
-        Chain("couleur", [F.lower, features.FillMissing("mode"), features.EncodeCategories()]),
+        Chain(
+            "couleur",
+            [text.lowercase, features.FillMissing("mode"), features.EncodeCategories()],
+        ),
         Chain("marque", [features.CountByGroup()]),
     ]
     return map_all_listings(spark, data_dir, *chains)

@@ -51,7 +51,7 @@ def stream_feature_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the features of each listing's latest version, under the recipe fitted beforehand."""
-    mapper, _ = fit_recipe(spark, data_dir)
+    mapper = fit_recipe(spark, data_dir)
     job = FeatureUpserts(spark, f"{output_folder(spark, output_dir)}/current_features", mapper)
     return with_flag_strings(_after_feed(spark, data_dir, job).drop("changed_at"))
 

@@ -22,9 +22,9 @@ def description_terms(spark: SparkSession, data_dir: str) -> Column:
 
 def _vectorized(spark: SparkSession, data_dir: str, chain: Chain) -> tuple[DataFrame, TermVectors]:
     listings = spread(read_all_listings(spark, data_dir))
-    mapper = FeatureMapper([chain], LISTING_KEYS).fit(listings)
-    (fitted,) = mapper.fitted(TermVectors).values()
-    return mapper.blocks(listings), fitted
+    rows = FeatureMapper([chain], LISTING_KEYS).fit_rows(listings)
+    (fitted,) = rows.model.fitted(TermVectors).values()
+    return rows.blocks(), fitted
 
 
 def _present_terms(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

@@ -72,7 +72,7 @@ def token_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lowercase_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowercase names, brands and descriptions, so that spellings differing in case agree."""
-    chain = Chain([PRODUCT, "marque", DESCRIPTION], [F.lower])
+    chain = Chain([PRODUCT, "marque", DESCRIPTION], [text.lowercase])
     return map_after_training(spark, data_dir, "train", chain)
 
 

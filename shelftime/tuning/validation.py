@@ -1,24 +1,22 @@
 """Cross-validation with early stopping, for several parameter sets at once."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftime.boosting.examples import TrainingTable
+from shelftime.boosting.examples import DEFAULT_MAX_BINS, MAX_MODELS_AT_ONCE, TrainingTable
 from shelftime.boosting.params import BoostParams
 from shelftime.boosting.training import Run, Training, train_runs
 from shelftime.operators.datasets import FOLD, assign_folds
 from shelftime.operators.matrices import dense_values
 
-# Each model keeps margins beside every example, so only this many share the passes.
-MAX_MODELS_AT_ONCE = 20
-
 # Losses are logged once in this many rounds.
 PROGRESS_INTERVAL = 100
 
@@ -38,8 +36,9 @@ class CurvePoint(NamedTuple):
 class _Trial:
     """The models of all folds for one parameter set, and their learning curve so far."""
 
-    def __init__(self, params: BoostParams, n_folds: int):
-        self.runs = [Run(params, held_out=fold) for fold in range(n_folds)]
+    def __init__(self, position: int, params: BoostParams, n_folds: int):
+        self.position = position
+        self.runs = [Run(params, fold, for_losses_only=True) for fold in range(n_folds)]
         self.curve: list[CurvePoint] = []
         self.best_round = 0
 
@@ -61,12 +60,14 @@ class CrossValidation:
         seed: Decides which rows fall in which fold.
         max_rounds: The most rounds that a parameter set is trained for.
         patience: It stops after this many rounds without a lower mean validation loss.
+        max_bins: The most bins, and so thresholds, per feature.
     """
 
     n_folds: int = 5
     seed: int = 0
     max_rounds: int = 100_000
     patience: int = 200
+    max_bins: int = DEFAULT_MAX_BINS
 
     def __post_init__(self):
         if self.max_rounds < 1 or self.patience < 1:
@@ -78,39 +79,44 @@ class CrossValidation:
 
     def prepare(self, examples: DataFrame, keys: Sequence[str] = ("id",)) -> TrainingTable:
         """A training table with folds, from examples with ``features`` and a ``label``."""
-        return TrainingTable.build(self.with_folds(examples, keys), keys)
+        return TrainingTable.build(self.with_folds(examples, keys), keys, max_bins=self.max_bins)
 
     def curves(self, table: TrainingTable, points: Sequence[BoostParams]) -> list[list[CurvePoint]]:
         """Each parameter set's learning curve, cut after its first best round."""
+        return [curve for _, curve in sorted(self.curves_as_they_end(table, points))]
+
+    def curves_as_they_end(
+        self, table: TrainingTable, points: Sequence[BoostParams]
+    ) -> Iterator[tuple[int, list[CurvePoint]]]:
+        """The position and curve of each parameter set, in the round in which it stops."""
         if table.highest_fold is None or table.highest_fold >= self.n_folds:
             raise ValueError("The table lacks this validation's folds; build it with prepare.")
-        at_once = max(1, MAX_MODELS_AT_ONCE // self.n_folds)
-        batches = (points[start : start + at_once] for start in range(0, len(points), at_once))
-        return [curve for batch in batches for curve in self._side_by_side(table, batch)]
+        for batch in batched(enumerate(points), max(1, MAX_MODELS_AT_ONCE // self.n_folds)):
+            yield from self._side_by_side(table, [_Trial(*point, self.n_folds) for point in batch])
 
     def _side_by_side(
-        self, table: TrainingTable, points: Sequence[BoostParams]
-    ) -> list[list[CurvePoint]]:
-        going = trials = [_Trial(params, self.n_folds) for params in points]
-        with Training(table, [run for trial in trials for run in trial.runs]) as training:
+        self, table: TrainingTable, going: list[_Trial]
+    ) -> Iterator[tuple[int, list[CurvePoint]]]:
+        with Training(table, [run for trial in going for run in trial.runs]) as training:
             for round_no in range(self.max_rounds):
                 training.boost()
-                for trial in going:
+                for trial in [*going]:
                     trial.record(round_no)
-                going = [trial for trial in going if round_no - trial.best_round < self.patience]
+                    if round_no == min(trial.best_round + self.patience, self.max_rounds - 1):
+                        going.remove(trial)
+                        yield trial.position, trial.curve[: trial.best_round + 1]
+                if not going:
+                    return
                 training.runs = [run for trial in going for run in trial.runs]
                 if round_no % PROGRESS_INTERVAL == 0:
                     _log.info("Cross-validating: %s", [trial.curve[-1] for trial in going])
-                if not going:
-                    break
-        return [trial.curve[: trial.best_round + 1] for trial in trials]
 
     def predict_out_of_fold(
         self, examples: DataFrame, params: BoostParams, n_rounds: int
     ) -> DataFrame:
         """The examples with their ``fold`` and the probabilities of the model that held it out."""
         table = self.prepare(examples)
-        runs = train_runs(table, _Trial(params, self.n_folds).runs, n_rounds)
+        runs = train_runs(table, [Run(params, fold) for fold in range(self.n_folds)], n_rounds)
         folded, features = self.with_folds(examples), dense_values(examples)
         scored = (
             run.ensemble(table).score(folded.where(F.col(FOLD) == run.held_out), features)

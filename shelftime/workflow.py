@@ -3,11 +3,13 @@
 Under the output folder, each of these is a folder of numbered editions:
 
 ==========================  ======================================================
-``listings``, ``labels``    the typed tables, listings partitioned by split
+``listings``                the typed listings under ``outcome=loaded``, by split
+``labels``                  the typed labels
 ``skipped_records``         the records that could not be loaded, with the reason
 ``refused_label_files``     the label files left out, with the offending record
 ``mapper``                  the fitted feature recipe
 ``matrices``                sparse feature vectors and labels, partitioned by split
+``progress``                each trial and each round of the final fit, as it ends
 ``trials``                  the cross-validated grid points
 ``best_params``             the final parameters, as one JSON object
 ``model``                   the fitted trees
@@ -18,6 +20,7 @@ Under the output folder, each of these is a folder of numbered editions:
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from math import inf
 from typing import Any
 
 import pyarrow as pa
@@ -26,22 +29,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftime.boosting.ensemble import Ensemble
+from shelftime.boosting.examples import TrainingTable
 from shelftime.boosting.model import BoostedTreesModel
 from shelftime.boosting.params import BoostParams
 from shelftime.boosting.training import train
 from shelftime.features import FeatureMapperModel
-from shelftime.features.recipe import StopWords, listing_mapper
+from shelftime.features.recipe import Recipe, StopWords, listing_mapper
 from shelftime.operators.datasets import SPLIT
-from shelftime.operators.labels import label_training_rows
+from shelftime.operators.labels import label_training_records
 from shelftime.operators.matrices import FEATURES, dense_values
 from shelftime.schema import LISTING_KEYS
 from shelftime.session import concurrently
-from shelftime.sources.exports import Exports
+from shelftime.sources.csv_records import LOADED
+from shelftime.sources.exports import LISTING_DATASETS, Exports
 from shelftime.sources.results import write_params, write_submission
 from shelftime.sources.tables import small_table, spread
 from shelftime.storage import Editions, publish_table
 from shelftime.tuning.grids import BASE_PARAMS, FINAL_CHANGES, KNOWN_STAGES, Grid
-from shelftime.tuning.search import Search, staged_search
+from shelftime.tuning.search import Search, TrialLog, staged_search
 from shelftime.tuning.validation import CrossValidation
 
 N_IMPORTANT_FEATURES = 50
@@ -74,7 +79,7 @@ def importance_table(
 def trial_table(spark: SparkSession, search: Search) -> DataFrame:
     """One row per trial of a search, with all its parameters and whether it won its stage."""
     rows = [
-        {"stage_no": trial.stage_no, "trial_no": trial.trial_no}
+        {"stage_no": trial.stage_no, "trial_no": trial.trial_no, "run_no": trial.run_no}
         | asdict(trial.params)
         | {"best_round": trial.best_round, "mlogloss": trial.mlogloss}
         | {"is_best": trial is search.winner(trial.stage_no)}
@@ -111,12 +116,13 @@ class Workflow:
 
     def load_listings(self, exports: Exports) -> DataFrame:
         """Write the typed train and test tables, and report the skipped records."""
-        listings, skipped = exports.listings(), exports.skipped_records()
-        writes = [
-            lambda: publish_table(listings, self.folder("listings"), [SPLIT]),
-            lambda: publish_table(skipped, self.folder("skipped_records")),
-        ]
-        return concurrently(self._spark, writes)[0]
+        records = exports.listings_and_skipped()
+        records = publish_table(records, self.folder("listings"), ["outcome", SPLIT])
+        skipped = records.where(F.col("outcome") != LOADED)
+        skipped = skipped.select(SPLIT, *exports.record_keys, "outcome", "rejected_text")
+        others = exports.skipped_records().where(~F.col("dataset").isin(*LISTING_DATASETS))
+        publish_table(others.union(skipped), self.folder("skipped_records"))
+        return records.where(F.col("outcome") == LOADED).drop("outcome", "rejected_text")
 
     def load_labels(self, exports: Exports, fail_if_refused: bool = False) -> DataFrame:
         """Write the label table, and report the refused files."""
@@ -128,7 +134,11 @@ class Workflow:
         return concurrently(self._spark, writes)[0]
 
     def build_matrices(
-        self, exports: Exports, stop_words: StopWords, fail_if_refused: bool = False
+        self,
+        exports: Exports,
+        stop_words: StopWords,
+        fail_if_refused: bool = False,
+        recipe: Recipe = Recipe(),
     ) -> DataFrame:
         """Load the exports, fit the recipe on both splits, and write their labelled matrices."""
         loads = [
@@ -136,49 +146,81 @@ class Workflow:
             lambda: self.load_labels(exports, fail_if_refused),
         ]
         listings, labels = concurrently(self._spark, loads)
-        listings = spread(listings)
-        mapper = listing_mapper(stop_words, [*exports.record_keys, *LISTING_KEYS]).fit(listings)
-        matrix = label_training_rows(mapper.assemble(listings), labels)
+        mapper = listing_mapper(stop_words, [*exports.record_keys, *LISTING_KEYS], recipe)
+        fitted = mapper.fit_rows(spread(listings, "record_no"))
+        matrix = label_training_records(fitted.assemble(), labels, exports.record_keys)
         writes = [
             lambda: publish_table(matrix, self.folder("matrices"), [SPLIT]),
-            lambda: self.save(mapper, "mapper"),
+            lambda: self.save(fitted.model, "mapper"),
         ]
         return concurrently(self._spark, writes)[0]
 
+    def tune(
+        self,
+        table: TrainingTable,
+        validation: CrossValidation = CrossValidation(),
+        stages: Sequence[Grid] = KNOWN_STAGES,
+        base: BoostParams = BASE_PARAMS,
+        max_trials: float = inf,
+    ) -> Search:
+        """Search until ``max_trials`` are logged. ``tune_and_fit`` goes on from there."""
+        log = TrialLog(self._spark, f"{self._progress(resume=True)}/trials")
+        return staged_search(table, base, stages, validation, log, max_trials)
+
+    def logged_trials(self) -> Search:
+        """The trials that have ended in the latest search, which may still be running."""
+        editions = Editions(self._spark, self.folder("progress"))
+        log = TrialLog(self._spark, f"{editions.unfinished() or editions.current()}/trials")
+        return Search(sorted(log.read()))
+
     def tune_and_fit(
         self,
-        examples: DataFrame,
+        table: TrainingTable,
         validation: CrossValidation = CrossValidation(),
         stages: Sequence[Grid] = KNOWN_STAGES,
         base: BoostParams = BASE_PARAMS,
         final_changes: Mapping[str, Any] = FINAL_CHANGES,
+        resume: bool = True,
     ) -> TunedModel:
-        """Tune in stages, then refit on all examples for the last winner's number of rounds."""
-        table = validation.prepare(examples)
-        search = staged_search(table, base, stages, validation)
+        """Tune in stages, then refit on all examples for the last winner's number of rounds.
+
+        ``table`` comes from ``validation.prepare``. If the last call on this folder did not end,
+        this one goes on where it stopped, and fails if the examples or settings have changed.
+        Without ``resume`` it starts afresh.
+        """
+        progress = self._progress(resume)
+        log = TrialLog(self._spark, f"{progress}/trials")
+        search = staged_search(table, base, stages, validation, log)
         params = search.best_params.updated(final_changes)
         write_params(self._spark, self.folder("best_params"), params, search.n_rounds)
-        model = train(table, params, search.n_rounds).ensemble(table)
+        model = train(table, params, search.n_rounds, f"{progress}/rounds").ensemble(table)
         reports = {
             "trials": trial_table(self._spark, search),
             "feature_importance": importance_table(self._spark, model),
         }
         for output, report in reports.items():
             publish_table(report, self.folder(output))
+        self.save(BoostedTreesModel(model), "model")
+        Editions(self._spark, self.folder("progress")).finish(progress)
         return TunedModel(model, params, search)
 
+    def _progress(self, resume: bool) -> str:
+        editions = Editions(self._spark, self.folder("progress"))
+        return (resume and editions.unfinished()) or editions.next_path()
+
+    def fit(self, table: TrainingTable, params: BoostParams, n_rounds: int) -> Ensemble:
+        """Train with known parameters, and save the model."""
+        model = train(table, params, n_rounds).ensemble(table)
+        self.save(BoostedTreesModel(model), "model")
+        return model
+
     def submit(
         self, model: Ensemble, matrix: DataFrame, separator: str = ",", single_file: bool = False
     ) -> str:
-        """Save the model, and write the submission for the matrix's test rows; return its path."""
+        """Write the submission for the matrix's test rows, and return its path."""
         test = predict(model, matrix.where(f"{SPLIT} = 'test'"))
-        writes = [
-            lambda: write_submission(
-                test, self.folder("submission"), separator, single_file, model.n_classes
-            ),
-            lambda: self.save(BoostedTreesModel(model), "model"),
-        ]
-        return concurrently(self._spark, writes)[0]
+        folder = self.folder("submission")
+        return write_submission(test, folder, separator, single_file, model.n_classes)
 
     def save(self, fitted: MLWritable, output: str) -> str:
         """Publish a fitted mapper or model, and return its path."""
@@ -186,8 +228,13 @@ class Workflow:
             fitted.write().session(self._spark).save(path)
         return path
 
-    def score_again(self, listings: DataFrame) -> DataFrame:
-        """Class probabilities by ``id`` for other listings, from the saved mapper and model."""
-        mapper = FeatureMapperModel.load(self.current("mapper")).keyed_by("id")
+    def score_again(
+        self, listings: DataFrame, keys: Sequence[str] = ("id",), beside: Sequence[str] = ()
+    ) -> DataFrame:
+        """The keys and class probabilities of other listings, from the saved mapper and model.
+
+        ``beside`` names features to return too, such as codes, which are null for unseen values.
+        """
+        mapper = FeatureMapperModel.load(self.current("mapper")).keyed_by(*keys)
         model = BoostedTreesModel.load(self.current("model"))
-        return predict(model.ensemble, mapper.assemble(listings))
+        return predict(model.ensemble, mapper.assemble(listings, beside))

@@ -10,7 +10,7 @@ from shelftime.schema import CATEGORY_COLUMNS, NUMBER_COLUMNS
 from tests.helpers import query_tables
 
 
-@pytest.fixture(params=["awkward_dir", "market_dir"])
+@pytest.fixture(params=["awkward_dir", pytest.param("market_dir", marks=pytest.mark.market)])
 def folder(request):
     return request.getfixturevalue(request.param)
 

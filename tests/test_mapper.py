@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelftime import features
 from shelftime.features import Chain, FeatureMapper, FeatureMapperModel, VectorizeTerms
-from shelftime.features.recipe import StopWords, listing_mapper
+from shelftime.features.recipe import Recipe, StopWords, listing_mapper
 from shelftime.features.terms import TermVectors
 from shelftime.functions import text, values
 from shelftime.operators.matrices import feature_names
@@ -203,3 +203,26 @@ def test_the_recipe_can_be_fitted_on_no_rows(spark, awkward_dir):
     table = listing_mapper(StopWords()).fit(listings.limit(0)).transform(listings)
     assert len(table.columns) == 2 + 29
     assert table.where("marque IS NULL").count() == listings.count()
+
+
+def test_fitting_rows_stems_each_text_once_for_the_same_features(spark, awkward_dir, monkeypatch):
+    listings, mapper = read_all_listings(spark, awkward_dir), listing_mapper(StopWords.french())
+    expected = sorted(mapper.fit(listings).assemble(listings).collect())
+    n_stemmed, stem_text = spark.sparkContext.accumulator(0), text.stem_text
+
+    @F.pandas_udf("string")
+    def counted(texts: pd.Series) -> pd.Series:
+        n_stemmed.add(len(texts))
+        return texts
+
+    monkeypatch.setattr(text, "stem_text", lambda *arguments: counted(stem_text(*arguments)))
+    fitted = mapper.fit_rows(listings)
+    assert sorted(fitted.assemble().collect()) == expected
+    assert n_stemmed.value == len(expected)
+    assert sorted(fitted.model.assemble(listings).collect()) == expected
+
+
+def test_a_recipe_that_lists_an_absent_column_fails(spark, awkward_dir):
+    mapper = listing_mapper(StopWords(), recipe=Recipe(number_columns=["prix", "remise"]))
+    with pytest.raises(ValueError, match="absent: remise"):
+        mapper.fit_rows(read_all_listings(spark, awkward_dir))

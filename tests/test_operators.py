@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shelftime.operators import datasets, labels, lookup, ordered, statistics
 from shelftime.operators.columns import project
+from shelftime.plans.datasets import sample_rows
+from shelftime.sources.tables import read_table
 from tests.helpers import assert_same_rows, column, plan_of
 
 
@@ -104,12 +106,20 @@ def test_a_sample_has_exactly_the_size_asked_for(skewed, asked, given):
 
 def test_a_sample_is_uniform_and_depends_on_the_seed_alone(skewed):
     sample = datasets.sample_exactly(skewed, 1000).collect()
-    assert sample == datasets.sample_exactly(skewed.repartition(7), 1000).collect()
+    assert_same_rows(sample, datasets.sample_exactly(skewed.repartition(7), 1000).collect())
     assert len(set(sample) & set(datasets.sample_exactly(skewed, 1000, seed=1).collect())) < 100
     assert sum(row.shop == "hot" for row in sample) / 1000 == pytest.approx(1 / 3, abs=0.07)
     assert sum(row.id < 7500 for row in sample) / 1000 == pytest.approx(1 / 4, abs=0.07)
 
 
+def test_the_sampling_job_returns_whole_listings(spark, awkward_dir):
+    sample = sample_rows(spark, awkward_dir, n_rows=40)
+    listings = read_table(spark, awkward_dir, "listings_train").drop("ref_stock")
+    assert len(ids := set(column(sample, "id"))) == 40
+    assert_same_rows(sample.collect(), listings.where(F.col("id").isin(ids)).collect())
+    assert_same_rows(sample_rows(spark, awkward_dir).collect(), listings.collect())
+
+
 def test_folds_are_even_shuffled_and_independent_of_row_order(skewed):
     folds = column(datasets.assign_folds(skewed), "fold")
     assert folds == column(datasets.assign_folds(skewed.repartition(7)), "fold")
@@ -129,6 +139,20 @@ def test_labels_follow_the_id_and_never_reach_test_rows(spark):
     assert labels.contradicting_labels(given).collect() == [(1, 2, 2)]
 
 
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_records_that_repeat_one_id_are_labelled_in_many_tasks(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    records = spark.range(9000).selectExpr(
+        "id AS record_id", "IF(id % 10 = 1, 'test', 'train') AS split", "IF(id % 3 = 0, 7, id) AS id"
+    )
+    given = spark.range(5000).selectExpr("id", "int(id % 3) AS delai_vente")
+    labelled = labels.label_training_records(records, given, ["record_id"])
+    rows = labelled.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.record_id for row in rows) == list(range(9000))
+    assert all(r.label == (r.id % 3 if r.split == "train" and r.id < 5000 else None) for r in rows)
+    assert len({row.task for row in rows if row.id == 7 and row.split == "train"}) >= 7
+
+
 def test_all_absent_columns_are_named(skewed):
     with pytest.raises(ValueError, match="absent: prix, poids"):
         project(skewed, {"id": "id", "prix": "price", "poids": "weight"})

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelftime.plans import categories, features, loading, scoring, text, values
+from shelftime.sources.tables import read_all_listings, spread
 from tests.helpers import plan_of
 
 
@@ -26,6 +27,7 @@ def many_splits(setting):
         (text.stem_descriptions, {"id", "description_produit"}),
     ],
 )
+@pytest.mark.market
 @pytest.mark.usefixtures("many_splits")
 def test_row_by_row_jobs_prune_columns_and_do_not_shuffle(spark, market_dir, job, columns):
     plan = plan_of(job(spark, market_dir))
@@ -35,6 +37,7 @@ def test_row_by_row_jobs_prune_columns_and_do_not_shuffle(spark, market_dir, job
     assert plan.count("ArrowEvalPython") <= len(schemas)
 
 
+@pytest.mark.market
 @pytest.mark.usefixtures("many_splits")
 def test_all_models_score_in_one_trip_to_python(spark, market_dir):
     plan = plan_of(scoring.predict_with_round_limit(spark, market_dir))
@@ -56,7 +59,8 @@ def test_small_dictionaries_share_one_broadcast(spark, awkward_dir, setting):
 
 @pytest.mark.usefixtures("nothing_broadcast")
 def test_large_dictionaries_share_their_joins_and_no_text_is_shuffled(spark, awkward_dir):
-    plan = plan_of(features.listing_features(spark, awkward_dir))
+    mapper = features.fit_recipe(spark, awkward_dir)
+    plan = plan_of(mapper.blocks(spread(read_all_listings(spark, awkward_dir))))
     assert plan.count("SortMergeJoin") == 3 and "Broadcast" not in plan
     assert plan.count("ArrowEvalPython") == 1
     assert plan[: plan.index("ArrowEvalPython")].count("SortMergeJoin") == 2

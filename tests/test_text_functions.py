@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from shelftime.functions import french, french_sql, text
-from shelftime.plans.text import stem_raw_text
+from shelftime.plans.text import lowercase_text, stem_raw_text
 from shelftime.sources.tables import read_all_listings
 from tests.helpers import evaluate
 
@@ -48,6 +48,7 @@ PUBLISHED_STEMS = """
             {"Signé M. Dupont. Réf. 12 ! Ah… oui.\n\nNeuf": ["Signé M. Dupont.", "Réf. 12 !"]
             + ["Ah… oui.", "Neuf"]},
         ),
+        (text.sentences, {"Taille S. Neuve, en M. Propre": ["Taille S.", "Neuve, en M.", "Propre"]}),
         (
             text.prose_tokens,
             {"L'abat-jour (12,50 €)...": ["L'", "abat-jour", "(", "12,50", "€", ")", "..."]},
@@ -59,6 +60,18 @@ def test_functions_of_text(spark, function, expected):
     assert evaluate(spark, function, expected) == list(expected.values())
 
 
+def test_lowercasing_is_the_same_in_a_turkish_locale(spark, awkward_dir):
+    locale, usual = spark._jvm.java.util.Locale, sorted(lowercase_text(spark, awkward_dir).collect())
+    default = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        assert evaluate(spark, text.lowercase, ["CHEMISE ÉTÉ", None]) == ["chemise été", None]
+        lowered = lowercase_text(spark, awkward_dir)
+        assert sorted(lowered.collect()) == usual and dict(lowered.dtypes)["marque"] == "string"
+    finally:
+        locale.setDefault(default)
+
+
 def test_cleaning_drops_only_the_unreadable_bytes(spark):
     # Deliberately corrupted bytes, made up for the test.
     blobs = [b"caf\xe9 cr\xc3\xa8me", b"\xef\xbb\xbfa\xe2\x82b", b"", None]

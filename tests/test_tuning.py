@@ -1,13 +1,19 @@
 """Cross-validation, early stopping and staged search."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from shelftime.boosting.examples import TrainingTable
 from shelftime.boosting.params import BoostParams
+from shelftime.boosting.snapshots import Snapshots
+from shelftime.boosting.training import Training
+from shelftime.sources.results import read_submission
 from shelftime.tuning import grids
-from shelftime.tuning.search import staged_search
+from shelftime.tuning.search import TRIAL_FILE, staged_search
 from shelftime.tuning.validation import CrossValidation, CurvePoint
+from shelftime.workflow import Workflow
 from tests.helpers import column
 from tests.synthetic import LABELS, examples_frame
 
@@ -52,16 +58,69 @@ def test_a_table_without_folds_cannot_be_cross_validated(spark):
         CrossValidation().curves(TrainingTable.build(examples_frame(spark)), [CAUTIOUS])
 
 
+def test_a_trial_is_reported_in_the_round_in_which_it_stops(spark, monkeypatch):
+    rounds, boost = [], Training.boost
+    monkeypatch.setattr(Training, "boost", lambda self: rounds.append(boost(self)))
+    validation = CrossValidation(n_folds=2, patience=1, max_bins=8)
+    table = validation.prepare(examples_frame(spark))
+    assert np.bincount(table.bins.feature_of).max() == 1 + 8
+    position, curve = next(validation.curves_as_they_end(table, [CAUTIOUS, RECKLESS]))
+    assert position == 1 and len(rounds) == len(curve) + 1
+
+
+def test_a_job_that_is_stopped_twice_redoes_nothing_and_submits_the_same(
+    spark, tmp_path, monkeypatch
+):
+    validation = CrossValidation(n_folds=2, max_rounds=2)
+    stages = [{"max_depth": range(1, 3)}, {"subsample": [0.5, 1.0]}]
+    table = validation.prepare(examples_frame(spark))
+
+    def submission_of(workflow):
+        model = workflow.tune_and_fit(table, validation, stages).ensemble
+        workflow.submit(model, examples_frame(spark).selectExpr("*", "'test' AS split"))
+        return sorted(read_submission(spark, workflow.folder("submission")).collect())
+
+    unbroken, stopped = (Workflow(spark, str(tmp_path / name)) for name in ("unbroken", "stopped"))
+    expected = submission_of(unbroken)
+
+    stopped.tune(table, validation, stages, max_trials=3)
+    assert len(stopped.logged_trials().trials) == 3
+    # A trial whose write was cut short, made up for the test.
+    (cut_short := tmp_path / "stopped/progress/00000001/trials/00000004").mkdir()
+    (cut_short / TRIAL_FILE).write_text('{"stage_no": 2, "tri')
+    with pytest.raises(ValueError, match="other patience, grids"):
+        stopped.tune_and_fit(table, replace(validation, patience=5), stages[::-1])
+    with pytest.raises(ValueError, match="other examples"):
+        stopped.tune(validation.prepare(examples_frame(spark, LABELS[::-1])), validation, stages)
+
+    def save_and_die(*arguments):
+        save(*arguments)
+        raise KeyboardInterrupt
+
+    n_runs, boost, save = [], Training.boost, Snapshots.save
+    monkeypatch.setattr(Training, "boost", lambda self: (n_runs.append(len(self.runs)), boost(self)))
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(Snapshots, "save", save_and_die)
+        submission_of(stopped)
+    assert submission_of(stopped) == expected
+    assert n_runs == [2, 2, 1, 1]
+    trials = stopped.logged_trials().trials
+    assert [trial.run_no for trial in trials] == [1, 1, 1, 2]
+    assert [trial._replace(run_no=1) for trial in trials] == unbroken.logged_trials().trials
+    assert len(stopped.tune(table, validation, stages[::-1], max_trials=1).trials) == 1
+
+
 class ScriptedValidation:
     """Stands in for cross-validation, with a loss that is a known function of the parameters."""
 
     def __init__(self):
         self.batch_sizes = []
 
-    def curves(self, table, points):
+    def curves_as_they_end(self, table, points):
         self.batch_sizes.append(len(points))
         losses = (abs(p.max_depth - 5) + p.subsample + p.rate_drop for p in points)
-        return [[CurvePoint(p.max_depth, 0, 0, loss, 0)] for p, loss in zip(points, losses)]
+        curves = [[CurvePoint(p.max_depth, 0, 0, loss, 0)] for p, loss in zip(points, losses)]
+        yield from reversed([*enumerate(curves)])
 
 
 def test_each_stage_starts_from_the_winner_before_it():
