@@ -1,5 +1,6 @@
 """Each stage of the pipeline takes effect on what the stage before it kept."""
 
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelftime import llm
 from shelftime.llm.salting import SaltedGroups
+from shelftime.llm.token_matrices import read_matrices
 from shelftime.storage import materialize
 from tests.llm.corpora import ODD_ROWS, frame_of, prose
 
@@ -48,6 +51,15 @@ def test_the_clean_documents_end_up_packed(spark, tmp_path, rows):
     assert packed & dict(ROWS).keys() == dict(CLEAN).keys() & dict(rows).keys()
 
 
+def test_the_readme_example_writes_the_distinct_documents(spark, tmp_path):
+    rows = [row for row in ROWS if row not in SHOUTED]
+    names = {"docs": frame_of(spark, rows), "folder": str(tmp_path)}
+    readme = Path(llm.__file__).with_name("README.md").read_text()
+    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
+    written = [key for row in read_matrices(spark, str(tmp_path)).collect() for key in row.doc_ids]
+    assert sorted(written) == [*dict(CLEAN)] and names["scores"].count() == len(rows)
+
+
 @pytest.mark.usefixtures("nothing_broadcast")
 def test_a_group_of_a_third_of_the_rows_meets_its_totals_in_many_tasks(spark, setting):
     setting("spark.sql.adaptive.enabled", "false")
