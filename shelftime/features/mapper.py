@@ -126,7 +126,8 @@ class FeatureMapper(Estimator):
                 block = Chain(chain.columns, [*unlearned, preparation]).apply(frame, self.keys)
                 columns = {working_name(): column for column in block.columns.values()}
                 frame, skipped[chain] = block.frame.withColumns(columns), unlearned
-                shortcuts[chain] = Chain([*columns], [_Renamed([*block.columns]), *rest], chain.alias)
+                steps = [_Renamed([*block.columns]), *rest]
+                shortcuts[chain] = Chain([*columns], steps, chain.alias)
         others = [chain for chain in self.chains if chain not in shortcuts]
 
         def fit_shortcuts():

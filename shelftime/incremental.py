@@ -134,7 +134,9 @@ class CurrentPredictions:
         if not self._table.exists():
             inputs = self._inputs(_before_any_event(listings))
             self._table.replace(self._scored(inputs.withColumn("first_inputs", F.col("inputs"))))
-        elif not (stored := self._table.read()).where(F.col("model") != self._fingerprint).isEmpty():
+            return
+        stored = self._table.read()
+        if not stored.where(F.col("model") != self._fingerprint).isEmpty():
             self._table.replace(self._scored(stored.drop(*self._results)))
 
     def apply(self, events: DataFrame) -> None:

@@ -32,7 +32,9 @@ def featurize_listings(spark: SparkSession, data_dir: str, recipe: Recipe = Reci
     return mapper.fit_rows(tables.spread(tables.read_all_listings(spark, data_dir)))
 
 
-def labelled_matrix(spark: SparkSession, data_dir: str, fitted: FittedRows | None = None) -> DataFrame:
+def labelled_matrix(
+    spark: SparkSession, data_dir: str, fitted: FittedRows | None = None
+) -> DataFrame:
     """All listings' keys, ``features`` and ``label``, stored for the many passes of training."""
     matrix = (fitted or featurize_listings(spark, data_dir)).assemble()
     labels = tables.read_table(spark, data_dir, "listing_labels")

@@ -135,7 +135,7 @@ def test_a_replaced_model_rescores_every_listing(spark, arrivals, tmp_path):
 
 
 @pytest.mark.usefixtures("nothing_broadcast")
-def test_a_stream_gets_the_features_of_a_batch_from_large_dictionaries(spark, awkward_dir, tmp_path):
+def test_large_dictionaries_encode_a_stream_as_they_do_a_batch(spark, awkward_dir, tmp_path):
     chains = [
         Chain(["marque", "url_image", "nom_produit"], [EncodeCategories()]),
         Chain("nom_magasin", [CountByGroup()]),

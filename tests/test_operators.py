@@ -143,7 +143,9 @@ def test_labels_follow_the_id_and_never_reach_test_rows(spark):
 def test_records_that_repeat_one_id_are_labelled_in_many_tasks(spark, setting):
     setting("spark.sql.adaptive.enabled", "false")
     records = spark.range(9000).selectExpr(
-        "id AS record_id", "IF(id % 10 = 1, 'test', 'train') AS split", "IF(id % 3 = 0, 7, id) AS id"
+        "id AS record_id",
+        "IF(id % 10 = 1, 'test', 'train') AS split",
+        "IF(id % 3 = 0, 7, id) AS id",
     )
     given = spark.range(5000).selectExpr("id", "int(id % 3) AS delai_vente")
     labelled = labels.label_training_records(records, given, ["record_id"])

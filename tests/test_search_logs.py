@@ -29,7 +29,8 @@ TRIALS = [
 def folder(awkward_dir, tmp_path):
     tables = {
         "cv_trials": [
-            dict(zip(["trial_id", "search_id", "stage_no"], keys)) | point for *keys, point in TRIALS
+            dict(zip(["trial_id", "search_id", "stage_no"], keys)) | point
+            for *keys, point in TRIALS
         ],
         "cv_rounds": [
             {"trial_id": trial, "round_no": no, "train_loss": [0.1], "valid_loss": [0, 2 * loss]}

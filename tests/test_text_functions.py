@@ -48,7 +48,7 @@ PUBLISHED_STEMS = """
             {"Signé M. Dupont. Réf. 12 ! Ah… oui.\n\nNeuf": ["Signé M. Dupont.", "Réf. 12 !"]
             + ["Ah… oui.", "Neuf"]},
         ),
-        (text.sentences, {"Taille S. Neuve, en M. Propre": ["Taille S.", "Neuve, en M.", "Propre"]}),
+        (text.sentences, {"Taille S. Neuf, en M. Bleu": ["Taille S.", "Neuf, en M.", "Bleu"]}),
         (
             text.prose_tokens,
             {"L'abat-jour (12,50 €)...": ["L'", "abat-jour", "(", "12,50", "€", ")", "..."]},
@@ -61,7 +61,8 @@ def test_functions_of_text(spark, function, expected):
 
 
 def test_lowercasing_is_the_same_in_a_turkish_locale(spark, awkward_dir):
-    locale, usual = spark._jvm.java.util.Locale, sorted(lowercase_text(spark, awkward_dir).collect())
+    usual = sorted(lowercase_text(spark, awkward_dir).collect())
+    locale = spark._jvm.java.util.Locale
     default = locale.getDefault()
     locale.setDefault(locale.forLanguageTag("tr-TR"))
     try:

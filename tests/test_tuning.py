@@ -98,7 +98,7 @@ def test_a_job_that_is_stopped_twice_redoes_nothing_and_submits_the_same(
         raise KeyboardInterrupt
 
     n_runs, boost, save = [], Training.boost, Snapshots.save
-    monkeypatch.setattr(Training, "boost", lambda self: (n_runs.append(len(self.runs)), boost(self)))
+    monkeypatch.setattr(Training, "boost", lambda it: (n_runs.append(len(it.runs)), boost(it)))
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(Snapshots, "save", save_and_die)
         submission_of(stopped)
