@@ -5,12 +5,14 @@
    alone in all its subtries has no candidate, and goes no further.
 3. The other texts are put in *blocks* of bounded size, by the least id that they meet in any
    subtrie. Near copies thus mostly share a block, however many trees match them.
-4. Two blocks that meet in a subtrie are searched together by one task, which gets only the texts
-   that meet. It sorts their labels, shortens the prefixes, and verifies each candidate exactly.
-
-So a pair is verified once, a crowd of near copies is shared among many tasks, and no candidate
-pair crosses a shuffle. Counting the links in a crowd of different texts still takes time in
-proportion to their number.
+4. A crowd that fills several blocks is searched for its *core*: the texts so near the crowd's usual
+   shingles that all of them must be linked. Those links are counted without forming any pair.
+5. All other blocks that meet in a subtrie are searched two at a time, by a task that gets only the
+   texts that meet. It sorts their labels, shortens the prefixes and verifies each candidate exactly.
+
+So a pair is verified at most once, and no candidate pair crosses a shuffle. A crowd of close
+copies costs time in proportion to its size. Only a loose crowd costs time in proportion to its
+pairs, and that is shared among many tasks.
 """
 
 import numpy as np
@@ -44,14 +46,16 @@ class JaccardJoin:
     """
 
     def __init__(self, docs: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS):
-        self._docs, self._forest = docs, forest
-        self._texts = ids_and_texts(docs).select("doc_id", text_hash(), "text")
-        self._sketches = materialize(_sketch(self._texts, forest), "sketches")
+        self._docs, self._forest, self._block_texts = docs, forest, block_texts
+        texts = ids_and_texts(docs).select("doc_id", text_hash(), "text")
+        self._sketches = materialize(_sketch(texts, forest), "sketches")
         self._copies = SaltedGroups(self._sketches.dropna(subset="doc_id"), ["digest"], "doc_id")
         first = F.min(F.struct(*_TEXT_KEY, "n_shingles", "subtries")).alias("first")
         distinct = self._copies.summarize(first, F.count("*").alias("n_copies"))
         self._distinct = materialize(distinct.select("*", "first.*").drop("first"), "distinct")
-        self._members = materialize(_assign_blocks(self._distinct, block_texts), "blocks")
+        members = _assign_blocks(materialize(_find_homes(self._distinct), "homes"), block_texts)
+        members = texts.join(members, _TEXT_KEY).dropDuplicates(_TEXT_KEY)
+        self._members = materialize(members, "members")
 
     def classes(self) -> DataFrame:
         """One row per document: ``doc_id``, ``class_id``, ``n_links`` and ``copy_of``.
@@ -72,11 +76,15 @@ class JaccardJoin:
         def list_pairs(texts, pairs, similarities):
             return *np.sort(texts["doc_id"].to_numpy()[pairs], axis=0), similarities
 
-        return self._search(list_pairs, "left_id long, right_id long, similarity double")
+        schema = "left_id long, right_id long, similarity double"
+        return self._search(self._members.drop("text"), list_pairs, schema)
 
     def _classes(self) -> DataFrame:
         schema = "doc_id long, text_hash long, n_near long, least long"
-        linked = materialize(self._search(_summarize_links, schema), "linked")
+        members = self._with_cores()
+        in_cores = members.where("in_core").selectExpr(*_TEXT_KEY, "n_at_home - n_copies", "least")
+        linked = self._search(members, _summarize_links, schema).union(in_cores)
+        linked = materialize(linked, "linked")
         components = connected_components(linked.select("doc_id", "least")).toDF("doc_id", "least")
         n_near = linked.groupBy(*_TEXT_KEY).agg(F.sum("n_near").alias("n_near"))
         found = self._distinct.join(n_near, _TEXT_KEY, "left").join(components, "doc_id", "left")
@@ -91,7 +99,27 @@ class JaccardJoin:
         unnamed = self._sketches.where("doc_id IS NULL").selectExpr(*_TEXT_KEY, "0L AS n_links")
         return named.unionByName(unnamed, allowMissingColumns=True)
 
-    def _search(self, report, schema: str) -> DataFrame:
+    def _with_cores(self) -> DataFrame:
+        """The members without their texts, after each core has become a home of its own."""
+        forest, crowded = self._forest, self._members.where("n_blocks > 1")
+        if crowded.count() == 0:
+            return self._members.drop("text")
+        unchanged = crowded.select(*_TEXT_KEY, "n_copies", "n_shingles", "subtries").schema
+
+        def find_cores(batches):
+            for _, parts in sorted_groups(batches, "block"):
+                rows = pa.concat_batches([*parts])
+                name, in_core = forest.core(forest.shingles(rows["text"]))
+                homes = np.where(in_core, name, rows["home"])
+                yield *rows.select(unchanged.names).columns, homes, in_core
+
+        blocks = crowded.repartition("block").sortWithinPartitions("block")
+        homes = map_batches(blocks, find_cores, f"{unchanged.toDDL()}, home long, in_core boolean")
+        regrouped = _assign_blocks(materialize(homes, "cores"), self._block_texts)
+        others = self._members.where("n_blocks = 1").drop("text")
+        return materialize(others.unionByName(regrouped), "blocks")
+
+    def _search(self, members: DataFrame, report, schema: str) -> DataFrame:
         """Search every two blocks that meet, and give what ``report`` makes of their links."""
         forest = self._forest
 
@@ -108,8 +136,8 @@ class JaccardJoin:
             if reports:
                 yield [*map(np.concatenate, zip(*reports))]
 
-        members = self._texts.join(self._members, _TEXT_KEY).dropDuplicates(_TEXT_KEY)
-        sent = members.join(_meetings(self._members), "block").where("arrays_overlap(subtries, at)")
+        sent = members.join(_meetings(members), "block").where("arrays_overlap(subtries, at)")
+        sent = sent.join(self._members.select(*_TEXT_KEY, "text"), _TEXT_KEY)
         ends = ("least(block, other) AS low", "greatest(block, other) AS high")
         sent = sent.selectExpr(*ends, "block", *_TEXT_KEY, "n_copies", "text")
         sent = sent.repartition("low", "high").sortWithinPartitions("low", "high", "block")
@@ -129,31 +157,49 @@ def _sketch(texts: DataFrame, forest: Forest) -> DataFrame:
     return map_batches(texts, sketch, schema)
 
 
-def _assign_blocks(distinct: DataFrame, block_texts: int) -> DataFrame:
-    """The texts that share a subtrie, each with those ``subtries`` and its ``block``."""
+def _find_homes(distinct: DataFrame) -> DataFrame:
+    """The texts that share a subtrie, with those ``subtries`` and the least id there as ``home``."""
     leaves = distinct.select("doc_id", F.explode("subtries").alias("subtrie"))
     by_subtrie = SaltedGroups(leaves, ["subtrie"], "doc_id")
     sizes = by_subtrie.summarize(F.min("doc_id").alias("head"), F.count("*").alias("n_texts"))
-    homes = (
+    return (
         by_subtrie.attach(sizes.where("n_texts > 1"))
         .groupBy("doc_id")
         .agg(F.min("head").alias("home"), F.collect_set("subtrie").alias("subtries"))
         .join(distinct.select(*_TEXT_KEY, "n_copies", "n_shingles"), "doc_id")
+        .withColumn("in_core", F.lit(False))
     )
+
+
+def _assign_blocks(homes: DataFrame, block_texts: int) -> DataFrame:
+    """Add each text's ``block``, and its home's ``n_blocks``, documents and ``least`` id."""
     load = F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_TEXT)))
-    n_blocks = F.ceil(load / (block_texts * _SHINGLES_PER_TEXT)).alias("n_blocks")
-    members = SaltedGroups(materialize(homes, "homes"), ["home"], "doc_id").with_totals(n_blocks)
-    block = F.xxhash64("home", F.pmod(F.hash("doc_id"), F.col("n_blocks"))).alias("block")
-    return members.select(*_TEXT_KEY, "n_copies", "subtries", block)
+    members = SaltedGroups(homes, ["home"], "doc_id").with_totals(
+        F.ceil(load / (block_texts * _SHINGLES_PER_TEXT)).alias("n_blocks"),
+        F.sum("n_copies").alias("n_at_home"),
+        F.min("doc_id").alias("least"),
+    )
+    part = F.pmod(F.hash("doc_id"), F.col("n_blocks"))
+    return members.withColumn("block", F.xxhash64("home", part))
 
 
 def _meetings(members: DataFrame) -> DataFrame:
-    """Each ``block`` with each ``other`` one, itself included, and the subtries they meet ``at``."""
-    leaves = members.select("block", F.explode("subtries").alias("subtrie"))
-    present = leaves.groupBy("subtrie", "block").count()
-    others = present.toDF("subtrie", "other", "n_others")
-    met = present.join(others, "subtrie").where("block != other OR count + n_others > 2")
-    return met.groupBy("block", "other").agg(F.collect_list("subtrie").alias("at"))
+    """Each ``block``, each ``other`` one to search it with, and the subtries that they meet ``at``.
+
+    A core meets others as one party, so no two of its own blocks are ever brought together. Any
+    other block is a party by itself, and also meets itself where it has several texts.
+    """
+    party = "IF(in_core, home, block) AS party"
+    leaves = members.selectExpr("explode(subtries) AS subtrie", party, "block", "in_core")
+    present = leaves.groupBy(*leaves.columns).count()
+    others = present.selectExpr("subtrie", "party AS other_party", "block AS other")
+    return (
+        present.join(others.drop("other").distinct(), "subtrie")
+        .where("party != other_party OR count > 1 AND NOT in_core")
+        .join(others, ["subtrie", "other_party"])
+        .groupBy("block", "other")
+        .agg(F.collect_list("subtrie").alias("at"))
+    )
 
 
 def _summarize_links(texts: pa.RecordBatch, pairs: np.ndarray, _) -> list[np.ndarray]:

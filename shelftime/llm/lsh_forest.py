@@ -12,6 +12,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from shelftime.llm.batches import Ragged, mix, sorted_distinct, split_words, window_hashes
 
@@ -73,6 +74,19 @@ class Forest:
             names = mix(names + digits)
         return names.T.astype(np.int64)
 
+    def core(self, shingles: Ragged) -> tuple[int, np.ndarray]:
+        """A hash of the shingles that most of the texts have, and which texts are near that set.
+
+        Jaccard distance is a metric. So any two texts within half the threshold's distance of the
+        same set are certain to be linked.
+        """
+        distinct, codes, counts = np.unique(shingles.values, return_inverse=True, return_counts=True)
+        is_usual = 2 * counts > len(shingles)
+        common = shingles.sums(is_usual[codes])
+        similarities = common / (shingles.lengths + is_usual.sum() - common)
+        name = xxhash.xxh3_64_intdigest(distinct[is_usual]) - (1 << 63)
+        return name, similarities > (1 + self.threshold) / 2
+
     def links(
         self, shingles: Ragged, left: np.ndarray, right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelftime.llm import lsh_forest, plans
+from shelftime.llm import jaccard_join, lsh_forest, plans
 from shelftime.llm.components import connected_components, least_connected
 from shelftime.llm.jaccard_join import JaccardJoin
 from shelftime.llm.lsh_forest import Forest, PrefixTries
@@ -80,6 +80,18 @@ def test_links_and_classes_equal_brute_force_when_crowds_span_many_blocks(spark)
     assert_same_rows(join.keep_one_per_class().collect(), kept)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_searching_its_pairs(spark, monkeypatch):
+    def recording(members):
+        n_meetings.append((found := meetings(members)).count())
+        return found
+
+    n_meetings, meetings, words = [], jaccard_join._meetings, words_of(prose("crowd", 120))
+    monkeypatch.setattr(jaccard_join, "_meetings", recording)
+    rows = [(n, " ".join([*words[: n % 120], f"edit{n}", *words[n % 120 :]])) for n in range(6000)]
+    found = JaccardJoin(frame_of(spark, rows), block_texts=50).classes().collect()
+    assert sorted(found) == [(n, 0, 5999, n) for n in range(6000)] and n_meetings == [0]
+
+
 def test_odd_rows(spark):
     named = [*ODD_ROWS[:16], (50, "ONE"), (51, "one two"), (52, prose("long", 29_000))]
     join = JaccardJoin(frame_of(spark, [*named, *ODD_ROWS[16:]]))
