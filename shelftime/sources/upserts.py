@@ -1,6 +1,6 @@
 """A Parquet table that takes upserts by key without being rewritten each time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from shelftime.operators.groups import latest_per_key
 from shelftime.operators.lookup import broadcast_limit, table_bytes
 from shelftime.storage import Editions
 
-# After this many upserts they are folded into a new snapshot, which keeps reads cheap.
+# After this many upserts they are folded together, which keeps reads cheap.
 MAX_PENDING_UPSERTS = 32
 
-_SNAPSHOT, _UPSERT = "snapshot", "upsert"
+_SNAPSHOT, _UPSERT, _FOLDED = "snapshot", "upsert", "folded"
 
 
 class KeyedTable:
@@ -44,7 +44,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later upserts do not change the returned DataFrame."""
-        return self._merged(lambda rows: rows)
+        return self._merged(*self._snapshot_and_changes())
 
     def rows_of(self, batch: DataFrame) -> DataFrame:
         """The table's rows whose keys are in a batch.
@@ -62,7 +62,7 @@ class KeyedTable:
                 rows = rows.where(F.col(name).between(least, greatest))
             return rows.join(wanted, self.keys, "left_semi")
 
-        return self._merged(narrowed)
+        return self._merged(*self._snapshot_and_changes(narrowed))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, one per key, the first rows of the table."""
@@ -87,29 +87,43 @@ class KeyedTable:
         number = self.n_upserts() + 1
         self._write(rows, number, _UPSERT)
         if len(self._live_paths()) > MAX_PENDING_UPSERTS:
-            self._write(self.read().repartitionByRange(*self.keys), number, _SNAPSHOT)
+            # The snapshot is only rewritten once that costs little more than the changes do.
+            snapshot, changed = self._snapshot_and_changes()
+            if 2 * changed.count() < snapshot.count():
+                self._write(changed, number, _FOLDED)
+            else:
+                self._write(self.read().repartitionByRange(*self.keys), number, _SNAPSHOT)
 
     def _write(self, rows: DataFrame, n_upserts: int, kind: str) -> None:
         with self._editions.new(f"-{n_upserts}-{kind}") as path:
             rows.sortWithinPartitions(*self.keys).write.parquet(path)
 
-    def _merged(self, narrowed) -> DataFrame:
+    def _merged(self, snapshot: DataFrame, changed: DataFrame | None) -> DataFrame:
+        if changed is None:
+            return snapshot
+        untouched = snapshot.join(changed.select(*self.keys), self.keys, "left_anti")
+        return changed.unionByName(untouched)
+
+    def _snapshot_and_changes(
+        self, narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The last snapshot, and the latest row of each key that has been upserted since."""
         *upsert_paths, snapshot_path = self._live_paths()
         snapshot = self._spark.read.parquet(snapshot_path)
         if not upsert_paths:
-            return narrowed(snapshot)
+            return narrowed(snapshot), None
         changed = self._spark.read.schema(snapshot.schema).parquet(*upsert_paths)
         changed = narrowed(changed.withColumn("_written_to", F.col("_metadata.file_path")))
-        untouched = narrowed(snapshot).join(changed.select(*self.keys), self.keys, "left_anti")
         if len(upsert_paths) > 1:
             changed = latest_per_key(changed, self.keys, ["_written_to"])
-        return changed.drop("_written_to").unionByName(untouched)
+        return narrowed(snapshot), changed.drop("_written_to")
 
     def _live_paths(self) -> list[str]:
-        """The upserts since the last snapshot, newest first, and then that snapshot."""
+        """Newest first: the recent upserts, any earlier ones as folded, and the last snapshot."""
         paths = []
         for path in self._editions.newest_first():
-            paths.append(path)
             if path.endswith(_SNAPSHOT):
-                return paths
+                return [*paths, path]
+            if not (paths and paths[-1].endswith(_FOLDED)):
+                paths.append(path)
         raise FileNotFoundError(f"There is no table in {self._folder}.")

@@ -75,6 +75,17 @@ def test_upserts_match_a_dictionary_through_compactions(spark, tmp_path, monkeyp
     assert "GreaterThanOrEqual(id,0), LessThanOrEqual(id,16)" in plan_of(some)
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_PENDING_UPSERTS", 2)
+    table, expected = upserts.KeyedTable(spark, str(tmp_path), ["id"]), {}
+    for batch_no, ids in enumerate([(0, 100), (3, 6), (5, 7), (99, 102), (4, 6)]):
+        table.upsert(spark.range(*ids, numPartitions=1).selectExpr("id", f"{batch_no} AS batch"))
+        expected |= dict.fromkeys(range(*ids), batch_no)
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    assert sorted(table.last_upsert().collect()) == [(4, 4), (5, 4)] and table.n_upserts() == 4
+    assert len(list(tmp_path.glob("*-snapshot"))) == 1
+
+
 def test_a_table_that_should_be_small_is_refused_rather_than_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "words")) == 3
     with pytest.raises(ValueError, match="more than 3 words"):
