@@ -22,12 +22,14 @@ from shelftime.llm.context_tree import ROOT, ContextTree, Tokens
 from shelftime.llm.documents import ids_and_texts, in_fixed_order, map_batches, task_numbers
 from shelftime.llm.next_tokens import EMPTY_SHARD, Router, Shard, Smoothing
 from shelftime.llm.vector_sums import sum_vectors
+from shelftime.session import shuffle_partitions
 from shelftime.storage import materialize
 
 # The weights that a context may give its own counts.
 TRUST_LEVELS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.75, 1.0)
 
 _BATCH_BYTES = 8 << 20
+_MIN_TASK_BYTES = 2 << 20
 _BYTES_PER_TOKEN = 6
 # Divergences are added as integers, so that they do not depend on the order of the tasks.
 _UNITS_PER_NAT = 1 << 14
@@ -62,7 +64,8 @@ class SuffixTreeLearner:
         # A small batch finds nearly every context frequent, so small partitions are joined.
         texts = texts.coalesce(2 * n_bytes // _BATCH_BYTES + 1)
         n_shards = n_bytes // (_BYTES_PER_TOKEN * self.tokens_per_shard) + 1
-        router = self._find_candidates(texts, n_shards)
+        n_tasks = min(shuffle_partitions(docs.sparkSession), n_bytes // _MIN_TASK_BYTES + 1)
+        router = self._find_candidates(texts, n_shards + -n_shards % n_tasks)
         shards = materialize(_count_next_tokens(texts, router), "next-tokens")
         totals, n_followers = _node_totals(shards, router.tree)
         no_trust = np.zeros(len(router.tree))
@@ -135,8 +138,15 @@ def _count_next_tokens(texts: DataFrame, router: Router) -> DataFrame:
             yield [shard], [Shard.merge(parcels, router.tree)]
 
     schema = "shard long, counts binary"
-    parcels = map_batches(texts, count, schema).repartition("shard").sortWithinPartitions("shard")
-    return map_batches(parcels, merge, schema)
+    parcels = _dealt_in_turn(map_batches(texts, count, schema), router.n_shards)
+    return map_batches(parcels.sortWithinPartitions("shard"), merge, schema)
+
+
+def _dealt_in_turn(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Gives every task equally many shards, which hashing so few keys would not."""
+    n_tasks = min(shuffle_partitions(rows.sparkSession), n_shards)
+    task = F.expr(f"int(pmod(IF(shard < 0, xxhash64(shard), shard), {n_tasks}))")
+    return rows.repartitionById(n_tasks, task)
 
 
 def _shards_in(batches: Iterable[pa.RecordBatch], tree: ContextTree) -> Iterator[Shard]:
@@ -180,12 +190,13 @@ class SuffixTreeModel:
         just its end. Null and repeated ids pass through, one result for each row.
         """
         questions = self._ask(docs).unionByName(self.shards, allowMissingColumns=True)
-        questions = questions.repartition("shard").sortWithinPartitions("shard", F.isnull("counts"))
-        answers = self._answer(questions).repartition("batch")
+        questions = _dealt_in_turn(questions, self.router.n_shards)
+        answers = self._answer(questions.sortWithinPartitions("shard", F.isnull("counts")))
+        answers = answers.repartition("batch")
         return self._add_up(answers.sortWithinPartitions("batch", F.isnull("doc_ids"), "shard"))
 
     def _ask(self, docs: DataFrame) -> DataFrame:
-        """For each batch, a row of its ids, and a row per shard of pairs and of their ``uses``."""
+        """For each batch and shard, its pairs and their ``uses``; under a negative shard, its ids."""
         router, state_of = self.router, self.smoothing.states()
 
         def ask(batches):
