@@ -41,7 +41,7 @@ class CapacityTree:
 
 
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """Each bin's indexes into ``lengths``, which lie in 1 to ``capacity``. Ties keep their order."""
+    """Each bin's indexes into ``lengths``, each of 1 to ``capacity``. Ties keep their order."""
     bins, tree = [], CapacityTree(capacity)
     for item in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
         number, room = tree.take_tightest(lengths[item]) or (len(bins), capacity)

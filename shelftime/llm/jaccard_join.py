@@ -8,7 +8,7 @@
 4. A crowd that fills several blocks is searched for its *core*: the texts so near the crowd's usual
    shingles that all of them must be linked. Those links are counted without forming any pair.
 5. All other blocks that meet in a subtrie are searched two at a time, by a task that gets only the
-   texts that meet. It sorts their labels, shortens the prefixes and verifies each candidate exactly.
+   texts that meet. It sorts their labels, shortens the prefixes and verifies candidates exactly.
 
 So a pair is verified at most once, and no candidate pair crosses a shuffle. A crowd of close
 copies costs time in proportion to its size. Only a loose crowd costs time in proportion to its
@@ -158,7 +158,7 @@ def _sketch(texts: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _find_homes(distinct: DataFrame) -> DataFrame:
-    """The texts that share a subtrie, with those ``subtries`` and the least id there as ``home``."""
+    """The texts that share a subtrie, with those ``subtries`` and their least id as ``home``."""
     leaves = distinct.select("doc_id", F.explode("subtries").alias("subtrie"))
     by_subtrie = SaltedGroups(leaves, ["subtrie"], "doc_id")
     sizes = by_subtrie.summarize(F.min("doc_id").alias("head"), F.count("*").alias("n_texts"))

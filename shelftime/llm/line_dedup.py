@@ -37,7 +37,8 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> Dat
     found = pages.dropna(subset="host").select("host", F.explode_outer(keys).alias("line"))
     counts = found.groupBy("host", "line").agg(F.count("*").alias("n_pages"))
     counts = materialize(counts.where(F.col("n_pages") >= min_pages), "line-counts")
-    shares = SaltedGroups(counts, ["host"], "line").with_totals(F.max("n_pages").alias("host_pages"))
+    by_host = SaltedGroups(counts, ["host"], "line")
+    shares = by_host.with_totals(F.max("n_pages").alias("host_pages"))
     return shares.dropna(subset="line").where(F.col("n_pages") / F.col("host_pages") > max_ratio)
 
 

@@ -55,7 +55,8 @@ class LiveIndex:
 
         asked = self._by_shard(self.table.where("slots IS NOT NULL"), docs, 0)
         hits = map_batches(asked, probe, "digest binary, wanted binary")
-        return hits.join(self.table, "digest").where("content = wanted").select("digest", "n_copies")
+        verified = hits.join(self.table, "digest").where("content = wanted")
+        return verified.select("digest", "n_copies")
 
     def _update(self, docs: DataFrame, sign: int) -> "LiveIndex":
         def update(batches):

@@ -80,7 +80,7 @@ class Forest:
         Jaccard distance is a metric. So any two texts within half the threshold's distance of the
         same set are certain to be linked.
         """
-        distinct, codes, counts = np.unique(shingles.values, return_inverse=True, return_counts=True)
+        distinct, _, codes, counts = np.unique_all(shingles.values)
         is_usual = 2 * counts > len(shingles)
         common = shingles.sums(is_usual[codes])
         similarities = common / (shingles.lengths + is_usual.sum() - common)

@@ -59,7 +59,7 @@ class Shard:
 
     @staticmethod
     def merge(parcels: Iterable[bytes], tree: ContextTree) -> bytes:
-        """A packed shard from packed counts by longest suffix. Each also counts for its ancestors."""
+        """A packed shard from packed counts by longest suffix. Ancestors are counted too."""
         hashes, n_states, states, counts = map(np.concatenate, zip(*map(unpack_arrays, parcels)))
         tokens, places = np.unique(hashes, return_inverse=True)
         levels = [_add_up(np.repeat(places, n_states) * len(tree) + states, counts)]

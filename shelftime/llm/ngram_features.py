@@ -32,7 +32,8 @@ _KINDS = {
     16: bytes(range(128, 256)),
 }
 _KIND_OF_BYTE = np.array(
-    [next((kind for kind in _KINDS if byte in _KINDS[kind]), _MARK) for byte in range(256)], np.uint8
+    [next((kind for kind in _KINDS if byte in _KINDS[kind]), _MARK) for byte in range(256)],
+    np.uint8,
 )
 
 
@@ -69,7 +70,8 @@ def _slots(symbols: np.ndarray, max_width: int, first: int, n_slots: int):
 
 def _shapes(words: Words) -> np.ndarray:
     spelled = Ragged.of_binary(words.distinct)
-    kinds, first, last = _KIND_OF_BYTE[spelled.values], spelled.offsets[:-1], spelled.offsets[1:] - 1
+    kinds = _KIND_OF_BYTE[spelled.values]
+    first, last = spelled.offsets[:-1], spelled.offsets[1:] - 1
     last_mark = np.where(kinds[last] == _MARK, spelled.values[last], 0)
     traits = np.column_stack([np.bitwise_or.reduceat(kinds, first), kinds[first], last_mark])
     is_new = is_run_start(words.codes.values) | is_run_start(words.codes.row_numbers())

@@ -46,7 +46,7 @@ class QualityModel:
 
     def chances(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text has label 1."""
-        rows = (_scaled(found, self.ratios, self.features) for found in self.features.present(texts))
+        rows = (_scaled(row, self.ratios, self.features) for row in self.features.present(texts))
         margins = np.array([self.weights[indexes] @ values for indexes, values in rows], float)
         return logistic(self.slope * margins + self.intercept)
 
@@ -104,8 +104,8 @@ class QualityClassifier:
             return QualityModel(self.features, ratios, np.zeros(n_weights, np.float32), 0.0, prior)
 
         # A rare n-gram would betray the label of the text it came from, unlike that of a new text.
-        without_self = [self._log_ratios(counts, leave_out=own) for own in (0, 1)]
-        rows = [_scaled(row, without_self[own], self.features) for own, row in zip(classes, present)]
+        of_others = [self._log_ratios(counts, leave_out=own) for own in (0, 1)]
+        rows = [_scaled(row, of_others[own], self.features) for own, row in zip(classes, present)]
 
         def train(chosen):
             signs, some = (2 * classes[chosen] - 1).tolist(), [rows[at] for at in chosen]
@@ -158,7 +158,7 @@ class QualityClassifier:
                 drawn = drawn.where(F.col("draw") < draw)
                 break
         sample = map_batches(drawn, featurize, "draw long, label int, present binary").toArrow()
-        present = [row for part in sample["present"].chunks for row in Ragged.of_binary(part, "<i4")]
+        present = [*Ragged.of_binary(sample["present"].combine_chunks(), np.int32)]
         order = sample["draw"].to_numpy().argsort()
         return sample["label"].to_numpy()[order], [present[at] for at in order]
 

@@ -94,8 +94,8 @@ class QualityRules:
         repeats = 100 * counts["n_repeat_words"] > self.max_repeat_percent * counts["n_words"]
         scripts = [*map(main_script, texts.to_pylist())]
         bands = map(self._band, languages.to_pylist(), scripts)
-        banded = (measures[name] for name in ("chars_per_token", "fallback_share"))
-        reasons = np.array([*map(Band.breach, bands, *banded, measures["relative_entropy"])], object)
+        banded = map(measures.get, ("chars_per_token", "fallback_share", "relative_entropy"))
+        reasons = np.array([*map(Band.breach, bands, *banded)], object)
         reasons[repeats], reasons[is_short] = "n_repeat_words", "n_words"
         reasons = pa.array(reasons, pa.string())
         verdict = {"base_failed": is_short | repeats, "kept": reasons.is_null(), "reason": reasons}

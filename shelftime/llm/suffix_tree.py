@@ -98,7 +98,8 @@ class SuffixTreeLearner:
         found = found.sort_by([("depth", "ascending"), ("key", "ascending")])
         keys, parents, depths, counts = (column.to_numpy() for column in found.columns)
         tree = ContextTree(keys.view(np.uint64), parents.view(np.uint64), depths)
-        return Router(tree, n_shards, np.append(1, np.ceil(counts / n_tokens * n_shards)).astype(int))
+        n_parts = np.ceil(counts / n_tokens * n_shards).astype(int)
+        return Router(tree, n_shards, np.append(1, n_parts))
 
     def _test_level(self, shards: DataFrame, smoothing: Smoothing, depth: int) -> Smoothing:
         """Give each context of one depth the trust at which it diverges most, if that is enough."""
@@ -196,7 +197,7 @@ class SuffixTreeModel:
         return self._add_up(answers.sortWithinPartitions("batch", F.isnull("doc_ids"), "shard"))
 
     def _ask(self, docs: DataFrame) -> DataFrame:
-        """For each batch and shard, its pairs and their ``uses``; under a negative shard, its ids."""
+        """Each batch's pairs and their ``uses`` by shard, and under a negative shard its ids."""
         router, state_of = self.router, self.smoothing.states()
 
         def ask(batches):
@@ -230,7 +231,8 @@ class SuffixTreeModel:
                 for rows in parts:
                     if packed := rows["counts"][0].as_py():
                         shard, rows = Shard(packed, len(smoothing.tree)), rows.slice(1)
-                    found = [pairs and scores_of(shard, pairs) for pairs in rows["pairs"].to_pylist()]
+                    asked = rows["pairs"].to_pylist()
+                    found = [pairs and scores_of(shard, pairs) for pairs in asked]
                     yield *rows.select(["shard", "batch", "doc_ids", "uses"]).columns, found
 
         schema = "shard long, batch long, doc_ids array<long>, uses binary, scores binary"

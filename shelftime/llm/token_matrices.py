@@ -118,7 +118,7 @@ def read_matrices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segments_of(rows: DataFrame) -> DataFrame:
-    """One row per segment. A document's ``ids``, joined in the order of ``start``, are its tokens."""
+    """One row per segment. A document's ``ids``, in the order of ``start``, are its tokens."""
     offset, end = (F.col("cu_seqlens")[F.col("place") + step] for step in (0, 1))
     width = F.col("id_bytes")
     return rows.select("*", F.posexplode("doc_ids").alias("place", "doc_id")).select(

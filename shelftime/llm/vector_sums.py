@@ -38,8 +38,9 @@ def sum_vectors(
             yield [number], [pack_arrays(sum(unpack_arrays(value)[0] for value in packed))]
 
     slices = map_batches(frame, add_within_task, schema).repartition("slice")
+    sums = map_batches(slices.sortWithinPartitions("slice"), add_across_tasks, schema)
     total = np.zeros(size, np.int64)
     views = np.array_split(total, n_slices)
-    for row in map_batches(slices.sortWithinPartitions("slice"), add_across_tasks, schema).collect():
+    for row in sums.collect():
         views[row.slice][:] = unpack_arrays(bytes(row.counts))[0]
     return total

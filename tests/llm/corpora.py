@@ -20,7 +20,8 @@ CLASHING_NAMES = (
 def prose(seed, n_words):
     """A text of invented words that shares no long run with that of another seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 3))) for _ in range(n_words))
+    words = (chance.choices(SYLLABLES, k=chance.randint(1, 3)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def words_of(text):
@@ -68,7 +69,8 @@ def frame_of(spark, rows, n_partitions=3):
 
 def stored_rows(folder, table="documents", columns=("doc_id", "text")):
     """The rows of a stored table."""
-    return [*zip(*pq.read_table(f"{folder}/{table}.parquet", columns=[*columns]).to_pydict().values())]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=[*columns])
+    return [*zip(*rows.to_pydict().values())]
 
 
 def tokenizer_file(name):

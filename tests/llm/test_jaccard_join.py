@@ -1,4 +1,4 @@
-"""The similarity join against a comparison of all pairs, and its parts against their definitions."""
+"""The similarity join against a comparison of all pairs, and its parts by their definitions."""
 
 import random
 from collections import Counter

@@ -50,7 +50,8 @@ def assert_holds_every_token(pieces, dtype, encode):
         for piece in pieces
         for token in enumerate(np.frombuffer(piece.ids, dtype).tolist(), piece.start)
     )
-    assert found == Counter((key, *token) for key, text in ROWS for token in enumerate(encode(text)))
+    expected = ((doc_id, *token) for doc_id, text in ROWS for token in enumerate(encode(text)))
+    assert found == Counter(expected)
 
 
 @settings(deadline=None, derandomize=True)
@@ -121,13 +122,14 @@ def test_written_matrices_give_back_every_odd_row(spark, tmp_path, word_ids):
 
 
 @pytest.mark.market
-def test_the_packing_job_checksums_the_library_ids_and_shuffles_nothing(spark, market_dir, word_ids):
+def test_the_packing_job_has_the_library_ids_and_shuffles_nothing(spark, market_dir, word_ids):
     ids = {doc_id: np.array(word_ids(text), "<u4") for doc_id, text in stored_rows(market_dir)}
     packed = plans.harmonic_packing(spark, market_dir)
     assert "Exchange" not in plan_of(packed)
     pieces = packed.collect()
     for doc_id, start, length, checksum, doc_tokens, *_ in pieces:
-        assert (checksum, doc_tokens) == (zlib.crc32(ids[doc_id][start:][:length]), len(ids[doc_id]))
+        assert checksum == zlib.crc32(ids[doc_id][start:][:length])
+        assert doc_tokens == len(ids[doc_id])
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     assert padding_share(pieces, 4096) < 0.02
 
@@ -135,7 +137,7 @@ def test_the_packing_job_checksums_the_library_ids_and_shuffles_nothing(spark, m
 @pytest.mark.market
 def test_the_matrix_job_writes_the_library_ids(spark, market_dir, tmp_path):
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(plans.PIECE_MODEL))
-    ids = {key: np.array([*library.encode(text), 2], "<u2") for key, text in stored_rows(market_dir)}
+    ids = {key: np.uint16([*library.encode(text), 2]) for key, text in stored_rows(market_dir)}
     segments = plans.token_matrices(spark, market_dir, str(tmp_path)).collect()
     assert all(s.ids_crc32 == zlib.crc32(ids[s.doc_id][s.start :][: s.length]) for s in segments)
     assert sum(segment.length for segment in segments) == sum(map(len, ids.values()))

@@ -47,7 +47,8 @@ def test_each_stage_drops_exactly_what_was_planted_for_it(spark, tmp_path):
 
 @pytest.mark.parametrize("rows", [ROWS + ODD_ROWS, []], ids=["odd rows", "empty"])
 def test_the_clean_documents_end_up_packed(spark, tmp_path, rows):
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, write_tables(tmp_path, rows)).collect()}
+    pieces = corpus_pipeline.run(spark, write_tables(tmp_path, rows))
+    packed = {piece.doc_id for piece in pieces.collect()}
     assert packed & dict(ROWS).keys() == dict(CLEAN).keys() & dict(rows).keys()
 
 

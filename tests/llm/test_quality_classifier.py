@@ -55,10 +55,10 @@ def test_features_are_indicators_that_never_span_two_texts():
     texts, features = ["a b a b", "", "b", "b B", " "], NgramFeatures()
     together = [found.tolist() for found in features.present(pa.array(texts))]
     assert together == [next(features.present(pa.array([text]))).tolist() for text in texts]
-    assert [sum(at < features.n_word_slots for at in found) for found in together] == [4, 0, 1, 2, 0]
+    assert [sum(at < features.n_word_slots for at in row) for row in together] == [4, 0, 1, 2, 0]
 
 
-def test_ratios_count_all_examples_though_the_linear_model_sees_a_bounded_sample(spark, monkeypatch):
+def test_ratios_count_all_examples_though_the_linear_model_sees_a_sample(spark, monkeypatch):
     sizes = []
 
     def recording(rows, *rest):

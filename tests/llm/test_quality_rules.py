@@ -65,7 +65,7 @@ def test_counts_and_measures_of_odd_rows(spark):
     found = judge_documents(frame_of(spark, rows), rules).collect()
     assert_same_rows(
         [(*row[:7], *row[11:15]) for row in found],
-        [(key, *counts_of(text or ""), *fertility_of(text or "", *libraries)) for key, text in rows],
+        [(n, *counts_of(text or ""), *fertility_of(text or "", *libraries)) for n, text in rows],
     )
     assert not any(row.kept and row.base_failed for row in found)
     assert judge_documents(frame_of(spark, []), rules).collect() == []
@@ -96,7 +96,8 @@ def test_the_script_is_that_of_most_letters():
 def test_the_job_counts_right_and_its_bands_spare_good_documents(spark, market_dir):
     judged = plans.fertility_rules(spark, market_dir)
     assert plan_of(judged).count("judge(") == 1
-    found, quality = judged.collect(), dict(stored_rows(market_dir, "labels", ["doc_id", "quality"]))
+    found = judged.collect()
+    quality = dict(stored_rows(market_dir, "labels", ["doc_id", "quality"]))
     expected = [(doc_id, *counts_of(text)) for doc_id, text in stored_rows(market_dir)]
     assert_same_rows([row[:7] for row in found], expected)
     assert all(row.kept or row.base_failed for row in found if quality.get(row.doc_id) == 1)

@@ -23,8 +23,9 @@ def loads_of(placed, size="n_bytes"):
     for row in placed:
         shards[row.shard].append(row)
     assert all(sorted(row.slot for row in rows) == [*range(len(rows))] for rows in shards.values())
-    assert len({(row.text_crc32, row.shard) for row in placed}) == len({r.text_crc32 for r in placed})
-    return np.array([np.sum([(r[size], r.n_tokens, 1) for r in rows], 0) for rows in shards.values()])
+    assert len({(r.text_crc32, r.shard) for r in placed}) == len({r.text_crc32 for r in placed})
+    demands = ([(row[size], row.n_tokens, 1) for row in rows] for rows in shards.values())
+    return np.array([np.sum(rows, axis=0) for rows in demands])
 
 
 def test_a_group_goes_where_its_own_dimension_has_room():

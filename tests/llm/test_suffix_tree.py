@@ -103,7 +103,8 @@ def test_learning_from_odd_rows_or_nothing(spark, training):
 
 @pytest.mark.market
 def test_the_job_has_the_exact_base_score_and_beats_it_on_held_out_texts(spark, market_dir):
-    texts, rows = dict(stored_rows(market_dir)), plans.suffix_tree_scores(spark, market_dir).collect()
+    texts = dict(stored_rows(market_dir))
+    rows = plans.suffix_tree_scores(spark, market_dir).collect()
     held_out = {doc_id for doc_id in texts if zlib.crc32(b"%d" % doc_id) % 5 == 1}
     root = PlainTree(map(texts.get, texts.keys() - held_out), SuffixTreeLearner(max_depth=0))
     assert len(rows) == len(texts)
