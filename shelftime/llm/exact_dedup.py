@@ -23,10 +23,11 @@ from shelftime.llm.cuckoo import ContentIndex, Entry
 from shelftime.llm.documents import (
     LAST_ID,
     id_order,
-    ids_and_texts,
+    in_fixed_order,
     keep_rows,
     map_batches,
     text_hash,
+    whole_text,
 )
 from shelftime.llm.salting import SaltedGroups
 from shelftime.session import shuffle_partitions
@@ -69,8 +70,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 
 def _elect(docs: DataFrame, index_bytes: int, digest_of) -> DataFrame:
-    texts = ids_and_texts(docs).select("doc_id", text_hash(), "text")
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ENTRY)).first()[0] or 0
+    texts = in_fixed_order(docs).select("doc_id", text_hash(), "text")
+    n_bytes = docs.agg(F.sum(F.octet_length(whole_text()) + _BYTES_PER_ENTRY)).first()[0] or 0
     matched = _match_in_shards(_match_in_tasks(texts, index_bytes, digest_of), n_bytes, index_bytes)
     rows = materialize(matched.withColumn("row", F.monotonically_increasing_id()), "matches")
     key = ["digest", "first_in_task"]
