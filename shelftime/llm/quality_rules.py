@@ -70,10 +70,10 @@ SCRIPT_BANDS = {
 }
 # By language and script, so that a wrong language tag does not condemn a text in another script.
 LANGUAGE_BANDS = {
-    ("en", "Latin"): Band(1.9, 8.0, 0.05),
-    ("de", "Latin"): Band(1.7, 7.0, 0.05),
-    ("es", "Latin"): Band(1.7, 7.0, 0.05),
-    ("fr", "Latin"): Band(1.7, 7.0, 0.05),
+    ("en", "Latin"): Band(1.7, 8.0, 0.1),
+    ("de", "Latin"): Band(1.5, 7.0, 0.1),
+    ("es", "Latin"): Band(1.5, 7.0, 0.1),
+    ("fr", "Latin"): Band(1.5, 7.0, 0.1),
 }
 
 
