@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from shelftime.session import ship_package
 
 LAST_ID = 2**63 - 1
+TEXT_KEY = ["doc_id", "text_hash"]
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
 

@@ -5,14 +5,12 @@
    alone in all its subtries has no candidate, and goes no further.
 3. The other texts are put in *blocks* of bounded size, by the least id that they meet in any
    subtrie. Near copies thus mostly share a block, however many trees match them.
-4. A crowd that fills several blocks is searched for its *core*: the texts so near the crowd's usual
-   shingles that all of them must be linked. Those links are counted without forming any pair.
+4. In a crowd that fills several blocks, two exact bounds settle most pairs without forming them;
+   see ``crowds``.
 5. All other blocks that meet in a subtrie are searched two at a time, by a task that gets only the
    texts that meet. It sorts their labels, shortens the prefixes and verifies candidates exactly.
 
-So a pair is verified at most once, and no candidate pair crosses a shuffle. A crowd of close
-copies costs time in proportion to its size. Only a loose crowd costs time in proportion to its
-pairs, and that is shared among many tasks.
+So a pair is verified at most once, and no candidate pair crosses a shuffle.
 """
 
 import numpy as np
@@ -23,7 +21,8 @@ from pyspark.sql import functions as F
 
 from shelftime.llm.batches import Ragged, small_batches, sorted_groups
 from shelftime.llm.components import connected_components, least_connected
-from shelftime.llm.documents import ids_and_texts, keep_rows, map_batches, text_hash
+from shelftime.llm.crowds import CORE, LONER, UNCROWDED, assign_roles
+from shelftime.llm.documents import TEXT_KEY, ids_and_texts, keep_rows, map_batches, text_hash
 from shelftime.llm.lsh_forest import Forest
 from shelftime.llm.salting import SALTS, SaltedGroups
 from shelftime.storage import materialize
@@ -32,7 +31,6 @@ from shelftime.storage import materialize
 BLOCK_TEXTS = 400
 
 _SHINGLES_PER_TEXT = 1000
-_TEXT_KEY = ["doc_id", "text_hash"]
 
 
 class JaccardJoin:
@@ -50,11 +48,11 @@ class JaccardJoin:
         texts = ids_and_texts(docs).select("doc_id", text_hash(), "text")
         self._sketches = materialize(_sketch(texts, forest), "sketches")
         self._copies = SaltedGroups(self._sketches.dropna(subset="doc_id"), ["digest"], "doc_id")
-        first = F.min(F.struct(*_TEXT_KEY, "n_shingles", "subtries")).alias("first")
+        first = F.min(F.struct(*TEXT_KEY, "n_shingles", "subtries")).alias("first")
         distinct = self._copies.summarize(first, F.count("*").alias("n_copies"))
         self._distinct = materialize(distinct.select("*", "first.*").drop("first"), "distinct")
         members = _assign_blocks(materialize(_find_homes(self._distinct), "homes"), block_texts)
-        members = texts.join(members, _TEXT_KEY).dropDuplicates(_TEXT_KEY)
+        members = texts.join(members, TEXT_KEY).dropDuplicates(TEXT_KEY)
         self._members = materialize(members, "members")
 
     def classes(self) -> DataFrame:
@@ -81,13 +79,14 @@ class JaccardJoin:
 
     def _classes(self) -> DataFrame:
         schema = "doc_id long, text_hash long, n_near long, least long"
-        members = self._with_cores()
-        in_cores = members.where("in_core").selectExpr(*_TEXT_KEY, "n_at_home - n_copies", "least")
+        members = self._with_crowds_divided()
+        cores = members.where(F.col("role") == CORE)
+        in_cores = cores.selectExpr(*TEXT_KEY, "n_at_home - n_copies", "least")
         linked = self._search(members, _summarize_links, schema).union(in_cores)
         linked = materialize(linked, "linked")
         components = connected_components(linked.select("doc_id", "least")).toDF("doc_id", "least")
-        n_near = linked.groupBy(*_TEXT_KEY).agg(F.sum("n_near").alias("n_near"))
-        found = self._distinct.join(n_near, _TEXT_KEY, "left").join(components, "doc_id", "left")
+        n_near = linked.groupBy(*TEXT_KEY).agg(F.sum("n_near").alias("n_near"))
+        found = self._distinct.join(n_near, TEXT_KEY, "left").join(components, "doc_id", "left")
         by_digest = found.selectExpr(
             "digest",
             SALTS,
@@ -95,29 +94,18 @@ class JaccardJoin:
             "n_copies - 1 + coalesce(n_near, 0) AS n_links",
             "doc_id AS copy_of",
         )
-        named = self._copies.attach(by_digest).select(*_TEXT_KEY, "class_id", "n_links", "copy_of")
-        unnamed = self._sketches.where("doc_id IS NULL").selectExpr(*_TEXT_KEY, "0L AS n_links")
+        named = self._copies.attach(by_digest).select(*TEXT_KEY, "class_id", "n_links", "copy_of")
+        unnamed = self._sketches.where("doc_id IS NULL").selectExpr(*TEXT_KEY, "0L AS n_links")
         return named.unionByName(unnamed, allowMissingColumns=True)
 
-    def _with_cores(self) -> DataFrame:
-        """The members without their texts, after each core has become a home of its own."""
-        forest, crowded = self._forest, self._members.where("n_blocks > 1")
-        if crowded.count() == 0:
-            return self._members.drop("text")
-        unchanged = crowded.select(*_TEXT_KEY, "n_copies", "n_shingles", "subtries").schema
-
-        def find_cores(batches):
-            for _, parts in sorted_groups(batches, "block"):
-                rows = pa.concat_batches([*parts])
-                name, in_core = forest.core(forest.shingles(rows["text"]))
-                homes = np.where(in_core, name, rows["home"])
-                yield *rows.select(unchanged.names).columns, homes, in_core
-
-        blocks = crowded.repartition("block").sortWithinPartitions("block")
-        homes = map_batches(blocks, find_cores, f"{unchanged.toDDL()}, home long, in_core boolean")
-        regrouped = _assign_blocks(materialize(homes, "cores"), self._block_texts)
+    def _with_crowds_divided(self) -> DataFrame:
+        """The members without their texts, in blocks that each hold one role."""
+        crowded = self._members.where("n_blocks > 1")
         others = self._members.where("n_blocks = 1").drop("text")
-        return materialize(others.unionByName(regrouped), "blocks")
+        if crowded.count() == 0:
+            return others
+        roles = materialize(assign_roles(crowded, self._forest), "roles")
+        return materialize(others.unionByName(_assign_blocks(roles, self._block_texts)), "blocks")
 
     def _search(self, members: DataFrame, report, schema: str) -> DataFrame:
         """Search every two blocks that meet, and give what ``report`` makes of their links."""
@@ -137,9 +125,9 @@ class JaccardJoin:
                 yield [*map(np.concatenate, zip(*reports))]
 
         sent = members.join(_meetings(members), "block").where("arrays_overlap(subtries, at)")
-        sent = sent.join(self._members.select(*_TEXT_KEY, "text"), _TEXT_KEY)
+        sent = sent.join(self._members.select(*TEXT_KEY, "text"), TEXT_KEY)
         ends = ("least(block, other) AS low", "greatest(block, other) AS high")
-        sent = sent.selectExpr(*ends, "block", *_TEXT_KEY, "n_copies", "text")
+        sent = sent.selectExpr(*ends, "block", *TEXT_KEY, "n_copies", "text")
         sent = sent.repartition("low", "high").sortWithinPartitions("low", "high", "block")
         return map_batches(sent, search, schema)
 
@@ -166,36 +154,39 @@ def _find_homes(distinct: DataFrame) -> DataFrame:
         by_subtrie.attach(sizes.where("n_texts > 1"))
         .groupBy("doc_id")
         .agg(F.min("head").alias("home"), F.collect_set("subtrie").alias("subtries"))
-        .join(distinct.select(*_TEXT_KEY, "n_copies", "n_shingles"), "doc_id")
-        .withColumn("in_core", F.lit(False))
+        .join(distinct.select(*TEXT_KEY, "n_copies", "n_shingles"), "doc_id")
+        .withColumn("role", F.lit(UNCROWDED))
     )
 
 
 def _assign_blocks(homes: DataFrame, block_texts: int) -> DataFrame:
-    """Add each text's ``block``, and its home's ``n_blocks``, documents and ``least`` id."""
+    """Add each text's ``block``, and the blocks, documents and least id of its home and role."""
     load = F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_TEXT)))
-    members = SaltedGroups(homes, ["home"], "doc_id").with_totals(
+    members = SaltedGroups(homes, ["home", "role"], "doc_id").with_totals(
         F.ceil(load / (block_texts * _SHINGLES_PER_TEXT)).alias("n_blocks"),
         F.sum("n_copies").alias("n_at_home"),
         F.min("doc_id").alias("least"),
     )
     part = F.pmod(F.hash("doc_id"), F.col("n_blocks"))
-    return members.withColumn("block", F.xxhash64("home", part))
+    return members.withColumn("block", F.xxhash64("home", "role", part))
 
 
 def _meetings(members: DataFrame) -> DataFrame:
     """Each ``block``, each ``other`` one to search it with, and the subtries that they meet ``at``.
 
-    A core meets others as one party, so no two of its own blocks are ever brought together. Any
-    other block is a party by itself, and also meets itself where it has several texts.
+    A core meets others as one party, and so do all loners, so no two of their blocks are ever
+    brought together. Any other block is a party, and also meets itself where it has several texts.
     """
-    party = "IF(in_core, home, block) AS party"
-    leaves = members.selectExpr("explode(subtries) AS subtrie", party, "block", "in_core")
+    party = f"CASE role WHEN {CORE} THEN home WHEN {LONER} THEN 0 ELSE block END AS party"
+    leaves = members.selectExpr("explode(subtries) AS subtrie", party, "role", "block")
     present = leaves.groupBy(*leaves.columns).count()
-    others = present.selectExpr("subtrie", "party AS other_party", "block AS other")
+    others = present.drop("count").toDF("subtrie", "other_party", "other_role", "other")
+    may_link = f"""CASE
+        WHEN {LONER} IN (role, other_role) THEN {UNCROWDED} IN (role, other_role)
+        ELSE party != other_party OR count > 1 AND role != {CORE} END"""
     return (
         present.join(others.drop("other").distinct(), "subtrie")
-        .where("party != other_party OR count > 1 AND NOT in_core")
+        .where(may_link)
         .join(others, ["subtrie", "other_party"])
         .groupBy("block", "other")
         .agg(F.collect_list("subtrie").alias("at"))
@@ -204,7 +195,7 @@ def _meetings(members: DataFrame) -> DataFrame:
 
 def _summarize_links(texts: pa.RecordBatch, pairs: np.ndarray, _) -> list[np.ndarray]:
     """For each linked text, how many documents it is linked to and the least id connected to it."""
-    ids, hashes, n_copies = (texts[name].to_numpy() for name in (*_TEXT_KEY, "n_copies"))
+    ids, hashes, n_copies = (texts[name].to_numpy() for name in (*TEXT_KEY, "n_copies"))
     n_near = np.bincount(pairs.ravel(), n_copies[pairs[::-1].ravel()], len(ids)).astype(np.int64)
     ascending, ranks = np.unique(ids, return_inverse=True)
     least = ascending[least_connected(len(ascending), ranks[pairs])][ranks]

@@ -10,6 +10,7 @@ import pytest
 
 from shelftime.llm import jaccard_join, lsh_forest, plans
 from shelftime.llm.components import connected_components, least_connected
+from shelftime.llm.crowds import UNCROWDED
 from shelftime.llm.jaccard_join import JaccardJoin
 from shelftime.llm.lsh_forest import Forest, PrefixTries
 from tests.helpers import assert_same_rows
@@ -64,6 +65,7 @@ def planted_rows():
         *(numbered("chain", 10 * step, 10 * step + 100) for step in range(30)),
         *(numbered("edge", 0, n_words) for n_words in (83, 84, 104)),
         *(f"{prose('shared passage', 60)} {prose(n, 4 + n)}" for n in range(60)),
+        *(f"{prose('shared passage', 60)} {prose(n, 5 + n)}" for n in range(15, 60, 5)),
     ]
     return [*zip(chance.sample(range(-500, 500), len(texts)), texts)]
 
@@ -80,16 +82,21 @@ def test_links_and_classes_equal_brute_force_when_crowds_span_many_blocks(spark)
     assert_same_rows(join.keep_one_per_class().collect(), kept)
 
 
-def test_a_crowd_of_close_copies_is_counted_without_searching_its_pairs(spark, monkeypatch):
+def test_close_copies_and_a_shared_passage_need_no_search_of_their_pairs(spark, monkeypatch):
     def recording(members):
-        n_meetings.append((found := meetings(members)).count())
-        return found
+        crowded = members.where(members.role != UNCROWDED)
+        sizes.extend([crowded.count(), meetings(crowded).count()])
+        return meetings(members)
 
-    n_meetings, meetings, words = [], jaccard_join._meetings, words_of(prose("crowd", 120))
+    sizes, meetings, words = [], jaccard_join._meetings, words_of(prose("crowd", 120))
     monkeypatch.setattr(jaccard_join, "_meetings", recording)
     rows = [(n, " ".join([*words[: n % 120], f"edit{n}", *words[n % 120 :]])) for n in range(6000)]
-    found = JaccardJoin(frame_of(spark, rows), block_texts=50).classes().collect()
-    assert sorted(found) == [(n, 0, 5999, n) for n in range(6000)] and n_meetings == [0]
+    rows += [(n, f"{prose('passage', 60)} own{n} {prose(n, 16)}") for n in range(6000, 9000)]
+    found = sorted(JaccardJoin(frame_of(spark, rows), block_texts=50).classes().collect())
+    assert found[:6000] == [(n, 0, 5999, n) for n in range(6000)]
+    assert found[6000:] == [(n, n, 0, n) for n in range(6000, 9000)]
+    n_crowded, n_meetings = sizes
+    assert n_crowded > 8900 and n_meetings == 0
 
 
 def test_odd_rows(spark):
