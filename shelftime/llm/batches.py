@@ -107,6 +107,14 @@ def small_batches(
         n_slices = starts[-1] // n_bytes + 1
         for start, end in pairwise(run_offsets(starts[:-1] * n_slices // max(starts[-1], 1))):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and would each keep the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def sorted_groups(

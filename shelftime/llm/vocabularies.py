@@ -7,6 +7,7 @@ once and remembers it, which is several times faster than encoding every text in
 import base64
 import os
 import re
+import threading
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -21,13 +22,18 @@ import tokenizers
 
 from shelftime.llm.batches import Ragged, Words, split_words
 
-MEMO_BYTES = 40 << 20
+MEMO_BYTES = 24 << 20
+
+# A worker lets go of its encoders once no task has asked for one in this many seconds.
+IDLE_SECONDS = 20
 
 SPACE_MARK = "▁"
 
 _SPACE = ord(" ")
 _WORDS_PER_CALL = 20_000
 
+_idle_timers: list[threading.Timer] = []
+
 
 class Encoder(ABC):
     """Turns texts into token ids, remembering the most used words within ``MEMO_BYTES``."""
@@ -245,9 +251,19 @@ class Vocabulary:
 
     def encoder(self, kind: type[Encoder] | None = None) -> Encoder:
         """This process's encoder, which keeps its memo from one task to the next."""
+        _restart_idle_timer()
         return _encoder(kind or _ENCODERS[Path(self.name).suffix], self.content)
 
 
 @lru_cache(maxsize=2)
 def _encoder(kind: type[Encoder], content: bytes) -> Encoder:
     return kind(content)
+
+
+def _restart_idle_timer() -> None:
+    while _idle_timers:
+        _idle_timers.pop().cancel()
+    timer = threading.Timer(IDLE_SECONDS, _encoder.cache_clear)
+    timer.daemon = True
+    timer.start()
+    _idle_timers.append(timer)

@@ -1,6 +1,7 @@
 """Encoding word by word, and the merge agenda, against the tokenizer libraries on whole texts."""
 
 import hashlib
+import time
 from functools import cache
 
 import numpy as np
@@ -62,6 +63,15 @@ def test_forgetting_words_changes_no_ids(monkeypatch):
         assert_encodes_as_library(PieceEncoder, plans.PIECE_MODEL, [prose(seed, 300), "x" * 5000])
 
 
+def test_an_encoder_is_kept_between_tasks_but_not_while_idle(monkeypatch):
+    model = Vocabulary.read(plans.PIECE_MODEL)
+    first = model.encoder()
+    monkeypatch.setattr(vocabularies, "IDLE_SECONDS", 0.5)
+    assert Vocabulary.read(plans.PIECE_MODEL).encoder() is first
+    time.sleep(2)
+    assert model.encoder() is not first
+
+
 def test_a_run_of_spaces_that_overflows_the_library_is_encoded_without_loss():
     encoder, text = encoder_of(RankEncoder, plans.MULTILINGUAL_RANKS), " " * 3_000_000 + "a"
     assert encoder.library.decode(encoder.encode(pa.array([text])).values.tolist()) == text
