@@ -3,7 +3,8 @@
 A line that is frequent in the corpus but rare on its site stays, and so do repeats within a page.
 Only hashes of lines are shuffled, counted within each task first and keyed by host and line, so a
 huge site is spread like any other. A site cannot have more boilerplate lines than its mean lines
-per page over the ratio, so they fit in one row, which is then looked up for each page.
+per page over the ratio, so they fit in one sorted row. That row is looked up for each page, and
+searched by halving for each line.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,22 @@ def _lines() -> Column:
     return F.when(whole_text() != "", F.split(whole_text(), "\n")).otherwise(F.array())
 
 
+def _strides(length: Column) -> Column:
+    """The falling powers of two that a binary search of so many values steps by."""
+    powers = F.sequence(F.length(F.bin(length)) - 1, F.lit(0), F.lit(-1))
+    return F.transform(powers, lambda power: F.pow(2, power).cast("int"))
+
+
+def _is_among(key: Column, ascending: str, strides: str) -> Column:
+    """Whether a sorted array holds the key; false if either is null."""
+
+    def advance(place, stride):
+        return F.when(F.get(ascending, place + stride) <= key, place + stride).otherwise(place)
+
+    nearest = F.get(ascending, F.aggregate(strides, F.lit(0), advance))
+    return F.coalesce(nearest == key, F.lit(False))
+
+
 def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """``host``, ``line`` hash, ``n_pages`` and ``host_pages`` of each boilerplate line."""
     # Every page is given a blank line, so the count of that line is the host's page total.
@@ -57,16 +74,19 @@ def remove_boilerplate(
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1.")
     by_host = boilerplate_lines(pages, max_ratio, min_pages).groupBy(F.col("host").alias("site"))
-    by_host = materialize(by_host.agg(F.collect_list("line").alias("unwanted")), "boilerplate")
-    line_bytes = F.coalesce(F.sum(F.size("unwanted")) * 8, F.lit(0))
+    unwanted = F.sort_array(F.collect_list("line")).alias("unwanted")
+    by_host = by_host.agg(unwanted, _strides(F.count("*")).alias("strides"))
+    by_host = materialize(by_host, "boilerplate")
+    line_bytes = F.coalesce(F.sum(F.size("unwanted") + F.size("strides")) * 8, F.lit(0))
     n_bytes = by_host.agg(table_bytes(by_host) + line_bytes).first()[0]
     rows = pages.select("page_id", "host", "text")
     rows = look_up(rows, F.col("host"), by_host, n_bytes, ["page_id"]).withColumn("lines", _lines())
 
-    def is_wanted(line):
-        return ~F.coalesce(F.array_contains("unwanted", _line_key(line)), F.lit(False))
+    def if_wanted(line, key):
+        return F.when(~_is_among(key, "unwanted", "strides"), line)
 
-    return rows.withColumn("wanted", F.filter("lines", is_wanted)).select(
+    wanted = F.array_compact(F.zip_with("lines", F.transform("lines", _line_key), if_wanted))
+    return rows.withColumn("wanted", wanted).select(
         "page_id",
         "host",
         F.concat_ws("\n", "wanted").alias("text"),

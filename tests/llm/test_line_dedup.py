@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,18 @@ def test_lines_above_the_ratio_go_on_their_own_site_only(spark, request, join):
     assert remove_boilerplate(pages.limit(0)).collect() == []
 
 
+def test_sites_with_any_number_of_boilerplate_lines(spark, tmp_path):
+    def page(page_id, n_shared):
+        return "\n".join(f"shared {n}\nown {page_id} {n}" for n in range(n_shared))
+
+    sizes = [*range(1, 10), 63, 64, 65, 100_000]
+    pages = [(n, f"site {size}", page(n, size)) for size in sizes for n in range(3)]
+    table = pa.table([*zip(*pages)], ["page_id", "host", "text"])
+    pq.write_table(table, tmp_path / "pages.parquet")
+    found = remove_boilerplate(read_table(spark, str(tmp_path), "pages")).toArrow()
+    assert_same_rows(zip(*found.to_pydict().values()), [*cleaned(pages, MAX_RATIO, MIN_PAGES)])
+
+
 def test_only_visible_text_is_taken_from_a_page():
     markup = (
         "<!DOCTYPE html><title>T</title><style>p{}</style><SCRIPT>a='</p>'</script ><!-- <p>x -->"
