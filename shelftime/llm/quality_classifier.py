@@ -7,6 +7,7 @@ to probabilities. The model has a fixed size, so scoring is a map without a shuf
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from shelftime.llm.ngram_features import NgramFeatures
 from shelftime.llm.vector_sums import sum_vectors
 from shelftime.operators.lookup import broadcast_limit, table_bytes
 from shelftime.session import ship_package
-from shelftime.storage import materialize
+from shelftime.storage import ScratchTable, materialize
 
 _CALIBRATION_FOLDS = 4
 
@@ -94,9 +95,9 @@ class QualityClassifier:
         Null ids, null or other labels, and ids labelled both ways are ignored. If the sample lacks
         one of the classes, every text scores the smoothed share of label 1, which is 0.5 for none.
         """
-        examples = _labelled(docs, labels, label)
-        counts = self._count_ngrams(examples)
-        classes, present = self._sample(examples)
+        with _labelled(docs, labels, label) as examples:
+            counts = self._count_ngrams(examples)
+            classes, present = self._sample(examples)
         ratios, n_weights = self._log_ratios(counts), len(self.features) + 1
         n_bad, n_good = np.bincount(classes, minlength=2)
         if not n_bad or not n_good:
@@ -163,10 +164,17 @@ class QualityClassifier:
         return sample["label"].to_numpy()[order], [present[at] for at in order]
 
 
-def _labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+@contextmanager
+def _labelled(docs: DataFrame, labels: DataFrame, label: str) -> Iterator[DataFrame]:
+    """The labelled texts, for several passes. If joining them takes a shuffle, it is made once."""
     marks = labels.select(doc_id(), F.col(label).cast("int").alias("mark")).where("mark IN (0, 1)")
     by_id = marks.groupBy("doc_id").agg(F.min("mark").alias("label"), F.max("mark").alias("most"))
     clear = materialize(by_id.where("label = most").drop("most"), "labels")
     if clear.agg(table_bytes(clear)).first()[0] <= broadcast_limit(docs.sparkSession):
-        clear = F.broadcast(clear)
-    return ids_and_texts(docs).join(clear, "doc_id")
+        yield ids_and_texts(docs).join(F.broadcast(clear), "doc_id")
+        return
+    examples = ScratchTable(ids_and_texts(docs).join(clear, "doc_id"), "labelled")
+    try:
+        yield examples.read()
+    finally:
+        examples.discard()

@@ -91,6 +91,20 @@ def test_unusable_labels_and_the_layout_of_the_rows_change_nothing(spark, model)
     assert (again.weights == model.weights).all() and again.slope == model.slope
 
 
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_labels_too_many_to_broadcast_cost_one_pass_over_the_documents(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = frame_of(spark, ROWS).select("doc_id", "text")
+    SMALL.fit(docs.mapInArrow(counting, docs.schema), labels_of(spark, LABELS))
+    assert n_read.value == len(ROWS)
+
+
 def test_odd_rows_are_learned_from_and_scored(spark, model):
     docs = frame_of(spark, ODD_ROWS)
     for fitted in (model, SMALL.fit(docs, labels_of(spark, [(n, n % 2) for n in range(102)]))):
