@@ -54,11 +54,14 @@ def task_numbers() -> Iterator[int]:
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, unchanged, for each ``doc_id`` and ``text_hash`` in ``chosen``."""
+    """One row of ``docs``, unchanged, for each ``doc_id`` and ``text_hash`` in ``chosen``.
+
+    Repeated rows are merged before the join, so each task sends at most one of them.
+    """
     key = ["id", "text_hash"]
     rows = docs.select(id_order().alias("id"), text_hash(), F.struct("*").alias("row"))
     wanted = chosen.select(id_order().alias("id"), "text_hash")
-    return rows.join(wanted, key, "left_semi").dropDuplicates(key).select("row.*")
+    return rows.dropDuplicates(key).join(wanted, key, "left_semi").select("row.*")
 
 
 def map_batches(frame: DataFrame, function: BatchFunction, schema: str) -> DataFrame:

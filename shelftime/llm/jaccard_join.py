@@ -52,7 +52,7 @@ class JaccardJoin:
         distinct = self._copies.summarize(first, F.count("*").alias("n_copies"))
         self._distinct = materialize(distinct.select("*", "first.*").drop("first"), "distinct")
         members = _assign_blocks(materialize(_find_homes(self._distinct), "homes"), block_texts)
-        members = texts.join(members, TEXT_KEY).dropDuplicates(TEXT_KEY)
+        members = texts.dropDuplicates(TEXT_KEY).join(members, TEXT_KEY)
         self._members = materialize(members, "members")
 
     def classes(self) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelftime import llm
+from shelftime.llm.documents import keep_rows, text_hash
 from shelftime.llm.salting import SaltedGroups
 from shelftime.llm.token_matrices import read_matrices
 from shelftime.storage import materialize
+from tests.helpers import plan_of
 from tests.llm.corpora import ODD_ROWS, frame_of, prose
 
 CLEAN = [(1000 + n, prose(n, 150)) for n in range(60)]
@@ -69,3 +71,13 @@ def test_a_group_of_a_third_of_the_rows_meets_its_totals_in_many_tasks(spark, se
     found = counted.select("key", "size", F.spark_partition_id()).collect()
     assert sorted(size for _, size, _ in found) == [1] * 2000 + [1000] * 1000
     assert len({task for key, _, task in found if key == -1}) >= 6
+
+
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_a_row_that_fills_a_third_of_the_table_is_merged_before_any_shuffle(spark):
+    ids = spark.range(3000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id")
+    docs = ids.selectExpr("doc_id", "string(doc_id) AS text")
+    chosen = materialize(docs.select("doc_id", text_hash()).distinct(), "chosen")
+    kept = keep_rows(docs, chosen)
+    assert "partial_first" in plan_of(kept).partition("Range")[0].rpartition("Exchange")[2]
+    assert plan_of(kept).count("Exchange") == 2 and len(kept.collect()) == 2001
