@@ -4,7 +4,7 @@ A line that is frequent in the corpus but rare on its site stays, and so do repe
 Only hashes of lines are shuffled, counted within each task first and keyed by host and line, so a
 huge site is spread like any other. A site cannot have more boilerplate lines than its mean lines
 per page over the ratio, so they fit in one sorted row. That row is looked up for each page, and
-searched by halving for each line.
+if it is long, searched by halving for each line.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +19,13 @@ MAX_RATIO = 0.1
 MIN_PAGES = 3
 
 _PADDING = " \t\r\f\v"
+# Up to this many values, a scan is faster than a binary search.
+_MAX_SCANNED = 256
 
 
 def _line_key(line: Column) -> Column:
-    """The hash of a line without its padding, or null if it is blank."""
-    trimmed = F.btrim(line, F.lit(_PADDING))
-    return F.when(trimmed != "", F.xxhash64(trimmed))
+    """The hash of a line without its padding."""
+    return F.xxhash64(F.btrim(line, F.lit(_PADDING)))
 
 
 def _lines() -> Column:
@@ -38,13 +39,14 @@ def _strides(length: Column) -> Column:
 
 
 def _is_among(key: Column, ascending: str, strides: str) -> Column:
-    """Whether a sorted array holds the key; false if either is null."""
+    """Whether a sorted array holds the key; false if the array is null."""
 
     def advance(place, stride):
         return F.when(F.get(ascending, place + stride) <= key, place + stride).otherwise(place)
 
     nearest = F.get(ascending, F.aggregate(strides, F.lit(0), advance))
-    return F.coalesce(nearest == key, F.lit(False))
+    found = F.when(F.size(ascending) > _MAX_SCANNED, nearest == key)
+    return F.coalesce(found, F.array_contains(ascending, key), F.lit(False))
 
 
 def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
@@ -56,7 +58,8 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> Dat
     counts = materialize(counts.where(F.col("n_pages") >= min_pages), "line-counts")
     by_host = SaltedGroups(counts, ["host"], "line")
     shares = by_host.with_totals(F.max("n_pages").alias("host_pages"))
-    return shares.dropna(subset="line").where(F.col("n_pages") / F.col("host_pages") > max_ratio)
+    shares = shares.where(F.col("line") != _line_key(F.lit("")))
+    return shares.where(F.col("n_pages") / F.col("host_pages") > max_ratio)
 
 
 def remove_boilerplate(

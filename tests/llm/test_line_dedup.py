@@ -56,7 +56,7 @@ def test_sites_with_any_number_of_boilerplate_lines(spark, tmp_path):
     def page(page_id, n_shared):
         return "\n".join(f"shared {n}\nown {page_id} {n}" for n in range(n_shared))
 
-    sizes = [*range(1, 10), 63, 64, 65, 100_000]
+    sizes = [*range(1, 10), 63, 64, 65, 256, 257, 511, 512, 513, 100_000]
     pages = [(n, f"site {size}", page(n, size)) for size in sizes for n in range(3)]
     table = pa.table([*zip(*pages)], ["page_id", "host", "text"])
     pq.write_table(table, tmp_path / "pages.parquet")
