@@ -87,14 +87,18 @@ class ContextTree:
         """The node of each token as a context by itself, or the root if it is none."""
         return np.maximum(self._keys.get_indexer(tokens), ROOT)
 
-    def longest_suffixes(self, tokens: Tokens) -> np.ndarray:
-        """The deepest node that matches what precedes each token."""
-        places = np.arange(len(tokens.previous))
+    def descend(self, tokens: Tokens, max_depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The deepest node that matches what precedes each token.
+
+        Also gives the key of the next longer context, or 0 if there is none up to ``max_depth``.
+        """
+        places, exits = np.arange(len(tokens.previous)), np.zeros(len(tokens.previous), np.uint64)
         keys, found = np.zeros(len(places), np.uint64), np.full(len(places), ROOT, np.int32)
-        for depth in range(1, self.depths[-1] + 1):
+        for depth in range(1, max_depth + 1):
             keys, can_grow = tokens.lengthen(keys, places, depth)
             nodes = self._keys.get_indexer(keys)
             matches = nodes > ROOT
             found[places[matches]] = nodes[matches]
+            exits[places[~matches]] = keys[~matches]
             places, keys = places[matches & can_grow], keys[matches & can_grow]
-        return found
+        return found, exits

@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 
 from shelftime.llm.batches import pack_arrays, run_offsets, unpack_arrays
-from shelftime.llm.context_tree import ROOT, ContextTree, Tokens
+from shelftime.llm.context_tree import ROOT, ContextTree
 
 
 @dataclass(frozen=True, eq=False)
@@ -26,14 +26,14 @@ class Router:
     n_shards: int
     n_parts: np.ndarray
 
-    def parcels(self, tokens: Tokens, states: np.ndarray) -> Iterator[tuple]:
-        """For each shard: its number, its distinct pairs, their counts, and their places.
+    def parcels(self, tokens: np.ndarray, codes: np.ndarray, states: np.ndarray) -> Iterator[tuple]:
+        """For each shard: its number, its distinct pairs of ``tokens[codes]``, and their counts.
 
         The pairs are three arrays: the tokens, how many states each has, and those states.
         """
-        codes, n_nodes = tokens.codes.values, len(self.tree)
-        n_parts = self.n_parts[self.tree.nodes_of(tokens.distinct)]
-        first_shards = (tokens.distinct % np.uint64(self.n_shards)).astype(np.int64)
+        n_nodes = len(self.tree)
+        n_parts = self.n_parts[self.tree.nodes_of(tokens)]
+        first_shards = (tokens % np.uint64(self.n_shards)).astype(np.int64)
         shards = (first_shards[codes] + self.tree.branches[states] % n_parts[codes]) % self.n_shards
         shards = shards.astype(np.min_scalar_type(self.n_shards))
         keys = codes.astype(np.int64) * n_nodes + states
@@ -44,9 +44,9 @@ class Router:
             by_pair = run_offsets(keys[places])
             pair_codes, pair_states = np.divmod(keys[places[by_pair[:-1]]], n_nodes)
             by_token = run_offsets(pair_codes)
-            hashes = tokens.distinct[pair_codes[by_token[:-1]]]
+            hashes = tokens[pair_codes[by_token[:-1]]]
             pairs = hashes, np.diff(by_token).astype(np.int32), pair_states.astype(np.int32)
-            yield int(shards[places[0]]), pairs, np.diff(by_pair).astype(np.int32), places
+            yield int(shards[places[0]]), pairs, np.diff(by_pair).astype(np.int32)
 
 
 class Shard:
@@ -94,6 +94,14 @@ def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
+def own_shares(totals, n_followers, counts, discount: float, left_out: int = 0):
+    """At full trust: what a context gives a token by itself, and what it so gives all tokens."""
+    totals = np.maximum(totals - left_out, 1)
+    n_followers = n_followers - (counts == 1) * left_out
+    to_token = np.maximum(counts - left_out - discount, 0) / totals
+    return to_token, 1 - discount * n_followers / totals
+
+
 @dataclass(frozen=True, eq=False)
 class Smoothing:
     """Turns counts into probabilities. The arrays have one value per node.
@@ -124,11 +132,9 @@ class Smoothing:
         return (token_counts - left_out + 0.5) / total
 
     def own_shares(self, nodes: np.ndarray, counts: np.ndarray, left_out: int = 0):
-        """At full trust: what a node gives a token by itself, and what it so gives all tokens."""
-        totals = np.maximum(self.totals[nodes] - left_out, 1)
-        n_followers = self.n_followers[nodes] - (counts == 1) * left_out
-        to_token = np.maximum(counts - left_out - self.discount, 0) / totals
-        return to_token, 1 - self.discount * n_followers / totals
+        """``own_shares`` of these nodes."""
+        totals, n_followers = self.totals[nodes], self.n_followers[nodes]
+        return own_shares(totals, n_followers, counts, self.discount, left_out)
 
     def probabilities(
         self,

@@ -3,27 +3,42 @@
 A context is retained if the tokens that follow it diverge enough from what its suffix predicts.
 Each token is scored in the state of its longest retained suffix.
 
-Only contexts above a minimum share of the tokens are tested, so the tree has a bounded size and
-goes to every task. The counts of what follows each context cover every token of the corpus. They
-grow with it, and stay in shards: a batch of texts sends each shard the distinct pairs of token and
-state that it needs, and adds up the answers.
+Every context that occurs often enough is tested, so the tree grows with the corpus and stays in
+shards of whole subtrees. Contexts that would overload such a shard form the trunk. Its nodes go to
+every task, and its counts lie in shards by token. Both to learn and to score, a shard of subtrees
+asks those for the trunk's probabilities of its tokens, and refines them by its own contexts.
 """
 
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from shelftime.llm.batches import pack_arrays, small_batches, sorted_groups, unpack_arrays
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from shelftime.llm.batches import (
+    pack_arrays,
+    release_memory,
+    run_offsets,
+    small_batches,
+    sorted_distinct,
+    sorted_groups,
+    unpack_arrays,
+)
 from shelftime.llm.context_tree import ROOT, ContextTree, Tokens
 from shelftime.llm.documents import ids_and_texts, in_fixed_order, map_batches, task_numbers
 from shelftime.llm.next_tokens import EMPTY_SHARD, Router, Shard, Smoothing
+from shelftime.llm.subtrees import Level, TrunkChances, WindowRouter, grow_levels, refine
 from shelftime.llm.vector_sums import sum_vectors
 from shelftime.session import shuffle_partitions
-from shelftime.storage import materialize
+from shelftime.storage import ScratchTable, materialize
 
 # The weights that a context may give its own counts.
 TRUST_LEVELS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.75, 1.0)
@@ -33,54 +48,64 @@ _MIN_TASK_BYTES = 2 << 20
 _BYTES_PER_TOKEN = 6
 # Divergences are added as integers, so that they do not depend on the order of the tasks.
 _UNITS_PER_NAT = 1 << 14
+# These decide where a context is kept and how a token is sent, never what is tested.
+_TRUNK_SHARE_OF_SHARD = 0.25
+_MIN_TRUNK_SHARE = 2e-5
+_N_COMMON_TOKENS = 1 << 18
+# Texts are scored in this many parts, so that only one part's windows are on disk at a time.
+_N_PASSES = 2
 
 
 @dataclass(frozen=True)
 class SuffixTreeLearner:
     """The settings of a fit.
 
-    A context of up to ``max_depth`` tokens is tested if it precedes ``min_share`` of the training
-    tokens and at least ``min_count``. So the tree has at most ``2 * max_depth / min_share`` nodes.
+    Every context of up to ``max_depth`` tokens that occurs at least ``min_count`` times is tested.
     It is retained if its count times the Kullback-Leibler divergence from its suffix is at least
     ``min_divergence`` nats. The divergence is a leave-one-out estimate, since over a large
     vocabulary any small sample seems to diverge.
     """
 
     max_depth: int = 4
-    min_share: float = 2e-5
     min_count: int = 5
     min_divergence: float = 2.0
     discount: float = 0.75
     tokens_per_shard: int = 1 << 21
 
     def __post_init__(self):
-        if self.min_share <= 0 or not 0 < self.discount <= 1:
-            raise ValueError("Need min_share > 0 and 0 < discount <= 1.")
+        if not 0 < self.discount <= 1:
+            raise ValueError("Need 0 < discount <= 1.")
 
     def fit(self, docs: DataFrame) -> "SuffixTreeModel":
         """Learn from every row, repeated ones each time. Without rows, all tokens are unknown."""
-        texts = ids_and_texts(docs).select("text")
-        n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+        texts = ids_and_texts(docs)
+        n_bytes = _size_of(texts)
         # A small batch finds nearly every context frequent, so small partitions are joined.
         texts = texts.coalesce(2 * n_bytes // _BATCH_BYTES + 1)
-        n_shards = n_bytes // (_BYTES_PER_TOKEN * self.tokens_per_shard) + 1
+        shard_bytes = _BYTES_PER_TOKEN * self.tokens_per_shard
+        n_shards = n_bytes // shard_bytes + 1
         n_tasks = min(shuffle_partitions(docs.sparkSession), n_bytes // _MIN_TASK_BYTES + 1)
-        router = self._find_candidates(texts, n_shards + -n_shards % n_tasks)
-        shards = materialize(_count_next_tokens(texts, router), "next-tokens")
+        router = self._find_trunk(texts, n_shards + -n_shards % n_tasks)
+        shards = _store(_count_next_tokens(texts, router), "next-tokens")
         totals, n_followers = _node_totals(shards, router.tree)
         no_trust = np.zeros(len(router.tree))
         smoothing = Smoothing(router.tree, totals, n_followers, no_trust, self.discount)
         for depth in range(1, router.tree.depths[-1] + 1):
             smoothing = self._test_level(shards, smoothing, depth)
-        return SuffixTreeModel(shards, router, smoothing)
+        common = _common_tokens(shards, smoothing, router.n_shards)
+        windows = WindowRouter(router.tree, router.n_shards, self.max_depth, common)
+        trunk = Trunk(shards, router, smoothing, windows)
+        subtrees = _store(self._grow_subtrees(texts, trunk), "subtrees")
+        return SuffixTreeModel(trunk, subtrees, shard_bytes)
 
-    def _find_candidates(self, texts: DataFrame, n_shards: int) -> Router:
-        """A tree that has every context of ``min_share``, found in one pass.
+    def _find_trunk(self, texts: DataFrame, n_shards: int) -> Router:
+        """A tree that has every context whose share of the tokens would overload a shard.
 
         Batches report their contexts of half that share. What they leave unreported is less than
         half the share of all tokens, so the reports of a frequent context add up to the other half.
         """
-        half_share, max_depth = self.min_share / 2, self.max_depth
+        half_share = max(_TRUNK_SHARE_OF_SHARD / n_shards, _MIN_TRUNK_SHARE) / 2
+        max_depth = self.max_depth
 
         def report(batches):
             for batch in small_batches(batches, n_bytes=_BATCH_BYTES):
@@ -102,7 +127,7 @@ class SuffixTreeLearner:
         return Router(tree, n_shards, np.append(1, n_parts))
 
     def _test_level(self, shards: DataFrame, smoothing: Smoothing, depth: int) -> Smoothing:
-        """Give each context of one depth the trust at which it diverges most, if that is enough."""
+        """Give the trunk's contexts of one depth their trust."""
         tree, level = smoothing.tree, smoothing.tree.level(depth)
 
         def divergences(batches):
@@ -113,32 +138,89 @@ class SuffixTreeLearner:
                 by_suffix = smoothing.probabilities(shard, places, overall, tree.parents[nodes], 1)
                 to_token, to_all = smoothing.own_shares(nodes, counts, 1)
                 lift = to_token / by_suffix - to_all
-                gains = (counts * np.log1p(trust * lift) for trust in TRUST_LEVELS)
-                sums = [np.bincount(nodes - level.start, gain, len(level)) for gain in gains]
-                yield np.rint(np.concatenate(sums) * _UNITS_PER_NAT).astype(np.int64)
+                sums = _divergences(nodes - level.start, counts, lift, len(level))
+                yield np.rint(sums.ravel() * _UNITS_PER_NAT).astype(np.int64)
 
         nats = sum_vectors(shards, divergences, len(TRUST_LEVELS) * len(level)) / _UNITS_PER_NAT
         nats = nats.reshape(len(TRUST_LEVELS), len(level))
-        least = max(self.min_count, self.min_share * smoothing.totals[ROOT])
-        retained = (smoothing.totals[level] >= least) & (nats.max(axis=0) >= self.min_divergence)
         trust = smoothing.trust.copy()
-        trust[level] = np.take(TRUST_LEVELS, nats.argmax(axis=0)) * retained
+        trust[level] = self._best_trust(nats) * (smoothing.totals[level] >= self.min_count)
         return replace(smoothing, trust=trust)
 
+    def _best_trust(self, nats: np.ndarray) -> np.ndarray:
+        """The trust at which each context diverges most, or none if that is not enough."""
+        retained = nats.max(axis=0) >= self.min_divergence
+        return np.take(TRUST_LEVELS, nats.argmax(axis=0)) * retained
+
+    def _grow_subtrees(self, texts: DataFrame, trunk: "Trunk") -> DataFrame:
+        """Each shard's ``levels`` of retained contexts beyond the trunk."""
+        router, state_of = trunk.windows, trunk.smoothing.states()
+
+        def send(batches):
+            for batch in small_batches(batches, n_bytes=_BATCH_BYTES):
+                yield [*zip(*router.parcels(batch))]
+
+        def trust_of(*entries):
+            return self._best_trust(_divergences(*entries))
+
+        def grow(shard, parcels, answers):
+            by_trunk = TrunkChances(answers["answer"].to_pylist(), state_of)
+            parts = (
+                (windows.tokens, router.trunk.depths[windows.nodes], by_trunk.of(windows)[1])
+                for windows in map(router.unpack, parcels["windows"].to_pylist())
+            )
+            columns = [np.concatenate(column, axis=-1) for column in zip(*parts)]
+            levels = grow_levels(*columns, self.min_count, self.discount, trust_of)
+            yield shard, [*levels]
+
+        parcels = map_batches(texts, send, "shard int, windows binary")
+        parcels = _dealt_in_turn(parcels, router.n_shards)
+        answers = _dealt_in_turn(trunk.answers(parcels, left_out=1), router.n_shards)
+        return _map_shards(parcels, answers, grow, "shard int, levels array<binary>")
+
+
+def _store(frame: DataFrame, purpose: str) -> DataFrame:
+    """``materialize``, with Spark freeing the shuffle files at once instead of at some later time.
+
+    That takes a setting, which is made in a copy of the session to leave other jobs alone.
+    """
+    spark, view = frame.sparkSession, f"stored_{uuid.uuid4().hex}"
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    sibling.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    frame.createGlobalTempView(view)
+    try:
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        return ScratchTable(sibling.table(f"{database}.{view}"), purpose).read(spark)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _size_of(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+
+
+def _divergences(nodes: np.ndarray, counts: np.ndarray, lift: np.ndarray, n_nodes: int):
+    """For each level of trust, the nats that each node gains on its suffix."""
+    gains = (counts * np.log1p(trust * lift) for trust in TRUST_LEVELS)
+    return np.stack([np.bincount(nodes, gain, n_nodes) for gain in gains])
+
 
 def _count_next_tokens(texts: DataFrame, router: Router) -> DataFrame:
     def count(batches):
         for batch in small_batches(batches, n_bytes=_BATCH_BYTES):
             tokens = Tokens.of(batch["text"])
-            parcels = router.parcels(tokens, router.tree.longest_suffixes(tokens))
-            yield [*zip(*((shard, pack_arrays(*pairs, n)) for shard, pairs, n, _ in parcels))]
+            nodes, _ = router.tree.descend(tokens, router.tree.depths[-1])
+            parcels = router.parcels(tokens.distinct, tokens.codes.values, nodes)
+            yield [*zip(*((shard, pack_arrays(*pairs, n)) for shard, pairs, n in parcels))]
 
     def merge(batches):
         for (shard,), parts in sorted_groups(batches, "shard"):
             parcels = (parcel for part in parts for parcel in part["counts"].to_pylist())
             yield [shard], [Shard.merge(parcels, router.tree)]
 
-    schema = "shard long, counts binary"
+    schema = "shard int, counts binary"
     parcels = _dealt_in_turn(map_batches(texts, count, schema), router.n_shards)
     return map_batches(parcels.sortWithinPartitions("shard"), merge, schema)
 
@@ -146,8 +228,20 @@ def _count_next_tokens(texts: DataFrame, router: Router) -> DataFrame:
 def _dealt_in_turn(rows: DataFrame, n_shards: int) -> DataFrame:
     """Gives every task equally many shards, which hashing so few keys would not."""
     n_tasks = min(shuffle_partitions(rows.sparkSession), n_shards)
-    task = F.expr(f"int(pmod(IF(shard < 0, xxhash64(shard), shard), {n_tasks}))")
-    return rows.repartitionById(n_tasks, task)
+    return rows.repartitionById(n_tasks, "shard")
+
+
+def _map_shards(parcels: DataFrame, others: DataFrame, rows_of: Callable, schema: str) -> DataFrame:
+    """The rows that a function makes of each shard that has parcels, from both dealt tables."""
+    struct = StructType.fromDDL(schema)
+    fields = to_arrow_schema(struct)
+
+    def table_of(key, left, right):
+        rows = [*rows_of(key[0].as_py(), left, right)] if len(left) else []
+        release_memory()
+        return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+    return parcels.groupBy("shard").cogroup(others.groupBy("shard")).applyInArrow(table_of, struct)
 
 
 def _shards_in(batches: Iterable[pa.RecordBatch], tree: ContextTree) -> Iterator[Shard]:
@@ -170,60 +264,39 @@ def _node_totals(shards: DataFrame, tree: ContextTree) -> tuple[np.ndarray, np.n
     return totals, n_followers
 
 
-@dataclass(frozen=True, eq=False)
-class SuffixTreeModel:
-    """A fitted tree, with a table of its ``shards`` of counts."""
+def _common_tokens(shards: DataFrame, smoothing: Smoothing, n_shards: int) -> np.ndarray:
+    """The tokens that are worth a short code, most frequent first."""
 
-    shards: DataFrame
-    router: Router
-    smoothing: Smoothing
+    def report(batches):
+        for shard in _shards_in(batches, smoothing.tree):
+            counts = smoothing.token_counts(shard, shard.tokens)
+            top = np.argsort(-counts)[: _N_COMMON_TOKENS // n_shards + 1]
+            yield shard.tokens[top].view(np.int64), counts[top]
 
-    @property
-    def train_tokens(self) -> int:
-        """How many tokens the model learned from."""
-        return int(self.smoothing.totals[ROOT])
+    found = map_batches(shards, report, "token long, n long").toArrow()
+    found = found.sort_by([("n", "descending"), ("token", "ascending")])
+    return pd.unique(found["token"].to_numpy()).view(np.uint64)
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Every row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-        ``score`` is the log10 probability of the whole text and its end, and ``base_score`` that
-        of the root alone. ``n_known`` counts the tokens seen in training. A null or empty text is
-        just its end. Null and repeated ids pass through, one result for each row.
-        """
-        questions = self._ask(docs).unionByName(self.shards, allowMissingColumns=True)
-        questions = _dealt_in_turn(questions, self.router.n_shards)
-        answers = self._answer(questions.sortWithinPartitions("shard", F.isnull("counts")))
-        answers = answers.repartition("batch")
-        return self._add_up(answers.sortWithinPartitions("batch", F.isnull("doc_ids"), "shard"))
+@dataclass(frozen=True, eq=False)
+class Trunk:
+    """The root and the most frequent contexts, with a table of their ``shards`` of counts."""
 
-    def _ask(self, docs: DataFrame) -> DataFrame:
-        """Each batch's pairs and their ``uses`` by shard, and under a negative shard its ids."""
-        router, state_of = self.router, self.smoothing.states()
+    shards: DataFrame
+    router: Router
+    smoothing: Smoothing
+    windows: WindowRouter
 
-        def ask(batches):
-            for number, batch in zip(task_numbers(), small_batches(batches, n_bytes=_BATCH_BYTES)):
-                tokens = Tokens.of(batch["text"])
-                states, texts = state_of[router.tree.longest_suffixes(tokens)], tokens.codes
-                text_of = texts.row_numbers()
-                rows = [
-                    (shard, number, None, pack_arrays(*pairs), pack_arrays(counts, text_of[places]))
-                    for shard, pairs, counts, places in router.parcels(tokens, states)
-                ]
-                yield [*zip((-1 - number, number, batch["doc_id"].to_pylist(), None, None), *rows)]
-
-        schema = "shard long, batch long, doc_ids array<long>, pairs binary, uses binary"
-        return map_batches(in_fixed_order(docs), ask, schema)
-
-    def _answer(self, questions: DataFrame) -> DataFrame:
-        """The same rows with each token's count and each pair's score in place of the pairs."""
+    def answers(self, parcels: DataFrame, left_out: int = 0) -> DataFrame:
+        """For each shard of dealt windows, the rows that make up its ``TrunkChances``."""
         smoothing = self.smoothing
 
-        def scores_of(shard, pairs):
+        def answer_to(shard, pairs):
             tokens, n_states, states = unpack_arrays(pairs)
             counts = smoothing.token_counts(shard, tokens)
             by_pair = (np.repeat(values, n_states) for values in (shard.places_of(tokens), counts))
-            scores = np.log10(smoothing.probabilities(shard, *by_pair, states))
-            return pack_arrays(counts, n_states, scores.astype(np.float32))
+            chances = smoothing.probabilities(shard, *by_pair, states, left_out)
+            return pack_arrays(tokens, n_states, states, counts, chances)
 
         def answer(batches):
             for _, parts in sorted_groups(batches, "shard"):
@@ -232,29 +305,124 @@ class SuffixTreeModel:
                     if packed := rows["counts"][0].as_py():
                         shard, rows = Shard(packed, len(smoothing.tree)), rows.slice(1)
                     asked = rows["pairs"].to_pylist()
-                    found = [pairs and scores_of(shard, pairs) for pairs in asked]
-                    yield *rows.select(["shard", "batch", "doc_ids", "uses"]).columns, found
+                    yield rows["asker"], [answer_to(shard, pairs) for pairs in asked]
 
-        schema = "shard long, batch long, doc_ids array<long>, uses binary, scores binary"
-        return map_batches(questions, answer, schema)
+        questions = self._ask(parcels).unionByName(self.shards, allowMissingColumns=True)
+        questions = _dealt_in_turn(questions, self.router.n_shards)
+        questions = questions.sortWithinPartitions("shard", F.isnull("counts"))
+        return map_batches(questions, answer, "shard int, answer binary")
 
-    def _add_up(self, answers: DataFrame) -> DataFrame:
-        smoothing = self.smoothing
+    def _ask(self, parcels: DataFrame) -> DataFrame:
+        """The distinct pairs of token and state in each shard of windows, by shard of counts."""
+        router, heads, state_of = self.router, self.windows.heads, self.smoothing.states()
+
+        def questions_of(asker, parts):
+            needed = (heads(parcel.as_py()) for part in parts for parcel in part["windows"])
+            hashes, nodes = map(np.concatenate, zip(*needed))
+            codes, tokens = pd.factorize(hashes)
+            distinct = sorted_distinct(codes * len(state_of) + state_of[nodes])
+            for shard, pairs, _ in router.parcels(tokens, *np.divmod(distinct, len(state_of))):
+                yield shard, asker, pack_arrays(*pairs)
+
+        def ask(batches):
+            for (asker,), parts in sorted_groups(batches, "shard"):
+                yield [*zip(*questions_of(asker, parts))]
+                release_memory()
+
+        return map_batches(
+            parcels.sortWithinPartitions("shard"), ask, "shard int, asker int, pairs binary"
+        )
 
-        def sums_of(uses, scores, n_texts):
-            (n_uses, texts), (counts, n_states, scores) = unpack_arrays(uses), unpack_arrays(scores)
-            by_token = (np.ones(len(counts)), counts > 0, np.log10(smoothing.at_root(counts)))
-            by_pair = (*(np.repeat(values, n_states) for values in by_token), scores)
-            return [np.bincount(texts, np.repeat(values, n_uses), n_texts) for values in by_pair]
-
-        def add_up(batches):
-            for _, parts in sorted_groups(batches, "batch"):
-                rows = (row for part in parts for row in part.to_pylist())
-                ids = next(rows)["doc_ids"]
-                sums = np.zeros((4, len(ids)))
-                for row in rows:
-                    sums += sums_of(row["uses"], row["scores"], len(ids))
-                yield ids, *sums[:2].astype(np.int64), *sums[2:]
-
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return map_batches(answers, add_up, schema)
+
+@dataclass(frozen=True, eq=False)
+class SuffixTreeModel:
+    """A fitted tree: its trunk, and a table of the ``subtrees`` beyond."""
+
+    trunk: Trunk
+    subtrees: DataFrame
+    shard_bytes: int
+
+    @property
+    def train_tokens(self) -> int:
+        """How many tokens the model learned from."""
+        return int(self.trunk.smoothing.totals[ROOT])
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Every row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+
+        ``score`` is the log10 probability of the whole text and its end, and ``base_score`` that
+        of the root alone. ``n_known`` counts the tokens seen in training. A null or empty text is
+        just its end. Null and repeated ids pass through, one result for each row.
+        """
+        texts = ids_and_texts(docs)
+        n_bytes = _size_of(texts)
+        n_passes = min(_N_PASSES, n_bytes // self.shard_bytes + 1)
+        turn = F.pmod(F.xxhash64("doc_id"), F.lit(n_passes))
+        parts = (self._score(texts.where(turn == n), n_bytes / n_passes) for n in range(n_passes))
+        return reduce(DataFrame.union, (_store(part, "scores") for part in parts))
+
+    def _score(self, docs: DataFrame, n_bytes: float) -> DataFrame:
+        # To score far more text than was learned from, each shard is copied rather than overloaded.
+        n_shards = self.trunk.router.n_shards
+        n_copies = max(round(n_bytes / (n_shards * self.shard_bytes)), 1)
+        n_groups = n_shards * n_copies
+        copies = F.explode(F.sequence("shard", F.lit(n_groups - 1), F.lit(n_shards)))
+        subtrees = self.subtrees.select(copies.alias("shard"), "levels")
+        parcels = _dealt_in_turn(self._send(docs, n_copies), n_groups)
+        known = self.trunk.answers(parcels).unionByName(subtrees, allowMissingColumns=True)
+        sums = self._score_shards(parcels, _dealt_in_turn(known, n_groups)).repartition("batch")
+        return _add_up(sums.sortWithinPartitions("batch", F.isnull("doc_ids"), "shard"))
+
+    def _send(self, docs: DataFrame, n_copies: int) -> DataFrame:
+        """Each batch's windows by shard. One of its parcels also carries its ids."""
+        router = self.trunk.windows
+
+        def send(batches):
+            for number, batch in zip(task_numbers(), small_batches(batches, n_bytes=_BATCH_BYTES)):
+                shards, parcels = zip(*router.parcels(batch))
+                turn, ids = sum(divmod(number, 1 << 32)), [None] * len(shards)
+                ids[turn % len(shards)] = batch["doc_id"].to_pylist()
+                shards = [shard + turn % n_copies * router.n_shards for shard in shards]
+                yield shards, [number] * len(shards), ids, parcels
+
+        schema = "shard int, batch long, doc_ids array<long>, windows binary"
+        return map_batches(in_fixed_order(docs), send, schema)
+
+    def _score_shards(self, parcels: DataFrame, known: DataFrame) -> DataFrame:
+        """The same parcels with the sums for each of their texts in place of the windows."""
+        unpack, smoothing = self.trunk.windows.unpack, self.trunk.smoothing
+        state_of = smoothing.states()
+
+        def sums_of(windows, by_trunk, levels):
+            counts, chances = by_trunk.of(windows)
+            refine(chances, windows, levels, smoothing.discount)
+            offsets = run_offsets(windows.texts)
+            by_token = (counts == 0, np.log10(smoothing.at_root(counts)), np.log10(chances))
+            n_unknown, base, scores = (np.add.reduceat(values, offsets[:-1]) for values in by_token)
+            gaps = np.diff(windows.texts[offsets[:-1]], prepend=np.int32(0))
+            return pack_arrays(gaps, np.diff(offsets), n_unknown, base, scores.astype(np.float32))
+
+        def score(shard, parcels, known):
+            by_trunk = TrunkChances(known["answer"].drop_null().to_pylist(), state_of)
+            levels = [*map(Level, chain.from_iterable(known["levels"].drop_null().to_pylist()))]
+            for row in parcels.to_pylist():
+                sums = sums_of(unpack(row["windows"]), by_trunk, levels)
+                yield shard, row["batch"], row["doc_ids"], sums
+
+        schema = "shard int, batch long, doc_ids array<long>, sums binary"
+        return _map_shards(parcels, known, score, schema)
+
+
+def _add_up(parcels: DataFrame) -> DataFrame:
+    def add_up(batches):
+        for _, parts in sorted_groups(batches, "batch"):
+            rows = (row for part in parts for row in part.to_pylist())
+            first = next(rows)
+            sums = np.zeros((4, len(first["doc_ids"])))
+            for row in chain([first], rows):
+                gaps, n_tokens, n_unknown, *scores = unpack_arrays(row["sums"])
+                sums[:, gaps.cumsum()] += [n_tokens, n_tokens - n_unknown, *scores]
+            yield first["doc_ids"], *sums[:2].astype(np.int64), *sums[2:]
+
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return map_batches(parcels, add_up, schema)

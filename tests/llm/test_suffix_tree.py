@@ -13,7 +13,7 @@ from shelftime.llm.suffix_tree import TRUST_LEVELS, SuffixTreeLearner
 from tests.llm.corpora import ODD_ROWS, frame_of, prose, stored_rows, words_of
 
 END = b""
-LEARNER = SuffixTreeLearner(max_depth=3, min_share=0.002, tokens_per_shard=300)
+LEARNER = SuffixTreeLearner(max_depth=3, tokens_per_shard=300)
 
 
 def events_of(text, max_depth):
@@ -31,7 +31,7 @@ class PlainTree:
                 for context in contexts:
                     self.followers[context][token] += 1
         self.totals = Counter({context: seen.total() for context, seen in self.followers.items()})
-        least = max(learner.min_count, learner.min_share * self.totals[()])
+        least = learner.min_count
         for context in sorted((c for c, n in self.totals.items() if c and n >= least), key=len):
             nats, trust = max((self.divergence(context, trust), trust) for trust in TRUST_LEVELS)
             self.trust[context] = trust if nats >= learner.min_divergence else 0
@@ -87,13 +87,33 @@ def assert_scores_as_plain_tree(spark, training, scored, learner):
 def test_scores_equal_the_plain_tree_when_frequent_tokens_span_shards(spark):
     rows = [(1000 + seed, patterned(seed)) for seed in range(300)]
     model, plain = assert_scores_as_plain_tree(spark, rows[:250], rows + ODD_ROWS, LEARNER)
-    assert model.router.n_parts.max() > 1
+    assert model.trunk.router.n_parts.max() > 1
     assert plain.trust[b"red", b"x", b"y"] == 1 and plain.trust[b"the", b"the", b"the"] == 0
     for context in ((), (END,), (b"the",), (b"red", b"x", b"y")):
         tokens = [*plain.followers[()], b"never seen"]
         assert sum(plain.chance(token, context) for token in tokens) == pytest.approx(1)
 
 
+def test_a_context_of_min_count_is_retained_however_large_the_corpus(spark):
+    filler = [(number, "a b " * 5000) for number in range(40)]
+    rare = [(100, "seldom follower")] * 5 + [(101, "rarer other")] * 4
+    scored = [(1, "seldom follower"), (2, "a rarer other"), (3, "a b seldom follower")]
+    _, plain = assert_scores_as_plain_tree(spark, filler + rare, scored, SuffixTreeLearner())
+    assert plain.trust[(b"seldom",)] == 1 and (b"rarer",) not in plain.trust
+
+
+def test_scoring_far_more_text_than_was_learned_from(spark):
+    rows = [(seed, patterned(seed)) for seed in range(300)]
+    assert_scores_as_plain_tree(spark, rows[:30], rows, LEARNER)
+
+
+@pytest.mark.market
+def test_scores_of_stored_documents_equal_the_plain_tree(spark, market_dir):
+    rows = [*stored_rows(market_dir)]
+    learner = SuffixTreeLearner(tokens_per_shard=20_000)
+    assert_scores_as_plain_tree(spark, rows[len(rows) // 5 :], rows, learner)
+
+
 @pytest.mark.parametrize("training", [ODD_ROWS, [(1, None)], []], ids=["odd", "one end", "none"])
 def test_learning_from_odd_rows_or_nothing(spark, training):
     learner = replace(LEARNER, tokens_per_shard=5000)
