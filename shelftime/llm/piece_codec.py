@@ -5,8 +5,8 @@ best score first and then leftmost; the top pair is merged until the agenda is e
 that are no piece fall back to their bytes.
 
 Both operators map Arrow batches without a shuffle, and check each batch against the sentencepiece
-library: every newly merged word, and a share of the whole texts. A difference fails the job, as it
-will for a model of another type.
+library: every newly merged word, and every whole text unless the caller raises ``check_every``. A
+difference fails the job, as it will for a model of another type.
 """
 
 import re
@@ -21,7 +21,7 @@ from shelftime.llm.batches import Ragged, offsets_of, small_batches
 from shelftime.llm.documents import doc_id, ids_and_texts, map_batches
 from shelftime.llm.vocabularies import PieceEncoder, Vocabulary
 
-CHECK_EVERY = 64
+CHECK_EVERY = 1
 
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 

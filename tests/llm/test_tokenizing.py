@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from shelftime.llm import plans, vocabularies
@@ -91,6 +92,29 @@ def test_a_merge_that_differs_from_the_library_fails(monkeypatch):
         codec.encode(pa.array(["unforeseeable"]))
 
 
+@pytest.mark.parametrize("fault", ["encodes", "decodes"])
+def test_a_difference_in_any_text_of_a_batch_fails(spark, fault):
+    # This codec's corruption of one text is made up for the test.
+    class FaultyCodec(AgendaCodec):
+        def split(self, texts):
+            if fault == "encodes":
+                texts = pa.array([text.replace("second", "other") for text in texts.to_pylist()])
+            return super().split(texts)
+
+        def decode(self, ids):
+            return super().decode(ids).replace("second", "other")
+
+    class FaultyModel(Vocabulary):
+        def encoder(self, kind=None):
+            return FaultyCodec(self.content)
+
+    model = FaultyModel.read(plans.PIECE_MODEL)
+    docs = frame_of(spark, [(1, "first"), (2, "second"), (3, "third")])
+    docs = docs.coalesce(1).sortWithinPartitions("doc_id")
+    with pytest.raises(PythonException, match=f"library {fault} .* differently"):
+        encode_documents(docs, model, with_decoded=True).collect()
+
+
 def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, library):
     model, docs = Vocabulary.read(plans.PIECE_MODEL), frame_of(spark, ODD_ROWS)
     encoded = encode_documents(docs, model, check_every=1)
