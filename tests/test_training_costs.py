@@ -1,10 +1,11 @@
 """What a round of training costs in passes and memory."""
 
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 
-from shelftime.boosting import growth, objective
+from shelftime.boosting import growth, objective, training
 from shelftime.boosting.bins import FeatureBins
 from shelftime.boosting.examples import TrainingTable
 from shelftime.boosting.histograms import BinnedRows, finish_branches
@@ -46,3 +47,30 @@ def test_a_wide_branch_over_many_bins_is_finished_in_little_memory():
     reached = np.bincount(tree.route(data, np.arange(n_rows)), minlength=len(tree.nodes))
     assert reached.tolist() == (tree.nodes["n_rows"] * (tree.nodes["feature"] == LEAF)).tolist()
     assert len(tree.nodes) > 300 and peak < 40 << 20
+
+
+def test_the_state_of_many_runs_is_updated_without_copies(spark):
+    table = TrainingTable.build(numbered_examples(spark, 20_000))
+    update = training._Update(None, 3, 0, 2.0**30, [], is_first=True, is_last=True)
+    batches = table.blocks.limit(1).toArrow().to_batches()
+    tracemalloc.start()
+    (state,) = training._updated(table.bins, SimpleNamespace(value=[update] * 20), batches)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.3 * state.nbytes
+
+
+def test_kept_histograms_share_one_limit_that_changes_no_tree(spark, monkeypatch):
+    table, params = TrainingTable.build(numbered_examples(spark, 2000)), BoostParams(max_depth=4)
+    expected, held, run_pass = train(table, params, 1), [], growth.Growth._run_pass
+
+    def measured(self, *arguments, **options):
+        held.append(sum(sums.nbytes for kept in self._histograms for sums in kept.values()))
+        return run_pass(self, *arguments, **options)
+
+    monkeypatch.setattr(growth.Growth, "_run_pass", measured)
+    monkeypatch.setattr(growth, "MAX_BRANCH_ROWS", 0)
+    monkeypatch.setattr(growth, "MAX_KEPT_BYTES", 2000)
+    trees = train(table, params, 1).trees
+    assert [t.nodes.tolist() for t in trees] == [t.nodes.tolist() for t in expected.trees]
+    assert 0 < max(held) <= 2000
