@@ -133,6 +133,13 @@ def test_each_stage_starts_from_the_winner_before_it():
     assert validation.batch_sizes == [3, 3, 1]
 
 
+def test_a_sitting_trains_no_trial_that_it_will_not_log():
+    stages, validation = [{"max_depth": [9, 6]}, {"subsample": [1.0, 0.5]}], ScriptedValidation()
+    search = staged_search(None, BoostParams(), stages, validation, max_trials=3)
+    assert [trial[:2] for trial in search.trials] == [(1, 0), (1, 1), (2, 0)]
+    assert validation.batch_sizes == [2, 1]
+
+
 def test_the_full_search_space_has_valid_points_only():
     points = [grids.grid_points(grid) for grid in grids.FULL_STAGES]
     assert [len(stage) for stage in points] == [154, 100, 880]
