@@ -4,6 +4,7 @@ import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from shelftime.boosting import growth, objective, training
 from shelftime.boosting.bins import FeatureBins
@@ -74,3 +75,12 @@ def test_kept_histograms_share_one_limit_that_changes_no_tree(spark, monkeypatch
     trees = train(table, params, 1).trees
     assert [t.nodes.tolist() for t in trees] == [t.nodes.tolist() for t in expected.trees]
     assert 0 < max(held) <= 2000
+
+
+def test_a_worker_is_handed_one_block_at_a_time(spark, monkeypatch):
+    def sizes(batches):
+        return (pa.record_batch({"n_blocks": [len(batch)]}) for batch in batches)
+
+    monkeypatch.setattr("shelftime.boosting.examples.MIN_PARTITION_ROWS", 180_000)
+    blocks = TrainingTable.build(numbered_examples(spark, 360_000)).blocks
+    assert [row.n_blocks for row in blocks.mapInArrow(sizes, "n_blocks long").collect()] == [1] * 6
