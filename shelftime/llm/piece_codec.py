@@ -2,27 +2,33 @@
 
 A word starts as one symbol per character. An agenda holds every adjacent pair that spells a piece,
 best score first and then leftmost; the top pair is merged until the agenda is empty. Symbols
-that are no piece fall back to their bytes.
+that are no piece fall back to their bytes. The agendas of short words advance together in arrays.
 
 Both operators map Arrow batches without a shuffle, and check each batch against the sentencepiece
-library: every newly merged word, and every whole text unless the caller raises ``check_every``. A
-difference fails the job, as it will for a model of another type.
+library: every whole text or, if the caller raises ``check_every``, some texts and every newly
+merged word. A difference fails the job, as it will for a model of another type.
 """
 
 import re
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftime.llm.agendas import Agendas
 from shelftime.llm.batches import Ragged, offsets_of, small_batches
 from shelftime.llm.documents import doc_id, ids_and_texts, map_batches
 from shelftime.llm.vocabularies import PieceEncoder, Vocabulary
 
 CHECK_EVERY = 1
 
+# Words between two of these lengths are merged together, if there are enough for that to pay.
+_LENGTH_BORDERS = (0, 8, 16, 64)
+_FEWEST_TOGETHER = 100
+
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -45,9 +51,22 @@ class AgendaCodec(PieceEncoder):
                 self._id_of[piece], self._priority[piece] = id_, -library.get_score(id_)
                 surfaces.append(piece.encode())
         self._surfaces = pa.array(surfaces, pa.binary())
+        self._agendas, self._checks_words = Agendas(self._id_of, self._priority), True
 
     def encode_words(self, words):
-        ids = [self._ids_of_symbols(self.merge(word)) for word in words]
+        ids = [None] * len(words)
+        is_spelled = np.fromiter(map(self._agendas.characters.issuperset, words), bool)
+        lengths = np.fromiter(map(len, words), int)
+        for shorter, longest in pairwise(_LENGTH_BORDERS):
+            chosen = np.flatnonzero(is_spelled & (lengths > shorter) & (lengths <= longest))
+            if len(places := chosen.tolist()) >= _FEWEST_TOGETHER:
+                merged = self._agendas.merge([words[at] for at in places])
+                values = merged.values.tolist()
+                for at, (start, end) in zip(places, pairwise(merged.offsets.tolist())):
+                    ids[at] = values[start:end]
+        ids = [found or self._ids_of_symbols(self.merge(word)) for word, found in zip(words, ids)]
+        if not self._checks_words:
+            return ids
         for word, ours, theirs in zip(words, ids, super().encode_words(words)):
             if ours != theirs:
                 raise ValueError(f"The sentencepiece library encodes {word[:80]!r} differently.")
@@ -100,9 +119,14 @@ class AgendaCodec(PieceEncoder):
 
     def encode_checked(self, texts: pa.Array, check_every: int) -> Ragged:
         """``encode``, comparing every ``check_every``-th whole text with the library."""
-        ids = self.encode(texts)
-        expected = self.library.encode(texts[::check_every].to_pylist(), num_threads=1)
-        if [row.tolist() for row in [*ids][::check_every]] != expected:
+        # Where every text is compared, so is each of its words.
+        self._checks_words = check_every > 1
+        try:
+            ids = self.encode(texts)
+        finally:
+            self._checks_words = True
+        expected = map(self.library.encode, texts[::check_every].to_pylist())
+        if any(row.tolist() != theirs for row, theirs in zip([*ids][::check_every], expected)):
             raise ValueError("The sentencepiece library encodes a text differently.")
         return ids
 

@@ -85,6 +85,16 @@ def test_any_ids_are_decoded_as_by_the_library(ids):
     assert codec.decode(np.array(ids, np.int32)) == (codec.library.decode(ids) or "")
 
 
+def test_many_short_words_are_merged_together_as_by_the_library(monkeypatch):
+    codec, chance = encoder_of(AgendaCodec, plans.PIECE_MODEL), np.random.default_rng(0)
+    words = [
+        " " * chance.integers(1, 20) ** (at % 2) + "".join(chance.choice([*"aaeeinst==é中"], size))
+        for at, size in enumerate(chance.integers(1, 40, 3000))
+    ]
+    monkeypatch.setattr(codec, "merge", None)
+    assert codec.encode_words(words) == codec.library.encode([word[1:] for word in words])
+
+
 def test_a_merge_that_differs_from_the_library_fails(monkeypatch):
     codec = encoder_of(AgendaCodec, plans.PIECE_MODEL)
     monkeypatch.setattr(codec, "merge", list)
@@ -92,6 +102,17 @@ def test_a_merge_that_differs_from_the_library_fails(monkeypatch):
         codec.encode(pa.array(["unforeseeable"]))
 
 
+@pytest.mark.parametrize(("check_every", "words"), [(1, []), (2, [["one", "two"]])])
+def test_words_are_compared_singly_only_if_some_texts_are_not(monkeypatch, check_every, words):
+    codec, compared = AgendaCodec(Vocabulary.read(plans.PIECE_MODEL).content), []
+    encode = codec.library.encode
+    monkeypatch.setattr(
+        codec.library, "encode", lambda texts, **k: compared.append(texts) or encode(texts, **k)
+    )
+    codec.encode_checked(pa.array(["one two"]), check_every)
+    assert compared == [*words, "one two"]
+
+
 @pytest.mark.parametrize("fault", ["encodes", "decodes"])
 def test_a_difference_in_any_text_of_a_batch_fails(spark, fault):
     # This codec's corruption of one text is made up for the test.
