@@ -17,6 +17,27 @@ from shelftime.llm.batches import mix, pack_arrays, run_offsets, unpack_arrays
 from shelftime.llm.context_tree import BOUNDARY, ContextTree, Tokens
 from shelftime.llm.next_tokens import own_shares
 
+# A rank's first byte is the rank itself below this. Otherwise it holds the rank's second byte.
+_N_SHORT_RANKS = 128
+# This first byte says that the rank is too high for that.
+_FAR = 255
+
+
+def _split_ranks(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A first byte for each rank, the lowest byte of the higher ones, and the rest of far ones."""
+    firsts = np.minimum(ranks, np.minimum((ranks >> 8) + _N_SHORT_RANKS, _FAR)).astype(np.uint8)
+    higher = ranks.compress(firsts >= _N_SHORT_RANKS)
+    rests = higher >> 8
+    return firsts, higher.astype(np.uint8), rests.compress(rests >= _FAR - _N_SHORT_RANKS)
+
+
+def _joined_ranks(firsts: np.ndarray, lowest: np.ndarray, far: np.ndarray) -> np.ndarray:
+    ranks, higher = firsts.astype(np.intp), np.flatnonzero(firsts >= _N_SHORT_RANKS)
+    rests = ranks.take(higher) - _N_SHORT_RANKS
+    rests[np.flatnonzero(rests == _FAR - _N_SHORT_RANKS)] = far
+    ranks[higher] = (rests << 8) + lowest
+    return ranks
+
 
 @dataclass(frozen=True, eq=False)
 class Windows:
@@ -47,6 +68,21 @@ class WindowRouter:
     def _hashes(self) -> np.ndarray:
         return np.append(np.uint64(0), self.common)
 
+    def _ranks_of(self, tokens: np.ndarray) -> np.ndarray:
+        return (self._ranks.get_indexer(tokens) + 1).astype(np.int32)
+
+    def pack_tokens(self, tokens: np.ndarray, *extras: np.ndarray) -> bytes:
+        """``pack_arrays`` for token hashes and any further arrays."""
+        ranks = self._ranks_of(tokens)
+        return pack_arrays(*_split_ranks(ranks), tokens[ranks == 0], *extras)
+
+    def unpack_tokens(self, packed: bytes) -> tuple[np.ndarray, ...]:
+        """The inverse of ``pack_tokens``."""
+        firsts, lowest, far, others, *extras = unpack_arrays(packed)
+        tokens = self._hashes.take(_joined_ranks(firsts, lowest, far))
+        tokens[firsts == 0] = others
+        return tokens, *extras
+
     def parcels(self, batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
         """For each shard: its number, and its share of the batch's windows."""
         tokens = Tokens.of(batch["text"])
@@ -58,11 +94,11 @@ class WindowRouter:
         exits[inside] = (salts[texts[inside]] + inside).view(np.uint64)
         shards = (mix(exits) % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
         order, steps = shards.argsort(kind="stable"), np.arange(self.max_depth + 1)[:, None]
-        rank_of = (self._ranks.get_indexer(tokens.distinct) + 1).astype(np.int32)
+        rank_of = self._ranks_of(tokens.distinct)
 
         def pack(codes, extra):
             ranks = rank_of.take(codes)
-            return pack_arrays(ranks, tokens.distinct[codes[ranks == 0]], extra)
+            return pack_arrays(*_split_ranks(ranks), tokens.distinct[codes[ranks == 0]], extra)
 
         for start, end in pairwise(run_offsets(shards[order])):
             places = order[start:end]
@@ -73,27 +109,21 @@ class WindowRouter:
 
     def heads(self, parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
         """A parcel's tokens and their nodes in the trunk, without unpacking their contexts."""
-        return self._unpack(parcel[4:])
+        return self.unpack_tokens(parcel[4:])
 
     def unpack(self, parcel: bytes) -> Windows:
         """The windows of one parcel."""
         tokens, nodes = self.heads(parcel)
-        older, gaps = self._unpack(parcel[4 + int.from_bytes(parcel[:4]) :])
+        older, gaps = self.unpack_tokens(parcel[4 + int.from_bytes(parcel[:4]) :])
         tokens = np.append(tokens, older).reshape(self.max_depth + 1, -1)
         return Windows(tokens, nodes, gaps.cumsum(dtype=np.int32))
 
-    def _unpack(self, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-        ranks, others, extra = unpack_arrays(packed)
-        tokens = self._hashes.take(ranks)
-        tokens[ranks == 0] = others
-        return tokens, extra
-
 
 class TrunkChances:
     """What the trunk's shards answered about the pairs of token and state in one shard."""
 
-    def __init__(self, answers: Sequence[bytes], state_of: np.ndarray):
-        columns = map(np.concatenate, zip(*map(unpack_arrays, answers)))
+    def __init__(self, answers: Sequence[bytes], router: WindowRouter, state_of: np.ndarray):
+        columns = map(np.concatenate, zip(*map(router.unpack_tokens, answers)))
         hashes, n_states, states, counts, self._chances = columns
         places, tokens = pd.factorize(hashes)
         self._tokens, self._state_of = pd.Index(tokens), state_of

@@ -164,7 +164,7 @@ class SuffixTreeLearner:
             return self._best_trust(_divergences(*entries))
 
         def grow(shard, parcels, answers):
-            by_trunk = TrunkChances(answers["answer"].to_pylist(), state_of)
+            by_trunk = TrunkChances(answers["answer"].to_pylist(), router, state_of)
             parts = (
                 (windows.tokens, router.trunk.depths[windows.nodes], by_trunk.of(windows)[1])
                 for windows in map(router.unpack, parcels["windows"].to_pylist())
@@ -289,14 +289,14 @@ class Trunk:
 
     def answers(self, parcels: DataFrame, left_out: int = 0) -> DataFrame:
         """For each shard of dealt windows, the rows that make up its ``TrunkChances``."""
-        smoothing = self.smoothing
+        smoothing, windows = self.smoothing, self.windows
 
         def answer_to(shard, pairs):
-            tokens, n_states, states = unpack_arrays(pairs)
+            tokens, n_states, states = windows.unpack_tokens(pairs)
             counts = smoothing.token_counts(shard, tokens)
             by_pair = (np.repeat(values, n_states) for values in (shard.places_of(tokens), counts))
             chances = smoothing.probabilities(shard, *by_pair, states, left_out)
-            return pack_arrays(tokens, n_states, states, counts, chances)
+            return windows.pack_tokens(tokens, n_states, states, counts, chances)
 
         def answer(batches):
             for _, parts in sorted_groups(batches, "shard"):
@@ -314,15 +314,15 @@ class Trunk:
 
     def _ask(self, parcels: DataFrame) -> DataFrame:
         """The distinct pairs of token and state in each shard of windows, by shard of counts."""
-        router, heads, state_of = self.router, self.windows.heads, self.smoothing.states()
+        router, windows, state_of = self.router, self.windows, self.smoothing.states()
 
         def questions_of(asker, parts):
-            needed = (heads(parcel.as_py()) for part in parts for parcel in part["windows"])
+            needed = (windows.heads(parcel.as_py()) for part in parts for parcel in part["windows"])
             hashes, nodes = map(np.concatenate, zip(*needed))
             codes, tokens = pd.factorize(hashes)
             distinct = sorted_distinct(codes * len(state_of) + state_of[nodes])
             for shard, pairs, _ in router.parcels(tokens, *np.divmod(distinct, len(state_of))):
-                yield shard, asker, pack_arrays(*pairs)
+                yield shard, asker, windows.pack_tokens(*pairs)
 
         def ask(batches):
             for (asker,), parts in sorted_groups(batches, "shard"):
@@ -390,7 +390,7 @@ class SuffixTreeModel:
 
     def _score_shards(self, parcels: DataFrame, known: DataFrame) -> DataFrame:
         """The same parcels with the sums for each of their texts in place of the windows."""
-        unpack, smoothing = self.trunk.windows.unpack, self.trunk.smoothing
+        router, smoothing = self.trunk.windows, self.trunk.smoothing
         state_of = smoothing.states()
 
         def sums_of(windows, by_trunk, levels):
@@ -403,10 +403,10 @@ class SuffixTreeModel:
             return pack_arrays(gaps, np.diff(offsets), n_unknown, base, scores.astype(np.float32))
 
         def score(shard, parcels, known):
-            by_trunk = TrunkChances(known["answer"].drop_null().to_pylist(), state_of)
+            by_trunk = TrunkChances(known["answer"].drop_null().to_pylist(), router, state_of)
             levels = [*map(Level, chain.from_iterable(known["levels"].drop_null().to_pylist()))]
             for row in parcels.to_pylist():
-                sums = sums_of(unpack(row["windows"]), by_trunk, levels)
+                sums = sums_of(router.unpack(row["windows"]), by_trunk, levels)
                 yield shard, row["batch"], row["doc_ids"], sums
 
         schema = "shard int, batch long, doc_ids array<long>, sums binary"

@@ -6,9 +6,12 @@ import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from shelftime.llm import plans
+from shelftime.llm.batches import mix, pack_arrays
+from shelftime.llm.subtrees import WindowRouter
 from shelftime.llm.suffix_tree import TRUST_LEVELS, SuffixTreeLearner
 from tests.llm.corpora import ODD_ROWS, frame_of, prose, stored_rows, words_of
 
@@ -134,3 +137,14 @@ def test_the_job_has_the_exact_base_score_and_beats_it_on_held_out_texts(spark,
         assert (row.held_out, row.train_tokens) == (row.doc_id in held_out, root.totals[()])
     unseen = [row for row in rows if row.held_out]
     assert 0.97 * sum(row.base_score for row in unseen) < sum(row.score for row in unseen) < 0
+
+
+def test_tokens_of_every_rank_travel_without_loss_and_frequent_ones_in_few_bytes():
+    hashes = mix(np.arange(1, 80_000, dtype=np.uint64))
+    router = WindowRouter(trunk=None, n_shards=1, max_depth=1, common=hashes[:70_000])
+    for tokens in (hashes, hashes[:0]):
+        restored, extra = router.unpack_tokens(router.pack_tokens(tokens, np.arange(3)))
+        assert restored.tolist() == tokens.tolist() and extra.tolist() == [0, 1, 2]
+
+    ranks = (70_000 ** np.random.default_rng(0).random(50_000)).astype(np.int32)
+    assert len(router.pack_tokens(hashes[ranks - 1])) < 0.97 * len(pack_arrays(ranks))
