@@ -12,7 +12,7 @@ from shelftime.boosting.examples import TrainingTable
 from shelftime.boosting.histograms import BinnedRows, finish_branches
 from shelftime.boosting.params import BoostParams
 from shelftime.boosting.training import train
-from shelftime.boosting.tree import LEAF, Tree
+from shelftime.boosting.tree import LEAF, NODE, DenseRows, Tree
 
 
 def numbered_examples(spark, n_rows):
@@ -84,3 +84,31 @@ def test_a_worker_is_handed_one_block_at_a_time(spark, monkeypatch):
     monkeypatch.setattr("shelftime.boosting.examples.MIN_PARTITION_ROWS", 180_000)
     blocks = TrainingTable.build(numbered_examples(spark, 360_000)).blocks
     assert [row.n_blocks for row in blocks.mapInArrow(sizes, "n_blocks long").collect()] == [1] * 6
+
+
+def test_histograms_of_some_features_need_no_copy_of_the_rows(spark, monkeypatch):
+    table = TrainingTable.build(numbered_examples(spark, 2000))
+    update = training._Update(None, 3, -1, 2.0**30, [], is_first=True, is_last=True)
+    batches = table.blocks.toArrow().to_batches()
+    state = training._updated(table.bins, SimpleNamespace(value=[update]), batches)
+    spec = growth.TreeSpec(BoostParams(), 0, 0, 0, held_out=-1, features=(0,), scale=2.0**30)
+    monkeypatch.delattr(BinnedRows, "select")
+    senders = growth._Senders(table.bins, [spec], [Tree.root_only()], [(0, [0])])
+    sums = dict(senders.histograms(state))
+    # The missing bin, the common one, the other value, and the total.
+    assert sums[0][-1].tolist() == [[0, 0, 1000, 2000]]
+
+
+def test_binned_rows_reach_the_leaves_of_their_values():
+    chance = np.random.default_rng(0)
+    bins = FeatureBins(np.tile([np.nan, -np.inf, 1, 2, np.inf], 40), np.arange(40) * 5 + 2)
+    matrix = chance.choice([np.nan, -np.inf, 1, 1, 1, 2, np.inf], (500, 40))
+    matrix[::7] = 1
+    for n_splits in (0, 3, 255):
+        nodes = np.zeros(2 * n_splits + 1, NODE)
+        nodes["node_no"] = np.arange(len(nodes))
+        nodes["feature"] = [*chance.integers(0, 40, n_splits), *[LEAF] * (n_splits + 1)]
+        nodes["threshold"] = chance.choice([-np.inf, 1, 1.5, 2, np.inf], len(nodes))
+        nodes["missing_left"] = chance.random(len(nodes)) < 0.5
+        expected = Tree(nodes).route(DenseRows(matrix, np.nan), np.arange(500))
+        np.testing.assert_equal(BinnedRows.from_matrix(bins, matrix).leaves(Tree(nodes)), expected)
