@@ -89,6 +89,18 @@ def test_several_large_lookups_keep_rows_whose_keys_repeat(spark, n_keys):
     assert_same_rows(joined.collect(), [(*r, *map(codes.get, r[1 : n_keys + 1])) for r in rows])
 
 
+@pytest.mark.parametrize("key", ["id", "id % 2"])
+def test_frequent_keys_are_found_without_repeating_earlier_joins(spark, key):
+    source, table = spark.range(6), spark.range(3).selectExpr("id AS name", "id + 10 AS code")
+    n_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: n_read.add(1) or value, "long")
+    frame = source.join(source.select(counted("id").alias("id")), "id", "left")
+    joined = lookup.look_up_each_in_large(frame, {"code": F.expr(key)}, table, ["id"], source)
+    assert n_read.value == 0
+    expected = source.selectExpr("id", f"IF({key} < 3, {key} + 10, NULL)")
+    assert sorted(joined.collect()) == expected.collect()
+
+
 def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, setting):
     table = spark.createDataFrame([("hot", "x" * 1000)], "name string, note string")
     n_bytes = table.agg(lookup.table_bytes(table)).first()[0]
