@@ -168,9 +168,11 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A permutation of 64-bit values that lets every bit depend on all others."""
-    values = (values ^ (values >> np.uint64(32))) * _ODD
-    values = (values ^ (values >> np.uint64(29))) * _ODD
-    return values ^ (values >> np.uint64(32))
+    values = values ^ (values >> np.uint64(32))
+    for shift in (29, 32):
+        values *= _ODD
+        values ^= values >> np.uint64(shift)
+    return values
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -189,19 +191,23 @@ def pack_arrays(*arrays: np.ndarray) -> bytes:
     Bytes of equal significance are stored together, which suits small or sorted numbers.
     """
     planes = [np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.itemsize).T for a in arrays]
-    parts = [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
+    parts = [pa.compress(plane.ravel(), "zstd", asbytes=True) for plane in planes]
     layout = [(ord(a.dtype.char), len(a), len(part)) for a, part in zip(arrays, parts)]
     return b"".join([bytes([len(arrays)]), np.array(layout, "<u4").tobytes(), *parts])
 
 
+def _interleaved(planes: np.ndarray) -> np.ndarray:
+    return planes[0] if len(planes) == 1 else np.stack(planes, axis=1).ravel()
+
+
 def unpack_arrays(packed: bytes) -> list[np.ndarray]:
     """The inverse of ``pack_arrays``."""
     layout = np.frombuffer(packed, "<u4", 3 * packed[0], 1)
-    arrays, start = [], 1 + layout.nbytes
+    arrays, start, packed = [], 1 + layout.nbytes, memoryview(packed)
     for kind, length, n_bytes in layout.reshape(-1, 3).tolist():
         dtype = np.dtype(chr(kind))
         raw = pa.decompress(packed[start : start + n_bytes], length * dtype.itemsize, "zstd")
         planes = np.frombuffer(raw, np.uint8).reshape(dtype.itemsize, length)
-        arrays.append(np.stack(planes, axis=1).ravel().view(dtype))
+        arrays.append(_interleaved(planes).view(dtype))
         start += n_bytes
     return arrays

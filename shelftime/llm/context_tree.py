@@ -60,7 +60,7 @@ class Tokens:
             often = counts >= min_count
             yield distinct[often], parent_of[often], np.full(often.sum(), depth), counts[often]
             goes_on = often[codes] & can_grow
-            places, parents = places[goes_on], keys[goes_on]
+            places, parents = places.compress(goes_on), keys.compress(goes_on)
 
 
 class ContextTree:
@@ -98,7 +98,7 @@ class ContextTree:
             keys, can_grow = tokens.lengthen(keys, places, depth)
             nodes = self._keys.get_indexer(keys)
             matches = nodes > ROOT
-            found[places[matches]] = nodes[matches]
-            exits[places[~matches]] = keys[~matches]
-            places, keys = places[matches & can_grow], keys[matches & can_grow]
+            found[places.compress(matches)] = nodes.compress(matches)
+            exits[places] = keys * ~matches
+            places, keys = places.compress(matches & can_grow), keys.compress(matches & can_grow)
         return found, exits

@@ -31,22 +31,19 @@ class Router:
 
         The pairs are three arrays: the tokens, how many states each has, and those states.
         """
-        n_nodes = len(self.tree)
         n_parts = self.n_parts[self.tree.nodes_of(tokens)]
         first_shards = (tokens % np.uint64(self.n_shards)).astype(np.int64)
+        keys, counts = np.unique(codes.astype(np.int64) << 32 | states, return_counts=True)
+        codes, states = keys >> 32, keys.astype(np.int32)
         shards = (first_shards[codes] + self.tree.branches[states] % n_parts[codes]) % self.n_shards
         shards = shards.astype(np.min_scalar_type(self.n_shards))
-        keys = codes.astype(np.int64) * n_nodes + states
-        order = keys.argsort()
-        order = order[shards[order].argsort(kind="stable")]
+        order = shards.argsort(kind="stable")
         for start, end in pairwise(run_offsets(shards[order])):
             places = order[start:end]
-            by_pair = run_offsets(keys[places])
-            pair_codes, pair_states = np.divmod(keys[places[by_pair[:-1]]], n_nodes)
-            by_token = run_offsets(pair_codes)
+            by_token = run_offsets(pair_codes := codes[places])
             hashes = tokens[pair_codes[by_token[:-1]]]
-            pairs = hashes, np.diff(by_token).astype(np.int32), pair_states.astype(np.int32)
-            yield int(shards[places[0]]), pairs, np.diff(by_pair).astype(np.int32)
+            pairs = hashes, np.diff(by_token).astype(np.int32), states[places]
+            yield int(shards[places[0]]), pairs, counts[places].astype(np.int32)
 
 
 class Shard:
@@ -117,13 +114,13 @@ class Smoothing:
     trust: np.ndarray
     discount: float
 
-    def token_counts(self, shard: Shard, tokens: np.ndarray) -> np.ndarray:
-        """Each token's count in all training texts.
+    def token_counts(self, shard: Shard, tokens: np.ndarray, places: np.ndarray | None = None):
+        """Each token's count in all training texts, given its place in the shard if that is known.
 
         A token that is spread over shards is a node, and as a context it occurs just as often.
         """
         nodes = self.tree.nodes_of(tokens)
-        within_shard = shard.count(shard.places_of(tokens), ROOT)
+        within_shard = shard.count(shard.places_of(tokens) if places is None else places, ROOT)
         return np.where(nodes == ROOT, within_shard, self.totals[nodes])
 
     def at_root(self, token_counts: np.ndarray, left_out: int = 0) -> np.ndarray:

@@ -22,6 +22,9 @@ _N_SHORT_RANKS = 128
 # This first byte says that the rank is too high for that.
 _FAR = 255
 
+# A level's sieve has at least this many cells per context, so few other contexts pass it.
+_SIEVE_CELLS = 16
+
 
 def _split_ranks(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A first byte for each rank, the lowest byte of the higher ones, and the rest of far ones."""
@@ -33,12 +36,22 @@ def _split_ranks(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def _joined_ranks(firsts: np.ndarray, lowest: np.ndarray, far: np.ndarray) -> np.ndarray:
     ranks, higher = firsts.astype(np.intp), np.flatnonzero(firsts >= _N_SHORT_RANKS)
-    rests = ranks.take(higher) - _N_SHORT_RANKS
+    rests = firsts.take(higher).astype(np.int32) - _N_SHORT_RANKS
     rests[np.flatnonzero(rests == _FAR - _N_SHORT_RANKS)] = far
-    ranks[higher] = (rests << 8) + lowest
+    ranks[higher] = ((rests << 8) + lowest).astype(np.intp)
     return ranks
 
 
+def join_packed(first: bytes, second: bytes) -> bytes:
+    """Two packed values as one, from which either can be unpacked by itself."""
+    return b"".join([len(first).to_bytes(4), first, second])
+
+
+def _split_packed(joined: bytes) -> tuple[memoryview, memoryview]:
+    middle = 4 + int.from_bytes(joined[:4])
+    return memoryview(joined)[4:middle], memoryview(joined)[middle:]
+
+
 @dataclass(frozen=True, eq=False)
 class Windows:
     """Some places in texts. Row ``d`` of ``tokens`` has the token ``d`` steps before each.
@@ -50,6 +63,11 @@ class Windows:
     nodes: np.ndarray
     texts: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence["Windows"]) -> "Windows":
+        """The places of all parts, in order."""
+        return cls(*map(np.hstack, zip(*((part.tokens, part.nodes, part.texts) for part in parts))))
+
 
 @dataclass(frozen=True, eq=False)
 class WindowRouter:
@@ -93,28 +111,30 @@ class WindowRouter:
         salts = batch["doc_id"].fill_null(0).to_numpy() - tokens.codes.offsets[:-1]
         exits[inside] = (salts[texts[inside]] + inside).view(np.uint64)
         shards = (mix(exits) % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
-        order, steps = shards.argsort(kind="stable"), np.arange(self.max_depth + 1)[:, None]
-        rank_of = self._ranks_of(tokens.distinct)
+        order, steps = shards.argsort(kind="stable"), np.arange(self.max_depth, -1, -1)[:, None]
+        before = tokens.codes.values.take(np.arange(-self.max_depth, 0), mode="wrap")
+        codes = np.append(before, tokens.codes.values)
+        ranks = self._ranks_of(tokens.distinct).take(codes)
 
-        def pack(codes, extra):
-            ranks = rank_of.take(codes)
-            return pack_arrays(*_split_ranks(ranks), tokens.distinct[codes[ranks == 0]], extra)
+        def pack(at, extra):
+            found = ranks.take(at)
+            others = tokens.distinct.take(codes.take(at.compress(found == 0)))
+            return pack_arrays(*_split_ranks(found), others, extra)
 
         for start, end in pairwise(run_offsets(shards[order])):
             places = order[start:end]
-            codes = tokens.codes.values.take(places - steps, mode="wrap")
-            head = pack(codes[0], nodes[places])
-            rest = pack(codes[1:].ravel(), np.diff(texts[places], prepend=np.int32(0)))
-            yield int(shards[places[0]]), len(head).to_bytes(4) + head + rest
+            head = pack(places + steps[0], nodes[places])
+            rest = pack((places + steps[1:]).ravel(), np.diff(texts[places], prepend=np.int32(0)))
+            yield int(shards[places[0]]), join_packed(head, rest)
 
     def heads(self, parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
         """A parcel's tokens and their nodes in the trunk, without unpacking their contexts."""
-        return self.unpack_tokens(parcel[4:])
+        return self.unpack_tokens(_split_packed(parcel)[0])
 
     def unpack(self, parcel: bytes) -> Windows:
         """The windows of one parcel."""
         tokens, nodes = self.heads(parcel)
-        older, gaps = self.unpack_tokens(parcel[4 + int.from_bytes(parcel[:4]) :])
+        older, gaps = self.unpack_tokens(_split_packed(parcel)[1])
         tokens = np.append(tokens, older).reshape(self.max_depth + 1, -1)
         return Windows(tokens, nodes, gaps.cumsum(dtype=np.int32))
 
@@ -123,8 +143,11 @@ class TrunkChances:
     """What the trunk's shards answered about the pairs of token and state in one shard."""
 
     def __init__(self, answers: Sequence[bytes], router: WindowRouter, state_of: np.ndarray):
-        columns = map(np.concatenate, zip(*map(router.unpack_tokens, answers)))
-        hashes, n_states, states, counts, self._chances = columns
+        parts = (
+            (*router.unpack_tokens(question), *unpack_arrays(answer))
+            for question, answer in map(_split_packed, answers)
+        )
+        hashes, n_states, states, counts, self._chances = map(np.concatenate, zip(*parts))
         places, tokens = pd.factorize(hashes)
         self._tokens, self._state_of = pd.Index(tokens), state_of
         self._pairs = pd.Index(np.repeat(places, n_states) * len(state_of) + states)
@@ -170,18 +193,20 @@ def grow_levels(
 
     places, keys = np.arange(len(chances)), np.zeros(len(chances), np.uint64)
     for depth in range(1, len(tokens)):
-        keys = mix(keys) + tokens[depth, places]
-        beyond = trunk_depths[places] < depth
-        contexts, distinct = pd.factorize(keys[beyond])
+        oldest = tokens[depth].take(places)
+        keys = mix(keys) + oldest
+        beyond = np.flatnonzero(trunk_depths.take(places) < depth)
+        contexts, distinct = pd.factorize(keys.take(beyond))
         totals = np.bincount(contexts)
         tested = totals >= min_count
-        often = tested[contexts]
-        contexts = (tested.cumsum() - 1)[contexts[often]]
-        yield test(places[beyond][often], contexts, distinct[tested], totals[tested])
+        often = tested.take(contexts)
         # No context occurs more often than its suffix.
-        goes_on = tokens[depth, places] != BOUNDARY
+        goes_on = oldest != BOUNDARY
         goes_on[beyond] &= often
-        places, keys = places[goes_on], keys[goes_on]
+        contexts = (tested.cumsum() - 1).take(contexts.compress(often))
+        beyond = places.take(beyond.compress(often))
+        yield test(beyond, contexts, distinct[tested], totals[tested])
+        places, keys = places.compress(goes_on), keys.compress(goes_on)
 
 
 class Level:
@@ -191,9 +216,20 @@ class Level:
         keys, self.totals, self.n_followers, self.trust, *entries = unpack_arrays(packed)
         tokens, codes, self._counts = entries
         self.keys, self._tokens = pd.Index(keys), pd.Index(tokens)
+        self._sieve = np.zeros(1 << (_SIEVE_CELLS * len(keys)).bit_length(), bool)
+        self._sieve[self._cells(keys)] = True
         nodes = np.repeat(np.arange(len(keys)), self.n_followers)
         self._entries = pd.Index(nodes * len(tokens) + codes)
 
+    def _cells(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.int64) & (len(self._sieve) - 1)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these contexts are retained, and their nodes. Most need no lookup."""
+        likely = np.flatnonzero(self._sieve.take(self._cells(keys)))
+        nodes = self.keys.get_indexer(keys.take(likely))
+        return likely.compress(nodes >= 0), nodes.compress(nodes >= 0)
+
     def count(self, nodes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """How often each token followed each node."""
         codes = self._tokens.get_indexer(tokens)
@@ -203,14 +239,13 @@ class Level:
 
 def refine(chances: np.ndarray, windows: Windows, levels: Sequence[Level], discount: float) -> None:
     """Turn the trunk's probabilities into those of the longest retained suffixes, in place."""
-    places, keys = np.arange(len(chances)), np.zeros(len(chances), np.uint64)
-    for depth, level in enumerate(levels, 1):
-        oldest = windows.tokens[depth, places]
+    keys, in_text = np.zeros(len(chances), np.uint64), np.ones(len(chances), bool)
+    for level, oldest in zip(levels, windows.tokens[1:]):
         keys = mix(keys) + oldest
-        nodes = level.keys.get_indexer(keys)
-        at, nodes = places[nodes >= 0], nodes[nodes >= 0]
-        counts, totals = level.count(nodes, windows.tokens[0, at]), level.totals[nodes]
+        at, nodes = level.find(keys)
+        at, nodes = at[in_text[at]], nodes[in_text[at]]
+        counts, totals = level.count(nodes, windows.tokens[0].take(at)), level.totals[nodes]
         to_token, to_all = own_shares(totals, level.n_followers[nodes], counts, discount)
         trust = level.trust[nodes]
         chances[at] = trust * to_token + (1 - trust * to_all) * chances[at]
-        places, keys = places[oldest != BOUNDARY], keys[oldest != BOUNDARY]
+        in_text &= oldest != BOUNDARY

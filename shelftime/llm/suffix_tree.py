@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,18 +24,26 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelftime.llm.batches import (
+    offsets_of,
     pack_arrays,
     release_memory,
     run_offsets,
     small_batches,
-    sorted_distinct,
     sorted_groups,
     unpack_arrays,
 )
 from shelftime.llm.context_tree import ROOT, ContextTree, Tokens
 from shelftime.llm.documents import ids_and_texts, in_fixed_order, map_batches, task_numbers
 from shelftime.llm.next_tokens import EMPTY_SHARD, Router, Shard, Smoothing
-from shelftime.llm.subtrees import Level, TrunkChances, WindowRouter, grow_levels, refine
+from shelftime.llm.subtrees import (
+    Level,
+    TrunkChances,
+    WindowRouter,
+    Windows,
+    grow_levels,
+    join_packed,
+    refine,
+)
 from shelftime.llm.vector_sums import sum_vectors
 from shelftime.session import shuffle_partitions
 from shelftime.storage import ScratchTable, materialize
@@ -46,6 +54,8 @@ TRUST_LEVELS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.75, 1.0)
 _BATCH_BYTES = 8 << 20
 _MIN_TASK_BYTES = 2 << 20
 _BYTES_PER_TOKEN = 6
+# Parcels of about this many bytes are scored together, while a shard's tables are in the cache.
+_SCORED_BYTES = 1 << 20
 # Divergences are added as integers, so that they do not depend on the order of the tasks.
 _UNITS_PER_NAT = 1 << 14
 # These decide where a context is kept and how a token is sent, never what is tested.
@@ -293,10 +303,11 @@ class Trunk:
 
         def answer_to(shard, pairs):
             tokens, n_states, states = windows.unpack_tokens(pairs)
-            counts = smoothing.token_counts(shard, tokens)
-            by_pair = (np.repeat(values, n_states) for values in (shard.places_of(tokens), counts))
+            places = shard.places_of(tokens)
+            counts = smoothing.token_counts(shard, tokens, places)
+            by_pair = (np.repeat(values, n_states) for values in (places, counts))
             chances = smoothing.probabilities(shard, *by_pair, states, left_out)
-            return windows.pack_tokens(tokens, n_states, states, counts, chances)
+            return join_packed(pairs, pack_arrays(counts, chances))
 
         def answer(batches):
             for _, parts in sorted_groups(batches, "shard"):
@@ -320,8 +331,7 @@ class Trunk:
             needed = (windows.heads(parcel.as_py()) for part in parts for parcel in part["windows"])
             hashes, nodes = map(np.concatenate, zip(*needed))
             codes, tokens = pd.factorize(hashes)
-            distinct = sorted_distinct(codes * len(state_of) + state_of[nodes])
-            for shard, pairs, _ in router.parcels(tokens, *np.divmod(distinct, len(state_of))):
+            for shard, pairs, _ in router.parcels(tokens, codes, state_of[nodes]):
                 yield shard, asker, windows.pack_tokens(*pairs)
 
         def ask(batches):
@@ -393,21 +403,29 @@ class SuffixTreeModel:
         router, smoothing = self.trunk.windows, self.trunk.smoothing
         state_of = smoothing.states()
 
-        def sums_of(windows, by_trunk, levels):
+        def sums_of(parts, by_trunk, levels):
+            windows = Windows.joined(parts)
             counts, chances = by_trunk.of(windows)
             refine(chances, windows, levels, smoothing.discount)
-            offsets = run_offsets(windows.texts)
             by_token = (counts == 0, np.log10(smoothing.at_root(counts)), np.log10(chances))
+            for start, end in pairwise(offsets_of([len(part.texts) for part in parts])):
+                yield by_text(windows.texts[start:end], [values[start:end] for values in by_token])
+
+        def by_text(texts, by_token):
+            offsets = run_offsets(texts)
             n_unknown, base, scores = (np.add.reduceat(values, offsets[:-1]) for values in by_token)
-            gaps = np.diff(windows.texts[offsets[:-1]], prepend=np.int32(0))
+            gaps = np.diff(texts[offsets[:-1]], prepend=np.int32(0))
             return pack_arrays(gaps, np.diff(offsets), n_unknown, base, scores.astype(np.float32))
 
         def score(shard, parcels, known):
             by_trunk = TrunkChances(known["answer"].drop_null().to_pylist(), router, state_of)
             levels = [*map(Level, chain.from_iterable(known["levels"].drop_null().to_pylist()))]
-            for row in parcels.to_pylist():
-                sums = sums_of(router.unpack(row["windows"]), by_trunk, levels)
-                yield shard, row["batch"], row["doc_ids"], sums
+            starts = offsets_of([cell.as_buffer().size for cell in parcels["windows"]])[:-1]
+            for start, end in pairwise(run_offsets(starts // _SCORED_BYTES)):
+                rows = parcels.slice(start, end - start).to_pylist()
+                parts = [router.unpack(row["windows"]) for row in rows]
+                for row, sums in zip(rows, sums_of(parts, by_trunk, levels)):
+                    yield shard, row["batch"], row["doc_ids"], sums
 
         schema = "shard int, batch long, doc_ids array<long>, sums binary"
         return _map_shards(parcels, known, score, schema)

@@ -11,7 +11,7 @@ import pytest
 
 from shelftime.llm import plans
 from shelftime.llm.batches import mix, pack_arrays
-from shelftime.llm.subtrees import WindowRouter
+from shelftime.llm.subtrees import Level, WindowRouter, Windows, refine
 from shelftime.llm.suffix_tree import TRUST_LEVELS, SuffixTreeLearner
 from tests.llm.corpora import ODD_ROWS, frame_of, prose, stored_rows, words_of
 
@@ -148,3 +148,15 @@ def test_tokens_of_every_rank_travel_without_loss_and_frequent_ones_in_few_bytes
 
     ranks = (70_000 ** np.random.default_rng(0).random(50_000)).astype(np.int32)
     assert len(router.pack_tokens(hashes[ranks - 1])) < 0.97 * len(pack_arrays(ranks))
+
+
+def test_contexts_that_are_not_retained_are_seldom_looked_up(monkeypatch):
+    hashes, ones = mix(np.arange(2, 10_002, dtype=np.uint64)), np.ones(100, np.int64)
+    by_context = hashes[:100], 4 * ones, ones, np.ones(100)
+    level = Level(pack_arrays(*by_context, hashes[:1], 0 * ones, 4 * ones))
+    asked, look_up = [], level.keys.get_indexer
+    monkeypatch.setattr(level.keys, "get_indexer", lambda keys: asked.extend(keys) or look_up(keys))
+    chances = np.full(len(hashes), 0.5)
+    windows = Windows(np.stack([np.full_like(hashes, hashes[0]), hashes]), None, None)
+    refine(chances, windows, [level], discount=1)
+    assert chances.tolist() == [0.875] * 100 + [0.5] * 9900 and len(asked) < 1000
