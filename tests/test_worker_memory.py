@@ -5,6 +5,8 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shelftime.boosting import examples
 from shelftime.boosting.bins import FeatureBins
@@ -30,7 +32,8 @@ def test_a_batch_is_never_a_matrix_as_a_whole(work):
     vector = {"type": 0, "size": WIDTH, "indices": [3], "values": [1.0]}
     zeros = np.zeros(N_ROWS, np.int16)
     columns = {"label": zeros, "fold": zeros, "draw": np.arange(N_ROWS)}
-    batch = pa.record_batch(columns | {"compact": [vector] * N_ROWS})
+    vectors = pa.array([vector] * N_ROWS, to_arrow_type(VectorUDT.sqlType()))
+    batch = pa.record_batch(columns | {"compact": vectors})
     tracemalloc.start()
     n_done = work(batch)
     _, peak = tracemalloc.get_traced_memory()
