@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
@@ -41,3 +42,29 @@ def test_batches_give_what_the_expressions_give(notes, setting, tokenizer, runs)
 def test_term_vectors_need_no_lambda_per_token(notes):
     plan = plan_of(FeatureMapper([Chain("note", [VectorizeTerms()])]).fit(notes).blocks(notes))
     assert "lambdafunction" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("tokenizer", [text.word_tokens, text.comma_tokens, text.space_tokens])
+def test_joined_tokens_give_the_counts_and_vectors_of_arrays(notes, setting, tokenizer):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    forms = [kept_tokens(F.col("note"), tokenizer, ["de"], joined) for joined in (True, False)]
+    found, expected = (sorted(count_ngrams(notes, tokens, 1, 3).collect()) for tokens in forms)
+    assert found == expected
+    vectors = notes.select(*(term_vectors(tokens, ["", "aa", "aa bb"], 1, 3) for tokens in forms))
+    assert all(found == expected for found, expected in vectors.collect())
+
+
+def test_a_fit_stores_the_tokens_of_a_text_as_one_value(notes):
+    fitted = FeatureMapper([Chain("note", [VectorizeTerms()])]).fit_rows(notes)
+    assert "array" not in fitted._stored.schema.simpleString()
+
+
+def test_a_batch_looks_each_distinct_token_up_once():
+    # Odd spacing and broken UTF-8, made up for the test.
+    texts = [b"skipped", b" Robes\x0b\trobes \xff robes\n", None, b"", b" \r", b"\xc3 a\x1cb Robes"]
+    unstemmed = frozenset({"once"})
+    stem_token = text._token_stemmer(unstemmed)
+    found = text._stemmed(pa.array(texts)[1:], unstemmed).to_pylist()
+    assert stem_token.cache_info().hits == 0
+    stems = (None if raw is None else map(stem_token, raw.split()) for raw in texts[1:])
+    assert found == [words and b" ".join(words).decode() for words in stems]
